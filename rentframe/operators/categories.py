@@ -50,11 +50,11 @@ def category_order(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """(column_name, value, n, position) for every non-null value, as text.
 
     If all of a column's values read as numbers they are ordered as such, so that 2 precedes 10; otherwise by
-    falling count. Ties go to the smaller text.
+    falling count. Ties go to the smaller text, and false precedes true.
     """
-    counts = _non_null_counts(df, names, "category_order").withColumn(
-        "number", F.coalesce("number", parse_plain_number(F.col("value")))
-    )
+    # Both booleans count as zero, which leaves them in the order of their text.
+    as_number = F.coalesce("number", parse_plain_number(F.col("value")), F.when(has_natural_order(df), 0.0))
+    counts = _non_null_counts(df, names, "category_order").withColumn("number", as_number)
     row_per_column = counts.groupBy("column_name").agg(F.bool_and(F.isnotnull("number")).alias("is_numeric"))
     rank_key = F.expr("IF(is_numeric, number, -n) AS rank_key")
     keyed = counts.join(F.broadcast(row_per_column), "column_name").select("column_name", "value", "n", rank_key)

@@ -1,8 +1,10 @@
 -- The holdout set in the layout of the development set.
 SELECT id AS row_id,
        * EXCLUDE (id) REPLACE (
-           nullif(stotalm2, 'NaN') AS stotalm2, nullif(sconstrm2, 'NaN') AS sconstrm2,
-           nullif(longitude, 'NaN') AS longitude, nullif(latitude, 'NaN') AS latitude
+           if(isnan(stotalm2), NULL, stotalm2) AS stotalm2,
+           if(isnan(sconstrm2), NULL, sconstrm2) AS sconstrm2,
+           if(isnan(longitude), NULL, longitude) AS longitude,
+           if(isnan(latitude), NULL, latitude) AS latitude
        ),
        NULL::DOUBLE AS precio_pesos_constantes
 FROM holdout_listings

@@ -1,2 +1,3 @@
 -- uses: clean_listings
-SELECT * EXCLUDE (row_id) FROM clean_listings
+SELECT CASE WHEN COLUMNS(*)::VARCHAR <> '' THEN COLUMNS(*) END AS "\0"
+FROM (SELECT * EXCLUDE (row_id) FROM clean_listings)

@@ -7,10 +7,10 @@ WITH last_offers AS (
 ), levels AS (
     SELECT * FROM price_index WHERE index_value > 0 AND NOT isnan(index_value)
 )
-SELECT ad_id, listing_month, event_id, id_grid, ite_add_state_name, nullif(stotalm2, 'NaN') AS stotalm2,
-       ambientes,
-       nullif(precio_pesos, 'NaN') * (SELECT arg_max(index_value, index_month) FROM levels) / index_value
-           AS precio_pesos_constantes
+SELECT ad_id, listing_month, event_id, id_grid, ite_add_state_name,
+       if(isnan(stotalm2), NULL, stotalm2) AS stotalm2, ambientes,
+       if(isnan(precio_pesos), NULL, precio_pesos) * (SELECT arg_max(index_value, index_month) FROM levels)
+           / index_value AS precio_pesos_constantes
 FROM last_offers
 JOIN snap_ads_to_grid USING (ad_id, event_id)
 ASOF LEFT JOIN levels ON listing_month >= index_month

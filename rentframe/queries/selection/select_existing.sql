@@ -1,2 +1,2 @@
-SELECT id, ite_add_state_name, ambientes, nullif(stotalm2, 'NaN') AS stotalm2
+SELECT id, ite_add_state_name, ambientes, if(isnan(stotalm2), NULL, stotalm2) AS stotalm2
 FROM holdout_listings

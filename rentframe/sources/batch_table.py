@@ -40,7 +40,7 @@ class BatchTable:
     ):
         self._spark = spark
         self._folder = folder
-        self._schema = schema
+        self._schema = schema.toNullable()
         self._combine = combine
         self._max_parts = max_parts
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from rentframe.operators.joins import BROADCAST_BYTES_SETTING
 from rentframe.operators.ordering import GROUP_ROWS_SETTING
 from rentframe.session import build_session
+from tests.awkward_tables import AwkwardTables, write_tables
 from tests.support import session_settings
 
 
@@ -38,6 +39,16 @@ def data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=1).all())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make every size check fail, so that small tables take the paths meant for huge ones."""

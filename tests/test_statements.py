@@ -4,12 +4,49 @@ import pytest
 
 from rentframe.queries.catalog import all_queries
 from rentframe.queries.statements import has_statement
-from tests.support import assert_as_stated
+from tests.support import assert_as_stated, plan_of
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 
+# Between them, these reach every operator that checks a size.
+SIZE_CHECKED = [
+    "describe_clean",
+    "price_histograms",
+    "flag_box_stats",
+    "category_order",
+    "category_median_impact",
+    "neighborhood_price_ranking",
+    "place_encoding",
+    "nearest_station",
+    "nearby_place_counts",
+    "income_enrichment",
+    "spatial_autocorrelation",
+    "expensive_areas",
+    "build_monthly_listings",
+    "merge_new_export",
+    "stream_price_alerts",
+    "stream_active_ads_by_zone",
+]
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(spark, data, name):
-    assert_as_stated(QUERIES[name](spark, data), data, name)
+    result = QUERIES[name](spark, data)
+    assert_as_stated(result, data, name)
+    assert "CartesianProduct" not in plan_of(result) and "NestedLoopJoin" not in plan_of(result)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables(spark, awkward_data, name):
+    assert_as_stated(QUERIES[name](spark, awkward_data), awkward_data, name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_empty_tables(spark, empty_data, name):
+    assert_as_stated(QUERIES[name](spark, empty_data), empty_data, name)
+
+
+@pytest.mark.parametrize("name", SIZE_CHECKED)
+def test_on_the_paths_for_huge_tables(spark, awkward_data, as_if_large, name):
+    assert_as_stated(QUERIES[name](spark, awkward_data), awkward_data, name)
