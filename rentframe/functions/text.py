@@ -2,7 +2,7 @@
 
 import sys
 import unicodedata
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -34,19 +34,15 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def flag_parser(yes: Sequence[str] = YES_WORDS, no: Sequence[str] = NO_WORDS) -> Callable[[Column], Column]:
-    """A function that reads text as true, false or null, ignoring case and padding.
+def parse_flag(text: Column, yes: Sequence[str] = YES_WORDS, no: Sequence[str] = NO_WORDS) -> Column:
+    """True or false for one of these words, whatever its case and padding; else null.
 
     The usual spellings are looked up as they stand, so only the few others are stripped and lowercased.
     """
-    answers = {word.lower(): True for word in yes} | {word.lower(): False for word in no}
-    normalised = _map_literal(answers)
+    answers = {word.lower(): False for word in no} | {word.lower(): True for word in yes}
     usual = _map_literal({word.capitalize(): answer for word, answer in answers.items()})
-
-    def parse(text: Column) -> Column:
-        return F.coalesce(F.try_element_at(usual, text), F.try_element_at(normalised, F.lower(strip(text))))
-
-    return parse
+    normalised = F.try_element_at(_map_literal(answers), F.lower(strip(text)))
+    return F.coalesce(F.try_element_at(usual, text), normalised)
 
 
 def parse_age(text: Column, brand_new: str = BRAND_NEW) -> Column:

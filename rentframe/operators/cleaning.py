@@ -7,6 +7,8 @@ that the table lacks is skipped with a warning.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ NULL_ZERO_ROOMS = "null_zero_rooms"
 ROOM_CONSISTENCY = "room_consistency"
 SURFACE_CONSISTENCY = "surface_consistency"
 
+_TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
+
 
 @dataclass(frozen=True)
 class CombinedFlag:
@@ -60,6 +64,8 @@ class CleaningSettings:
 
     drop: tuple[str, ...] = ()
     flags: tuple[str, ...] = ()
+    yes_words: tuple[str, ...] = text.YES_WORDS
+    no_words: tuple[str, ...] = text.NO_WORDS
     merge: CombinedFlag | None = None
     age: str | None = None
     dates: DateFeatures | None = None
@@ -87,7 +93,7 @@ def clean(df: DataFrame, settings: CleaningSettings) -> DataFrame:
 
 def audited(df: DataFrame, settings: CleaningSettings) -> Audit:
     """Run the steps that read text, and return the validity rules set up on their result."""
-    df = normalize_flags(drop_columns(df, settings.drop), settings.flags)
+    df = normalize_flags(drop_columns(df, settings.drop), settings.flags, settings.yes_words, settings.no_words)
     if settings.merge:
         df = merge_flags(df, settings.merge)
     if settings.age:
@@ -97,10 +103,14 @@ def audited(df: DataFrame, settings: CleaningSettings) -> Audit:
     return Audit(df, settings.validity_rules())
 
 
-def normalize_flags(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def normalize_flags(
+    df: DataFrame, names: Sequence[str], yes: Sequence[str] = text.YES_WORDS, no: Sequence[str] = text.NO_WORDS
+) -> DataFrame:
     """Turn the spellings of yes and no into booleans and anything else into null. Booleans pass through."""
-    parse = text.flag_parser()
-    return df.withColumns({name: parse(_as_text(name)) for name in _raw_flags(df, names)})
+    names = _raw_flags(df, names)
+    # One loop over an array. An expression per flag would grow the generated code past what the JVM compiles.
+    parsed = df.withColumn("_flags", F.transform(_as_texts(names), lambda flag: text.parse_flag(flag, yes, no)))
+    return parsed.withColumns({name: F.expr(f"get(_flags, {at})") for at, name in enumerate(names)}).drop("_flags")
 
 
 def merge_flags(df: DataFrame, flag: CombinedFlag) -> DataFrame:
@@ -139,19 +149,25 @@ def date_features(df: DataFrame, features: DateFeatures) -> DataFrame:
 
 def unreadable_values(df: DataFrame, settings: CleaningSettings, id_column: str) -> DataFrame:
     """The flag, age and date spellings that cleaning turns into null: how often, and in which row first."""
-    parse_flag = text.flag_parser()
-    parsed = {name: parse_flag(_as_text(name)) for name in _raw_flags(df, settings.flags)}
-    if settings.age and all_exist(df, [settings.age], "parse_age"):
-        parsed[settings.age] = text.parse_age(_as_text(settings.age))
-    if settings.dates and all_exist(df, [settings.dates.column], "date_features"):
-        parsed[settings.dates.column] = _as_date(df, settings.dates)
-    lost = F.array(*[F.when(F.isnull(value), _as_text(name)) for name, value in parsed.items()])
-    return (
-        df.select(column(id_column), F.posexplode(lost.cast("array<string>")).alias("_index", "value"))
-        .where("value IS NOT NULL")
-        .groupBy(name_at(parsed, "_index").alias("column_name"), "value")
-        .agg(F.count("*").alias("n"), F.min(column(id_column)).alias(f"first_{id_column}"))
+    value = F.col("value")
+    readers = [(_raw_flags(df, settings.flags), text.parse_flag(value, settings.yes_words, settings.no_words))]
+    if settings.age:
+        readers.append((existing(df, [settings.age], "parse_age"), text.parse_age(value)))
+    if settings.dates and settings.dates.column not in names_of_type(df, *_TIME_TYPES):
+        dates = settings.dates
+        readers.append((existing(df, [dates.column], "date_features"), text.parse_date(value, dates.pattern)))
+    names = [name for group, _ in readers for name in group]
+    is_lost = [F.col("column_name").isin(group) & F.isnull(parsed) for group, parsed in readers]
+    spellings = (
+        df.select(column(id_column), F.posexplode(_as_texts(names)).alias("_index", "_written"))
+        .groupBy("_index", "_written")
+        .agg(F.count("_written").alias("n"), F.min(column(id_column)).alias("_first"))
+        # Depending on the count keeps the test above the aggregate: once per spelling, not once per row.
+        .withColumn("value", F.expr("IF(n > 0, _written, NULL)"))
     )
+    named = spellings.select(name_at(names, "_index").alias("column_name"), value, "n", "_first")
+    lost = named.where(value.isNotNull() & reduce(or_, is_lost))
+    return lost.withColumnRenamed("_first", f"first_{id_column}")
 
 
 def _raw_flags(df: DataFrame, names: Sequence[str]) -> list[str]:
@@ -163,7 +179,11 @@ def _as_text(name: str) -> Column:
     return F.expr(f"string({quoted(name)})")
 
 
+def _as_texts(names: Sequence[str]) -> Column:
+    return F.array(*map(_as_text, names)).cast("array<string>")
+
+
 def _as_date(df: DataFrame, features: DateFeatures) -> Column:
-    if features.column in names_of_type(df, DateType, TimestampType, TimestampNTZType):
+    if features.column in names_of_type(df, *_TIME_TYPES):
         return column(features.column).cast("date")
     return text.parse_date(_as_text(features.column), features.pattern)

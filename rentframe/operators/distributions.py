@@ -1,9 +1,7 @@
-"""The numbers behind histograms, density curves and box plots.
+"""The numbers behind histograms, density curves and box plots, for each group of some `GroupedValues`.
 
-They are computed from a `Tally`, for each of its groups, so one scan of the table serves any number of charts:
-
-    tally = tally_columns(df, ["surface", "price"])
-    histogram(tally), density_curve(tally), box_stats(tally)
+    values = GroupedValues.of_columns(df, ["surface", "price"])
+    histogram(values), density_curve(values), box_stats(values)
 """
 
 import math
@@ -13,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentframe.functions.names import columns, existing, name_at, require
-from rentframe.functions.numbers import clip, number, total, varies
-from rentframe.operators.tally import EXTREMES, QUARTILES, Tally
-from rentframe.sources.workspace import checkpointed
+from rentframe.functions.names import columns, require
+from rentframe.functions.numbers import clip, total
+from rentframe.operators.joins import Lookup, shuffle_partitions
+from rentframe.operators.quantiles import QUARTILES, GroupedValues
 
 DENSITY_POINTS = 200
 WHISKER_REACH = 1.5
@@ -33,6 +31,8 @@ _KERNEL_REACH = 15
 # With this many nodes per bandwidth, binning changes a kernel by under 1% even far out in its tail.
 _NODES_PER_BANDWIDTH = 32
 
+_IS_OUTLIER = "value < fence_low OR value > fence_high"
+
 
 @dataclass(frozen=True)
 class View:
@@ -42,13 +42,8 @@ class View:
     log: bool = False
 
 
-def tally_columns(df: DataFrame, names: Sequence[str]) -> Tally:
-    """Tally the named columns that exist, and warn about the rest."""
-    return Tally.of_columns(df, existing(df, names, "tally_columns"))
-
-
-def tally_views(tally: Tally, views: Mapping[str, View]) -> Tally:
-    """The tally in several views, told apart by the further key `variant`. Clipping removes no value."""
+def in_views(values: GroupedValues, views: Mapping[str, View]) -> GroupedValues:
+    """The values in several views, told apart by the further key `variant`. Clipping removes no value."""
     levels, shown = {}, []
     for index, view in enumerate(views.values()):
         value = F.col("value")
@@ -57,31 +52,28 @@ def tally_views(tally: Tally, views: Mapping[str, View]) -> Tally:
             levels.update(zip(bounds, view.clip, strict=True))
             value = clip(value, *columns(bounds))
         shown.append(F.log1p(value) if view.log else value)
-    rows = tally.joined(tally.quantiles(levels)) if levels else tally.rows
-    variants = rows.select("*", F.posexplode(F.array(*shown)).alias("_index", "_shown"))
-    named = variants.withColumn("variant", name_at(views, "_index"))
-    return Tally.of(named, [*tally.keys, "variant"], F.col("_shown"), F.col("weight"))
+    rows = values.per_group(values.unlabelled_quantiles(levels)).join(values.rows) if levels else values.rows
+    variants = rows.select(*columns(values.keys), "weight", F.posexplode(F.array(*shown)).alias("variant", "value"))
+    return GroupedValues(variants, [*values.keys, "variant"], values.labels | {"variant": list(views)})
 
 
-def tally_by_flags(df: DataFrame, flags: Sequence[str], value: Column, by: Sequence[str] = ()) -> Tally:
-    """Tally `value` for each boolean column. The keys are `by`, `column_name` and `state`.
+def by_flag_state(df: DataFrame, flags: Sequence[str], value: Column, by: Sequence[str] = ()) -> GroupedValues:
+    """`value` once for each boolean column, grouped by `by`, `column_name` and `state`.
 
     The state is True, False or, for null, Unknown.
     """
     require(df, flags)
-    answers = F.array(*columns(flags)).cast("array<boolean>")
-    counts = (
-        df.select(*columns(by), value.cast("double").alias("value"), answers.alias("_flags"))
-        .where("value IS NOT NULL AND NOT isnan(value)")
-        .select("*", F.posexplode("_flags").alias("_index", "_flag"))
-        .groupBy(*columns(by), "_index", F.expr("ifnull(int(_flag), 2) AS _state"), "value")
-        .agg(F.count("*").alias("weight"))
+    answers = F.array(*columns(flags)).cast("array<int>")
+    cells = (
+        df.select(*columns(by), value.alias("value"), answers.alias("_answers"))
+        .select("*", F.posexplode("_answers").alias("column_name", "_answer"))
+        .withColumn("state", F.expr("ifnull(_answer, 2)"))
     )
-    labels = {"column_name": name_at(flags, "_index"), "state": name_at(["False", "True", "Unknown"], "_state")}
-    return Tally(checkpointed(counts.withColumns(labels).drop("_index", "_state")), [*by, *labels])
+    labels = {"column_name": flags, "state": ["False", "True", "Unknown"]}
+    return GroupedValues(cells, [*by, *labels], labels)
 
 
-def histogram(tally: Tally, bins: int | None = None) -> DataFrame:
+def histogram(values: GroupedValues, bins: int | None = None) -> DataFrame:
     """(*keys, bin, bin_lower, bin_upper, n, mean): equal bins from minimum to maximum, empty ones included.
 
     By default the number of bins is the larger of Sturges's and Freedman and Diaconis's, the latter held
@@ -89,106 +81,101 @@ def histogram(tally: Tally, bins: int | None = None) -> DataFrame:
     """
     if bins is not None and bins < 1:
         raise ValueError("A histogram needs at least one bin")
-    keys = columns(tally.keys)
-    automatic = "ceil(greatest(log2(n) + 1, least(try_divide(span * cbrt(n), 2 * (q3 - q1)), 2 * sqrt(n))))"
-    layout = checkpointed(
-        tally.quantiles(EXTREMES | QUARTILES)
-        .withColumn("span", F.expr("max_value - min_value"))
-        .select(
+    keys = columns(values.keys)
+    by_spread = "try_divide((high - low) * cbrt(n), 2 * (q3 - q1))"
+    automatic = f"ceil(greatest(log2(n) + 1, least({by_spread}, 2 * sqrt(n))))"
+    layout = values.per_group(
+        values.unlabelled_quantiles({"low": 0, "q1": 0.25, "q3": 0.75, "high": 1}).select(
             *keys,
-            F.expr("IF(span = 0, min_value - 0.5D, min_value) AS start"),
-            F.expr("IF(span = 0, max_value + 0.5D, max_value) AS stop"),
-            F.expr(f"int(IF(span = 0, 1, {bins or automatic})) AS bins"),
+            F.expr("IF(low = high, low - 0.5D, low) AS start"),
+            F.expr("IF(low = high, high + 0.5D, high) AS stop"),
+            F.expr(f"int(IF(low = high, 1, {bins or automatic})) AS bins"),
         )
     )
     bin_of_value = f"int(least(floor((value - start) * bins / (stop - start) + {_EDGE_TOLERANCE}), bins - 1))"
-    filled = tally.joined(layout).withColumn("bin", F.expr(bin_of_value))
-    empty = layout.withColumn("bin", F.expr("explode(sequence(0, bins - 1))"))
+    filled = (
+        layout.join(values.rows, "inner")
+        .groupBy(*keys, F.expr(bin_of_value).alias("bin"))
+        .agg(F.expr("sum(weight) AS n"), F.expr("sum(weight * value) AS mass"))
+    )
+    every = layout.table.withColumn("bin", F.expr("explode(sequence(0, bins - 1))"))
     group = Window.partitionBy(keys)
     return (
-        filled.unionByName(empty, allowMissingColumns=True)
-        .groupBy(*keys, "start", "stop", "bins", "bin")
-        .agg(total(F.col("weight")).alias("n"), F.expr("sum(weight * value) AS mass"))
-        .select(
-            *keys,
-            "bin",
-            _spaced("bin", "bins").alias("bin_lower"),
-            _spaced("bin + 1", "bins").alias("bin_upper"),
-            "n",
-            (F.sum("mass").over(group) / F.sum("n").over(group)).alias("mean"),
+        filled.unionByName(every, allowMissingColumns=True)
+        .repartition(*keys)
+        .groupBy(*keys, "bin")
+        .agg(
+            F.max(_spaced("bin", "bins")).alias("bin_lower"),
+            F.max(_spaced("bin + 1", "bins")).alias("bin_upper"),
+            total(F.col("n")).alias("n"),
+            F.sum("mass").alias("mass"),
         )
+        .withColumn("mean", F.sum("mass").over(group) / F.sum("n").over(group))
+        .drop("mass")
+        .transform(values.labelled)
     )
 
 
-def density_curve(tally: Tally, points: int = DENSITY_POINTS) -> DataFrame:
+def density_curve(values: GroupedValues, points: int = DENSITY_POINTS) -> DataFrame:
     """(*keys, point, x, density): the Gaussian kernel density at even steps from minimum to maximum.
 
     The bandwidth is Scott's. A group without two different values has no curve.
     """
-    curves = _curves(tally.summary().where("min_value < max_value"), tally.keys)
-    return _sum_kernels(tally.joined(curves), curves, tally.keys, points)
+    distinct = values.rows.groupBy(*columns(values.keys), "value").agg(F.sum("weight").alias("weight"))
+    return _sum_kernels(values, distinct, _curves(values), points)
 
 
-def approx_density_curve(df: DataFrame, names: Sequence[str], points: int = DENSITY_POINTS) -> DataFrame:
-    """`density_curve` of each column to within 1% of its peak, without shuffling the distinct values.
+def approx_density_curve(values: GroupedValues, points: int = DENSITY_POINTS) -> DataFrame:
+    """`density_curve` to within 1% of each curve's peak, at a cost that doesn't grow with the distinct values.
 
-    One scan finds the bandwidths. A second splits each value between the two nearest nodes of a fine grid.
+    Each value is split between the two nearest nodes of a fine grid, and only the nodes get a kernel.
     """
-    names = existing(df, names, "approx_density_curve")
-    cells = F.posexplode(F.array(*[number(name) for name in names]).cast("array<double>"))
-    values = df.select(cells.alias("_index", "value")).where("value IS NOT NULL")
-    moments = values.groupBy("_index").agg(
-        F.count("*").alias("n"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        varies(F.col("value")).alias("varies"),
-    )
-    row_per_column = _curves(moments.where("varies"), ["_index"])
-    spacing = f"(bandwidth / {_NODES_PER_BANDWIDTH})"
+    curves, keys, spacing = _curves(values), columns(values.keys), f"(bandwidth / {_NODES_PER_BANDWIDTH})"
     nodes = (
-        values.join(F.broadcast(row_per_column), "_index")
+        curves.join(values.rows, "inner")
         .withColumn("at", F.expr(f"(value - start) / {spacing}"))
-        .groupBy(*row_per_column.columns, F.expr("floor(at) AS below"))
-        .agg(F.count("*").alias("count"), F.expr("sum(at - floor(at)) AS upward"))
-        .selectExpr("*", "stack(2, below, count - upward, below + 1, upward) AS (node, weight)")
-        .withColumn("value", F.expr(f"start + node * {spacing}"))
+        .groupBy(*keys, "start", "bandwidth", F.expr("floor(at) AS below"))
+        .agg(F.expr("sum(weight) AS both"), F.expr("sum(weight * (at - floor(at))) AS upper"))
+        .selectExpr("*", "stack(2, below, both - upper, below + 1, upper) AS (node, weight)")
+        .select(*keys, F.expr(f"start + node * {spacing} AS value"), "weight")
     )
-    curves = _sum_kernels(nodes, row_per_column, ["_index"], points)
-    return curves.select(name_at(names, "_index").alias("column_name"), "point", "x", "density")
+    return _sum_kernels(values, nodes, curves, points)
 
 
-def fences(tally: Tally) -> DataFrame:
+def fences(values: GroupedValues) -> DataFrame:
     """A row per group: n, the quartiles, and the fences 1.5 interquartile ranges beyond them."""
-    reach = F.expr("q3 - q1") * WHISKER_REACH
-    quartiles = tally.quantiles(QUARTILES)
-    return quartiles.withColumns({"fence_low": F.col("q1") - reach, "fence_high": F.col("q3") + reach})
+    return values.labelled(_fences(values))
 
 
-def box_stats(tally: Tally) -> DataFrame:
+def box_stats(values: GroupedValues) -> DataFrame:
     """(*keys, n, q1, median, q3, whisker_low, whisker_high, n_outliers).
 
     A whisker ends at the most extreme value within its fence, and never inside the box.
     """
     return (
-        tally.joined(fences(tally))
-        .groupBy(*columns(tally.keys), "n", *QUARTILES)
+        values.per_group(_fences(values))
+        .join(values.rows, "inner")
+        .groupBy(columns(values.keys))
         .agg(
-            F.expr("least(q1, min(IF(value >= fence_low, value, NULL))) AS whisker_low"),
-            F.expr("greatest(q3, max(IF(value <= fence_high, value, NULL))) AS whisker_high"),
-            total(F.col("weight"), _is_outlier()).alias("n_outliers"),
+            *[F.first(name).alias(name) for name in ("n", *QUARTILES)],
+            F.expr("least(first(q1), min(IF(value >= fence_low, value, NULL))) AS whisker_low"),
+            F.expr("greatest(first(q3), max(IF(value <= fence_high, value, NULL))) AS whisker_high"),
+            F.expr(f"sum(IF({_IS_OUTLIER}, weight, 0)) AS n_outliers"),
         )
+        .transform(values.labelled)
     )
 
 
-def box_outliers(tally: Tally) -> DataFrame:
+def box_outliers(values: GroupedValues) -> DataFrame:
     """(*keys, value, n): each distinct value that lies beyond the whiskers, and how often it occurs."""
-    outliers = tally.joined(fences(tally)).where(_is_outlier())
-    return outliers.select(*columns(tally.keys), "value", F.col("weight").alias("n"))
+    outliers = values.per_group(_fences(values)).join(values.rows, "inner", F.expr(_IS_OUTLIER))
+    return values.labelled(outliers.groupBy(*columns(values.keys), "value").agg(F.sum("weight").alias("n")))
 
 
-def _is_outlier() -> Column:
-    return F.expr("value < fence_low OR value > fence_high")
+def _fences(values: GroupedValues) -> DataFrame:
+    reach = f"{WHISKER_REACH}D * (q3 - q1)"
+    quartiles = values.unlabelled_quantiles(QUARTILES)
+    return quartiles.selectExpr("*", f"q1 - {reach} AS fence_low", f"q3 + {reach} AS fence_high")
 
 
 def _spaced(step: str, steps: str) -> Column:
@@ -196,33 +183,33 @@ def _spaced(step: str, steps: str) -> Column:
     return F.expr(f"IF({step} = {steps}, stop, start + ({step}) * (stop - start) / ({steps}))")
 
 
-def _curves(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    extent = moments.withColumnsRenamed({"min_value": "start", "max_value": "stop"})
-    bandwidth = F.expr("std * pow(n, -0.2D) AS bandwidth")
-    return checkpointed(extent.select(*columns(keys), "n", "start", "stop", bandwidth))
+def _curves(values: GroupedValues) -> Lookup:
+    """The extent and bandwidth of each group that has a curve."""
+    extent = values.moments().withColumnsRenamed({"min_value": "start", "max_value": "stop"})
+    return values.per_group(extent.where("start < stop").withColumn("bandwidth", F.expr("std * pow(n, -0.2D)")))
 
 
-def _sum_kernels(values: DataFrame, curves: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
-    """Add each weighted value's kernel to the points within its reach."""
+def _sum_kernels(values: GroupedValues, centres: DataFrame, curves: Lookup, points: int) -> DataFrame:
+    """Add the kernel of each weighted centre to the points within its reach."""
     if points < 2:
         raise ValueError("A curve needs at least two points")
-    last = points - 1
+    keys, last = columns(values.keys), points - 1
     first_point, last_point = (
         f"(value {side} {_KERNEL_REACH} * bandwidth - start) * {last} / (stop - start)" for side in "-+"
     )
     reached = f"sequence(int(greatest(floor({first_point}), 0)), int(least(ceil({last_point}), {last})))"
-    near = values.withColumn("point", F.explode(F.expr(reached)))
-    every = curves.withColumn("point", F.expr(f"explode(sequence(0, {last}))"))
-    sums = (
+    # The centres are few bytes but much work, so they must not be coalesced into a few tasks.
+    spread = centres.repartition(shuffle_partitions(centres.sparkSession), "value")
+    near = curves.join(spread, "inner").withColumn("point", F.explode(F.expr(reached)))
+    every = curves.table.withColumn("point", F.expr(f"explode(sequence(0, {last}))"))
+    heights = (
         near.unionByName(every, allowMissingColumns=True)
         .withColumn("x", _spaced("point", str(last)))
         .withColumn("z", F.expr("(x - value) / bandwidth"))
-        .groupBy(*columns(keys), "point")
-        .agg(
-            F.max("x").alias("x"),
-            (total(F.expr("weight * exp(-z * z / 2)")) / F.expr("max(n * bandwidth)")).alias("height"),
-        )
+        .select(*keys, "point", "x", F.expr("weight * exp(-z * z / 2) / (n * bandwidth) AS height"))
+        .groupBy(*keys, "point")
+        .agg(F.max("x").alias("x"), total(F.col("height")).alias("height"))
     )
-    is_visible = F.col("height") >= F.max("height").over(Window.partitionBy(columns(keys))) * _NEGLIGIBLE_DENSITY
+    is_visible = F.col("height") >= F.max("height").over(Window.partitionBy(keys)) * _NEGLIGIBLE_DENSITY
     density = F.when(is_visible, F.col("height") / math.sqrt(2 * math.pi)).otherwise(0.0)
-    return sums.select(*columns(keys), "point", "x", density.alias("density"))
+    return values.labelled(heights.select(*keys, "point", "x", density.alias("density")))

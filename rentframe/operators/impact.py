@@ -6,13 +6,13 @@ from itertools import compress, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentframe.functions.names import columns, existing, name_at, quoted, require
+from rentframe.functions.names import columns, existing, quoted, require
 from rentframe.functions.numbers import number, percent_change, total
 from rentframe.operators.categories import has_natural_order, typed_value
-from rentframe.operators.distributions import tally_by_flags
+from rentframe.operators.distributions import by_flag_state
 from rentframe.operators.ordering import with_position
-from rentframe.operators.tally import Tally
-from rentframe.operators.value_counts import value_counts
+from rentframe.operators.quantiles import GroupedValues
+from rentframe.operators.value_counts import CELL_KEYS, cells, named_cells
 from rentframe.sources.tables import small_table
 from rentframe.sources.workspace import checkpointed
 
@@ -30,8 +30,8 @@ def flag_median_impact(df: DataFrame, flags: Sequence[str], target: str) -> Data
     require(df, [target])
     flags, value = existing(df, flags, "flag_median_impact"), number(target)
     masked = [F.when(flag, value).alias(name) for name, flag in zip(flags, columns(flags), strict=True)]
-    tally = Tally.of_columns(df.select(*masked, value.alias(_EVERYTHING)), [*flags, _EVERYTHING])
-    medians = checkpointed(tally.medians("median_true"))
+    values = GroupedValues.of_columns(df.select(*masked, value.alias(_EVERYTHING)), [*flags, _EVERYTHING])
+    medians = checkpointed(values.medians("median_true"))
     impact = percent_change(F.col("median_true"), F.col("median_overall"))
     row_per_flag = Window.partitionBy("median_overall").orderBy(F.desc_nulls_last("impact_pct"), "column_name")
     return (
@@ -50,26 +50,24 @@ def category_median_impact(df: DataFrame, names: Sequence[str], target: str) ->
     """
     require(df, [target])
     names = [*existing(df, names, "category_median_impact"), _EVERYTHING]
-    counts = checkpointed(
-        value_counts(df.withColumn(_EVERYTHING, F.lit(True)), names, by={"target": number(target)})
-    ).where("value IS NOT NULL")
-    keys = ["column_name", "value_number", "value_text"]
-    weighted = counts.select("column_name", *typed_value(), "target", F.col("n").alias("weight"))
-    tally = Tally(weighted.where("target IS NOT NULL").withColumnRenamed("target", "value"), keys)
-    without_target = weighted.where("target IS NULL").select(keys)
-    medians = checkpointed(
-        tally.medians()
+    keyed = cells(df.withColumn(_EVERYTHING, F.lit(True)), names, {"value": number(target)})
+    without_target = keyed.where("value IS NULL").select(*CELL_KEYS)
+    per_cell = (
+        GroupedValues(keyed, CELL_KEYS)
+        .medians()
         .unionByName(without_target, allowMissingColumns=True)
-        .groupBy(keys)
+        .groupBy(*CELL_KEYS)
         .agg(F.max("median").alias("median_group"))
     )
+    per_value = named_cells(per_cell, names).where("value IS NOT NULL")
+    medians = checkpointed(per_value.select("column_name", *typed_value(), "median_group"))
     impacts = (
         medians.where(F.col("column_name") != _EVERYTHING)
         .withColumn("median_overall", _overall(medians, "median_group"))
         .withColumn("impact_pct", percent_change(F.col("median_group"), F.col("median_overall")))
     )
     by_impact = F.when(~has_natural_order(df), F.col("impact_pct")).desc_nulls_last()
-    ranked = with_position(impacts, ["column_name"], [by_impact, *columns(keys[1:])])
+    ranked = with_position(impacts, ["column_name"], [by_impact, F.col("value_number"), F.col("value_text")])
     return ranked.select("column_name", F.col("position").cast("int"), *impacts.columns[1:])
 
 
@@ -77,7 +75,7 @@ def flag_gaps(df: DataFrame, flags: Sequence[str], target: str, by: Sequence[str
     """A row per group and flag: count and median where it is true and where it is false, and `gap_pct`."""
     sides = {"true": F.expr("state = 'True'"), "false": F.expr("state = 'False'")}
     return (
-        tally_by_flags(df, flags, number(target), by)
+        by_flag_state(df, flags, number(target), by)
         .medians()
         .groupBy(*columns(by), "column_name")
         .agg(
@@ -99,20 +97,13 @@ def bundle_medians(df: DataFrame, flags: Sequence[str], target: str, by: Sequenc
     labels = ["+".join(compress(flags, bits)) or EMPTY_BUNDLE for bits in product((0, 1), repeat=len(flags))]
     bits = [f"IF({quoted(name)}, {1 << bit}, 0)" for bit, name in enumerate(reversed(flags))]
     matches = (
-        df.groupBy(*columns(by), F.expr(" + ".join(["0", *bits])).alias("_owned"), number(target).alias("_value"))
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_bundle", F.expr("explode(sequence(0, _owned))"))
-        .where("_bundle & _owned = _bundle")
-    )
-    base = F.max(F.expr("IF(_bundle = 0, median, NULL)")).over(Window.partitionBy(columns(by)))
-    medians = Tally.of(matches, [*by, "_bundle"], F.col("_value"), F.col("_rows")).medians()
-    return medians.select(
-        *columns(by),
-        name_at(labels, "_bundle").alias("bundle"),
-        "n",
-        "median",
-        percent_change(F.col("median"), base).alias("uplift_pct"),
+        df.select(*columns(by), F.expr(" + ".join(["0", *bits])).alias("_owned"), number(target).alias("value"))
+        .withColumn("bundle", F.expr("explode(sequence(0, _owned))"))
+        .where("bundle & _owned = bundle")
     )
+    base = F.max(F.expr(f"IF(bundle = '{EMPTY_BUNDLE}', median, NULL)")).over(Window.partitionBy(columns(by)))
+    medians = GroupedValues(matches, [*by, "bundle"], {"bundle": labels}).medians()
+    return medians.withColumn("uplift_pct", percent_change(F.col("median"), base))
 
 
 def _overall(medians: DataFrame, name: str) -> Column:

@@ -1,7 +1,7 @@
 """Joins that Spark doesn't offer as such: a lookup that withstands hot keys, and an as-of join."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,14 +22,19 @@ class Lookup:
 
     The table is computed once and measured. Within `spark.rentframe.broadcastBytes` it is broadcast, and the
     larger side is not shuffled at all. Beyond that the join shuffles, and the rows of each hot key are spread
-    over many tasks. As in any join, a null key matches nothing.
+    over many tasks. A null key matches nothing, unless `match_nulls` is set.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], match_nulls: bool = False):
         self.keys = list(keys)
         self.table = checkpointed(table)
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = _size_in_bytes(self.table) <= limit
+        self._null_safe = [key for key in keys if match_nulls and table.schema[key].nullable]
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return _size_in_bytes(self.table) <= int(limit)
 
     def join(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
         """`rows` with the table's other columns. `how` is left, inner, left_semi or left_anti.
@@ -43,7 +48,10 @@ class Lookup:
             keys = [*keys, "_salt"]
         aliases = {key: f"_key{index}" for index, key in enumerate(keys)}
         table = table.withColumnsRenamed(aliases).hint("broadcast" if self.is_small else "merge")
-        matches = [column(key) == column(alias) for key, alias in aliases.items()]
+        matches = [
+            F.expr(f"{quoted(key)} {'<=>' if key in self._null_safe else '='} {alias}")
+            for key, alias in aliases.items()
+        ]
         condition = reduce(and_, matches if where is None else [*matches, where])
         return rows.join(table, condition, how).drop("_salt", *aliases.values())
 

@@ -1,14 +1,13 @@
 """Running totals and positions within groups of any size.
 
-A window sorts each group in one task. That is used only where a count shows every group to be small.
-Otherwise the rows are range-partitioned into slices, which cuts a large group across many tasks. A row's
-running total is then that within its slice plus the totals of the slices before it.
+A window sorts each group in one task. That is used only where every group is known to be small. Otherwise
+the rows are range-partitioned into slices, which cuts a large group across many tasks. A row's running total
+is then that within its slice plus the totals of the slices before it.
 """
 
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rentframe.functions.names import columns
@@ -16,72 +15,52 @@ from rentframe.operators.joins import shuffle_partitions
 from rentframe.sources.workspace import checkpointed
 
 GROUP_ROWS_SETTING = "spark.rentframe.groupRowsPerTask"
-DEFAULT_GROUP_ROWS = 250_000
+DEFAULT_GROUP_ROWS = 500_000
 
 _SLICES_PER_TASK = 4
 
-# Tells from (weight before, weight through, weight of the group) whether a stretch of rows is needed.
-Needed = Callable[[Column, Column, Column], Column]
-
-
-class OrderedGroups:
-    """Rows grouped by `keys` and sorted by `order`. They are read several times, so pass a stored table."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]):
-        self._rows = rows
-        self._keys = columns(keys)
-        self._order = list(order)
-
-    @cached_property
-    def are_small(self) -> bool:
-        """Whether every group is within `spark.rentframe.groupRowsPerTask`."""
-        limit = int(self._rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-        if self._rows.count() <= limit:
-            return True
-        sizes = self._rows.groupBy(self._keys).agg(F.count("*").alias("_size"))
-        return sizes.agg(F.max("_size")).first()[0] <= limit
-
-    def with_running_total(self, weight: Column, needed: Needed | None = None) -> DataFrame:
-        """Add `through`, the group's weight up to and including the row, and `total`, all of its weight.
-
-        Slices that are not `needed` may be left out, which spares sorting them.
-        """
-        if self.are_small:
-            group = Window.partitionBy(self._keys).orderBy(self._order)
-            whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            return self._rows.withColumns(
-                {"through": _running_sum(weight, group), "total": F.sum(weight).over(whole)}
-            )
-        rows = self._sliced.withColumn("_group", F.struct(*self._keys))
-        group = Window.partitionBy("_group")
-        slices = (
-            rows.groupBy("_group", "_slice")
-            .agg(F.sum(weight).alias("_weight"))
-            .withColumn("_before", _running_sum(F.col("_weight"), group.orderBy("_slice")) - F.col("_weight"))
-            .withColumn("total", F.sum("_weight").over(group))
-        )
-        if needed:
-            slices = slices.where(needed(F.col("_before"), F.expr("_before + _weight"), F.col("total")))
-        within_slice = _running_sum(weight, Window.partitionBy("_group", "_slice").orderBy(self._order))
-        return (
-            rows.join(slices, ["_group", "_slice"])
-            .withColumn("through", F.col("_before") + within_slice)
-            .drop("_group", "_slice", "_weight", "_before")
-        )
-
-    @cached_property
-    def _sliced(self) -> DataFrame:
-        """Range borders come from a sample, so the slices are stored for all readers to see the same ones."""
-        count = _SLICES_PER_TASK * shuffle_partitions(self._rows.sparkSession)
-        ranges = self._rows.repartitionByRange(count, *self._keys, *self._order)
-        return checkpointed(ranges.withColumn("_slice", F.spark_partition_id()))
 
+def group_rows_per_task(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is asked to sort."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
-def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add `position`, which counts the rows of each group from 1. `order` must leave no ties."""
-    counted = OrderedGroups(checkpointed(df), keys, order).with_running_total(F.lit(1))
-    return counted.withColumnRenamed("through", "position").drop("total")
 
+def with_running_total(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column, known_small: bool = False
+) -> DataFrame:
+    """Add `running_total`, the sum of `weight` over the row's group up to and including the row.
+
+    Unless the caller knows every group to be within `group_rows_per_task`, the rows are stored and counted.
+    """
+    if not known_small:
+        df = checkpointed(df)
+        sizes = df.groupBy(columns(keys)).agg(F.count("*").alias("_size"))
+        if not sizes.where(F.col("_size") > group_rows_per_task(df.sparkSession)).isEmpty():
+            return _running_total_in_slices(df, keys, order, weight)
+    return df.withColumn("running_total", _so_far(weight, Window.partitionBy(columns(keys)).orderBy(*order)))
 
-def _running_sum(weight: Column, window: WindowSpec) -> Column:
+
+def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add `position`, which counts the rows of each group from 1. `order` must leave no ties."""
+    return with_running_total(df, keys, order, F.lit(1)).withColumnRenamed("running_total", "position")
+
+
+def _running_total_in_slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column
+) -> DataFrame:
+    count, piece = _SLICES_PER_TASK * shuffle_partitions(df.sparkSession), ["_group", "_slice"]
+    # Range borders come from a sample, so the slices are stored for both readers to see the same ones.
+    ranges = df.repartitionByRange(count, *columns(keys), *order).withColumn("_slice", F.spark_partition_id())
+    rows = checkpointed(ranges).withColumn("_group", F.struct(*columns(keys)))
+    sums = rows.groupBy(piece).agg(F.sum(weight).alias("_sum"))
+    earlier = _so_far(F.col("_sum"), Window.partitionBy("_group").orderBy("_slice")) - F.col("_sum")
+    return (
+        rows.repartition(count, *piece)
+        .join(sums.select(*piece, earlier.alias("_earlier")), piece)
+        .withColumn("running_total", F.col("_earlier") + _so_far(weight, Window.partitionBy(piece).orderBy(*order)))
+        .drop(*piece, "_earlier")
+    )
+
+
+def _so_far(weight: Column, window: WindowSpec) -> Column:
     return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))

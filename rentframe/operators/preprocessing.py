@@ -1,7 +1,7 @@
 """Feature transforms that are fitted once and then applied to any table or stream.
 
-Fitting reads the table twice, however many columns there are: once for all capping bounds and once for all
-means and deviations. Applying is a projection with the parameters as literals.
+Fitting reads the table at most three times, however many columns there are: twice for all capping bounds and
+once for all means and deviations. Applying is a projection with the parameters as literals.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rentframe.functions.names import existing
 from rentframe.functions.numbers import clip, mean, number, sample_std
 from rentframe.operators.cleaning import CombinedFlag, add_any_flag
-from rentframe.operators.tally import QUARTILES, Tally
+from rentframe.operators.quantiles import QUARTILES, GroupedValues
 from rentframe.sources.documents import load_document, save_document
 from rentframe.sources.tables import small_table
 
@@ -108,20 +108,28 @@ class Preprocessor:
         A row per fitted column: its values, how many of them get clipped on either side, and the mean and
         deviation of its z-scores, which are near 0 and 1 if the data has not drifted.
         """
-        names = existing(df, {**self.bounds, **self.scalings}, "audit")
-        fields = "column_name string, n bigint, n_below bigint, n_above bigint, z_mean double, z_std double"
-        rows = F.array(*[self._audit_row(name) for name in names]).cast(f"array<struct<{fields}>>")
-        return df.agg(rows.alias("rows")).select(F.inline("rows"))
-
-    def _audit_row(self, name: str) -> Column:
-        value = F.log1p(number(name)) if name in self.settings.log else number(name)
-        bounds = self.bounds.get(name, Bounds())
-        score = self.scalings.get(name, Scaling()).apply(bounds.apply(value))
-        below = above = F.lit(None).cast("bigint")
-        if bounds.lower is not None:
-            below = F.count_if(value < bounds.lower - _BOUND_TOLERANCE)
-            above = F.count_if(value > bounds.upper + _BOUND_TOLERANCE)
-        return F.struct(F.lit(name), F.count(value), below, above, mean(score), sample_std(score))
+        row_per_column = self.parameters(df.sparkSession)
+        fitted = list({**self.bounds, **self.scalings})
+        values = GroupedValues.of_columns(log_transform(df, [n for n in self.settings.log if n in fitted]), fitted)
+        capped = clip(F.col("value"), F.col("lower_bound"), F.col("upper_bound"))
+        score = F.try_divide(capped - F.col("mean"), "std")
+        beyond = {
+            "n_below": f"value < lower_bound - {_BOUND_TOLERANCE}",
+            "n_above": f"value > upper_bound + {_BOUND_TOLERANCE}",
+        }
+        return (
+            values.labelled(values.rows)
+            .join(F.broadcast(row_per_column), "column_name")
+            .unionByName(row_per_column, allowMissingColumns=True)
+            .withColumn("z", score)
+            .groupBy("column_name")
+            .agg(
+                F.count("value").alias("n"),
+                *[F.expr(f"nvl2(max(lower_bound), count_if({test}), NULL) {name}") for name, test in beyond.items()],
+                mean(F.col("z")).alias("z_mean"),
+                sample_std(F.col("z")).alias("z_std"),
+            )
+        )
 
 
 def log_transform(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -140,7 +148,7 @@ def fit_bounds(
     if not bounds:
         return {}
     levels = {"lower": lower, "upper": upper} | (QUARTILES if fences else {})
-    for row in Tally.of_columns(df, list(bounds)).quantiles(levels).collect():
+    for row in GroupedValues.of_columns(df, list(bounds)).quantiles(levels).collect():
         if fences and row.q1 < row.q3:
             reach = fences * (row.q3 - row.q1)
             bounds[row.column_name] = Bounds(max(row.lower, row.q1 - reach), min(row.upper, row.q3 + reach))

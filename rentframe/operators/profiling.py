@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StructField
 from rentframe.functions.names import existing, name_at, quoted
 from rentframe.functions.numbers import percent, total
 from rentframe.operators.selection import without_nan
-from rentframe.operators.tally import Tally
+from rentframe.operators.quantiles import QUARTILES, GroupedValues
 from rentframe.operators.value_counts import value_counts
 from rentframe.sources.tables import small_table
 from rentframe.sources.workspace import checkpointed
@@ -115,11 +115,11 @@ class Profile:
             top_value=F.expr(f"min_by(value, struct(-n, value)) FILTER (WHERE {is_category})"),
             top_count=F.expr(f"max(n) FILTER (WHERE {is_category})"),
         ).withColumn("n_unique", F.expr("IF(is_numeric, NULL, n_unique)"))
-        numbers = self._counts.where("number IS NOT NULL")
-        tally = Tally(numbers.selectExpr("column_name", "number AS value", "n AS weight"), ["column_name"])
-        measures = tally.summary().drop("n")
+        numbers = GroupedValues(self._counts.selectExpr("column_name", "number value", "n weight"), ["column_name"])
+        measures = numbers.moments().drop("n").join(numbers.quantiles(QUARTILES).drop("n"), "column_name")
         return counted.join(measures, "column_name", "left").select(
-            "column_name", "n", *measures.columns[1:], "n_unique", "top_value", "top_count"
+            *("column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value"),
+            *("n_unique", "top_value", "top_count"),
         )
 
     def flags(self) -> DataFrame:

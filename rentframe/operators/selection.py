@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from rentframe.functions.names import column, columns, existing, names_of_type, quoted, require
 from rentframe.functions.numbers import nan_as_null
-from rentframe.functions.text import flag_parser
+from rentframe.functions.text import parse_flag
 
 
 def without_nan(df: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def filter_flag(df: DataFrame, name: str) -> DataFrame:
     require(df, [name])
     if dict(df.dtypes)[name] == "boolean":
         return df.where(column(name))
-    return df.where(flag_parser()(column(name).cast("string")))
+    return df.where(parse_flag(column(name).cast("string")))
 
 
 def head_rows(df: DataFrame, keys: Sequence[str], size: int = 5) -> DataFrame:

@@ -8,43 +8,52 @@ from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType
 
 from rentframe.functions.names import name_at, names_of_type, quoted
 
+# What identifies a value of a column among the rows of `cells`.
+CELL_KEYS = ("_index", "_text", "_whole", "_real")
 
-def value_counts(
-    df: DataFrame,
-    names: Sequence[str],
-    by: Mapping[str, Column] | None = None,
-    sums: Mapping[str, Column] | None = None,
-) -> DataFrame:
+
+def value_counts(df: DataFrame, names: Sequence[str], sums: Mapping[str, Column] | None = None) -> DataFrame:
     """(column_name, value, number, n): how often each value of each column occurs, null included.
 
     `value` is the value as text, and `number` the same as a double if the column is numeric. NaN is null.
-    `by` names further grouping columns, and `sums` further things to add up beside the count.
+    `sums` names further things to add up beside the count.
+    """
+    sums = sums or {}
+    totals = [F.count("*").alias("n"), *[F.sum(name).alias(name) for name in sums]]
+    return named_cells(cells(df, names, sums).groupBy(*CELL_KEYS).agg(*totals), names)
+
+
+def cells(df: DataFrame, names: Sequence[str], carried: Mapping[str, Column]) -> DataFrame:
+    """A row of `CELL_KEYS` and the `carried` values for each row and column.
+
+    Numbers stay numbers. Aggregate by the keys first and then call `named_cells`, which formats only the
+    distinct values.
     """
-    by, sums = by or {}, sums or {}
     whole, real = names_of_type(df, IntegralType), names_of_type(df, DoubleType, FloatType)
-    # Numbers are counted as numbers, and only the distinct ones are formatted afterwards.
     slots = {
-        "_whole": _slot(names, whole, "bigint({})"),
-        "_real": _slot(names, [*real, *names_of_type(df, DecimalType)], "nanvl(double({}), NULL)"),
-        "_text": _slot(names, [name for name in names if name not in whole + real], "string({})"),
+        "_wholes": _slot(names, whole, "bigint({})"),
+        "_reals": _slot(names, [*real, *names_of_type(df, DecimalType)], "double({})"),
+        "_texts": _slot(names, [name for name in names if name not in whole + real], "string({})"),
     }
-    carried = {**slots, **by, **sums}
     return (
-        df.select(*[value.alias(name) for name, value in carried.items()])
-        .select("*", F.posexplode("_text").alias("_index", "text"))
-        .groupBy("_index", "text", F.expr("_whole[_index] AS whole"), F.expr("_real[_index] AS real"), *by)
-        .agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in sums])
-        .select(
-            name_at(names, "_index").alias("column_name"),
-            F.expr("coalesce(text, string(whole), string(real)) AS value"),
-            F.expr("coalesce(real, double(whole)) AS number"),
-            *by,
-            "n",
-            *sums,
+        df.select(*[value.alias(name) for name, value in {**slots, **carried}.items()])
+        .select("*", F.posexplode("_texts").alias("_index", "_text"))
+        .selectExpr(
+            "_index", "_text", "get(_wholes, _index) _whole", "nanvl(get(_reals, _index), NULL) _real", *carried
         )
     )
 
 
+def named_cells(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace `CELL_KEYS` by column_name, value and number."""
+    return df.select(
+        name_at(names, "_index").alias("column_name"),
+        F.expr("coalesce(_text, string(_whole), string(_real)) AS value"),
+        F.expr("coalesce(_real, double(_whole)) AS number"),
+        *[name for name in df.columns if name not in CELL_KEYS],
+    )
+
+
 def _slot(names: Sequence[str], members: Sequence[str], conversion: str) -> Column:
     """An array with an element per name, which is null unless the column is one of `members`."""
     elements = [conversion.format(quoted(name) if name in members else "NULL") for name in names]

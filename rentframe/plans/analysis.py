@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from rentframe.operators import association, categories, distributions, impact, maps
 from rentframe.operators.cleaning import add_any_flag
-from rentframe.operators.distributions import View, tally_columns, tally_views
+from rentframe.operators.distributions import View, in_views
 from rentframe.operators.preprocessing import log_transform
 from rentframe.operators.profiling import Profile
+from rentframe.operators.quantiles import GroupedValues
 from rentframe.plans import rental
 from rentframe.plans.features import build_features
 from rentframe.plans.rental import PRICE
@@ -46,13 +47,13 @@ class _Once(Generic[Value]):
 
 
 class Analysis:
-    """The charts of one clean table. Work that several of them need is done once."""
+    """The charts of one stored clean table. Work that several of them need is done once."""
 
     def __init__(self, clean_ads: DataFrame):
         self._ads = clean_ads
         ids = [name for name in clean_ads.columns if name == rental.ROW_ID]
         self._features = _Once(lambda: build_features(clean_ads, _NUMERIC_PREPROCESSING)[0])
-        self._prices = _Once(lambda: tally_views(tally_columns(clean_ads, [PRICE]), PRICE_VIEWS))
+        self._prices = _Once(lambda: in_views(GroupedValues.of_columns(clean_ads, [PRICE]), PRICE_VIEWS))
         self._points = _Once(lambda: maps.map_points(clean_ads, rental.COORDINATES, PRICE, MAP_VIEW, ids))
 
     def describe_clean(self) -> DataFrame:
@@ -73,12 +74,12 @@ class Analysis:
 
     def feature_histograms(self) -> DataFrame:
         """Histograms of the numeric features as they are, clipped and, for the standardised ones, prepared."""
-        tallies = [
-            lambda: tally_views(tally_columns(self._ads, rental.NUMERIC_FEATURES), FEATURE_VIEWS),
-            lambda: tally_views(tally_columns(self._features(), rental.MEASURES), {"prepared": View()}),
+        variants = [
+            lambda: in_views(GroupedValues.of_columns(self._ads, rental.NUMERIC_FEATURES), FEATURE_VIEWS),
+            lambda: in_views(GroupedValues.of_columns(self._features(), rental.MEASURES), {"prepared": View()}),
         ]
         as_given, prepared = map_concurrently(
-            self._ads.sparkSession, lambda tally: distributions.histogram(tally()), tallies
+            self._ads.sparkSession, lambda values: distributions.histogram(values()), variants
         )
         return as_given.unionByName(prepared)
 

@@ -12,7 +12,7 @@ from rentframe.functions.text import fold_name
 from rentframe.operators import grid
 from rentframe.operators.joins import Lookup, join_as_of
 from rentframe.operators.proximity import POINT, count_sites_within, nearest_site
-from rentframe.operators.tally import Tally
+from rentframe.operators.quantiles import GroupedValues
 from rentframe.plans.cleaning import priced
 from rentframe.plans.market import price_per_m2
 from rentframe.plans.rental import CITY, NEIGHBORHOOD, PLACE_LABELS, PRICE, SURFACE, YEAR, ZONE
@@ -71,7 +71,7 @@ def price_by_station_distance(clean_ads: DataFrame, stations: Lookup) -> DataFra
     banded = ads.withColumn("band_from_m", F.explode(F.array(band, F.lit(None))))
     of_zone = F.max(F.expr("IF(band_from_m IS NULL, median_price_m2, NULL)")).over(Window.partitionBy("zone_name"))
     return (
-        Tally.of(banded, ["zone_name", "band_from_m"], price_per_m2())
+        GroupedValues.of(banded, ["zone_name", "band_from_m"], price_per_m2())
         .medians("median_price_m2")
         .withColumn("impact_pct", percent_change(F.col("median_price_m2"), of_zone))
         .where("band_from_m IS NOT NULL")
@@ -95,7 +95,7 @@ def expensive_areas(clean_ads: DataFrame, cells: DataFrame) -> DataFrame:
     ads = on_grid.join(priced(clean_ads), "left_semi")
     # Each ad counts in its cell and in a null cell, which stands for the whole map.
     twice = ads.withColumn(grid.CELL, F.explode(F.array(grid.CELL, F.lit(None))))
-    medians = checkpointed(Tally.of(twice, [grid.CELL], F.col(PRICE)).medians("median_price").drop("n"))
+    medians = checkpointed(GroupedValues.of(twice, [grid.CELL], F.col(PRICE)).medians("median_price").drop("n"))
     overall = medians.where(F.isnull(grid.CELL)).select("median_price").scalar()
     expensive = on_grid.join(medians.where(F.col("median_price") > overall), "inner")
     return grid.connected_areas(expensive).drop(*grid.POSITION)

@@ -1,6 +1,6 @@
 """Market reports from the clean table: amenities, neighborhoods, trends and projections.
 
-Place names are compared exactly, and all medians are exact.
+Place names are compared exactly, and all medians are exact. A median takes two scans, so pass a stored table.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from rentframe.models.clustering import with_clusters
 from rentframe.operators.impact import bundle_medians, flag_gaps
 from rentframe.operators.joins import Lookup
 from rentframe.operators.ordering import with_position
-from rentframe.operators.tally import Tally
+from rentframe.operators.quantiles import GroupedValues
 from rentframe.plans.cleaning import priced
 from rentframe.plans.rental import (
     CITY,
@@ -56,7 +56,7 @@ def neighborhood_price_ranking(clean_ads: DataFrame, min_ads: int = 10) -> DataF
     ads = _priced_by_place(clean_ads, ZONE, CITY, NEIGHBORHOOD).where(positive(SURFACE))
     measures = {"median_price": F.col(PRICE), "median_price_m2": price_per_m2()}
     medians = (
-        Tally.of_columns(ads.withColumns(measures), list(measures), by=place)
+        GroupedValues.of_columns(ads.withColumns(measures), list(measures), by=place)
         .medians()
         .where(F.col("n") >= min_ads)
         .groupBy(*place, "n")
@@ -77,7 +77,7 @@ def monthly_price_trend(clean_ads: DataFrame) -> DataFrame:
         earlier = F.max("median_price").over(calendar.rangeBetween(-months, -months))
         return percent_change(F.col("median_price"), earlier)
 
-    prices = Tally.of(_priced_by_place(clean_ads, ZONE, YEAR, MONTH), ["zone_name", YEAR, MONTH], F.col(PRICE))
+    prices = GroupedValues.of(_priced_by_place(clean_ads, ZONE, YEAR, MONTH), ["zone_name", YEAR, MONTH], F.col(PRICE))
     changes = {"month_change_pct": change_over(1), "year_change_pct": change_over(12)}
     return prices.medians("median_price").withColumns(changes)
 
@@ -124,7 +124,7 @@ def neighborhood_clusters(clean_ads: DataFrame, clusters: int = 4, min_ads: int
     ads = _dated_with_surface(clean_ads).withColumn("half", F.ceil(_month_number() / 6))
     halves = {name: F.max(F.when(F.col("half") == half, F.col("median"))) for half, name in _half_years().items()}
     courses = (
-        Tally.of(ads, [*_PLACE, "half"], F.log(price_per_m2()))
+        GroupedValues.of(ads, [*_PLACE, "half"], F.log(price_per_m2()))
         .medians()
         .where(F.col("n") >= min_ads)
         .groupBy(_PLACE)
@@ -140,7 +140,7 @@ def cluster_profiles(clean_ads: DataFrame, members: DataFrame) -> DataFrame:
     )
     ads = Lookup(members.select(*_PLACE, "cluster"), _PLACE).join(_dated_with_surface(clean_ads), "inner")
     shares = ads.groupBy("cluster").agg(*[F.avg(indicator(name)).alias(f"{name}_share") for name in CLEAN_FLAGS])
-    surfaces = Tally.of(ads, ["cluster"], F.col(SURFACE)).medians("median_surface")
+    surfaces = GroupedValues.of(ads, ["cluster"], F.col(SURFACE)).medians("median_surface")
     return courses.join(surfaces.withColumnRenamed("n", "n_ads"), "cluster").join(shares, "cluster")
 
 
@@ -173,7 +173,7 @@ def _city_trends(clean_ads: DataFrame, min_ads: int, min_months: int) -> DataFra
     """The least-squares line through each city's monthly medians of log rent, every month weighing the same."""
     ads = _priced_by_place(clean_ads, MONTH, CITY).where(F.col(YEAR).between(FIRST_YEAR, LAST_YEAR))
     return (
-        Tally.of(ads.withColumn("t", _month_number()), ["city", "t"], F.log1p(PRICE))
+        GroupedValues.of(ads.withColumn("t", _month_number()), ["city", "t"], F.log1p(PRICE))
         .medians()
         .where(F.col("n") >= min_ads)
         .groupBy("city")

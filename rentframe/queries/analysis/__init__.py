@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.operators import association, categories, distributions
+from rentframe.operators.preprocessing import log_transform
+from rentframe.operators.quantiles import GroupedValues
 from rentframe.plans import rental
 from rentframe.plans.analysis import CHART_CATEGORIES, IMPACT_CATEGORIES, Analysis
 from rentframe.plans.cleaning import clean_ads
 from rentframe.plans.rental import NUMERIC_FEATURES, PRICE, RAW_FLAGS
 from rentframe.queries.inputs import clean_table, stored_clean_table
 from rentframe.sources.tables import read_table
-from rentframe.sources.workspace import new_folder
+from rentframe.sources.workspace import new_folder, staged
 
 HISTOGRAM_BINS = 30
 
@@ -39,7 +41,7 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the rent as it is, clipped and logged, with automatic bins."""
-    return Analysis(clean_table(spark, data_dir)).price_histograms()
+    return Analysis(stored_clean_table(spark, data_dir, PRICE)).price_histograms()
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,32 +51,30 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the logged surfaces and age in 30 bins each, which show what is left for capping to do."""
-    tally = distributions.tally_columns(
-        clean_table(spark, data_dir), [rental.SURFACE, rental.BUILT_SURFACE, rental.AGE]
-    )
-    logged = distributions.tally_views(tally, {"log": distributions.View(log=True)})
-    return distributions.histogram(logged, HISTOGRAM_BINS).drop("variant")
+    names = [rental.SURFACE, rental.BUILT_SURFACE, rental.AGE]
+    logged = log_transform(stored_clean_table(spark, data_dir, *names), names)
+    return distributions.histogram(GroupedValues.of_columns(logged, names), HISTOGRAM_BINS)
 
 
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density curves that go over the rent histograms."""
-    return Analysis(clean_table(spark, data_dir)).density_curve()
+    return Analysis(stored_clean_table(spark, data_dir, PRICE)).density_curve()
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the numeric features and the rent."""
-    return distributions.box_stats(distributions.tally_columns(clean_table(spark, data_dir), _BOX_COLUMNS))
+    return distributions.box_stats(_box_values(spark, data_dir))
 
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that those box plots draw beyond their whiskers, with how often each occurs."""
-    return distributions.box_outliers(distributions.tally_columns(clean_table(spark, data_dir), _BOX_COLUMNS))
+    return distributions.box_outliers(_box_values(spark, data_dir))
 
 
 def flag_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of log rent for the ads with, without and silent about each of the 20 amenities."""
-    tally = distributions.tally_by_flags(_first_pass(spark, data_dir), RAW_FLAGS, F.log1p(PRICE))
-    return distributions.box_stats(tally)
+    ads = staged(log_transform(_first_pass(spark, data_dir), [PRICE]).select(PRICE, *RAW_FLAGS))
+    return distributions.box_stats(distributions.by_flag_state(ads, RAW_FLAGS, F.col(PRICE)))
 
 
 def flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def category_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_median_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amenities ranked by how far the median log rent of ads that have them lies from the overall one."""
-    return Analysis(clean_table(spark, data_dir)).flag_median_impact()
+    return Analysis(stored_clean_table(spark, data_dir, PRICE, *rental.AMENITIES)).flag_median_impact()
 
 
 def category_median_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,5 +117,9 @@ def _of_features(spark: SparkSession, data_dir: str, *names: str) -> Analysis:
     return Analysis(stored_clean_table(spark, data_dir, *NUMERIC_FEATURES, PRICE, *names))
 
 
+def _box_values(spark: SparkSession, data_dir: str) -> GroupedValues:
+    return GroupedValues.of_columns(stored_clean_table(spark, data_dir, *_BOX_COLUMNS), _BOX_COLUMNS)
+
+
 def _first_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ads(read_table(spark, data_dir, "listings"), rental.FIRST_PASS_CLEANING)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rentframe.operators import distributions, sketches
 from rentframe.operators.preprocessing import log_transform
+from rentframe.operators.quantiles import GroupedValues
 from rentframe.plans import rental
 from rentframe.plans.cleaning import priced
 from rentframe.plans.rental import CITY, NEIGHBORHOOD, PRICE, ZONE
@@ -32,7 +33,7 @@ def approx_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of the four logged columns, to within 1% of their peak."""
     names = rental.PREPROCESSING.log
     logged = log_transform(stored_clean_table(spark, data_dir, *names), names)
-    return distributions.approx_density_curve(logged, names)
+    return distributions.approx_density_curve(GroupedValues.of_columns(logged, names))
 
 
 def approx_price_quartile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

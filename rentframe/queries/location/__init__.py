@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentframe.plans import location
-from rentframe.plans.rental import ROW_ID
-from rentframe.queries.inputs import clean_table
+from rentframe.plans.rental import COORDINATES, PRICE, ROW_ID, SURFACE, ZONE
+from rentframe.queries.inputs import clean_table, stored_clean_table
 from rentframe.sources.tables import read_table
 
 
@@ -31,8 +31,9 @@ def income_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_by_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, how the rent per square metre changes with the distance to a station."""
-    ads, places = (read_table(spark, data_dir, name) for name in ("listings", "places"))
-    return location.price_by_station_distance(clean_table(spark, data_dir), location.nearest_stations(ads, places))
+    ads = stored_clean_table(spark, data_dir, PRICE, SURFACE, ZONE, *COORDINATES)
+    stations = location.nearest_stations(ads, read_table(spark, data_dir, "places"))
+    return location.price_by_station_distance(ads, stations)
 
 
 def smoothed_cell_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +49,5 @@ def spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expensive_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected areas of the map in which the median rent is above the overall one."""
-    return location.expensive_areas(clean_table(spark, data_dir), read_table(spark, data_dir, "grid_cells"))
+    ads = stored_clean_table(spark, data_dir, PRICE, "id_grid")
+    return location.expensive_areas(ads, read_table(spark, data_dir, "grid_cells"))

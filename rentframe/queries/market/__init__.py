@@ -3,39 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentframe.plans import market
-from rentframe.plans.rental import CITY, CLEAN_FLAGS, MONTH, NEIGHBORHOOD, PRICE, SURFACE, YEAR
-from rentframe.queries.inputs import clean_table, stored_clean_table
+from rentframe.plans.rental import CITY, CLEAN_FLAGS, MONTH, NEIGHBORHOOD, PRICE, SURFACE, YEAR, ZONE
+from rentframe.queries.inputs import stored_clean_table
 from rentframe.sources.workspace import new_folder
 
 
 def amenity_gap_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone and amenity, the median rent with it against that without it."""
-    return market.amenity_gap_by_zone(clean_table(spark, data_dir))
+    return market.amenity_gap_by_zone(stored_clean_table(spark, data_dir, PRICE, ZONE, *CLEAN_FLAGS))
 
 
 def amenity_bundle_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median rent per neighborhood for every combination of five amenities."""
-    return market.amenity_bundle_prices(clean_table(spark, data_dir))
+    ads = stored_clean_table(spark, data_dir, PRICE, CITY, NEIGHBORHOOD, *market.BUNDLE_AMENITIES)
+    return market.amenity_bundle_prices(ads)
 
 
 def neighborhood_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighborhoods of each zone, ranked by median rent per square metre."""
-    return market.neighborhood_price_ranking(clean_table(spark, data_dir))
+    ads = stored_clean_table(spark, data_dir, PRICE, SURFACE, ZONE, CITY, NEIGHBORHOOD)
+    return market.neighborhood_price_ranking(ads)
 
 
 def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median rent per zone and month, with its change on the month and on the year before."""
-    return market.monthly_price_trend(clean_table(spark, data_dir))
+    return market.monthly_price_trend(stored_clean_table(spark, data_dir, PRICE, ZONE, YEAR, MONTH))
 
 
 def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's median rent projected through 2023 along its trend."""
-    return market.price_forecast(clean_table(spark, data_dir))
+    return market.price_forecast(stored_clean_table(spark, data_dir, PRICE, CITY, YEAR, MONTH))
 
 
 def rent_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's projected rent in 2023 if its real yearly rise were capped at 0%, 2% or 5%."""
-    return market.rent_cap_impact(clean_table(spark, data_dir))
+    return market.rent_cap_impact(stored_clean_table(spark, data_dir, PRICE, CITY, YEAR, MONTH))
 
 
 def neighborhood_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

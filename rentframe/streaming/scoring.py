@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rentframe.operators.distributions import fences
 from rentframe.operators.joins import Lookup
 from rentframe.operators.preprocessing import Preprocessor
-from rentframe.operators.tally import Tally
+from rentframe.operators.quantiles import GroupedValues
 from rentframe.plans.cleaning import priced
 from rentframe.plans.features import prepare_new_ads
 from rentframe.plans.linear_pricing import LinearPriceModel
@@ -32,7 +32,7 @@ def price_arriving_ads(arrivals: DataFrame, folder: str, model: str) -> AppendJo
 
 def write_price_fences(raw: DataFrame, year: int, table: str, min_ads: int = 20) -> DataFrame:
     """Store the box-plot fences of one year's log rents, per zone and room count with enough ads."""
-    per_group = fences(Tally.of(_comparable(raw, year), _PEER_GROUP, F.log1p(PRICE)))
+    per_group = fences(GroupedValues.of(_comparable(raw, year), _PEER_GROUP, F.log1p(PRICE)))
     return write_table(per_group.where(F.col("n") >= min_ads), table)
 
 

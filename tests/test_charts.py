@@ -5,15 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentframe.operators import association, categories, distributions, impact, maps
-from rentframe.operators.distributions import View, tally_columns
+from rentframe.operators.distributions import View
 from rentframe.operators.profiling import Profile, flag_profile
+from rentframe.operators.quantiles import GroupedValues
 from rentframe.operators.value_counts import value_counts
 from rentframe.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, plan_of, rows_of, values
 
 
-def tally_of(spark, *items):
-    return tally_columns(small_table(spark, [[item] for item in items], "x double"), ["x", "absent"])
+def grouped(spark, *items):
+    return GroupedValues.of_columns(small_table(spark, [[item] for item in items], "x double"), ["x", "absent"])
 
 
 def test_only_words_mark_a_column_as_a_flag(spark):
@@ -40,36 +41,36 @@ def test_any_number_of_columns_is_counted_in_one_scan(spark, small_data):
 
 
 def test_the_last_bin_holds_the_maximum(spark):
-    bins = distributions.histogram(tally_of(spark, 0, 1, 2, 3, 4), bins=2)
+    bins = distributions.histogram(grouped(spark, 0, 1, 2, 3, 4), bins=2)
     assert rows_of(bins) == [("x", 0, 0, 2, 2, 2), ("x", 1, 2, 4, 3, 2)]
 
 
 def test_equal_values_get_one_bin_and_no_curve(spark):
-    tally = tally_of(spark, 3, 3)
-    assert rows_of(distributions.histogram(tally)) == [("x", 0, 2.5, 3.5, 2, 3)]
-    assert rows_of(distributions.density_curve(tally)) == []
+    sample = grouped(spark, 3, 3)
+    assert rows_of(distributions.histogram(sample)) == [("x", 0, 2.5, 3.5, 2, 3)]
+    assert rows_of(distributions.density_curve(sample)) == []
 
 
 def test_automatic_bins_match_numpy(spark):
     sample = np.random.default_rng(2).normal(size=2_000)
     counts, edges = np.histogram(sample, "auto")
-    bins = distributions.histogram(tally_of(spark, *sample.tolist())).orderBy("bin")
+    bins = distributions.histogram(grouped(spark, *sample.tolist())).orderBy("bin")
     assert values(bins, "n") == counts.tolist() and values(bins, "bin_lower") == pytest.approx(edges[:-1])
 
 
 def test_density_uses_scotts_bandwidth(spark):
-    curve = distributions.density_curve(tally_of(spark, 0, 1, 2), points=3).orderBy("point")
+    curve = distributions.density_curve(grouped(spark, 0, 1, 2), points=3).orderBy("point")
     assert values(curve, "x") == [0, 1, 2] and values(curve, "density")[0] == pytest.approx(0.249343, abs=1e-6)
 
 
 def test_whiskers_end_at_the_last_value_within_the_fences(spark):
-    tally = tally_of(spark, 1, 2, 3, 4, 100)
-    assert rows_of(distributions.box_stats(tally)) == [("x", 5, 2, 3, 4, 1, 4, 1)]
-    assert rows_of(distributions.box_outliers(tally)) == [("x", 100, 1)]
+    sample = grouped(spark, 1, 2, 3, 4, 100)
+    assert rows_of(distributions.box_stats(sample)) == [("x", 5, 2, 3, 4, 1, 4, 1)]
+    assert rows_of(distributions.box_outliers(sample)) == [("x", 100, 1)]
 
 
 def test_a_whisker_never_lies_inside_the_box(spark):
-    box = distributions.box_stats(tally_of(spark, 0, 0, 0, 100)).first()
+    box = distributions.box_stats(grouped(spark, 0, 0, 0, 100)).first()
     assert box.whisker_high == box.q3 == 25
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from rentframe.operators.distributions import approx_density_curve
+from rentframe.operators.quantiles import GroupedValues
 from rentframe.plans.rental import CITY, NEIGHBORHOOD, PREPROCESSING, PRICE, ZONE
 from rentframe.queries import estimates
 from rentframe.sources.tables import small_table
@@ -89,4 +90,4 @@ def test_density_curves(spark, tables):
 def test_density_holds_when_the_mass_lies_between_two_points_of_the_curve(spark):
     sample = np.concatenate([np.random.default_rng(1).normal(100.5, 0.01, 20_000), [0.0, 199.0]])
     df = small_table(spark, [[value] for value in sample.tolist()], "x double")
-    assert_near_density(approx_density_curve(df, ["x"]).toPandas(), sample)
+    assert_near_density(approx_density_curve(GroupedValues.of_columns(df, ["x"])).toPandas(), sample)

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentframe.operators.joins import Lookup, join_as_of
-from rentframe.operators.ordering import OrderedGroups, with_position
-from rentframe.operators.tally import Tally
+from rentframe.operators.ordering import with_position, with_running_total
+from rentframe.operators.quantiles import GroupedValues
 from rentframe.sources.tables import small_table
 from tests.support import NAN, assert_same_rows, plan_of, rows_of, session_settings, values
 
@@ -27,6 +27,8 @@ def groups():
         "long tail": draw.lognormal(10, 3, 4_000),
         "narrow": -47.1 + draw.normal(0, 1e-6, 900),
         "ties": draw.integers(-2, 3, 700).astype(float),
+        "every magnitude": draw.choice([-1, 1], 900) * 10 ** draw.uniform(-320, 150, 900),
+        "bucket borders": np.nextafter(np.repeat(256.5 + np.arange(100), 3), np.tile([0, 256.5, 999], 100)),
         "constant": np.full(50, 0.1),
         "single": np.array([5.0]),
         None: np.array([1.0, 2.0]),
@@ -35,16 +37,16 @@ def groups():
 
 def test_quantiles_and_moments_match_numpy(spark, either_size, groups):
     rows = [(key, value) for key, members in groups.items() for value in [*members.tolist(), None, NAN]]
-    tally = Tally.of(small_table(spark, rows, "key string, x double"), ["key"], F.col("x"))
+    grouped = GroupedValues.of(small_table(spark, rows, "key string, x double"), ["key"], F.col("x"))
     expected = [(key, len(x), *np.quantile(x, list(LEVELS.values())).tolist()) for key, x in groups.items()]
-    assert_same_rows(rows_of(tally.quantiles(LEVELS)), expected, 1e-13)
+    assert_same_rows(rows_of(grouped.quantiles(LEVELS)), expected, 1e-13)
     moments = [(key, x.mean(), x.std(ddof=1) if len(x) > 1 else None) for key, x in groups.items()]
-    assert_same_rows(rows_of(tally.summary().select("key", "mean", "std")), moments, 1e-12)
+    assert_same_rows(rows_of(grouped.moments().select("key", "mean", "std")), moments, 1e-12)
 
 
 def test_weights_count_like_repeated_rows(spark, either_size):
-    df = small_table(spark, [("k", 1, 3_000_000_000), ("k", 4, 3_000_000_000)], "key string, x double, n bigint")
-    assert rows_of(Tally.of(df, ["key"], F.col("x"), F.col("n")).medians()) == [("k", 6_000_000_000, 2.5)]
+    df = small_table(spark, [("k", 1, 3_000_000_000), ("k", 4, 3_000_000_000)], "key string, value double, weight bigint")
+    assert rows_of(GroupedValues(df, ["key"]).medians()) == [("k", 6_000_000_000, 2.5)]
 
 
 def test_positions_run_without_gaps_in_each_group(spark, either_size):
@@ -56,8 +58,8 @@ def test_positions_run_without_gaps_in_each_group(spark, either_size):
 def test_one_huge_group_is_sorted_by_many_tasks(spark, as_if_large):
     df = spark.range(40_000).select("id", F.expr("id DIV 40000 AS key"))
     with session_settings(spark, KEEP_PARTITIONS):
-        running = OrderedGroups(df, ["key"], [F.col("id")]).with_running_total(F.lit(1))
-        assert largest_share(running.where("through = id + 1")) < 0.3
+        running = with_running_total(df, ["key"], [F.col("id")], F.lit(1))
+        assert largest_share(running.where("running_total = id + 1")) < 0.3
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
