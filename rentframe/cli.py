@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,36 +27,55 @@ from rentframe.streaming.intake import ExportIntake, QualityMonitor, clean_arriv
 from rentframe.streaming.job import StreamJob
 
 _PREVIEW_ROWS = 50
+_COMMANDS: list[Callable] = []
 
 
+def _command(function: Callable) -> Callable:
+    """Offer a function as a subcommand. A table that it returns is shown, and a streaming job is run."""
+    _COMMANDS.append(function)
+    return function
+
+
+@_command
 def profile(spark: SparkSession, raw: str, output: str) -> DataFrame:
     """Store the shape, repeats, statistics and value counts of raw ads."""
     return write_profile_report(spark.read.parquet(raw).drop(rental.ROW_ID, rental.HOLDOUT_ID), output)
 
 
+@_command
 def clean(spark: SparkSession, raw: str, output: str, settings: str = "") -> None:
     """Remove repeats from raw ads, clean them and store the clean table."""
     cleaning.write_clean_table(spark.read.parquet(raw), output, _cleaning_settings(spark, settings))
 
 
+@_command
 def clean_export(spark: SparkSession, export: str, output: str, quarantine: str, settings: str = "") -> None:
     """Clean a CSV export into a CSV folder, quarantining the lines that don't fit."""
     cleaning.write_clean_csv(_export_lines(spark, export), output, quarantine, _cleaning_settings(spark, settings))
 
 
+@_command
+def merge_listings(spark: SparkSession, raw: str, source: str, table: str, settings: str = "") -> None:
+    """Start a mergeable clean table from raw ads, or add those to it that it doesn't hold yet."""
+    cleaning.merge_ads(spark.read.parquet(raw), rental.ROW_ID, source, table, _cleaning_settings(spark, settings))
+
+
+@_command
 def merge_export(
     spark: SparkSession, export: str, source: str, table: str, quarantine: str, settings: str = ""
 ) -> None:
-    """Add those ads of a CSV export to a clean table that it doesn't hold yet."""
+    """Add those ads of a CSV export to a mergeable clean table that it doesn't hold yet."""
     lines = _export_lines(spark, export)
     cleaning.merge_export(lines, table, quarantine, source, _cleaning_settings(spark, settings))
 
 
+@_command
 def analyse(spark: SparkSession, clean_table: str, output: str) -> DataFrame:
     """Store the numbers behind every chart of the exploratory analysis."""
     return Analysis(spark.read.parquet(clean_table)).write_report(output)
 
 
+@_command
 def build_features(spark: SparkSession, clean_table: str, output: str, settings: str = "") -> DataFrame:
     """Fit the preprocessing, and store it together with the features."""
     chosen = load_document(spark, settings, PreprocessingSettings) if settings else rental.PREPROCESSING
@@ -64,16 +83,19 @@ def build_features(spark: SparkSession, clean_table: str, output: str, settings:
     return preprocessor.parameters(spark)
 
 
+@_command
 def prepare(spark: SparkSession, raw: str, parameters: str, output: str) -> None:
     """Clean and transform new ads with the parameters that build-features stored."""
     write_table(features.prepare_new_ads(spark.read.parquet(raw), Preprocessor.load(spark, parameters)), output)
 
 
+@_command
 def train(spark: SparkSession, clean_table: str, model: str) -> None:
     """Train the default rent model and store it with its validation error."""
     pricing.train(spark.read.parquet(clean_table), model)
 
 
+@_command
 def train_linear(spark: SparkSession, clean_table: str, model: str) -> DataFrame:
     """Train and store the linear rent model that stream-prices uses."""
     fitted = LinearPriceModel.fit(spark.read.parquet(clean_table))
@@ -81,27 +103,32 @@ def train_linear(spark: SparkSession, clean_table: str, model: str) -> DataFrame
     return fitted.model.coefficient_table(spark)
 
 
+@_command
 def search(spark: SparkSession, clean_table: str, model: str) -> DataFrame:
     """Try several rent models, and store the best with the record of all trials."""
     return pricing.search(spark.read.parquet(clean_table), model).drop("features").orderBy("position")
 
 
+@_command
 def cross_validate(spark: SparkSession, clean_table: str, output: str) -> None:
     """Store an out-of-fold prediction for every priced ad, and the errors per fold."""
     pricing.cross_validate(spark.read.parquet(clean_table), output)
 
 
+@_command
 def explain(spark: SparkSession, model: str, clean_table: str, output: str) -> DataFrame:
     """Store which features drive the model that train or search stored."""
     importance = pricing.explain(RegressionModel.load(spark, model), spark.read.parquet(clean_table))
     return write_table(importance, output).where("is_overall").orderBy("position")
 
 
+@_command
 def predict(spark: SparkSession, model: str, raw: str, output: str) -> None:
     """Price raw ads with the model that train or search stored, as CSV."""
     pricing.write_predictions(RegressionModel.load(spark, model), spark.read.parquet(raw), output)
 
 
+@_command
 def monthly_listings(
     spark: SparkSession, events: str, cells: str, price_index: str, table: str, months: str = ""
 ) -> None:
@@ -110,70 +137,73 @@ def monthly_listings(
     feed.write_monthly_listings(*map(spark.read.parquet, (events, cells, price_index)), table, chosen)
 
 
+@_command
 def current_ads(spark: SparkSession, events: str, folder: str) -> None:
     """Merge the feed events received since the last run into the table of current ads."""
     feed.CurrentAds(spark, folder).catch_up(spark.read.parquet(events))
 
 
+@_command
 def stream_clean(spark: SparkSession, landing: str, folder: str, settings: str = "") -> StreamJob:
     """Append each different arriving ad to a clean table once."""
     return clean_arriving_ads(stream_table(spark, landing, LISTINGS), folder, _cleaning_settings(spark, settings))
 
 
+@_command
 def stream_exports(spark: SparkSession, landing: str, folder: str) -> StreamJob:
     """Route arriving export lines to a raw table or a quarantine."""
     return ExportIntake(stream_table(spark, landing, EXPORT_LINES), folder)
 
 
+@_command
 def stream_quality(spark: SparkSession, landing: str, folder: str) -> StreamJob:
     """Count arriving ads with impossible values, per listing month."""
     return QualityMonitor(stream_table(spark, landing, LISTINGS), folder)
 
 
+@_command
 def stream_features(spark: SparkSession, landing: str, folder: str, parameters: str) -> StreamJob:
     """Turn arriving ads into features with the parameters that build-features stored."""
     return scoring.prepare_arriving_ads(stream_table(spark, landing, HOLDOUT_LISTINGS), folder, parameters)
 
 
+@_command
 def stream_prices(spark: SparkSession, landing: str, folder: str, model: str) -> StreamJob:
     """Price arriving ads with the model that train-linear stored."""
     return scoring.price_arriving_ads(stream_table(spark, landing, HOLDOUT_LISTINGS), folder, model)
 
 
+@_command
 def price_fences(spark: SparkSession, raw: str, year: int, output: str) -> DataFrame:
     """Store the usual range of one year's rents per zone and room count, for stream-alerts."""
     return scoring.write_price_fences(spark.read.parquet(raw), year, output)
 
 
+@_command
 def stream_alerts(spark: SparkSession, landing: str, folder: str, fences: str, year: int) -> StreamJob:
     """Flag arriving ads of a year whose rent lies beyond the stored fences."""
     return scoring.alert_on_arriving_ads(stream_table(spark, landing, LISTINGS), folder, fences, year)
 
 
+@_command
 def stream_weekly(spark: SparkSession, landing: str, folder: str) -> StreamJob:
     """Keep the weekly volume and mean log rent per zone from arriving feed events."""
     return WeeklyPrices(stream_table(spark, landing, AD_EVENTS), folder)
 
 
+@_command
 def stream_active(spark: SparkSession, landing: str, folder: str) -> StreamJob:
     """Keep the count and mean log rent of the ads on offer per zone from arriving feed events."""
     return ActiveAds(stream_table(spark, landing, AD_EVENTS), folder)
 
 
+@_command
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
     """Run a ready-made query over a data folder, show its first rows, and optionally store all of them."""
     result = all_queries()[name](spark, data_dir)
     return write_table(result, output) if output else result
 
 
-_COMMANDS = (
-    *(profile, clean, clean_export, merge_export, analyse, build_features, prepare),
-    *(train, train_linear, search, cross_validate, explain, predict, monthly_listings, current_ads),
-    *(stream_clean, stream_exports, stream_quality, stream_features, stream_prices),
-    *(price_fences, stream_alerts, stream_weekly, stream_active, query),
-)
-
-
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each command function, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="rentframe", description="Clean, analyse and price rental listings.")

@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType
 
 from rentframe.functions.names import columns, name_at, names_of_type, require
 from rentframe.functions.numbers import clip, number, total, varies
+from rentframe.operators.joins import shuffle_partitions
 from rentframe.sources.tables import small_table
 
 
@@ -48,6 +49,7 @@ def flag_agreement(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     cells = {"n_both": "x AND y", "n_only_a": "x AND NOT y", "n_only_b": "y AND NOT x", "n_neither": "NOT (x OR y)"}
     # Rows with the same answers are counted first, so the pairs are formed once per pattern.
     patterns = df.groupBy(F.array(*columns(flags)).cast("array<boolean>").alias("values")).count()
+    patterns = patterns.repartition(shuffle_partitions(df.sparkSession), "values")
     margins = "double(n_both + n_only_a) * (n_only_b + n_neither) * (n_both + n_only_b) * (n_only_a + n_neither)"
     return (
         _complete_pairs(patterns, combinations(range(len(flags)), 2))

@@ -34,7 +34,7 @@ class Lookup:
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
         limit = self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return _size_in_bytes(self.table) <= int(limit)
+        return _fits_in(self.table, int(limit))
 
     def join(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
         """`rows` with the table's other columns. `how` is left, inner, left_semi or left_anti.
@@ -107,12 +107,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """About how much memory the table takes as the hash table of a join."""
-    sizes = [str(32 + 8 * len(table.columns))]
+def _fits_in(table: DataFrame, limit: int) -> bool:
+    """Whether the table takes at most `limit` bytes as the hash table of a join.
+
+    Reading stops as soon as the fixed part of the rows alone is over the limit.
+    """
+    fixed = 32 + 8 * len(table.columns)
+    sizes = [f"{fixed}L"]
     for name, data_type in table.dtypes:
         if data_type in ("string", "binary"):
-            sizes.append(f"bigint(ifnull(octet_length({quoted(name)}), 0))")
+            sizes.append(f"ifnull(octet_length({quoted(name)}), 0)")
         elif data_type.startswith(("struct", "array", "map")):
-            sizes.append(f"bigint(ifnull(octet_length(to_json({quoted(name)})), 0))")
-    return table.selectExpr(f"ifnull(sum({' + '.join(sizes)}), 0)").first()[0]
+            sizes.append(f"ifnull(octet_length(to_json({quoted(name)})), 0)")
+    enough_to_tell = table.selectExpr(f"{' + '.join(sizes)} AS size").coalesce(1).limit(limit // fixed + 1)
+    return enough_to_tell.selectExpr("ifnull(sum(size), 0)").first()[0] <= limit

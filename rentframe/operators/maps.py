@@ -9,7 +9,7 @@ from rentframe.functions.names import columns, require
 from rentframe.functions.numbers import number
 from rentframe.operators.distributions import View
 from rentframe.operators.preprocessing import fit_bounds
-from rentframe.operators.selection import sample_rows
+from rentframe.operators.sampling import sample_rows
 
 
 def map_points(

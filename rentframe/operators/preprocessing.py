@@ -4,8 +4,8 @@ Fitting reads the table at most three times, however many columns there are: twi
 once for all means and deviations. Applying is a projection with the parameters as literals.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +39,14 @@ class PreprocessingSettings:
     standardize: tuple[str, ...] = ()
     any_flag: CombinedFlag | None = None
 
+    def only(self, names: Collection[str]) -> Self:
+        """The same settings for just some of the columns that they produce."""
+        log, cap, standardize = (
+            tuple(name for name in step if name in names) for step in (self.log, self.cap, self.standardize)
+        )
+        any_flag = self.any_flag if self.any_flag and self.any_flag.name in names else None
+        return replace(self, log=log, cap=cap, standardize=standardize, any_flag=any_flag)
+
 
 @dataclass(frozen=True)
 class Bounds:
@@ -110,7 +118,7 @@ class Preprocessor:
         """
         row_per_column = self.parameters(df.sparkSession)
         fitted = list({**self.bounds, **self.scalings})
-        values = GroupedValues.of_columns(log_transform(df, [n for n in self.settings.log if n in fitted]), fitted)
+        values = GroupedValues.of_columns(log_transform(df, self.settings.only(fitted).log), fitted)
         capped = clip(F.col("value"), F.col("lower_bound"), F.col("upper_bound"))
         score = F.try_divide(capped - F.col("mean"), "std")
         beyond = {

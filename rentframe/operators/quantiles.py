@@ -18,9 +18,9 @@ from rentframe.operators.ordering import group_rows_per_task, with_running_total
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# A value's bucket is the value rounded to this many significant bits, so a bucket is under 0.4% wide. However
-# many rows a group has, it fills some thousand buckets in practice and about a million at the very most.
-_BUCKET_BITS = 9
+# A value's bucket is the value rounded to this many significant bits, so a bucket is under 0.2% wide. However
+# many rows a group has, it fills some thousand buckets in practice and two million at the very most.
+_BUCKET_BITS = 10
 
 
 class GroupedValues:
@@ -118,21 +118,23 @@ class GroupedValues:
         holds_a_rank = " OR ".join(f"(end - size <= ceil({rank}) AND end > floor({rank}))" for rank in ranks)
         wanted = Lookup(counts.withColumns(sums).where(holds_a_rank), bucket_keys, match_nulls=True)
 
-        most_to_sort = wanted.table.selectExpr("max(rows_to_sort)").first()[0]
-        if not most_to_sort:
+        fullest = wanted.table.select("rows_to_sort").orderBy(F.desc("rows_to_sort")).first()
+        if not (fullest and fullest.rows_to_sort):
             return wanted.table.withColumnsRenamed({"lowest": "value", "end": "through"})
         distinct = (
             wanted.join(rows, "inner")
             .groupBy(*keys, "bucket", F.expr("end - size AS before"), "total", "value")
             .agg(F.expr("sum(weight) AS weight"))
         )
-        are_small = most_to_sort <= group_rows_per_task(rows.sparkSession)
-        ranked = with_running_total(distinct, bucket_keys, [F.col("value")], F.col("weight"), are_small)
+        # A group has at most two buckets per level. If these fit one task, one shuffle serves all that follows.
+        fits = 2 * len(ranks) * fullest.rows_to_sort <= group_rows_per_task(rows.sparkSession)
+        distinct = distinct.repartition(*keys) if fits else distinct
+        ranked = with_running_total(distinct, bucket_keys, [F.col("value")], F.col("weight"), known_small=fits)
         return ranked.withColumn("through", F.expr("before + running_total"))
 
 
 def _bucket() -> Column:
-    """Veltkamp's splitting, which rounds to fewer bits in three operations and never reverses two values."""
+    """Veltkamp's splitting, which keeps the leading bits in three operations and never reverses two values."""
     value = "least(greatest(value, -1e290D), 1e290D)"
     scaled = f"({value} * {2 ** (53 - _BUCKET_BITS) + 1}D)"
     return F.expr(f"{scaled} - ({scaled} - {value})")

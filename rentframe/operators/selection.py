@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rentframe.functions.names import column, columns, existing, names_of_type, quoted, require
@@ -51,14 +50,3 @@ def filter_flag(df: DataFrame, name: str) -> DataFrame:
 def head_rows(df: DataFrame, keys: Sequence[str], size: int = 5) -> DataFrame:
     """The first rows in the order of `keys`. Each task keeps its own first few; nothing is sorted whole."""
     return df.orderBy(columns(keys)).limit(size)
-
-
-def sample_rows(df: DataFrame, keys: Sequence[str], size: int | None, seed: int = 42) -> DataFrame:
-    """Exactly `size` rows without replacement, or all rows if `size` is unset, 0 or too large.
-
-    Rows are ranked by a digest of the seed and their keys, so the sample doesn't depend on partitioning.
-    """
-    if not size:
-        return df
-    rank = F.md5(F.concat_ws(":", F.lit(str(seed)), *[key.cast("string") for key in columns(keys)]))
-    return df.withColumn("_rank", rank).orderBy("_rank", *columns(keys)).limit(size).drop("_rank")

@@ -38,15 +38,19 @@ def approx_distinct_counts(df: DataFrame, precision_bits: int = 15) -> DataFrame
     names = [quoted(name) for name in df.columns]
     # A hash skips nulls, so the hash of a row also takes in which of its values are null.
     row_hash = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in names)})"
-    hashes = [f"IF(isnull({name}), NULL, xxhash64({name}))" for name in names]
-    sketches = {
-        label: [
-            F.expr(f"count({counted}) AS n"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {precision_bits})) AS approx_distinct"),
-        ]
-        for label, counted, hashed in [*zip(df.columns, names, hashes, strict=True), ("*", "*", row_hash)]
-    }
-    return _row_per_column(without_nan(df), sketches)
+    hashes = ", ".join([*(f"IF(isnull({name}), NULL, xxhash64({name}))" for name in names), row_hash])
+    labels = [*df.columns, "*"]
+    every_column = df.sparkSession.range(0, len(labels), numPartitions=1).selectExpr("int(id) AS index")
+    return (
+        without_nan(df)
+        .selectExpr(f"posexplode(array({hashes})) AS (index, hash)")
+        .where("hash IS NOT NULL")
+        .unionByName(every_column, allowMissingColumns=True)
+        .groupBy("index")
+        .agg(F.count("hash").alias("n"), F.hll_sketch_agg("hash", precision_bits).alias("sketch"))
+        .withColumn("column_name", name_at(labels, "index"))
+        .select("column_name", "n", F.hll_sketch_estimate("sketch").alias("approx_distinct"))
+    )
 
 
 def frequent_values(df: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:

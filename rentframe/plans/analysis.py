@@ -2,7 +2,6 @@
 
 import threading
 from collections.abc import Callable
-from dataclasses import replace
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
@@ -28,7 +27,9 @@ MAP_VIEW = View(clip=(0.05, 0.99), log=True)
 IMPACT_CATEGORIES = (*rental.COUNTS, rental.YEAR, rental.MONTH, rental.ZONE, rental.CONDITION)
 CHART_CATEGORIES = (*IMPACT_CATEGORIES, rental.ELAPSED_MONTHS, *rental.AMENITIES)
 
-_NUMERIC_PREPROCESSING = replace(rental.PREPROCESSING, any_flag=None)
+# Each column is prepared on its own, so a chart fits only the columns that it shows.
+_FOR_MEASURES = rental.PREPROCESSING.only([*rental.MEASURES, PRICE])
+_FOR_CATEGORIES = rental.PREPROCESSING.only([*rental.COUNTS, PRICE])
 
 
 class _Once(Generic[Value]):
@@ -52,7 +53,8 @@ class Analysis:
     def __init__(self, clean_ads: DataFrame):
         self._ads = clean_ads
         ids = [name for name in clean_ads.columns if name == rental.ROW_ID]
-        self._features = _Once(lambda: build_features(clean_ads, _NUMERIC_PREPROCESSING)[0])
+        self._measures = _Once(lambda: build_features(clean_ads, _FOR_MEASURES)[0])
+        self._categories = _Once(lambda: build_features(clean_ads, _FOR_CATEGORIES)[0])
         self._prices = _Once(lambda: in_views(GroupedValues.of_columns(clean_ads, [PRICE]), PRICE_VIEWS))
         self._points = _Once(lambda: maps.map_points(clean_ads, rental.COORDINATES, PRICE, MAP_VIEW, ids))
 
@@ -76,7 +78,7 @@ class Analysis:
         """Histograms of the numeric features as they are, clipped and, for the standardised ones, prepared."""
         variants = [
             lambda: in_views(GroupedValues.of_columns(self._ads, rental.NUMERIC_FEATURES), FEATURE_VIEWS),
-            lambda: in_views(GroupedValues.of_columns(self._features(), rental.MEASURES), {"prepared": View()}),
+            lambda: in_views(GroupedValues.of_columns(self._measures(), rental.MEASURES), {"prepared": View()}),
         ]
         as_given, prepared = map_concurrently(
             self._ads.sparkSession, lambda values: distributions.histogram(values()), variants
@@ -85,11 +87,11 @@ class Analysis:
 
     def feature_correlation(self) -> DataFrame:
         """Correlations after logging, capping and scaling, which show the useful and the redundant features."""
-        return association.correlation_matrix(self._features(), [*rental.MEASURES, PRICE])
+        return association.correlation_matrix(self._measures(), [*rental.MEASURES, PRICE])
 
     def top_categories(self) -> DataFrame:
         """The bars of the categorical features, the capped counts among them."""
-        return categories.top_categories(self._features(), CHART_CATEGORIES)
+        return categories.top_categories(self._categories(), CHART_CATEGORIES)
 
     def flag_median_impact(self) -> DataFrame:
         """The amenities ranked by how far the median log rent of ads that have them lies from the overall one."""
@@ -98,7 +100,7 @@ class Analysis:
 
     def category_median_impact(self) -> DataFrame:
         """For each value of the categorical features, how far its median log rent lies from the overall one."""
-        return impact.category_median_impact(self._features(), IMPACT_CATEGORIES, PRICE)
+        return impact.category_median_impact(self._categories(), IMPACT_CATEGORIES, PRICE)
 
     def geo_points(self) -> DataFrame:
         """Each ad's position with its clipped and logged rent."""

@@ -99,11 +99,13 @@ def merge_ads(
     spark = raw.sparkSession
     ads = drop_repeats(raw, id_column).withColumnRenamed(id_column, "source_id")
     ads = ads.withColumn(FINGERPRINT, fingerprint(ads, EXPORT.names))
-    if files.exists(spark, table):
+    if files.has_data_files(spark, table):
+        stored = spark.read.parquet(table)
+        if FINGERPRINT not in stored.columns:
+            raise ValueError(f"{table} was not built by merging, so it can't tell which raw ads it holds")
         ads = checkpointed(ads)
-        stored = spark.read.schema(f"{FINGERPRINT} binary").parquet(table)
-        # Asking the table about the new ads, not the other way round, spares a small export shuffling it.
-        known = Lookup(ads.select(FINGERPRINT), [FINGERPRINT]).join(stored, "left_semi")
+        # The stored table is searched for the new ads, so that a small export doesn't make it shuffle.
+        known = Lookup(ads.select(FINGERPRINT), [FINGERPRINT]).join(stored.select(FINGERPRINT), "left_semi")
         ads = Lookup(known, [FINGERPRINT]).join(ads, "left_anti")
     rows = clean(ads, settings).select(F.lit(source).alias("source"), "*")
     rows.write.parquet(table, mode="append")

@@ -36,17 +36,17 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations after logging, capping and scaling."""
-    return _of_features(spark, data_dir).feature_correlation()
+    return _analysis_of(spark, data_dir, *rental.MEASURES).feature_correlation()
 
 
 def price_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the rent as it is, clipped and logged, with automatic bins."""
-    return Analysis(stored_clean_table(spark, data_dir, PRICE)).price_histograms()
+    return _analysis_of(spark, data_dir).price_histograms()
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the numeric features as they are, clipped and prepared."""
-    return _of_features(spark, data_dir).feature_histograms()
+    return _analysis_of(spark, data_dir, *NUMERIC_FEATURES).feature_histograms()
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density curves that go over the rent histograms."""
-    return Analysis(stored_clean_table(spark, data_dir, PRICE)).density_curve()
+    return _analysis_of(spark, data_dir).density_curve()
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar charts of the categorical features: the 15 most frequent values and a remainder."""
-    return _of_features(spark, data_dir, *CHART_CATEGORIES).top_categories()
+    return _analysis_of(spark, data_dir, *CHART_CATEGORIES).top_categories()
 
 
 def category_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,26 +95,27 @@ def category_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_median_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amenities ranked by how far the median log rent of ads that have them lies from the overall one."""
-    return Analysis(stored_clean_table(spark, data_dir, PRICE, *rental.AMENITIES)).flag_median_impact()
+    return _analysis_of(spark, data_dir, *rental.AMENITIES).flag_median_impact()
 
 
 def category_median_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each value of eight categorical features, how far its median log rent lies from the overall one."""
-    return _of_features(spark, data_dir, *IMPACT_CATEGORIES).category_median_impact()
+    return _analysis_of(spark, data_dir, *IMPACT_CATEGORIES).category_median_impact()
 
 
 def geo_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the price map: each ad's position and its clipped, logged rent."""
-    return Analysis(stored_clean_table(spark, data_dir, rental.ROW_ID, *rental.COORDINATES, PRICE)).geo_points()
+    return _analysis_of(spark, data_dir, rental.ROW_ID, *rental.COORDINATES).geo_points()
 
 
 def geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price map as a bounded table: the ads and their mean clipped log rent per cell centre."""
-    return Analysis(stored_clean_table(spark, data_dir, *rental.COORDINATES, PRICE)).geo_cells()
+    return _analysis_of(spark, data_dir, *rental.COORDINATES).geo_cells()
 
 
-def _of_features(spark: SparkSession, data_dir: str, *names: str) -> Analysis:
-    return Analysis(stored_clean_table(spark, data_dir, *NUMERIC_FEATURES, PRICE, *names))
+def _analysis_of(spark: SparkSession, data_dir: str, *names: str) -> Analysis:
+    """The analysis of the rent and these columns of the clean table."""
+    return Analysis(stored_clean_table(spark, data_dir, PRICE, *names))
 
 
 def _box_values(spark: SparkSession, data_dir: str) -> GroupedValues:

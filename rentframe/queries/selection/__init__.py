@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentframe.operators import selection
+from rentframe.operators import sampling, selection
 from rentframe.plans.rental import COORDINATES, EMPTY_COLUMNS, HOLDOUT_ID, PRICE, ROOMS, ROW_ID, SURFACE, ZONE
 from rentframe.queries.inputs import holdout_ads, raw_ads
 from rentframe.sources.tables import read_table
@@ -45,4 +45,4 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 1,000 mappable ads."""
-    return selection.sample_rows(drop_null_rows(spark, data_dir).drop("id_grid"), [ROW_ID], SAMPLE_SIZE)
+    return sampling.sample_rows(drop_null_rows(spark, data_dir).drop("id_grid"), [ROW_ID], SAMPLE_SIZE)

@@ -15,6 +15,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def has_data_files(spark: SparkSession, folder: str) -> bool:
+    """Whether any file that Spark wrote lies directly in `folder`."""
+    file_system, pattern = _resolve(spark, f"{folder}/part-*")
+    return len(file_system.globStatus(pattern) or ()) > 0
+
+
 def committed_folders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders to which a Spark write has run to its end."""
     file_system, pattern = _resolve(spark, f"{folder}/*/_SUCCESS")

@@ -1,7 +1,8 @@
 """The shared working folder, where jobs keep what they read more than once.
 
 It is the folder named by `spark.checkpoint.dir`, which every executor can reach, so losing an executor
-loses nothing that was kept there.
+loses nothing that was kept there. An application's checkpoints and staged tables all lie in the one subfolder
+that Spark makes for it, which can be expired once the application has ended.
 """
 
 import tempfile
@@ -44,7 +45,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def staged(df: DataFrame) -> DataFrame:
     """Compute `df` now into a Parquet table. Suits wide tables of which each later step reads a few columns."""
-    return write_table(df, new_folder(df.sparkSession, "staged"))
+    shared_folder(df.sparkSession)
+    return write_table(df, f"{df.sparkSession.sparkContext.getCheckpointDir()}/staged-{uuid.uuid4().hex}")
 
 
 @contextmanager

@@ -18,12 +18,15 @@ def grouped(spark, *items):
 
 
 def test_only_words_mark_a_column_as_a_flag(spark):
-    df = small_table(spark, [("Sí", "yes", "1", None), ("x", " no", "0", None)], "a string, b string, c string, d string")
+    rows = [("Sí", "yes", "1", None), ("x", " no", "0", None)]
+    df = small_table(spark, rows, "a string, b string, c string, d string")
     detected = flag_profile(df, "abcd").select("column_name", "is_boolean_like")
     assert rows_of(detected) == [("a", True), ("b", False), ("c", False), ("d", False)]
 
 
-@pytest.mark.parametrize(("answers", "is_low"), [(["si"] + ["no"] * 9, False), (["si"] + ["no"] * 10 + ["1"] * 50, True)])
+@pytest.mark.parametrize(
+    ("answers", "is_low"), [(["si"] + ["no"] * 9, False), (["si"] + ["no"] * 10 + ["1"] * 50, True)]
+)
 def test_low_variance_means_strictly_under_a_tenth(spark, answers, is_low):
     df = small_table(spark, [[answer] for answer in answers], "x string")
     assert values(Profile.of(df).categorical(), "is_low_variance") == [is_low]
@@ -82,7 +85,8 @@ def test_the_last_bar_is_the_true_remainder(spark):
 
 
 def test_text_is_ordered_by_number_only_if_all_of_it_is_numbers(spark):
-    df = small_table(spark, [("10", "10", True), ("10", "10", True), ("2", " 2", False)], "a string, b string, c boolean")
+    rows = [("10", "10", True), ("10", "10", True), ("2", " 2", False)]
+    df = small_table(spark, rows, "a string, b string, c boolean")
     order = categories.category_order(df, "abc").orderBy("column_name", "position")
     assert values(order, "value") == ["2", "10", "10", " 2", "false", "true"]
 

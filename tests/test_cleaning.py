@@ -35,7 +35,8 @@ def test_flags_can_be_numbers_and_can_be_normalised_twice(spark):
 
 @pytest.mark.parametrize("name", ["either", "a"])
 def test_merged_flags_are_three_valued_and_replace_their_inputs(spark, name):
-    merged = cleaning.merge_flags(small_table(spark, FLAG_PAIRS, "a boolean, b boolean"), CombinedFlag(name, ("a", "b")))
+    df = small_table(spark, FLAG_PAIRS, "a boolean, b boolean")
+    merged = cleaning.merge_flags(df, CombinedFlag(name, ("a", "b")))
     assert merged.columns == [name]
     assert values(merged, name) == [True, None, False, None]
 

@@ -8,7 +8,7 @@ import pytest
 
 from rentframe.plans.cleaning import merge_ads, merge_export, read_report, write_clean_csv
 from rentframe.sources.csv_files import read_csv, write_csv
-from rentframe.sources.csv_lines import accepted_rows, infer_types, line_counts, parse_lines, read_lines
+from rentframe.sources.csv_lines import accepted_rows, infer_types, line_counts, parse_lines, read_lines, scan_csv
 from rentframe.sources.schemas import EXPORT
 from rentframe.sources.tables import read_table, small_table
 from tests.support import NAN, assert_as_stated, plan_of, rows_of, values
@@ -83,6 +83,13 @@ def test_types_are_inferred_from_every_line(spark):
     assert inferred == {"a": "bigint", "b": "double", "c": "string", "d": "double", "e": "double"}
 
 
+def test_a_file_of_unknown_layout_is_typed_despite_missing_value_tokens(spark, tmp_path):
+    (tmp_path / "ads.csv").write_text('"Rooms, all",m2,note\n2,NA,None\n,35.5,"a, b"\n')
+    rows = accepted_rows(scan_csv(spark, str(tmp_path))).drop("line_id")
+    assert rows.dtypes == [("Rooms, all", "bigint"), ("m2", "double"), ("note", "string")]
+    assert rows_of(rows) == [(2, None, None), (None, 35.5, "a, b")]
+
+
 def test_folders_keep_awkward_text_and_every_digit(spark, tmp_path):
     texts, draw = random_texts([*AWKWARD_PIECES, "\n", "\r", "\r\n", "NA"], 3_000), random.Random(1)
     rows = [(a, draw.random() * 10 ** draw.randint(-30, 30), b) for a, b in zip(texts, texts[::-1], strict=True)]
@@ -116,3 +123,9 @@ def test_a_merge_can_stop_halfway_and_be_repeated(spark, awkward_data, tmp_path)
     for attempt in (lines.where("line_id < 60"), lines, lines):
         merged = merge_export(attempt, table, quarantine)
     assert_as_stated(merged, awkward_data, "merge_new_export")
+
+
+def test_a_table_without_fingerprints_is_not_merged_into(spark, small_data, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/table")
+    with pytest.raises(ValueError, match="not built by merging"):
+        merge_ads(read_table(spark, small_data, "listings"), "row_id", "listings", f"{tmp_path}/table")

@@ -82,7 +82,8 @@ def test_price_quartile_rollup(spark, tables, ads):
 
 
 def test_density_curves(spark, tables):
-    logged, curves = stated(tables, "log_transform").to_pandas(), estimates.approx_density_curve(spark, tables).toPandas()
+    logged = stated(tables, "log_transform").to_pandas()
+    curves = estimates.approx_density_curve(spark, tables).toPandas()
     for name in PREPROCESSING.log:
         assert_near_density(curves[curves.column_name == name], logged[name].dropna().to_numpy())
 

@@ -28,7 +28,7 @@ def groups():
         "narrow": -47.1 + draw.normal(0, 1e-6, 900),
         "ties": draw.integers(-2, 3, 700).astype(float),
         "every magnitude": draw.choice([-1, 1], 900) * 10 ** draw.uniform(-320, 150, 900),
-        "bucket borders": np.nextafter(np.repeat(256.5 + np.arange(100), 3), np.tile([0, 256.5, 999], 100)),
+        "bucket borders": np.nextafter(np.repeat(512.5 + np.arange(100), 2), np.tile([0, 999], 100)),
         "constant": np.full(50, 0.1),
         "single": np.array([5.0]),
         None: np.array([1.0, 2.0]),
@@ -45,7 +45,8 @@ def test_quantiles_and_moments_match_numpy(spark, either_size, groups):
 
 
 def test_weights_count_like_repeated_rows(spark, either_size):
-    df = small_table(spark, [("k", 1, 3_000_000_000), ("k", 4, 3_000_000_000)], "key string, value double, weight bigint")
+    rows = [("k", 1, 3_000_000_000), ("k", 4, 3_000_000_000)]
+    df = small_table(spark, rows, "key string, value double, weight bigint")
     assert rows_of(GroupedValues(df, ["key"]).medians()) == [("k", 6_000_000_000, 2.5)]
 
 

@@ -51,7 +51,9 @@ def rms(misses):
 
 def linear_terms(rows, training):
     indicators = {
-        f"{name}={value}": rows[name] == value for name in (ZONE, CONDITION) for value in training[name].dropna().unique()
+        f"{name}={value}": rows[name] == value
+        for name in (ZONE, CONDITION)
+        for value in training[name].dropna().unique()
     }
     parts = [rows[NUMBERS].fillna(training[NUMBERS].mean()), rows[list(MODEL_FLAGS)].eq(True), pd.DataFrame(indicators)]
     return pd.concat(parts, axis=1).astype(float)
@@ -172,7 +174,8 @@ def test_every_holdout_ad_gets_a_price_and_equal_ads_the_same(spark, tables):
     "candidate", [pricing.DEFAULT_MODEL, Candidate("boosted_trees", pricing.ALL_FEATURES, {"maxIter": 2})]
 )
 def test_a_stored_model_predicts_the_same(spark, small_data, clean_ads, tmp_path, candidate):
-    model, holdout = pricing.train(clean_ads, str(tmp_path), candidate), read_table(spark, small_data, "holdout_listings")
+    model = pricing.train(clean_ads, str(tmp_path), candidate)
+    holdout = read_table(spark, small_data, "holdout_listings")
     loaded = RegressionModel.load(spark, str(tmp_path))
     assert rows_of(pricing.predict(loaded, holdout)) == rows_of(pricing.predict(model, holdout))
     assert spark.read.parquet(f"{tmp_path}/validation").first().rmse_pesos > 0
@@ -221,7 +224,8 @@ def test_clusters_are_tight_stable_and_numbered_by_price(spark, tables, tmp_path
     assert (own <= distances.min(axis=1) + 0.001).all() and np.square(own).sum() <= 1.1 * least_spread(vectors, 4)
 
     profiles = spark.read.parquet(f"{tmp_path}/profiles").orderBy("cluster").toPandas()
-    assert profiles.n_neighborhoods.sum() == len(members) and profiles[HALVES].to_numpy() == pytest.approx(centres.to_numpy())
+    assert profiles.n_neighborhoods.sum() == len(members)
+    assert profiles[HALVES].to_numpy() == pytest.approx(centres.to_numpy())
 
 
 def test_fewer_vectors_than_clusters_each_get_their_own(spark):

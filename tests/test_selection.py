@@ -4,6 +4,7 @@ import pytest
 
 from rentframe.operators import selection
 from rentframe.operators.repeats import drop_repeats, duplicate_count, fingerprint, latest_per_key
+from rentframe.operators.sampling import sample_rows
 from rentframe.queries.selection import drop_null_rows
 from rentframe.sources.tables import small_table
 from tests.support import NAN, plan_of, rows_of, session_settings, values
@@ -37,15 +38,19 @@ def test_null_filters_and_column_choice_reach_the_scan(spark, small_data):
     assert "PushedFilters: [IsNotNull(" in plan and "stotalm2" not in plan
 
 
-def test_a_sample_has_its_exact_size_whatever_the_partitioning(spark):
-    one, many = (selection.sample_rows(spark.range(500).repartition(parts), ["id"], 20) for parts in (1, 7))
+def test_a_sample_has_its_exact_size_whatever_the_partitioning(spark, either_size):
+    one, many = (sample_rows(spark.range(500).repartition(parts), ["id"], 20) for parts in (1, 7))
     assert len(set(values(one, "id"))) == 20 and rows_of(one) == rows_of(many)
-    assert rows_of(one) != rows_of(selection.sample_rows(spark.range(500), ["id"], 20, seed=1))
+    assert rows_of(one) != rows_of(sample_rows(spark.range(500), ["id"], 20, seed=1))
+
+
+def test_a_sample_of_rows_with_equal_keys_still_has_its_size(spark, as_if_large):
+    assert sample_rows(spark.range(50_000).selectExpr("1 AS key"), ["key"], 3).count() == 3
 
 
 @pytest.mark.parametrize("size", [None, 0, 99])
 def test_without_a_usable_size_the_sample_is_everything(spark, size):
-    assert selection.sample_rows(spark.range(5), ["id"], size).count() == 5
+    assert sample_rows(spark.range(5), ["id"], size).count() == 5
 
 
 def test_repeats_treat_nan_as_null_and_compare_text_exactly(spark):

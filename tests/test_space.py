@@ -19,7 +19,8 @@ def distances(points, sites):
 
     def vectors(places):
         longitude, latitude = np.radians(places).T
-        return np.stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)], 1)
+        from_axis = np.cos(latitude)
+        return np.stack([from_axis * np.cos(longitude), from_axis * np.sin(longitude), np.sin(latitude)], axis=1)
 
     a, b = vectors(points)[:, None], vectors(sites)[None]
     return EARTH_RADIUS_M * np.arctan2(np.linalg.norm(np.cross(a, b), axis=2), (a * b).sum(axis=2))

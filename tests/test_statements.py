@@ -11,6 +11,7 @@ STATED = [name for name in QUERIES if has_statement(name)]
 
 # Between them, these reach every operator that checks a size.
 SIZE_CHECKED = [
+    "sample_n",
     "describe_clean",
     "price_histograms",
     "flag_box_stats",

@@ -140,7 +140,8 @@ def test_running_totals_keep_a_null_key(spark, tmp_path):
 
 
 def test_rebuilding_a_month_leaves_the_others_alone(spark, awkward_data, tmp_path):
-    events, cells, index = (read_table(spark, awkward_data, name) for name in ("ad_events", "grid_cells", "price_index"))
+    names = "ad_events", "grid_cells", "price_index"
+    events, cells, index = (read_table(spark, awkward_data, name) for name in names)
     march, table = F.col("listing_month") == date(2021, 3, 1), f"{tmp_path}/table"
     first = write_monthly_listings(events, cells, index, table)
     others, in_march = rows_of(first.where(~march)), first.where(march).count()
