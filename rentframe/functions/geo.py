@@ -22,8 +22,8 @@ def distance_m(longitude_a: Column, latitude_a: Column, longitude_b: Column, lat
 def position_m(longitude: Column, latitude: Column) -> dict[str, Column]:
     """The point's x, y and z in metres from the Earth's centre.
 
-    None of the three differs between two points by more than their great-circle distance, and neither the
-    poles nor the date line are special.
+    The straight line between two points grows with their great-circle distance and never exceeds it. It takes
+    no trigonometry to measure, and neither the poles nor the date line are special.
     """
     from_axis = F.cos(F.radians(latitude)) * EARTH_RADIUS_M
     return {

@@ -1,7 +1,5 @@
 """Arithmetic in which missing stays missing and nothing raises."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -29,15 +27,6 @@ def indicator(name: str) -> Column:
     return F.expr(f"IF({quoted(name)}, 1D, 0D)")
 
 
-def double_array(values: Sequence[Column]) -> Column:
-    """Many values as an array of doubles.
-
-    The loop keeps them out of whole-stage code generation, where they could add up to a method too long for
-    the JVM to compile.
-    """
-    return F.transform(F.array(*values), lambda value: value.cast("double"))
-
-
 def clip(value: Column, lower: Column | float | None, upper: Column | float | None) -> Column:
     """Move a value that lies beyond a bound onto it. Null stays null, and a null bound changes nothing."""
     return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)

@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, DateType, TimestampNTZType, Timestamp
 
 from rentframe.functions import text
 from rentframe.functions.names import all_exist, column, existing, name_at, names_of_type, quoted
+from rentframe.functions.planning import computed_once
 from rentframe.operators.selection import drop_columns
 from rentframe.operators.validity import AtMost, Audit, NotNegative, NotZero, Rule
 
@@ -158,16 +159,15 @@ def unreadable_values(df: DataFrame, settings: CleaningSettings, id_column: str)
         readers.append((existing(df, [dates.column], "date_features"), text.parse_date(value, dates.pattern)))
     names = [name for group, _ in readers for name in group]
     is_lost = [F.col("column_name").isin(group) & F.isnull(parsed) for group, parsed in readers]
-    spellings = (
-        df.select(column(id_column), F.posexplode(_as_texts(names)).alias("_index", "_written"))
-        .groupBy("_index", "_written")
-        .agg(F.count("_written").alias("n"), F.min(column(id_column)).alias("_first"))
-        # Depending on the count keeps the test above the aggregate: once per spelling, not once per row.
-        .withColumn("value", F.expr("IF(n > 0, _written, NULL)"))
+    # Spellings are counted first, so each is tested once rather than once per row.
+    return (
+        df.select(column(id_column), F.posexplode(_as_texts(names)).alias("column_name", "value"))
+        .where("value IS NOT NULL")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("n"), F.min(column(id_column)).alias(f"first_{id_column}"))
+        .withColumns({"column_name": name_at(names, "column_name"), "value": computed_once(value)})
+        .where(reduce(or_, is_lost))
     )
-    named = spellings.select(name_at(names, "_index").alias("column_name"), value, "n", "_first")
-    lost = named.where(value.isNotNull() & reduce(or_, is_lost))
-    return lost.withColumnRenamed("_first", f"first_{id_column}")
 
 
 def _raw_flags(df: DataFrame, names: Sequence[str]) -> list[str]:

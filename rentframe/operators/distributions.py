@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rentframe.functions.names import columns, require
 from rentframe.functions.numbers import clip, total
+from rentframe.functions.planning import computed_once
 from rentframe.operators.joins import Lookup, shuffle_partitions
 from rentframe.operators.quantiles import QUARTILES, GroupedValues
 
@@ -65,8 +66,8 @@ def by_flag_state(df: DataFrame, flags: Sequence[str], value: Column, by: Sequen
     require(df, flags)
     answers = F.array(*columns(flags)).cast("array<int>")
     cells = (
-        df.select(*columns(by), value.alias("value"), answers.alias("_answers"))
-        .select("*", F.posexplode("_answers").alias("column_name", "_answer"))
+        df.withColumn("value", computed_once(value))
+        .select(*columns(by), "value", F.posexplode(answers).alias("column_name", "_answer"))
         .withColumn("state", F.expr("ifnull(_answer, 2)"))
     )
     labels = {"column_name": flags, "state": ["False", "True", "Unknown"]}
@@ -142,9 +143,9 @@ def approx_density_curve(values: GroupedValues, points: int = DENSITY_POINTS) ->
     return _sum_kernels(values, nodes, curves, points)
 
 
-def fences(values: GroupedValues) -> DataFrame:
-    """A row per group: n, the quartiles, and the fences 1.5 interquartile ranges beyond them."""
-    return values.labelled(_fences(values))
+def fences(values: GroupedValues, at_least: int = 1) -> DataFrame:
+    """A row per group of `at_least` values: n, the quartiles, and the fences 1.5 interquartile ranges beyond them."""
+    return values.labelled(_fences(values, at_least))
 
 
 def box_stats(values: GroupedValues) -> DataFrame:
@@ -172,9 +173,9 @@ def box_outliers(values: GroupedValues) -> DataFrame:
     return values.labelled(outliers.groupBy(*columns(values.keys), "value").agg(F.sum("weight").alias("n")))
 
 
-def _fences(values: GroupedValues) -> DataFrame:
+def _fences(values: GroupedValues, at_least: int = 1) -> DataFrame:
     reach = f"{WHISKER_REACH}D * (q3 - q1)"
-    quartiles = values.unlabelled_quantiles(QUARTILES)
+    quartiles = values.unlabelled_quantiles(QUARTILES, at_least)
     return quartiles.selectExpr("*", f"q1 - {reach} AS fence_low", f"q3 + {reach} AS fence_high")
 
 

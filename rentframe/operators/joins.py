@@ -1,8 +1,10 @@
 """Joins that Spark doesn't offer as such: a lookup that withstands hot keys, and an as-of join."""
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from copy import copy
+from functools import reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,12 +31,21 @@ class Lookup:
         self.keys = list(keys)
         self.table = checkpointed(table)
         self._null_safe = [key for key in keys if match_nulls and table.schema[key].nullable]
+        self._is_small: bool | None = None
 
-    @cached_property
+    @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return _fits_in(self.table, int(limit))
+        if self._is_small is None:
+            limit = self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+            self._is_small = _fits_in(self.table, int(limit))
+        return self._is_small
+
+    def where(self, condition: Column | str) -> Self:
+        """A lookup into some of the table's rows, which is measured anew but not computed again."""
+        part = copy(self)
+        part.table, part._is_small = self.table.where(condition), None
+        return part
 
     def join(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
         """`rows` with the table's other columns. `how` is left, inner, left_semi or left_anti.

@@ -1,8 +1,11 @@
 """Distance joins between points and sites, exact and without comparing every point with every site.
 
 Space is cut into cubes. A site is listed under every cube that lies within a search radius of it, so an
-equi-join on a point's own cube finds all sites within that radius. Both tables have the columns `longitude`
-and `latitude`. The answers are per distinct usable point, to be looked up from the table that asked.
+equi-join on a point's own cube finds all sites within that radius. The search goes by straight lines, and
+only the sites it finds are measured along the sphere.
+
+Both tables have the columns `longitude` and `latitude`. The answers are per distinct usable point, to be looked
+up from the table that asked.
 """
 
 import math
@@ -20,13 +23,10 @@ POINT = ["longitude", "latitude"]
 
 _AXES = "xyz"
 _CUBE = ["radius", *[f"cube_{axis}" for axis in _AXES]]
+_STRAIGHT_LINE = f"sqrt({' + '.join(f'({axis} - site_{axis}) * ({axis} - site_{axis})' for axis in _AXES)})"
 
-# Search radii double from about a city block to half the way around the Earth.
-_SMALLEST_RADIUS_M = 128.0
-_RADII_M = [
-    _SMALLEST_RADIUS_M * 2**doubling
-    for doubling in range(math.ceil(math.log2(math.pi * EARTH_RADIUS_M / _SMALLEST_RADIUS_M)) + 1)
-]
+# Search radii double from about a city block to beyond the Earth's diameter.
+_RADII_M = [2.0**power for power in range(7, math.ceil(math.log2(2 * EARTH_RADIUS_M)) + 1)]
 
 # Keeps floating-point error from hiding a site that lies right on a search radius.
 _SLACK_M = 0.01
@@ -40,11 +40,11 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str) -> DataFrame
     """
     details = F.struct(*columns([site_id, *(name for name in sites.columns if name not in (site_id, *POINT))]))
     located = _as_sites(_usable(sites).groupBy(POINT).agg(F.min(details).alias("site")))
-    asking = checkpointed(_with_sufficient_radius(_distinct_points(points), located))
+    asking = checkpointed(_with_bound(_distinct_points(points), located))
     radii_in_use = [row.radius for row in asking.select("radius").distinct().collect()]
     return (
         Lookup(_in_cubes_within_radius(_at_radii(located, radii_in_use)), _CUBE)
-        .join(_in_own_cube(asking), "inner")
+        .join(_in_own_cube(asking), "inner", _is_within("bound"))
         .groupBy(POINT)
         .agg(F.min(F.struct(_distance().alias("distance_m"), "site")).alias("nearest"))
         .select(*POINT, "nearest.site.*", "nearest.distance_m")
@@ -55,38 +55,37 @@ def count_sites_within(
     points: DataFrame, sites: DataFrame, radius_m: float, counts: Mapping[str, Column]
 ) -> DataFrame:
     """Each distinct point with, for each named condition, how many sites within the radius meet it."""
+    if radius_m <= 0:
+        raise ValueError("The radius must be above zero")
     listed = _in_cubes_within_radius(_at_radii(_as_sites(_usable(sites)), [radius_m]))
     asking = _in_own_cube(_at_radii(_distinct_points(points), [radius_m]))
     is_site = F.isnotnull("site_longitude")
     return (
         Lookup(listed, _CUBE)
-        .join(asking, where=_distance() <= radius_m)
+        .join(asking, where=_is_within("radius") & (_distance() <= radius_m))
         .groupBy(POINT)
         .agg(*[F.count_if(is_site & condition).alias(name) for name, condition in counts.items()])
     )
 
 
-def _with_sufficient_radius(points: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add the smallest search radius within which each point is known to have a site."""
+def _with_bound(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add the straight line to some nearby site as `bound`, and the smallest search `radius` that covers it."""
     one_per_cube = (
-        _in_own_cube(_at_radii(sites, _RADII_M))
+        _in_own_cube(_at_radii(sites, _RADII_M), prefix="site_")
         .groupBy(_CUBE)
-        .agg(F.min(F.struct("site_longitude", "site_latitude")).alias("some"))
+        .agg(F.min(F.struct(*[f"site_{axis}" for axis in _AXES])).alias("some"))
         .select(*_CUBE, "some.*")
     )
+    covering = " ".join(f"WHEN bound <= {radius} THEN {radius}D" for radius in _RADII_M)
     return (
         Lookup(one_per_cube, _CUBE)
         .join(_in_own_cube(_at_radii(points, _RADII_M)), "inner")
         .groupBy(*POINT, *_AXES)
-        .agg(F.min(_distance()).alias("bound"))
-        .withColumn("radius", F.array_min(F.filter(F.lit(_RADII_M), lambda radius: radius >= F.col("bound"))))
+        .agg(F.expr(f"min({_STRAIGHT_LINE}) AS bound"))
+        .withColumn("radius", F.expr(f"CASE {covering} END"))
     )
 
 
-def _at_radii(df: DataFrame, radii_m: Sequence[float]) -> DataFrame:
-    return df.withColumn("radius", F.explode(F.lit(list(radii_m)).cast("array<double>")))
-
-
 def _usable(df: DataFrame) -> DataFrame:
     return df.where(is_usable_point(*columns(POINT)))
 
@@ -97,7 +96,15 @@ def _distinct_points(points: DataFrame) -> DataFrame:
 
 def _as_sites(sites: DataFrame) -> DataFrame:
     located = sites.withColumns(position_m(*columns(POINT)))
-    return located.withColumnsRenamed({name: f"site_{name}" for name in POINT})
+    return located.withColumnsRenamed({name: f"site_{name}" for name in (*POINT, *_AXES)})
+
+
+def _at_radii(df: DataFrame, radii_m: Sequence[float]) -> DataFrame:
+    return df.withColumn("radius", F.explode(F.lit(list(radii_m)).cast("array<double>")))
+
+
+def _is_within(reach: str) -> Column:
+    return F.expr(f"{_STRAIGHT_LINE} <= {reach} + {_SLACK_M}")
 
 
 def _distance() -> Column:
@@ -106,15 +113,15 @@ def _distance() -> Column:
 
 def _cube_number(position: str) -> str:
     """Cubes are one radius wide and start at the Earth's edge, so that the largest holds all of it."""
-    return f"floor(({position} + {EARTH_RADIUS_M}D) / radius)"
+    return f"floor(({position} + {EARTH_RADIUS_M}) / radius)"
 
 
-def _in_own_cube(df: DataFrame) -> DataFrame:
-    return df.withColumns({f"cube_{axis}": F.expr(_cube_number(axis)) for axis in _AXES})
+def _in_own_cube(df: DataFrame, prefix: str = "") -> DataFrame:
+    return df.withColumns({f"cube_{axis}": F.expr(_cube_number(prefix + axis)) for axis in _AXES})
 
 
 def _in_cubes_within_radius(sites: DataFrame) -> DataFrame:
     for axis in _AXES:
-        first, last = (_cube_number(f"{axis} {side} (radius + {_SLACK_M}D)") for side in "-+")
+        first, last = (_cube_number(f"site_{axis} {side} (radius + {_SLACK_M})") for side in "-+")
         sites = sites.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-    return sites.drop(*_AXES)
+    return sites

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rentframe.functions.names import columns, existing, name_at, quoted
 from rentframe.functions.numbers import number
+from rentframe.functions.planning import computed_once
 from rentframe.operators.joins import Lookup
 from rentframe.operators.ordering import group_rows_per_task, with_running_total
 
@@ -24,8 +25,7 @@ _BUCKET_BITS = 10
 
 
 class GroupedValues:
-    """Numbers in groups, as `rows` of (*keys, value, weight). They are read several times, so they should come
-    from a stored table.
+    """Numbers in groups, as `rows` of (*keys, value, weight). Pass stored rows: they are read several times.
 
     Null and NaN values are left out. A null key is a group like any other. A key that has `labels` holds
     positions in that list, which hash faster than text; results show the labels.
@@ -41,8 +41,7 @@ class GroupedValues:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], value: Column) -> Self:
         """One value per row, grouped by one or more keys."""
-        # Passing it through a generator keeps Catalyst from working out the value again for every filter.
-        return cls(df.select(*columns(keys), F.explode(F.array(value)).alias("value")), keys)
+        return cls(df.select(*columns(keys), computed_once(value).alias("value")), keys)
 
     @classmethod
     def of_columns(cls, df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> Self:
@@ -52,24 +51,27 @@ class GroupedValues:
         cells = df.select(*columns(by), F.posexplode(values).alias("column_name", "value"))
         return cls(cells, [*by, "column_name"], {"column_name": names})
 
-    def quantiles(self, levels: Mapping[str, float]) -> DataFrame:
-        """A row per group: its keys, its count `n`, and a column for each named level.
+    def quantiles(self, levels: Mapping[str, float], at_least: int = 1) -> DataFrame:
+        """A row per group of `at_least` values: its keys, its count `n`, and a column for each named level.
 
         A quantile is interpolated linearly at position level * (n - 1) of the sorted values.
         """
-        return self.labelled(self.unlabelled_quantiles(levels))
+        return self.labelled(self.unlabelled_quantiles(levels, at_least))
 
-    def medians(self, name: str = "median") -> DataFrame:
-        """A row per group: its keys, its count `n`, and its median under the given name."""
-        return self.quantiles({name: 0.5})
+    def medians(self, name: str = "median", at_least: int = 1) -> DataFrame:
+        """A row per group of `at_least` values: its keys, its count `n`, and its median under the given name."""
+        return self.quantiles({name: 0.5}, at_least)
 
     def moments(self) -> DataFrame:
         """A row per group, unlabelled: n, mean, sample standard deviation, min_value and max_value."""
         keys = columns(self.keys)
         # Spark's variance takes no weights, so rows of equal weight are summarised first and then pooled.
         parts = self.rows.groupBy(*keys, "weight").agg(
-            *map(F.expr, ["sum(weight) n", "avg(value) mean", "var_pop(value) variance"]),
-            *map(F.expr, ["min(value) low", "max(value) high"]),
+            F.expr("sum(weight) AS n"),
+            F.expr("avg(value) AS mean"),
+            F.expr("var_pop(value) AS variance"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
         )
         group = Window.partitionBy(keys)
         squares = "IF(min(low) = max(high), 0, sum(n * (variance + (mean - pooled) * (mean - pooled))))"
@@ -85,12 +87,13 @@ class GroupedValues:
             )
         )
 
-    def unlabelled_quantiles(self, levels: Mapping[str, float]) -> DataFrame:
+    def unlabelled_quantiles(self, levels: Mapping[str, float], at_least: int = 1) -> DataFrame:
         """`quantiles` with the keys as they are in `rows`."""
         if not all(0 <= level <= 1 for level in levels.values()):
             raise ValueError(f"Quantile levels must lie between 0 and 1: {dict(levels)}")
         picks = [_interpolated(level).alias(name) for name, level in levels.items()]
-        return self._ranked_near(levels.values()).groupBy(columns(self.keys)).agg(F.expr("max(total) n"), *picks)
+        ranked = self._ranked_within(self._wanted_buckets(levels.values(), at_least), len(levels))
+        return ranked.groupBy(columns(self.keys)).agg(F.expr("max(total) AS n"), *picks)
 
     def per_group(self, table: DataFrame) -> Lookup:
         """An unlabelled table with a row per group, ready to be joined onto `rows`."""
@@ -100,36 +103,48 @@ class GroupedValues:
         """Replace the positions in key columns by their labels."""
         return df.withColumns({key: name_at(labels, key) for key, labels in self.labels.items()})
 
-    def _ranked_near(self, levels: Iterable[float]) -> DataFrame:
-        """The distinct values near the levels, with the group's weight `through` each and its `total`."""
-        keys, bucket_keys = columns(self.keys), [*self.keys, "bucket"]
-        rows = self.rows.withColumn("bucket", _bucket())
-        counts = rows.groupBy(*keys, "bucket").agg(
+    def _wanted_buckets(self, levels: Iterable[float], at_least: int) -> Lookup:
+        """The first scan: the buckets that hold a level's rank, each with the group's weight `before` it."""
+        keys = columns(self.keys)
+        counts = self.rows.groupBy(*keys, _bucket().alias("bucket")).agg(
             F.expr("sum(weight) AS size"),
             F.expr("min(value) AS lowest"),
             F.expr("IF(min(value) = max(value), 0, count(*)) AS rows_to_sort"),
         )
         group = Window.partitionBy(keys).orderBy("bucket")
-        sums = {
-            "end": F.sum("size").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "total": F.sum("size").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
+        through, total = (
+            F.sum("size").over(group.rowsBetween(Window.unboundedPreceding, last))
+            for last in (Window.currentRow, Window.unboundedFollowing)
+        )
         ranks = [_rank(level, "total") for level in levels]
-        holds_a_rank = " OR ".join(f"(end - size <= ceil({rank}) AND end > floor({rank}))" for rank in ranks)
-        wanted = Lookup(counts.withColumns(sums).where(holds_a_rank), bucket_keys, match_nulls=True)
+        holds_a_rank = " OR ".join(f"(before <= ceil({rank}) AND before + size > floor({rank}))" for rank in ranks)
+        placed = counts.withColumns({"before": through - F.col("size"), "total": total})
+        wanted = placed.where(f"total >= {at_least} AND ({holds_a_rank})")
+        return Lookup(wanted, [*self.keys, "bucket"], match_nulls=True)
+
+    def _ranked_within(self, buckets: Lookup, n_levels: int) -> DataFrame:
+        """The second scan: the distinct values in these buckets, with the group's weight `through` each.
 
-        fullest = wanted.table.select("rows_to_sort").orderBy(F.desc("rows_to_sort")).first()
-        if not (fullest and fullest.rows_to_sort):
-            return wanted.table.withColumnsRenamed({"lowest": "value", "end": "through"})
+        A bucket of equal values is known already, so counts and the like often need no second scan at all.
+        """
+        keys, mixed = columns(self.keys), buckets.where("rows_to_sort > 0")
+        in_bucket = [*keys, "bucket", "before", "total"]
+        uniform = buckets.table.where("rows_to_sort = 0").select(
+            *in_bucket, F.expr("lowest AS value"), F.expr("size AS weight")
+        )
+        fullest = mixed.table.select("rows_to_sort").orderBy(F.desc("rows_to_sort")).first()
+        if not fullest:
+            return uniform.withColumn("through", F.expr("before + weight"))
         distinct = (
-            wanted.join(rows, "inner")
-            .groupBy(*keys, "bucket", F.expr("end - size AS before"), "total", "value")
+            mixed.join(self.rows.withColumn("bucket", _bucket()), "inner")
+            .groupBy(*in_bucket, "value")
             .agg(F.expr("sum(weight) AS weight"))
+            .unionByName(uniform)
         )
         # A group has at most two buckets per level. If these fit one task, one shuffle serves all that follows.
-        fits = 2 * len(ranks) * fullest.rows_to_sort <= group_rows_per_task(rows.sparkSession)
+        fits = 2 * n_levels * fullest.rows_to_sort <= group_rows_per_task(distinct.sparkSession)
         distinct = distinct.repartition(*keys) if fits else distinct
-        ranked = with_running_total(distinct, bucket_keys, [F.col("value")], F.col("weight"), known_small=fits)
+        ranked = with_running_total(distinct, buckets.keys, [F.col("value")], F.col("weight"), known_small=fits)
         return ranked.withColumn("through", F.expr("before + running_total"))
 
 

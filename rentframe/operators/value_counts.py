@@ -30,14 +30,17 @@ def cells(df: DataFrame, names: Sequence[str], carried: Mapping[str, Column]) ->
     distinct values.
     """
     whole, real = names_of_type(df, IntegralType), names_of_type(df, DoubleType, FloatType)
-    slots = {
+    numbers = {
         "_wholes": _slot(names, whole, "bigint({})"),
         "_reals": _slot(names, [*real, *names_of_type(df, DecimalType)], "double({})"),
-        "_texts": _slot(names, [name for name in names if name not in whole + real], "string({})"),
     }
+    texts = _slot(names, [name for name in names if name not in whole + real], "string({})")
+    beside = [value.alias(name) for name, value in {**numbers, **carried}.items()]
+    # For an inner explode, Catalyst would build the array a second time just to test that it is not empty.
     return (
-        df.select(*[value.alias(name) for name, value in {**slots, **carried}.items()])
-        .select("*", F.posexplode("_texts").alias("_index", "_text"))
+        df.select(*beside, texts.alias("_texts"))
+        .select("*", F.posexplode_outer("_texts").alias("_index", "_text"))
+        .where("_index IS NOT NULL")
         .selectExpr(
             "_index", "_text", "get(_wholes, _index) _whole", "nanvl(get(_reals, _index), NULL) _real", *carried
         )

@@ -57,8 +57,7 @@ def neighborhood_price_ranking(clean_ads: DataFrame, min_ads: int = 10) -> DataF
     measures = {"median_price": F.col(PRICE), "median_price_m2": price_per_m2()}
     medians = (
         GroupedValues.of_columns(ads.withColumns(measures), list(measures), by=place)
-        .medians()
-        .where(F.col("n") >= min_ads)
+        .medians(at_least=min_ads)
         .groupBy(*place, "n")
         .agg(*[F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(name) for name in measures])
     )
@@ -125,8 +124,7 @@ def neighborhood_clusters(clean_ads: DataFrame, clusters: int = 4, min_ads: int
     halves = {name: F.max(F.when(F.col("half") == half, F.col("median"))) for half, name in _half_years().items()}
     courses = (
         GroupedValues.of(ads, [*_PLACE, "half"], F.log(price_per_m2()))
-        .medians()
-        .where(F.col("n") >= min_ads)
+        .medians(at_least=min_ads)
         .groupBy(_PLACE)
         .agg(*[median.alias(name) for name, median in halves.items()])
     )
@@ -174,8 +172,7 @@ def _city_trends(clean_ads: DataFrame, min_ads: int, min_months: int) -> DataFra
     ads = _priced_by_place(clean_ads, MONTH, CITY).where(F.col(YEAR).between(FIRST_YEAR, LAST_YEAR))
     return (
         GroupedValues.of(ads.withColumn("t", _month_number()), ["city", "t"], F.log1p(PRICE))
-        .medians()
-        .where(F.col("n") >= min_ads)
+        .medians(at_least=min_ads)
         .groupBy("city")
         .agg(
             F.count("*").alias("n_months"),

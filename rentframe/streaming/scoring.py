@@ -32,8 +32,8 @@ def price_arriving_ads(arrivals: DataFrame, folder: str, model: str) -> AppendJo
 
 def write_price_fences(raw: DataFrame, year: int, table: str, min_ads: int = 20) -> DataFrame:
     """Store the box-plot fences of one year's log rents, per zone and room count with enough ads."""
-    per_group = fences(GroupedValues.of(_comparable(raw, year), _PEER_GROUP, F.log1p(PRICE)))
-    return write_table(per_group.where(F.col("n") >= min_ads), table)
+    log_rents = GroupedValues.of(_comparable(raw, year), _PEER_GROUP, F.log1p(PRICE))
+    return write_table(fences(log_rents, at_least=min_ads), table)
 
 
 def alert_on_arriving_ads(arrivals: DataFrame, folder: str, fence_table: str, year: int) -> AppendJob:
