@@ -15,10 +15,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def double_array(values: Sequence[Column]) -> Column:
-    """Many values as an array of doubles.
+def wide_array(values: Sequence[Column]) -> Column:
+    """An array of many doubles.
 
-    The loop keeps them out of whole-stage code generation, where they could add up to a method too long for
-    the JVM to compile.
+    Whole-stage code generation would put all their code into one method, which may be too long for the JVM to
+    compile. It leaves alone any projection with a loop in it, even this one over nothing; Spark then generates
+    the same code as a series of short methods.
     """
-    return F.transform(F.array(*values), lambda value: value.cast("double"))
+    return F.concat(F.array(*values), F.expr("transform(array_repeat(0D, 0), value -> value)"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rentframe.functions.names import existing
 from rentframe.functions.numbers import clip, mean, number, sample_std
 from rentframe.operators.cleaning import CombinedFlag, add_any_flag
-from rentframe.operators.quantiles import QUARTILES, GroupedValues
+from rentframe.operators.quantiles import GroupedValues
 from rentframe.sources.documents import load_document, save_document
 from rentframe.sources.tables import small_table
 
@@ -26,16 +26,11 @@ _BOUND_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class PreprocessingSettings:
-    """Which transforms run on which columns. Each is optional, and they run in the order listed here.
-
-    With `cap_fences`, the caps lie at most that many interquartile ranges beyond the quartiles. They then hold
-    even where more values are wrong than the quantiles allow for.
-    """
+    """Which transforms run on which columns. Each is optional, and they run in the order listed here."""
 
     log: tuple[str, ...] = ()
     cap: tuple[str, ...] = ()
     cap_quantiles: tuple[float, float] = (0.01, 0.99)
-    cap_fences: float | None = None
     standardize: tuple[str, ...] = ()
     any_flag: CombinedFlag | None = None
 
@@ -84,7 +79,7 @@ class Preprocessor:
     def fit(cls, df: DataFrame, settings: PreprocessingSettings) -> Self:
         """Learn the bounds from the logged values, and the scaling from the capped ones."""
         logged = log_transform(df, settings.log)
-        bounds = fit_bounds(logged, settings.cap, settings.cap_quantiles, settings.cap_fences)
+        bounds = fit_bounds(logged, settings.cap, settings.cap_quantiles)
         return cls(settings, bounds, fit_scalings(cap(logged, bounds), settings.standardize))
 
     @classmethod
@@ -145,24 +140,16 @@ def log_transform(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.withColumns({name: F.log1p(number(name)) for name in existing(df, names, "log_transform")})
 
 
-def fit_bounds(
-    df: DataFrame, names: Sequence[str], quantiles: tuple[float, float], fences: float | None = None
-) -> dict[str, Bounds]:
-    """Learn two exact quantiles of each column, held within `fences` interquartile ranges if that is given."""
+def fit_bounds(df: DataFrame, names: Sequence[str], quantiles: tuple[float, float]) -> dict[str, Bounds]:
+    """Learn the two exact quantiles of each column."""
     lower, upper = quantiles
     if lower > upper:
         raise ValueError(f"The lower quantile exceeds the upper one: {quantiles}")
-    bounds = dict.fromkeys(existing(df, names, "fit_bounds"), Bounds())
-    if not bounds:
+    if not (names := existing(df, names, "fit_bounds")):
         return {}
-    levels = {"lower": lower, "upper": upper} | (QUARTILES if fences else {})
-    for row in GroupedValues.of_columns(df, list(bounds)).quantiles(levels).collect():
-        if fences and row.q1 < row.q3:
-            reach = fences * (row.q3 - row.q1)
-            bounds[row.column_name] = Bounds(max(row.lower, row.q1 - reach), min(row.upper, row.q3 + reach))
-        else:
-            bounds[row.column_name] = Bounds(row.lower, row.upper)
-    return bounds
+    row_per_column = GroupedValues.of_columns(df, names).quantiles({"lower": lower, "upper": upper})
+    learned = {row.column_name: Bounds(row.lower, row.upper) for row in row_per_column.collect()}
+    return {name: learned.get(name, Bounds()) for name in names}
 
 
 def cap(df: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql.types import StringType
 
 from rentframe.operators.cleaning import CleaningSettings, CombinedFlag, DateFeatures, PartOfTotal
+from rentframe.operators.encoding import Level
 from rentframe.operators.preprocessing import PreprocessingSettings
 from rentframe.sources.schemas import EXPORT
 
@@ -28,7 +29,7 @@ COORDINATES = ("longitude", "latitude")
 
 # How reports name the place columns.
 PLACE_LABELS = {ZONE: "zone_name", CITY: "city", NEIGHBORHOOD: "neighborhood"}
-PLACE_HIERARCHY = {"city": CITY, "neighborhood": NEIGHBORHOOD}
+PLACE_HIERARCHY = (Level("city", CITY), Level("neighborhood", NEIGHBORHOOD))
 
 COUNTS = ("dormitorios", "banos", ROOMS, "cocheras")
 MEASURES = ("id_grid", SURFACE, BUILT_SURFACE, AGE, *COORDINATES)

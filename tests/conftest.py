@@ -6,11 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from rentframe.operators.joins import BROADCAST_BYTES_SETTING
-from rentframe.operators.ordering import GROUP_ROWS_SETTING
 from rentframe.session import build_session
 from tests.awkward_tables import AwkwardTables, write_tables
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -51,9 +49,8 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make every size check fail, so that small tables take the paths meant for huge ones."""
-    limits = {BROADCAST_BYTES_SETTING: "0", GROUP_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, limits):
+    """Have small tables take the paths meant for huge ones."""
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

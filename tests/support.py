@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from rentframe.operators.joins import BROADCAST_BYTES_SETTING
+from rentframe.operators.ordering import GROUP_ROWS_SETTING
 from rentframe.queries.statements import statement
 from rentframe.sources.tables import small_table
 
 NAN = float("nan")
 
+# Settings under which every size check fails.
+AS_IF_LARGE = {BROADCAST_BYTES_SETTING: "0", GROUP_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def records(spark: SparkSession, schema: StructType, rows: Sequence[Mapping]) -> DataFrame:
     """A table from rows that name only their non-null columns."""
@@ -62,7 +67,7 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def stated(data_dir: str, name: str) -> pa.Table:
     """What the SQL of this name gives."""
-    return database(data_dir).sql(statement(name)).to_arrow_table()
+    return database(data_dir).cursor().sql(statement(name)).to_arrow_table()
 
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], tolerance: float = 1e-9) -> None:

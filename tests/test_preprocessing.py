@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from rentframe.operators.encoding import OneHotEncoder, TargetEncoder
+from rentframe.operators.encoding import Level, OneHotEncoder, TargetEncoder
 from rentframe.operators.preprocessing import (
     Bounds,
     PreprocessingSettings,
@@ -88,7 +88,8 @@ def test_one_hot_vectors_are_zero_for_null_and_unseen_values(spark, tmp_path):
 def test_target_codes_fall_back_level_by_level(spark, either_size, tmp_path):
     schema = "town string, street string, y double"
     known = small_table(spark, [("a", "main", 1), ("a", None, 3), ("b", "main", 8), (None, "main", 4)], schema)
-    TargetEncoder.fit(known, {"t": "town", "s": "street"}, F.col("y"), smoothing=1).save(spark, str(tmp_path))
+    levels = [Level("t", "town", smoothing=1), Level("s", "street", smoothing=1)]
+    TargetEncoder.fit(known, levels, F.col("y")).save(spark, str(tmp_path))
     new = small_table(spark, [("a", "main", 0), ("a", "new", 1), ("new", "main", 2), (None, "main", 3)], schema)
     encoded = TargetEncoder.load(spark, str(tmp_path)).transform(new).select("y", "t_code", "s_code", "s_support")
     expected = [(0.0, 8 / 3, 11 / 6, 1), (1.0, 8 / 3, 8 / 3, 0), (2.0, 4.0, 4.0, 0), (3.0, 4.0, 4.0, 0)]

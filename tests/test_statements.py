@@ -1,5 +1,9 @@
 """Every query that SQL can state gives what its SQL gives."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from rentframe.queries.catalog import all_queries
@@ -31,23 +35,69 @@ SIZE_CHECKED = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data, name):
-    result = QUERIES[name](spark, data)
-    assert_as_stated(result, data, name)
-    assert "CartesianProduct" not in plan_of(result) and "NestedLoopJoin" not in plan_of(result)
+@contextmanager
+def side_by_side(request, spark, data_dir):
+    """Start the comparisons of all selected tests of a class. Each test waits for its own.
+
+    On small tables a query is mostly planning and waiting, so this takes a fraction of the time.
+    """
+
+    def compare(name):
+        result = QUERIES[name](spark, data_dir)
+        assert_as_stated(result, data_dir, name)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {name: pool.submit(compare, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, data):
+        with side_by_side(request, spark, data) as started:
+            yield started
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestOnAwkwardTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, awkward_data):
+        with side_by_side(request, spark, awkward_data) as started:
+            yield started
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_data, name):
-    assert_as_stated(QUERIES[name](spark, awkward_data), awkward_data, name)
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, empty_data):
+        with side_by_side(request, spark, empty_data) as started:
+            yield started
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_as_stated(QUERIES[name](spark, empty_data), empty_data, name)
 
+class TestOnThePathsForHugeTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, awkward_data):
+        with session_settings(spark, AS_IF_LARGE), side_by_side(request, spark, awkward_data) as started:
+            yield started
 
-@pytest.mark.parametrize("name", SIZE_CHECKED)
-def test_on_the_paths_for_huge_tables(spark, awkward_data, as_if_large, name):
-    assert_as_stated(QUERIES[name](spark, awkward_data), awkward_data, name)
+    @pytest.mark.parametrize("name", SIZE_CHECKED)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()
