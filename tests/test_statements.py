@@ -8,7 +8,7 @@ import pytest
 
 from rentframe.queries.catalog import all_queries
 from rentframe.queries.statements import has_statement
-from tests.support import assert_as_stated, plan_of
+from tests.support import AS_IF_LARGE, assert_as_stated, plan_of, session_settings
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
