@@ -36,6 +36,20 @@ def _command(function: Callable) -> Callable:
     return function
 
 
+@_command
+def import_export(spark: SparkSession, export: str, output: str, quarantine: str, multi_line: bool = False) -> None:
+    """Store a CSV export as a table of raw ads, quarantining the lines that don't fit."""
+    ads = cleaning.read_export(read_lines(spark, export, multi_line), quarantine)
+    write_table(ads.withColumnRenamed("line_id", rental.ROW_ID), output)
+
+
+@_command
+def import_holdout(spark: SparkSession, export: str, output: str, quarantine: str, multi_line: bool = False) -> None:
+    """The same for ads to be priced, whose lines start with an id and hold no price."""
+    ads = cleaning.read_export(read_lines(spark, export, multi_line), quarantine, HOLDOUT_LISTINGS)
+    write_table(ads.drop("line_id"), output)
+
+
 @_command
 def profile(spark: SparkSession, raw: str, output: str) -> DataFrame:
     """Store the shape, repeats, statistics and value counts of raw ads."""
@@ -106,7 +120,8 @@ def train_linear(spark: SparkSession, clean_table: str, model: str) -> DataFrame
 @_command
 def search(spark: SparkSession, clean_table: str, model: str) -> DataFrame:
     """Try several rent models, and store the best with the record of all trials."""
-    return pricing.search(spark.read.parquet(clean_table), model).drop("features").orderBy("position")
+    _, trials = pricing.search(spark.read.parquet(clean_table), model)
+    return trials.drop("features").orderBy("position")
 
 
 @_command
@@ -213,14 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
         options = subcommands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         options.set_defaults(command=command)
         for parameter in list(signature.parameters.values())[1:]:
-            options.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=parameter.annotation,
-                required=parameter.default is parameter.empty,
-                default=parameter.default,
-                choices=list(all_queries()) if parameter.name == "name" else None,
-                metavar=parameter.name.upper(),
-            )
+            _add_option(options, parameter)
         if signature.return_annotation is StreamJob:
             options.add_argument("--every", help='keep running with a batch at this interval, such as "1 minute"')
     return parser
@@ -239,6 +247,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(_PREVIEW_ROWS, truncate=40)
 
 
+def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = f"--{parameter.name.replace('_', '-')}"
+    if parameter.annotation is bool:
+        options.add_argument(flag, action="store_true")
+    elif parameter.name == "name":
+        options.add_argument(flag, required=True, choices=list(all_queries()), metavar="NAME")
+    else:
+        is_required = parameter.default is parameter.empty
+        options.add_argument(flag, type=parameter.annotation, required=is_required, default=parameter.default)
+
+
 def _cleaning_settings(spark: SparkSession, path: str) -> CleaningSettings:
     return load_document(spark, path, CleaningSettings) if path else rental.CLEANING
 

@@ -16,7 +16,7 @@ from rentframe.operators.value_counts import CELL_KEYS, cells, named_cells
 from rentframe.sources.tables import small_table
 from rentframe.sources.workspace import checkpointed
 
-# The group of all rows, which is tallied along with the others.
+# The group of all rows, whose median is found along with the others.
 _EVERYTHING = "_everything"
 
 EMPTY_BUNDLE = "any"

@@ -25,6 +25,8 @@ NO_ANSWERS = ("no",)
 LOW_VARIANCE_PCT = 10
 MOSTLY_NULL_PCT = 1
 
+_NUMERIC_MEASURES = ("mean", "std", "min_value", *QUARTILES, "max_value")
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row: (n_rows, n_columns)."""
@@ -118,8 +120,7 @@ class Profile:
         numbers = GroupedValues(self._counts.selectExpr("column_name", "number value", "n weight"), ["column_name"])
         measures = numbers.moments().drop("n").join(numbers.quantiles(QUARTILES).drop("n"), "column_name")
         return counted.join(measures, "column_name", "left").select(
-            *("column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value"),
-            *("n_unique", "top_value", "top_count"),
+            "column_name", "n", *_NUMERIC_MEASURES, "n_unique", "top_value", "top_count"
         )
 
     def flags(self) -> DataFrame:

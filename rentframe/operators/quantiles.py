@@ -23,6 +23,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # many rows a group has, it fills some thousand buckets in practice and two million at the very most.
 _BUCKET_BITS = 10
 
+_WORKING_COLUMNS = frozenset({"value", "weight", "bucket", "size", "lowest", "before", "through", "total", "n"})
+
 
 class GroupedValues:
     """Numbers in groups, as `rows` of (*keys, value, weight). Pass stored rows: they are read several times.
@@ -32,6 +34,8 @@ class GroupedValues:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], labels: Mapping[str, Sequence[str]] | None = None):
+        if taken := _WORKING_COLUMNS.intersection(key.lower() for key in keys):
+            raise ValueError(f"Rename these keys, whose names are needed for working columns: {sorted(taken)}")
         weight = "weight" if "weight" in rows.columns else "1L AS weight"
         present = rows.where("value IS NOT NULL AND NOT isnan(value)")
         self.rows = present.selectExpr(*map(quoted, keys), "double(value) AS value", weight)

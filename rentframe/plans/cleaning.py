@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rentframe.functions.numbers import positive, total
 from rentframe.operators.cleaning import CleaningSettings, audited, clean
@@ -79,10 +80,10 @@ def read_report(spark: SparkSession, output: str) -> CleaningReport:
     return load_document(spark, f"{output}/{_REPORT_FILE}", CleaningReport)
 
 
-def read_export(lines: DataFrame, quarantine: str) -> DataFrame:
+def read_export(lines: DataFrame, quarantine: str, schema: StructType = EXPORT) -> DataFrame:
     """The typed ads of an export. Lines that don't fit the schema replace the contents of `quarantine`."""
     only_rejected_text = F.expr("IF(reason IS NULL, NULL, line)")
-    parsed = checkpointed(parse_lines(lines, EXPORT).withColumn("line", only_rejected_text))
+    parsed = checkpointed(parse_lines(lines, schema).withColumn("line", only_rejected_text))
     write_table(rejected_lines(parsed), quarantine)
     logger.info("Export lines: %s", line_counts(parsed).first().asDict())
     return accepted_rows(parsed)

@@ -20,6 +20,7 @@ from rentframe.operators.selection import without_nan
 from rentframe.plans.rental import CITY, NEIGHBORHOOD, PRICE, ROOMS, SURFACE, ZONE
 from rentframe.sources.batch_table import BatchTable
 from rentframe.sources.schemas import AD_EVENTS
+from rentframe.sources.tables import write_table
 
 OFFER_EVENTS = ("publish", "edit")
 WITHDRAWAL = "withdraw"
@@ -65,14 +66,19 @@ def write_monthly_listings(
 
     A month that is written replaces its earlier version. Other months are left alone.
     """
-    if months:
-        firsts = [month.replace(day=1) for month in months]
+    firsts = {month.replace(day=1) for month in months}
+    if firsts:
         # The plain range reaches the scan, which the test on the month can't.
-        events = events.where(F.col("event_ts").between(_moment(min(firsts)), _moment(max(firsts) + timedelta(31))))
-        events = events.where(_listing_month().isin(firsts))
+        in_range = F.col("event_ts").between(_moment(min(firsts)), _moment(max(firsts) + timedelta(days=31)))
+        events = events.where(in_range & _listing_month().isin(*firsts))
     listings = monthly_listings(events, cells, price_index)
     writer = listings.hint("rebalance", "listing_month").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(table, mode="overwrite", partitionBy="listing_month")
+    if firsts:
+        # A dynamic overwrite passes over a month that has no rows any more.
+        written = {month for (month,) in events.where(is_offer()).select(_listing_month()).distinct().collect()}
+        for month in firsts - written:
+            write_table(listings.drop("listing_month").limit(0), f"{table}/listing_month={month}")
     return events.sparkSession.read.schema(listings.schema).parquet(table).select(listings.columns)
 
 

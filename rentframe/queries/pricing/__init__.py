@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentframe.models.regression import RegressionModel
 from rentframe.plans import linear_pricing, location, pricing
 from rentframe.plans.linear_pricing import HUBER_THRESHOLD, LinearPriceModel
 from rentframe.queries.inputs import clean_table, stored_clean_table
@@ -25,14 +24,15 @@ def price_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
 
 def price_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try model families, features and settings, store the best as the final model, and list every trial."""
-    return pricing.search(stored_clean_table(spark, data_dir), new_folder(spark, "final_model"))
+    _, trials = pricing.search(stored_clean_table(spark, data_dir), new_folder(spark, "final_model"))
+    return trials
 
 
 def price_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features drive the predictions of the model that the search keeps, overall and in each zone."""
-    ads, folder = stored_clean_table(spark, data_dir), new_folder(spark, "final_model")
-    pricing.search(ads, folder)
-    return pricing.explain(RegressionModel.load(spark, folder), ads)
+    ads = stored_clean_table(spark, data_dir)
+    final, _ = pricing.search(ads, new_folder(spark, "final_model"))
+    return pricing.explain(final, ads)
 
 
 def linear_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ class WeeklyPrices(StreamJob):
 
     def _count(self, events: DataFrame, batch: int) -> None:
         with cached(events):
-            append_batch(events.where(self._is_late), f"{self.folder}/late", batch)
+            append_batch(events.where(self._is_late).hint("rebalance"), f"{self.folder}/late", batch)
             counted = events.where(f"NOT ({self._is_late})").select(
                 F.col(ZONE).alias("zone_name"),
                 F.trunc(F.col("event_ts").cast("date"), "week").alias("week_start"),

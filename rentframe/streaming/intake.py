@@ -75,5 +75,5 @@ class ExportIntake(StreamJob):
     def _route(self, lines: DataFrame, batch: int) -> None:
         with cached(lines):
             append_batch(accepted_rows(lines), f"{self.folder}/raw", batch)
-            append_batch(rejected_lines(lines), f"{self.folder}/quarantine", batch)
+            append_batch(rejected_lines(lines).hint("rebalance"), f"{self.folder}/quarantine", batch)
             self._ledger.write(batch, line_counts(lines, ["file_name"]))

@@ -10,8 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentframe.sources.tables import read_if_present
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that grows without a watermark belongs on disk, and a batch should upload only what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -37,7 +42,7 @@ class StreamJob(ABC):
         """Run a micro-batch at an interval such as "1 minute", or else just until all input so far is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _state_off_the_heap(self.spark):
+        with _state_defaults(self.spark):
             return writer.start()
 
     def drain(self) -> DataFrame:
@@ -82,13 +87,13 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
-    """Have a query that starts inside the block keep its state in RocksDB, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open. A query copies them when it starts."""
+    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_DEFAULTS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

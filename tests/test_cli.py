@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from rentframe.cli import build_parser, main
+from rentframe.plans.feed import CurrentAds
 from rentframe.sources.csv_files import read_csv
 from rentframe.sources.tables import table_path
-from tests.support import assert_as_stated, stated
+from tests.support import assert_as_stated, stated, values
 
 
 def run(command, **options):
@@ -42,6 +43,24 @@ def test_from_raw_ads_to_features_and_predictions(spark, small_data, tmp_path):
     assert {path.read_text().splitlines()[0] for path in (tmp_path / "prices").glob("*.csv")} == {"id,predicted_price"}
 
 
+def test_an_export_is_imported_profiled_and_merged_once(spark, small_data, export_file, tmp_path):
+    raw, table = tmp_path / "raw", tmp_path / "table"
+    run("import-export", export=export_file, output=raw, quarantine=tmp_path / "bad")
+    run("profile", raw=raw, output=tmp_path / "profile")
+    run("merge-listings", raw=raw, source="first", table=table)
+    run("merge-export", export=export_file, source="again", table=table, quarantine=tmp_path / "bad")
+    distinct = spark.read.parquet(f"{tmp_path}/profile/duplicate_count").first().n_distinct
+    assert values(spark.read.parquet(str(table)), "source") == ["first"] * distinct
+
+
+def test_the_feed_commands_build_their_tables(spark, small_data, tmp_path):
+    events, cells, index = (table_path(small_data, name) for name in ("ad_events", "grid_cells", "price_index"))
+    run("monthly-listings", events=events, cells=cells, price_index=index, table=tmp_path / "m", months="2021-03")
+    assert [path.name for path in (tmp_path / "m").glob("listing_month=*")] == ["listing_month=2021-03-01"]
+    run("current-ads", events=events, folder=tmp_path / "ads")
+    assert_as_stated(CurrentAds(spark, f"{tmp_path}/ads").read(), small_data, "upsert_current_ads")
+
+
 def test_a_stream_runs_until_its_input_is_done(spark, small_data, tmp_path):
     run("stream-clean", landing=table_path(small_data, "listings"), folder=tmp_path)
     assert_as_stated(spark.read.parquet(f"{tmp_path}/table"), small_data, "stream_clean_listings")

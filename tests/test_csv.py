@@ -8,7 +8,14 @@ import pytest
 
 from rentframe.plans.cleaning import merge_ads, merge_export, read_report, write_clean_csv
 from rentframe.sources.csv_files import read_csv, write_csv
-from rentframe.sources.csv_lines import accepted_rows, infer_types, line_counts, parse_lines, read_lines, scan_csv
+from rentframe.sources.csv_lines import (
+    accepted_rows,
+    infer_types,
+    line_counts,
+    parse_lines,
+    parse_unknown_layout,
+    read_lines,
+)
 from rentframe.sources.schemas import EXPORT
 from rentframe.sources.tables import read_table, small_table
 from tests.support import NAN, assert_as_stated, plan_of, rows_of, values
@@ -83,11 +90,11 @@ def test_types_are_inferred_from_every_line(spark):
     assert inferred == {"a": "bigint", "b": "double", "c": "string", "d": "double", "e": "double"}
 
 
-def test_a_file_of_unknown_layout_is_typed_despite_missing_value_tokens(spark, tmp_path):
-    (tmp_path / "ads.csv").write_text('"Rooms, all",m2,note\n2,NA,None\n,35.5,"a, b"\n')
-    rows = accepted_rows(scan_csv(spark, str(tmp_path))).drop("line_id")
+def test_a_file_of_unknown_layout_is_typed_despite_missing_value_tokens_and_line_breaks(spark, tmp_path):
+    (tmp_path / "ads.csv").write_text('"Rooms, all",m2,note\n2,NA,None\n,35.5," a,\n""b"" "\n')
+    rows = accepted_rows(parse_unknown_layout(read_lines(spark, str(tmp_path), multi_line=True))).drop("line_id")
     assert rows.dtypes == [("Rooms, all", "bigint"), ("m2", "double"), ("note", "string")]
-    assert rows_of(rows) == [(2, None, None), (None, 35.5, "a, b")]
+    assert rows_of(rows) == [(2, None, None), (None, 35.5, ' a,\n"b" ')]
 
 
 def test_folders_keep_awkward_text_and_every_digit(spark, tmp_path):

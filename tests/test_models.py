@@ -182,7 +182,8 @@ def test_a_stored_model_predicts_the_same(spark, small_data, clean_ads, tmp_path
 
 
 def test_the_search_keeps_its_best_trial_and_size_drives_it(spark, clean_ads, tmp_path):
-    trials = pricing.search(clean_ads, str(tmp_path)).orderBy("position").collect()
+    _, record = pricing.search(clean_ads, str(tmp_path))
+    trials = record.orderBy("position").collect()
     assert len(trials) == len(pricing.SEARCH_SPACE)
     assert [trial.rmse_log for trial in trials] == sorted(trial.rmse_log for trial in trials)
     final = RegressionModel.load(spark, str(tmp_path))

@@ -148,3 +148,5 @@ def test_rebuilding_a_month_leaves_the_others_alone(spark, awkward_data, tmp_pat
     second = write_monthly_listings(events.withColumn("ambientes", F.lit(9)), cells, index, table, [date(2021, 3, 15)])
     assert rows_of(second.where(~march)) == others
     assert values(second.where(march), "ambientes") == [9] * in_march
+    emptied = write_monthly_listings(events.where("month(event_ts) != 3"), cells, index, table, [date(2021, 3, 1)])
+    assert rows_of(emptied) == others
