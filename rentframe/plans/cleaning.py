@@ -1,8 +1,10 @@
 """From raw ads to the clean table: in one go, from a CSV export, or by adding an export to a stored table."""
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ logger = logging.getLogger(__name__)
 
 FINGERPRINT = "raw_fingerprint"
 
+# The partition column of a merged table, which tells when a row was added.
+_MERGE = "merge"
+
 # Spark's readers pass over files whose name starts with an underscore.
 _REPORT_FILE = "_cleaning_report.json"
 
@@ -109,8 +114,9 @@ def merge_ads(
         known = Lookup(ads.select(FINGERPRINT), [FINGERPRINT]).join(stored.select(FINGERPRINT), "left_semi")
         ads = Lookup(known, [FINGERPRINT]).join(ads, "left_anti")
     rows = clean(ads, settings).select(F.lit(source).alias("source"), "*")
-    rows.write.parquet(table, mode="append")
-    return spark.read.schema(rows.schema).parquet(table).drop(FINGERPRINT)
+    # Appending to a shared folder would also commit the files that a killed job left pending there.
+    rows.write.parquet(f"{table}/{_MERGE}={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+    return spark.read.schema(rows.schema).parquet(table).drop(FINGERPRINT, _MERGE)
 
 
 def merge_export(

@@ -16,8 +16,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, folder: str) -> bool:
-    """Whether any file that Spark wrote lies directly in `folder`."""
-    file_system, pattern = _resolve(spark, f"{folder}/part-*")
+    """Whether any file that Spark wrote lies in `folder` or one of its partitions."""
+    file_system, pattern = _resolve(spark, folder + "/{part-*,*/part-*}")
     return len(file_system.globStatus(pattern) or ()) > 0
 
 

@@ -132,6 +132,19 @@ def test_a_merge_can_stop_halfway_and_be_repeated(spark, awkward_data, tmp_path)
     assert_as_stated(merged, awkward_data, "merge_new_export")
 
 
+def test_files_that_a_killed_merge_left_uncommitted_never_surface(spark, awkward_data, tmp_path):
+    table, lines = tmp_path / "table", read_table(spark, awkward_data, "export_lines")
+    merge_ads(read_table(spark, awkward_data, "listings"), "row_id", "listings", str(table))
+    committed = set(table.rglob("part-*"))
+    merge_export(lines, str(table), f"{tmp_path}/quarantine")
+    # This is where the files lie when the tasks have finished and the job has not.
+    for path in set(table.rglob("part-*")) - committed:
+        pending = path.parent / "_temporary" / "0" / "task_0"
+        pending.mkdir(parents=True, exist_ok=True)
+        path.rename(pending / path.name)
+    assert_as_stated(merge_export(lines, str(table), f"{tmp_path}/quarantine"), awkward_data, "merge_new_export")
+
+
 def test_a_table_without_fingerprints_is_not_merged_into(spark, small_data, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/table")
     with pytest.raises(ValueError, match="not built by merging"):
