@@ -21,7 +21,7 @@ from rentframe.sources.csv_lines import accepted_rows, line_counts, parse_lines,
 from rentframe.sources.documents import load_document, save_document
 from rentframe.sources.schemas import EXPORT
 from rentframe.sources.tables import write_table
-from rentframe.sources.workspace import checkpointed
+from rentframe.sources.workspace import staged
 
 logger = logging.getLogger(__name__)
 
@@ -88,7 +88,7 @@ def read_report(spark: SparkSession, output: str) -> CleaningReport:
 def read_export(lines: DataFrame, quarantine: str, schema: StructType = EXPORT) -> DataFrame:
     """The typed ads of an export. Lines that don't fit the schema replace the contents of `quarantine`."""
     only_rejected_text = F.expr("IF(reason IS NULL, NULL, line)")
-    parsed = checkpointed(parse_lines(lines, schema).withColumn("line", only_rejected_text))
+    parsed = staged(parse_lines(lines, schema).withColumn("line", only_rejected_text))
     write_table(rejected_lines(parsed), quarantine)
     logger.info("Export lines: %s", line_counts(parsed).first().asDict())
     return accepted_rows(parsed)
@@ -109,7 +109,7 @@ def merge_ads(
         stored = spark.read.parquet(table)
         if FINGERPRINT not in stored.columns:
             raise ValueError(f"{table} was not built by merging, so it can't tell which raw ads it holds")
-        ads = checkpointed(ads)
+        ads = staged(ads)
         # The stored table is searched for the new ads, so that a small export doesn't make it shuffle.
         known = Lookup(ads.select(FINGERPRINT), [FINGERPRINT]).join(stored.select(FINGERPRINT), "left_semi")
         ads = Lookup(known, [FINGERPRINT]).join(ads, "left_anti")
