@@ -45,7 +45,7 @@ def import_export(spark: SparkSession, export: str, output: str, quarantine: str
 
 @_command
 def import_holdout(spark: SparkSession, export: str, output: str, quarantine: str, multi_line: bool = False) -> None:
-    """The same for ads to be priced, whose lines start with an id and hold no price."""
+    """Store a CSV export of ads to be priced, whose lines start with an id and hold no price."""
     ads = cleaning.read_export(read_lines(spark, export, multi_line), quarantine, HOLDOUT_LISTINGS)
     write_table(ads.drop("line_id"), output)
 
