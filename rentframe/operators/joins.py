@@ -119,16 +119,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _fits_in(table: DataFrame, limit: int) -> bool:
-    """Whether the table takes at most `limit` bytes as the hash table of a join.
-
-    Reading stops as soon as the fixed part of the rows alone is over the limit.
-    """
-    fixed = 32 + 8 * len(table.columns)
-    sizes = [f"{fixed}L"]
+    """Whether the table takes at most `limit` bytes as the hash table of a join. Each task sums its own rows."""
+    sizes = [f"{32 + 8 * len(table.columns)}L"]
     for name, data_type in table.dtypes:
         if data_type in ("string", "binary"):
             sizes.append(f"ifnull(octet_length({quoted(name)}), 0)")
         elif data_type.startswith(("struct", "array", "map")):
             sizes.append(f"ifnull(octet_length(to_json({quoted(name)})), 0)")
-    enough_to_tell = table.selectExpr(f"{' + '.join(sizes)} AS size").coalesce(1).limit(limit // fixed + 1)
-    return enough_to_tell.selectExpr("ifnull(sum(size), 0)").first()[0] <= limit
+    return table.selectExpr(f"ifnull(sum({' + '.join(sizes)}), 0)").first()[0] <= limit
