@@ -1,8 +1,8 @@
 """The shared working folder, where jobs keep what they read more than once.
 
 It is the folder named by `spark.checkpoint.dir`, which every executor can reach, so losing an executor
-loses nothing that was kept there. An application's checkpoints and staged tables all lie in the one subfolder
-that Spark makes for it, which can be expired once the application has ended.
+loses nothing that was kept there. Staged tables are deleted at the end of the `staging_scope` that made them,
+or else when the application ends.
 """
 
 import tempfile
@@ -13,8 +13,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentframe.sources import files
 from rentframe.sources.tables import write_table
 
+# A local property, so that the threads and streams which a job starts stage their tables in its scope.
+_SCOPE_PROPERTY = "rentframe.stagingScope"
+
 _setup_lock = threading.Lock()
 
 
@@ -45,8 +49,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def staged(df: DataFrame) -> DataFrame:
     """Compute `df` now into a Parquet table. Suits wide tables of which each later step reads a few columns."""
-    shared_folder(df.sparkSession)
-    return write_table(df, f"{df.sparkSession.sparkContext.getCheckpointDir()}/staged-{uuid.uuid4().hex}")
+    return write_table(df, _new_staging_path(df.sparkSession))
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables staged inside the block when it ends. What the block hands on must not read them."""
+    context, folder = spark.sparkContext, _new_staging_path(spark)
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        files.delete(spark, folder)
 
 
 @contextmanager
@@ -57,3 +73,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _new_staging_path(spark: SparkSession) -> str:
+    """A path that nothing else uses, and that outlives neither the current scope nor the application."""
+    shared_folder(spark)
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    path = f"{scope or spark.sparkContext.getCheckpointDir()}/staged-{uuid.uuid4().hex}"
+    if not scope:
+        files.delete_on_exit(spark, path)
+    return path
