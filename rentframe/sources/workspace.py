@@ -49,13 +49,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def staged(df: DataFrame) -> DataFrame:
     """Compute `df` now into a Parquet table. Suits wide tables of which each later step reads a few columns."""
-    return write_table(df, _new_staging_path(df.sparkSession))
+    return write_table(df, new_staging_path(df.sparkSession))
 
 
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Delete the tables staged inside the block when it ends. What the block hands on must not read them."""
-    context, folder = spark.sparkContext, _new_staging_path(spark)
+    context, folder = spark.sparkContext, new_staging_path(spark)
     outer = context.getLocalProperty(_SCOPE_PROPERTY)
     context.setLocalProperty(_SCOPE_PROPERTY, folder)
     try:
@@ -75,7 +75,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _new_staging_path(spark: SparkSession) -> str:
+def new_staging_path(spark: SparkSession) -> str:
     """A path that nothing else uses, and that outlives neither the current scope nor the application."""
     shared_folder(spark)
     scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
