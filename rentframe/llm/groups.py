@@ -42,13 +42,13 @@ def with_total_before(rows: DataFrame, group: str, weight: Column, order: Sequen
     )
 
 
-def with_least(rows: DataFrame, key: str, value: str, min_rows: int = 1) -> DataFrame:
+def with_least(rows: DataFrame, key: str, value: str, spread_by: str, min_rows: int = 1) -> DataFrame:
     """The rows whose key has at least `min_rows` rows, with `least`, the smallest value of that key.
 
-    The value's hash salts the key. Rows are aggregated and answered by key and salt, so all that ever meets in
-    one task is a row per salt.
+    The column `spread_by`, which differs between the rows of a key, salts it. Rows are aggregated and answered by
+    key and salt, so all that ever meets in one task is a row per salt.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(shuffle_partitions(rows.sparkSession))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
     whole_key = Window.partitionBy(key)
     answers = (
         salted.groupBy(key, "_salt")

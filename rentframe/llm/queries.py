@@ -7,13 +7,19 @@ another is given. Where an operator's output is bulky, the query returns digests
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.llm.bpe import load_codec, round_trip
 from rentframe.llm.exact_dedup import find_copies
+from rentframe.llm.language_id import identify_languages
+from rentframe.llm.language_model import score_texts
+from rentframe.llm.near_duplicates import find_near_duplicates
+from rentframe.llm.neighbours import nearest_neighbours
 from rentframe.llm.packing import DocumentTokenizer, load_tokenizer, pack
+from rentframe.llm.quality import resample_by_quality
 from rentframe.llm.sharding import assign_shards, shard_of
+from rentframe.llm.toxicity import score_toxicity
 from rentframe.sources.tables import read_table
 
 WINDOW_TOKENS = 2048
@@ -32,6 +38,28 @@ WINDOW copies AS (PARTITION BY normalised)
 """
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a backoff model of nine tenths of the documents."""
+    return score_texts(read_table(spark, data_dir, "documents"), held_out=_fold(10) == 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from four fifths of the labels.
+
+    `predicted` cuts the score at 0.5, and `flagged` at the `threshold` of the document's language.
+    """
+    held_out = _fold(5) == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return score_toxicity(read_table(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in windows of 2,048 tokens that mirror the corpus's mix of sources."""
     pieces = pack(read_table(spark, data_dir, "documents"), packing_tokenizer(spark, tokenizer_dir), WINDOW_TOKENS)
@@ -40,6 +68,17 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards those labelled as good, and whether resampling keeps it."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return resample_by_quality(documents, labels).drop("text_hash")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and to how many others it has a 5-gram similarity of 0.8 or more."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all whose text is the same but for white space."""
     return find_copies(read_table(spark, data_dir, "documents")).drop("text_hash")
@@ -56,6 +95,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, for every embedding whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where("vec_id % 50 = 0"), embeddings, k=5)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, learned from two thirds of the documents, and whether to trust it."""
+    return identify_languages(read_table(spark, data_dir, "documents"), held_out=_fold(3) == 1)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of 16 and its slot there, and the shard it would have if a 17th were added."""
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -76,5 +126,10 @@ def packing_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) ->
     return load_tokenizer(spark, _vocabulary_file(tokenizer_dir, "byte_bpe_50k.json"), END_OF_DOCUMENT_ID)
 
 
+def _fold(folds: int) -> Column:
+    """The document's fold, which any other tool can work out too: the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _vocabulary_file(tokenizer_dir: str | None, name: str) -> str:
     return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
