@@ -53,7 +53,7 @@ def with_least(rows: DataFrame, key: str, value: str, spread_by: str, min_rows:
     answers = (
         salted.groupBy(key, "_salt")
         .agg(F.min(value).alias("least"), F.count("*").alias("_rows"))
-        .select(key, "_salt", F.min("least").over(whole_key).alias("least"), F.sum("_rows").over(whole_key).alias("_rows"))
+        .withColumns({"least": F.min("least").over(whole_key), "_rows": F.sum("_rows").over(whole_key)})
         .where(F.col("_rows") >= min_rows)
     )
     return salted.join(answers, [key, "_salt"]).drop("_salt", "_rows")

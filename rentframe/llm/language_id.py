@@ -97,8 +97,9 @@ class SubwordClassifier:
         means = np.add.reduceat(self.embeddings.take(subwords, axis=1), bounds_of(sizes)[:-1], axis=1) / sizes
         error = _softmax(self.output @ means)
         error[labels, np.arange(len(labels))] -= 1
-        for row, gradient in zip(self.embeddings, (rate * self.output.T @ error / sizes).astype(np.float32), strict=True):
-            np.subtract.at(row, subwords, np.repeat(gradient, sizes))
+        changes = (rate * self.output.T @ error / sizes).astype(np.float32)
+        for row, change in zip(self.embeddings, changes, strict=True):
+            np.subtract.at(row, subwords, np.repeat(change, sizes))
         self.output -= rate * error @ means.T / len(labels)
 
 
@@ -120,7 +121,8 @@ def identify_languages(
     is_held_out = F.coalesce(F.lit(held_out), F.lit(False))
     label = F.when(~is_held_out, F.col("lang").cast("string"))
     texts = docs.select(doc_id(), is_held_out.alias("held_out"), label.alias("label"), whole_text())
-    drawn = draw_sample(texts.select("doc_id", "text"), texts.select("doc_id", "label").dropna(), sample, seed)
+    labelled = texts.dropna(subset=["label"])
+    drawn = draw_sample(labelled.select("doc_id", "text"), labelled.select("doc_id", "label"), sample, seed)
     classifier = Shipped(docs.sparkSession, SubwordClassifier.fit(drawn.rows, settings or SubwordSettings(), seed))
     guesses = staged(map_texts(texts, lambda batch: classifier.value.predict(batch), "lang_pred string, score double"))
     outcomes = guesses.where(F.col("label").isNotNull() & drawn.left_out())

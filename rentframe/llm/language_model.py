@@ -31,7 +31,9 @@ from rentframe.sources.workspace import staged
 _BLOCKS = "doc_ids array<long>, held_out array<boolean>, tokens binary, word_hashes binary"
 _QUESTIONS = "owner long, block long, hashes binary, counts binary"
 _ANSWERS = "owner long, block long, counts binary, owned_tokens long, owned_words long"
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 _OWNERS_PER_TASK = 4
 

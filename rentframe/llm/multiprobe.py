@@ -29,7 +29,8 @@ class HashTables:
         # Whole slots of shift change no bucket, but keep the keys of different tables apart.
         shifts = random.uniform(size=shape) + random.integers(1 << 10, size=shape)
         multipliers = random.integers(-(1 << 63), 1 << 63, shape) | 1
-        return cls(random.normal(size=(dimensions, *shape)), shifts, multipliers, likeliest_perturbations(functions, probes))
+        directions = random.normal(size=(dimensions, *shape))
+        return cls(directions, shifts, multipliers, likeliest_perturbations(functions, probes))
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table, as a 64-bit key."""
@@ -58,7 +59,8 @@ def likeliest_perturbations(functions: int, count: int) -> np.ndarray:
     """Rows of 0 (stay), 1 (cross the nearer border) and -1 (the farther), for functions ordered by that distance.
 
     A bucket's chance falls with the sum of the squared distances to the borders crossed. Sets of borders come off a
-    heap in the order of that sum's expectation: each is followed by its last border's successor, in place or in addition.
+    heap in the order of that sum's expectation. Each set leads on to two more, which have the successor of its last
+    border instead or in addition.
     """
     rank = np.arange(1, functions + 1)
     nearer = rank * (rank + 1) / (4 * (functions + 1) * (functions + 2))

@@ -50,9 +50,8 @@ def find_near_duplicates(
     """
     banding = Banding.for_recall(threshold, recall, hashes)
     texts = docs.select(doc_id(), text_hash(), whole_text()).withColumn("digest", _digest())
-    signed = map_texts(
-        texts.withColumn("size", F.octet_length("text")), lambda batch: [banding.hashes(batch, n, seed)], "bands array<long>"
-    )
+    sized = texts.withColumn("size", F.octet_length("text"))
+    signed = map_texts(sized, lambda batch: [banding.hashes(batch, n, seed)], "bands array<long>")
     rows = staged(signed.withColumn("row", F.monotonically_increasing_id()))
     nodes = staged(
         rows.groupBy("digest").agg(

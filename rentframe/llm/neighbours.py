@@ -2,7 +2,7 @@
 
 Every vector is filed in one bucket of each hash table, and the buckets are dealt out to shards. A query goes only to
 the shards that hold a bucket it probes. There the candidates of all tables are merged and reranked by their exact
-cosine, and the shards' best are merged in turn. An overfull bucket is split over several shards, all of which are asked.
+cosine, and the shards' best are merged in turn. An overfull bucket is split over shards that are all asked.
 
 Tables have the columns `vec_id` and `embedding`. A row takes no part if its id or vector is null, or the vector is
 zero, holds a null or non-finite number, or has another length than most candidates have. A repeated row counts once.
@@ -10,7 +10,7 @@ zero, holds a null or non-finite number, or has another length than most candida
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
@@ -32,6 +32,7 @@ logger = logging.getLogger(__name__)
 
 _SCORED = "query_id long, vec_id long, score double"
 _ROWS_PER_STEP = 512
+_NARROWEST_SLOT = 0.01
 _WIDENING = 1.07
 
 # Only a bucket with at least this share of all rows is split, so the list of those has a fixed bound.
@@ -122,8 +123,8 @@ class _Index:
                 yield pa.record_batch({"key": tables.keys(_Vectors.of(part).units()).ravel()})
 
         capacity = max(rows * len(tables.shifts) / shards / 2, rows * _SMALLEST_SPLIT_SHARE, 1)
-        sizes = candidates.mapInArrow(keys, "key long").groupBy("key").agg(F.ceil(F.count("*") / capacity).alias("parts"))
-        split = sizes.where("parts > 1").toArrow().sort_by("key")
+        buckets = candidates.mapInArrow(keys, "key long").groupBy("key")
+        split = buckets.agg(F.ceil(F.count("*") / capacity).alias("parts")).where("parts > 1").toArrow().sort_by("key")
         return cls(tables, shards, split["key"].to_numpy(), np.minimum(split["parts"].to_numpy(), shards))
 
     def file(self, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -142,7 +143,8 @@ class _Index:
         visit = query * self.shards + self._shard(keys, ranges(np.zeros_like(parts), parts))
         visits, sizes = np.unique(visit, return_counts=True)
         lists = pa.ListArray.from_arrays(bounds_of(sizes), keys[np.argsort(visit, kind="stable")])
-        return queries.take(visits // self.shards).append_column("shard", visits % self.shards).append_column("keys", lists)
+        visitors, shards = np.divmod(visits, self.shards)
+        return queries.take(visitors).append_column("shard", shards).append_column("keys", lists)
 
     def _parts(self, keys: np.ndarray) -> np.ndarray:
         parts, is_split = np.ones(len(keys), np.int64), np.isin(keys, self.split_keys)
@@ -184,7 +186,8 @@ def _tuned(tables: HashTables, candidates: DataFrame, k: int, settings: IndexSet
         return tables
     queries = sample.units()[np.searchsorted(sample.ids, pairs["query_id"].to_numpy())]
     neighbours = _Vectors.of(pairs).units()
-    tables = replace(tables, width=max(np.quantile(np.linalg.norm(queries - neighbours, axis=1), settings.recall), 0.01))
+    reach = np.quantile(np.linalg.norm(queries - neighbours, axis=1), settings.recall)
+    tables = replace(tables, width=max(reach, _NARROWEST_SLOT))
     while (recall := tables.finds(queries, neighbours).mean()) < settings.recall:
         tables = replace(tables, width=tables.width * _WIDENING)
     logger.info("Slots of width %.3f find %.1f%% of %d true neighbours", tables.width, 100 * recall, len(pairs))
@@ -204,21 +207,20 @@ def _brute_force(sample: _Vectors, candidates: DataFrame, k: int) -> DataFrame:
             scores = np.hstack([scores, np.where(asking == rows.ids, -np.inf, (units @ rows.units().T).round(12))])
             best = np.lexsort((ids, -scores))[:, :k]
             ids, scores = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
-        query, place = np.nonzero(np.isfinite(scores))
-        yield pa.record_batch({"query_id": asking[query, 0], "vec_id": ids[query, place], "score": scores[query, place]})
+        query, at = np.nonzero(np.isfinite(scores))
+        yield pa.record_batch({"query_id": asking[query, 0], "vec_id": ids[query, at], "score": scores[query, at]})
 
     return _best(candidates.mapInArrow(scan, _SCORED), k)
 
 
 def _search(queries: DataFrame, candidates: DataFrame, index: _Index, k: int) -> DataFrame:
     shipped = Shipped(candidates.sparkSession, index)
-    filed = candidates.mapInArrow(
-        lambda batches: map(shipped.value.file, _in_steps(batches)), f"{candidates.schema.toDDL()}, shard long, key long"
-    )
-    routed = queries.mapInArrow(
-        lambda batches: map(shipped.value.route, _in_steps(batches)),
-        f"{queries.schema.toDDL()}, shard long, keys array<long>",
-    )
+
+    def extended(rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], added: str) -> DataFrame:
+        return rows.mapInArrow(lambda batches: map(step, _in_steps(batches)), f"{rows.schema.toDDL()}, {added}")
+
+    filed = extended(candidates, lambda rows: shipped.value.file(rows), "shard long, key long")
+    routed = extended(queries, lambda rows: shipped.value.route(rows), "shard long, keys array<long>")
     return routed.groupBy("shard").cogroup(filed.groupBy("shard")).applyInArrow(partial(_rerank, k=k), _SCORED)
 
 

@@ -45,9 +45,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", carry: Sequ
 
     Rows with the same key, or with none, share a shard and take neighbouring slots.
     """
-    located = rows.select(
-        column(key).alias("key"), F.struct(column(key), *carry).alias("row"), shard_of(column(key), shards).alias("shard")
-    )
+    keyed = rows.select(column(key).alias("key"), F.struct(column(key), *carry).alias("row"))
+    located = keyed.withColumn("shard", shard_of(F.col("key"), shards))
     numbered = with_total_before(checkpointed(located), "shard", F.lit(1), order=["key"])
     return numbered.select("row.*", "shard", F.col("before").alias("slot"))
 

@@ -97,7 +97,8 @@ class TextCNN:
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
         vectors, _, spans = self._vectors(self._encode(texts))
-        pooled = [np.maximum.reduceat(_convolve(vectors, kernel), spans.ravel(), axis=1)[:, ::2] for kernel in self.kernels]
+        responses = (_convolve(vectors, kernel) for kernel in self.kernels)
+        pooled = [np.maximum.reduceat(response, spans.ravel(), axis=1)[:, ::2] for response in responses]
         return self._head(np.concatenate(pooled).T)[1]
 
     def _encode(self, texts: pa.Array) -> _Encoded:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentframe.operators.joins import Lookup
+from rentframe.sources.workspace import staged
 
 # One labelled document in this many is never fitted on, so that even a small table has some to calibrate with.
 _CALIBRATION_FOLDS = 8
@@ -35,33 +36,31 @@ class Sample:
 
     def left_out(self) -> Column:
         """Whether a row's `doc_id` had no part in the fit."""
-        return ~F.expr(f"doc_id IN ({', '.join(f'{known}L' for known in self.doc_ids)})") if self.doc_ids else F.lit(True)
+        return ~_is_among(self.doc_ids)
 
 
 def draw_sample(texts: DataFrame, labels: DataFrame, bound: SampleBound, seed: int) -> Sample:
     """A repeatable sample of the `texts` (doc_id, text) that have `labels` (doc_id, label).
 
     A label's share of the sample follows the square root of its frequency, so that rare ones are learned too. Only
-    the ids of the draw are broadcast, and no text but the sample's is moved.
+    the ids of the draw are broadcast, and no text but theirs is moved.
     """
-    usable = labels.join(texts.select("doc_id"), "doc_id", "left_semi").where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS)) != 0
-    )
+    is_for_fitting = F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS)) != 0
+    usable = labels.where(is_for_fitting).distinct().join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     frequencies = Lookup(labels.groupBy("label").agg(F.count("*").alias("frequency")), ["label"])
     priority = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1) * F.sqrt("frequency")
     order = ["priority", "doc_id", "label"]
     drawn = frequencies.join(usable).select("doc_id", "label", priority.alias("priority")).orderBy(order)
-    candidates = Lookup(drawn.limit(bound.rows), ["doc_id"]).join(texts, "inner")
-    sizes = candidates.groupBy(order).agg(F.sum(F.octet_length("text") + 1).alias("size"), F.count("*").alias("rows"))
+    candidates = staged(Lookup(drawn.limit(bound.rows), ["doc_id"]).join(texts, "inner"))
+    sizes = candidates.groupBy(order).agg(F.sum(F.octet_length("text")), F.count("*"))
     chosen, bytes_left, rows_left = [], bound.text_bytes, bound.rows
-    for _, known, _, size, rows in sorted(sizes.collect()):
+    for _, candidate, _, size, rows in sorted(sizes.collect()):
         if size <= bytes_left and rows <= rows_left:
-            chosen.append(known)
+            chosen.append(candidate)
             bytes_left, rows_left = bytes_left - size, rows_left - rows
-    sample = Sample(pa.record_batch([]), chosen)
-    table = candidates.where(~sample.left_out()).select("text", "label").toArrow()
-    distinct = table.group_by(table.column_names).aggregate([]).sort_by([(name, "ascending") for name in ("text", "label")])
-    return Sample(pa.record_batch([values.combine_chunks() for values in distinct.columns], distinct.column_names), chosen)
+    table = candidates.where(_is_among(chosen)).select("text", "label").distinct().toArrow()
+    table = table.sort_by([(name, "ascending") for name in table.column_names])
+    return Sample(pa.record_batch([values.combine_chunks() for values in table.columns], table.column_names), chosen)
 
 
 def calibrated_thresholds(outcomes: DataFrame, group: str, precision: float) -> DataFrame:
@@ -73,7 +72,7 @@ def calibrated_thresholds(outcomes: DataFrame, group: str, precision: float) ->
     steps = outcomes.groupBy(group, F.floor(F.col("score") * _SCORE_STEPS).alias("step")).agg(
         F.count("*").alias("rows"), F.count_if("positive").alias("positives")
     )
-    every_step = steps.select(group).distinct().withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_SCORE_STEPS))))
+    every_step = steps.select(group).distinct().withColumn("step", F.expr(f"explode(sequence(1, {_SCORE_STEPS}))"))
     from_here = Window.partitionBy(group).orderBy(F.desc("step"))
     threshold = F.col("step") / _SCORE_STEPS
     gain = F.zeroifnull(F.sum("positives").over(from_here) - precision * F.sum("rows").over(from_here))
@@ -100,3 +99,8 @@ class Adam:
         self._square += 0.001 * (np.square(gradient) - self._square)
         scale = np.sqrt(self._square / (1 - 0.999**self._steps)) + 1e-8
         self._weights -= rate * self._mean / (1 - 0.9**self._steps) / scale
+
+
+def _is_among(doc_ids: list[int]) -> Column:
+    """One SQL text, since `isin` would call the JVM once for each id."""
+    return F.expr(f"doc_id IN ({', '.join(f'{value}L' for value in doc_ids)})" if doc_ids else "false")

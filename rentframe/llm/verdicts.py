@@ -15,7 +15,8 @@ _KEYS = ["doc_id", "text_hash"]
 
 def remove_rejected(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """`docs` without the rows that `rejected` names."""
-    return Lookup(rejected.select(_KEYS).distinct(), _KEYS, match_nulls=True).join(_keyed(docs), "left_anti").select("row.*")
+    going = Lookup(rejected.select(_KEYS).distinct(), _KEYS, match_nulls=True)
+    return going.join(_keyed(docs), "left_anti").select("row.*")
 
 
 def keep_representatives(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
