@@ -24,27 +24,34 @@ class Lookup:
 
     The table is computed once and measured. Within `spark.rentframe.broadcastBytes` it is broadcast, and the
     larger side is not shuffled at all. Beyond that the join shuffles, and the rows of each hot key are spread
-    over many tasks. A null key matches nothing, unless `match_nulls` is set.
+    over many tasks. A null key matches nothing, unless `match_nulls` is set. A table that the caller has just
+    built in memory is `known_small`, and neither stored nor measured.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], match_nulls: bool = False):
+    def __init__(self, table: DataFrame, keys: Sequence[str], match_nulls: bool = False, known_small: bool = False):
         self.keys = list(keys)
-        self.table = checkpointed(table)
+        self.table = table if known_small else checkpointed(table)
         self._null_safe = [key for key in keys if match_nulls and table.schema[key].nullable]
-        self._is_small: bool | None = None
+        self._is_small: bool | None = known_small or None
 
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
         if self._is_small is None:
-            limit = self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-            self._is_small = _fits_in(self.table, int(limit))
+            self.measure()
         return self._is_small
 
+    def measure(self, *aggregates: Column) -> list:
+        """Find the table's size, and in the same parallel pass the values of any further aggregates."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        size, *values = self.table.agg(_bytes_in_a_join(self.table), *aggregates).collect()[0]
+        self._is_small = size <= int(limit)
+        return values
+
     def where(self, condition: Column | str) -> Self:
-        """A lookup into some of the table's rows, which is measured anew but not computed again."""
+        """A lookup into some of the table's rows, which is not computed again."""
         part = copy(self)
-        part.table, part._is_small = self.table.where(condition), None
+        part.table, part._is_small = self.table.where(condition), self._is_small or None
         return part
 
     def join(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
@@ -118,12 +125,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _fits_in(table: DataFrame, limit: int) -> bool:
-    """Whether the table takes at most `limit` bytes as the hash table of a join. Each task sums its own rows."""
+def _bytes_in_a_join(table: DataFrame) -> Column:
+    """Aggregate: about how many bytes the table takes as the hash table of a join."""
     sizes = [f"{32 + 8 * len(table.columns)}L"]
     for name, data_type in table.dtypes:
         if data_type in ("string", "binary"):
             sizes.append(f"ifnull(octet_length({quoted(name)}), 0)")
         elif data_type.startswith(("struct", "array", "map")):
             sizes.append(f"ifnull(octet_length(to_json({quoted(name)})), 0)")
-    return table.selectExpr(f"ifnull(sum({' + '.join(sizes)}), 0)").first()[0] <= limit
+    return F.expr(f"ifnull(sum({' + '.join(sizes)}), 0)")

@@ -136,7 +136,7 @@ class GroupedValues:
         uniform = buckets.table.where("rows_to_sort = 0").select(
             *in_bucket, F.expr("lowest AS value"), F.expr("size AS weight")
         )
-        fullest = mixed.table.select("rows_to_sort").orderBy(F.desc("rows_to_sort")).first()
+        (fullest,) = mixed.measure(F.max("rows_to_sort"))
         if not fullest:
             return uniform.withColumn("through", F.expr("before + weight"))
         distinct = (
@@ -146,7 +146,7 @@ class GroupedValues:
             .unionByName(uniform)
         )
         # A group has at most two buckets per level. If these fit one task, one shuffle serves all that follows.
-        fits = 2 * n_levels * fullest.rows_to_sort <= group_rows_per_task(distinct.sparkSession)
+        fits = 2 * n_levels * fullest <= group_rows_per_task(distinct.sparkSession)
         distinct = distinct.repartition(*keys) if fits else distinct
         ranked = with_running_total(distinct, buckets.keys, [F.col("value")], F.col("weight"), known_small=fits)
         return ranked.withColumn("through", F.expr("before + running_total"))

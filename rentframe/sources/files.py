@@ -27,6 +27,19 @@ def committed_folders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if there is no such folder."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing an earlier one."""
     file_system, location = _resolve(spark, path)

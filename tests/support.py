@@ -1,7 +1,8 @@
 """Building small tables, and comparing results with SQL."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -43,6 +44,22 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read_by_task(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """Do some work, and return how many rows each of its tasks read from files and shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    lists = [store.taskList(stage, 0, 10_000) for stage in stages]
+    metrics = [tasks.apply(at).taskMetrics().get() for tasks in lists for at in range(tasks.size())]
+    return [task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead() for task in metrics]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings inside a block."""

@@ -8,7 +8,7 @@ from rentframe.operators.joins import Lookup, join_as_of
 from rentframe.operators.ordering import with_position, with_running_total
 from rentframe.operators.quantiles import GroupedValues
 from rentframe.sources.tables import small_table
-from tests.support import NAN, assert_same_rows, plan_of, rows_of, session_settings, values
+from tests.support import NAN, assert_same_rows, plan_of, rows_of, rows_read_by_task, session_settings, values
 
 LEVELS = {"p0": 0.0, "p1": 0.01, "third": 1 / 3, "p50": 0.5, "p99": 0.99, "p100": 1.0}
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -50,6 +50,13 @@ def test_weights_count_like_repeated_rows(spark, either_size):
     assert rows_of(GroupedValues(df, ["key"]).medians()) == [("k", 6_000_000_000, 2.5)]
 
 
+def test_no_task_reads_the_buckets_of_all_groups(spark):
+    groups = GroupedValues.of(spark.range(0, 200_000, numPartitions=8), ["id"], F.col("id") / 7)
+    with session_settings(spark, KEEP_PARTITIONS):
+        rows_read = rows_read_by_task(spark, lambda: groups.medians().count())
+    assert sum(rows_read) > 400_000 and max(rows_read) < 50_000
+
+
 def test_positions_run_without_gaps_in_each_group(spark, either_size):
     df = spark.range(3_000).select("id", F.expr("nullif(id % 3, 0) AS key"))
     ranked = with_position(df, ["key"], [F.desc("id")])
