@@ -82,17 +82,7 @@ def histogram(values: GroupedValues, bins: int | None = None) -> DataFrame:
     """
     if bins is not None and bins < 1:
         raise ValueError("A histogram needs at least one bin")
-    keys = columns(values.keys)
-    by_spread = "try_divide((high - low) * cbrt(n), 2 * (q3 - q1))"
-    automatic = f"ceil(greatest(log2(n) + 1, least({by_spread}, 2 * sqrt(n))))"
-    layout = values.per_group(
-        values.unlabelled_quantiles({"low": 0, "q1": 0.25, "q3": 0.75, "high": 1}).select(
-            *keys,
-            F.expr("IF(low = high, low - 0.5D, low) AS start"),
-            F.expr("IF(low = high, high + 0.5D, high) AS stop"),
-            F.expr(f"int(IF(low = high, 1, {bins or automatic})) AS bins"),
-        )
-    )
+    keys, layout = columns(values.keys), values.per_group(_bin_layout(values, bins))
     bin_of_value = f"int(least(floor((value - start) * bins / (stop - start) + {_EDGE_TOLERANCE}), bins - 1))"
     filled = (
         layout.join(values.rows, "inner")
@@ -126,6 +116,13 @@ def density_curve(values: GroupedValues, points: int = DENSITY_POINTS) -> DataFr
     return _sum_kernels(values, distinct, _curves(values), points)
 
 
+def density_over_histogram(values: GroupedValues) -> DataFrame:
+    """`density_curve` with its `height` on the scale of the automatic `histogram`'s counts."""
+    scales = _bin_layout(values).select(*columns(values.keys), F.expr("size * (stop - start) / bins AS scale"))
+    scaled = values.per_group(values.labelled(scales)).join(density_curve(values))
+    return scaled.withColumn("height", F.expr("density * scale")).drop("scale")
+
+
 def approx_density_curve(values: GroupedValues, points: int = DENSITY_POINTS) -> DataFrame:
     """`density_curve` to within 1% of each curve's peak, at a cost that doesn't grow with the distinct values.
 
@@ -173,6 +170,19 @@ def box_outliers(values: GroupedValues) -> DataFrame:
     return values.labelled(outliers.groupBy(*columns(values.keys), "value").agg(F.sum("weight").alias("n")))
 
 
+def _bin_layout(values: GroupedValues, bins: int | None = None) -> DataFrame:
+    """Each group's size, the `start` and `stop` of its histogram, and its number of `bins`."""
+    by_spread = "try_divide((high - low) * cbrt(n), 2 * (q3 - q1))"
+    automatic = f"ceil(greatest(log2(n) + 1, least({by_spread}, 2 * sqrt(n))))"
+    return values.unlabelled_quantiles({"low": 0, "q1": 0.25, "q3": 0.75, "high": 1}).select(
+        *columns(values.keys),
+        F.expr("n AS size"),
+        F.expr("IF(low = high, low - 0.5D, low) AS start"),
+        F.expr("IF(low = high, high + 0.5D, high) AS stop"),
+        F.expr(f"int(IF(low = high, 1, {bins or automatic})) AS bins"),
+    )
+
+
 def _fences(values: GroupedValues, at_least: int = 1) -> DataFrame:
     reach = f"{WHISKER_REACH}D * (q3 - q1)"
     quartiles = values.unlabelled_quantiles(QUARTILES, at_least)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentframe.functions.names import columns, require
 from rentframe.functions.numbers import number
 from rentframe.operators.distributions import View
+from rentframe.operators.ordering import with_position
 from rentframe.operators.preprocessing import fit_bounds
 from rentframe.operators.sampling import sample_rows
 
@@ -23,7 +24,8 @@ def map_points(
     """(*keys, lon, lat, color_value) for the rows that have all three.
 
     The clipping bounds come from all rows, also those without coordinates. With `sample_size`, only a
-    repeatable sample of that many points is returned.
+    repeatable sample of that many points is returned. It is drawn by the `keys`, which must be unique. Without any,
+    equal points are numbered, so that each is drawn on its own.
     """
     longitude, latitude = coordinates
     require(df, [longitude, latitude, measure, *keys])
@@ -36,7 +38,10 @@ def map_points(
         number(latitude).alias("lat"),
         (F.log1p(color) if view.log else color).alias("color_value"),
     ).dropna(subset=["lon", "lat", "color_value"])
-    return sample_rows(points, keys or points.columns, sample_size)
+    if keys or not sample_size:
+        return sample_rows(points, keys, sample_size)
+    copies = with_position(points.withColumn("_row", F.monotonically_increasing_id()), points.columns, [F.col("_row")])
+    return sample_rows(copies, [*points.columns, "position"], sample_size).select(points.columns)
 
 
 def map_cells(points: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.functions.names import columns
-from rentframe.operators.ordering import group_rows_per_task
+from rentframe.operators.ordering import group_rows_per_task, with_position
 from rentframe.sources.workspace import checkpointed
 
 _DIGESTS = 16**32
@@ -21,9 +21,15 @@ def sample_rows(df: DataFrame, keys: Sequence[str], size: int | None, seed: int
         return df
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *[key.cast("string") for key in columns(keys)]))
     ranked = df.withColumn("_digest", digest)
-    if rows > group_rows_per_task(df.sparkSession):
+    order, rows_per_task = columns(["_digest", *keys]), group_rows_per_task(df.sparkSession)
+    if rows > rows_per_task:
         ranked = _lowest_digests(ranked, rows, size)
-    return ranked.orderBy("_digest", *columns(keys)).limit(size).drop("_digest")
+    if size <= rows_per_task:
+        return ranked.orderBy(order).limit(size).drop("_digest")
+    # A limit would send the whole sample through one task.
+    wrapped = ranked.select(F.lit(0).alias("whole"), F.struct(order).alias("rank"), F.struct("*").alias("row"))
+    numbered = with_position(wrapped, ["whole"], [F.col("rank")])
+    return numbered.where(F.col("position") <= size).select("row.*").drop("_digest")
 
 
 def _lowest_digests(ranked: DataFrame, rows: int, size: int) -> DataFrame:

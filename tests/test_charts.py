@@ -131,3 +131,18 @@ def test_map_bounds_come_from_rows_without_coordinates_too(spark):
     assert maps.map_points(df, ("x", "y"), "price", View(), sample_size=1).count() == 1
     with pytest.raises(ValueError, match="Missing columns: z"):
         maps.map_points(df, ("x", "z"), "price", View())
+
+
+def test_a_map_sample_draws_equal_points_one_by_one(spark, either_size):
+    df = spark.range(20_000).selectExpr("id % 10 AS x", "0 AS y", "1 AS price")
+    sample = maps.map_points(df, ("x", "y"), "price", View(), sample_size=1_000)
+    per_cell = values(maps.map_cells(sample), "n")
+    assert sum(per_cell) == 1_000 and per_cell == pytest.approx([100] * 10, abs=35)
+
+
+def test_a_curve_over_a_histogram_is_on_the_scale_of_its_counts(spark):
+    sample = np.random.default_rng(0).normal(size=400)
+    curve = distributions.density_over_histogram(grouped(spark, *sample.tolist())).orderBy("point").toPandas()
+    bandwidth, edges = sample.std(ddof=1) * 400**-0.2, np.histogram_bin_edges(sample, "auto")
+    kernels = np.exp(-np.square((curve.x.to_numpy()[:, None] - sample) / bandwidth) / 2) / np.sqrt(2 * np.pi)
+    assert curve.height.to_numpy() == pytest.approx(kernels.sum(axis=1) / bandwidth * (edges[1] - edges[0]))
