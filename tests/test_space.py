@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rentframe.functions.geo import EARTH_RADIUS_M
 from rentframe.operators.grid import connected_areas, morans_i
+from rentframe.operators.peers import with_nearest_peers
 from rentframe.operators.proximity import count_sites_within, nearest_site
 from rentframe.sources.tables import small_table
 from tests.support import NAN, assert_same_rows, rows_of
@@ -91,3 +92,23 @@ def test_morans_i_is_minus_one_for_alternating_cells_and_null_when_undefined(spa
     rows = small_table(spark, alternating + equal + apart, "case string, id_grid bigint, x double")
     expected = [("alternating", 4, 3, -1), ("apart", 2, 0, None), ("equal", 2, 1, None)]
     assert rows_of(morans_i(rows, cells, F.col("x"), ["case"])) == expected
+
+
+def test_peers_are_exact_in_crowds_on_one_spot_and_far_from_all(spark):
+    draw = np.random.default_rng(5)
+    crowds = [draw.normal((-58.4, -34.6), spread, (250, 2)) for spread in (0, 1e-6, 1e-4, 0.05)]
+    lonely = [(0, 0), (121.6, 34.6), (179.9999, 10), (-180, 10), (12, 90)]
+    points = draw.permutation(np.vstack([*crowds, lonely]))
+    groups = np.array([3, 3, 4] + [number % 2 for number in range(len(points) - 3)])
+    rows = [(number, int(groups[number]), *point.tolist()) for number, point in enumerate(points)]
+    rows += [(-1, None, 0.0, 0.0), (-2, 1, 181.0, 0.0)]
+    df = small_table(spark, rows, "id long, rooms int, longitude double, latitude double")
+
+    x, y = np.radians(points).T
+    haversine = np.sin((y[:, None] - y) / 2) ** 2 + np.cos(y[:, None]) * np.cos(y) * np.sin((x[:, None] - x) / 2) ** 2
+    metres = np.round(2 * 6_371_000 * np.arcsin(np.sqrt(haversine.clip(max=1))))
+    expected = {
+        own: sorted((metres[own, other], other) for other in np.flatnonzero(groups == group) if other != own)[:4]
+        for own, group in enumerate(groups)
+    }
+    assert dict(with_nearest_peers(df, "id", "rooms", k=4).select("id", "peers").collect()) == expected
