@@ -2,39 +2,77 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.functions.numbers import number
-from rentframe.session import map_concurrently
 from rentframe.sources.workspace import checkpointed
 
-_MOST_ITERATIONS = 1_000
-
-# A run ends once no centre moves further than this.
+# A run ends once no centre moves further than this. Every pass lowers the spread, so each run does end.
 _TOLERANCE = 1e-5
 
 
-def with_clusters(df: DataFrame, names: Sequence[str], clusters: int, restarts: int = 12) -> DataFrame:
-    """Add `cluster`, from 1 up in the order of the centres' sums. The columns are used unscaled.
+def with_clusters(
+    df: DataFrame, names: Sequence[str], clusters: int, restarts: int = 24, seeding_rows: int = 5_000
+) -> DataFrame:
+    """Add `cluster`, from 1 up in the order of the centres' sums. The columns, all finite, are used unscaled.
 
-    K-means can settle in a poor local optimum, so several runs start side by side and the tightest wins. With
-    fewer distinct vectors than `clusters`, each is a cluster of its own.
+    K-means can settle in a poor local optimum, so several runs are started and the tightest wins. They get their
+    first centres from at most `seeding_rows` distinct vectors, and then share their passes over all rows, with the
+    run as a grouping key. With fewer distinct vectors than `clusters`, each is a cluster of its own.
     """
-    rows = checkpointed(df)
-    if rows.isEmpty():
-        return rows.withColumn("cluster", F.lit(None).cast("int"))
-    vector = array_to_vector(F.array(*[number(name) for name in names]))
-    points = rows.select("*", vector.alias("_vector", metadata={"ml_attr": {"num_attrs": len(names)}}))
-
-    def run(seed: int) -> KMeansModel:
-        k_means = KMeans(k=clusters, maxIter=_MOST_ITERATIONS, tol=_TOLERANCE, seed=seed)
-        return k_means.setFeaturesCol("_vector").setPredictionCol("_centre").fit(points)
-
-    best = min(map_concurrently(df.sparkSession, run, range(restarts)), key=lambda run: run.summary.trainingCost)
-    sums = [float(centre.sum()) for centre in best.clusterCenters()]
-    ascending = sorted(range(len(sums)), key=sums.__getitem__)
-    cluster = F.array_position(F.lit(ascending), F.col("_centre")).cast("int")
-    return best.transform(points).withColumn("cluster", cluster).drop("_vector", "_centre")
+    rows = checkpointed(df.withColumn("_vector", F.array(*[number(name) for name in names])))
+    seeds = rows.groupBy("_vector").count().orderBy(F.xxhash64("_vector")).limit(seeding_rows).collect()
+    if not seeds:
+        return rows.withColumn("cluster", F.lit(None).cast("int")).drop("_vector")
+    vectors, weights = (np.array(values, float) for values in zip(*seeds, strict=True))
+    starts = [_seeded(vectors, weights, min(clusters, len(seeds)), seed) for seed in range(restarts)]
+    centres = _in_order(_tightest(rows, np.unique(starts, axis=0)))
+    return rows.withColumn("cluster", _nearest(F.lit(centres.tolist())).centre + 1).drop("_vector")
+
+
+def _seeded(vectors: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
+    """The centres that k-means++ and Lloyd's passes find for a sample."""
+
+    def squares(centres: np.ndarray) -> np.ndarray:
+        return np.square(vectors[:, None] - centres).sum(axis=2)
+
+    random, centres, odds = np.random.default_rng(seed), vectors[:0], weights
+    for _ in range(clusters):
+        centres = np.vstack([centres, random.choice(vectors, p=odds / odds.sum())])
+        odds = weights * squares(centres).min(axis=1)
+    while True:
+        members = (squares(centres).argmin(axis=1) == np.arange(clusters)[:, None]) * weights
+        sizes = members.sum(axis=1, keepdims=True)
+        before, centres = centres, np.divide(members @ vectors, sizes, out=centres.copy(), where=sizes > 0)
+        if np.abs(centres - before).max() <= _TOLERANCE:
+            return _in_order(centres)
+
+
+def _tightest(rows: DataFrame, runs: np.ndarray) -> np.ndarray:
+    """Move the centres of all runs until they rest, and return those of the best run that have members."""
+    mean = F.array(*[F.avg(F.get("_vector", axis)) for axis in range(runs.shape[2])])
+    while True:
+        in_runs = rows.select("_vector", F.posexplode(F.lit(runs.tolist())).alias("run", "centres"))
+        placed = in_runs.select("_vector", "run", F.inline(F.array(_nearest(F.col("centres")))))
+        before, spreads = runs.copy(), np.full(runs.shape[:2], np.nan)
+        for run, centre, moved, spread in placed.groupBy("run", "centre").agg(mean, F.sum("square")).collect():
+            runs[run, centre], spreads[run, centre] = moved, spread
+        if not np.abs(runs - before).max() > _TOLERANCE:
+            best = np.nansum(spreads, axis=1).argmin()
+            return runs[best, ~np.isnan(spreads[best])]
+
+
+def _nearest(centres: Column) -> Column:
+    """The squared distance from `_vector` to the nearest centre, and that centre's position."""
+
+    def measured(centre: Column, position: Column) -> Column:
+        squares = F.zip_with(centre, "_vector", lambda a, b: (a - b) * (a - b))
+        return F.struct(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("square"), position.alias("centre"))
+
+    return F.array_min(F.transform(centres, measured))
+
+
+def _in_order(centres: np.ndarray) -> np.ndarray:
+    return centres[np.argsort(centres.sum(axis=1))]
