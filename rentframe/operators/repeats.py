@@ -1,10 +1,11 @@
 """Finding and removing repeated rows.
 
-Rows are compared exactly; null equals null and NaN is null. Everything here is an aggregate, never a
+Text is compared exactly; null equals null and NaN is null. Everything here is an aggregate, never a
 window, so the copies of a row collapse inside each task before the shuffle, however many there are.
+Where not all columns are wanted, 128 bits of a row's SHA-256 digest are shuffled in place of the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +36,23 @@ def drop_repeats(df: DataFrame, id_column: str | None = None) -> DataFrame:
     return count_copies(df, id_column).drop(COPIES)
 
 
+def once_per_distinct_row(
+    df: DataFrame, id_column: str | None, project: Callable[[DataFrame], DataFrame], names: Sequence[str]
+) -> DataFrame:
+    """The columns `names` of `project(drop_repeats(df))`, where `project` works row by row.
+
+    Only those columns and a digest are shuffled, and the ids only if they are among them.
+    """
+    ids, content = [name for name in names if name == id_column], [name for name in names if name != id_column]
+    projected = project(without_nan(df).withColumn("_digest", _digest(df, id_column)))
+    lowest_ids = [F.min(column(name)).alias(name) for name in ids]
+    return projected.groupBy("_digest", *columns(content)).agg(F.count("*"), *lowest_ids).select(columns(names))
+
+
 def duplicate_count(df: DataFrame) -> DataFrame:
     """One row: how many rows there are, how many different ones, and how many repeat another."""
-    counts = count_copies(df).agg(total(F.col(COPIES)).alias("n_rows"), F.count("*").alias("n_distinct"))
+    copies = df.groupBy(_digest(df, None)).count()
+    counts = copies.agg(total(F.col("count")).alias("n_rows"), F.count("*").alias("n_distinct"))
     return counts.withColumn("n_duplicates", F.expr("n_rows - n_distinct"))
 
 
@@ -61,3 +76,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     rest = [name for name in df.columns if name not in keys]
     latest = F.max_by(F.struct(*columns(rest)), F.struct(*columns(order)))
     return df.groupBy(columns(keys)).agg(latest.alias("_latest")).select(*columns(keys), "_latest.*")
+
+
+def _digest(df: DataFrame, id_column: str | None) -> Column:
+    return F.substring(fingerprint(df, [name for name in df.columns if name != id_column]), 1, 16)

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -13,14 +13,15 @@ from pyspark.sql.types import StructType
 from rentframe.functions.numbers import positive, total
 from rentframe.operators.cleaning import CleaningSettings, audited, clean
 from rentframe.operators.joins import Lookup
-from rentframe.operators.repeats import COPIES, count_copies, drop_repeats, fingerprint
+from rentframe.operators.repeats import COPIES, count_copies, drop_repeats, fingerprint, once_per_distinct_row
 from rentframe.plans.rental import CLEANING, PRICE, ROW_ID
 from rentframe.sources import files
-from rentframe.sources.csv_files import write_csv
-from rentframe.sources.csv_lines import accepted_rows, line_counts, parse_lines, rejected_lines
+from rentframe.sources.csv_files import lines_by_header, parse_once, read_csv, write_csv
+from rentframe.sources.csv_lines import accepted_rows, line_counts, rejected_lines
+from rentframe.sources.csv_records import CsvFiles
 from rentframe.sources.documents import load_document, save_document
 from rentframe.sources.schemas import EXPORT
-from rentframe.sources.tables import write_table
+from rentframe.sources.tables import small_table, write_table
 from rentframe.sources.workspace import staged
 
 logger = logging.getLogger(__name__)
@@ -29,9 +30,11 @@ FINGERPRINT = "raw_fingerprint"
 
 # The partition column of a merged table, which tells when a row was added.
 _MERGE = "merge"
+_MERGED_KEY = ("source", "source_id")
 
 # Spark's readers pass over files whose name starts with an underscore.
 _REPORT_FILE = "_cleaning_report.json"
+_SETTINGS_FILE = "_cleaning_settings.json"
 
 
 @dataclass(frozen=True)
@@ -52,11 +55,29 @@ class CleaningReport:
     nulled: tuple[RuleCount, ...]
 
 
-def clean_ads(raw: DataFrame, settings: CleaningSettings = CLEANING, id_column: str | None = ROW_ID) -> DataFrame:
-    """Remove repeated raw ads, then clean the rest. Ads that become equal only through cleaning all stay."""
+def clean_ads(
+    raw: DataFrame, settings: CleaningSettings = CLEANING, id_column: str | None = ROW_ID, names: Sequence[str] = ()
+) -> DataFrame:
+    """Remove repeated raw ads, then clean the rest. Ads that become equal only through cleaning all stay.
+
+    Naming the clean columns that are wanted keeps all others out of the shuffle.
+    """
+    if names:
+        return once_per_distinct_row(raw, id_column, lambda ads: clean(ads, settings), names)
     return clean(drop_repeats(raw, id_column), settings)
 
 
+def with_row_id(clean_ads: DataFrame, id_columns: Sequence[str] = ()) -> DataFrame:
+    """The ads with a `row_id` by which to deal them into folds: a hash of `id_columns`, or else the one they have.
+
+    A merged table has its source and source id hashed, and a table without ids its whole rows.
+    """
+    if not id_columns and ROW_ID in clean_ads.columns:
+        return clean_ads
+    default = _MERGED_KEY if set(_MERGED_KEY) <= set(clean_ads.columns) else clean_ads.columns
+    return clean_ads.withColumn(ROW_ID, F.xxhash64(fingerprint(clean_ads, id_columns or default)))
+
+
 def priced(ads: DataFrame, *known: str) -> DataFrame:
     """The ads with a price above zero in which none of the `known` columns is missing."""
     return ads.where(positive(PRICE)).dropna(subset=[PRICE, *known])
@@ -85,34 +106,59 @@ def read_report(spark: SparkSession, output: str) -> CleaningReport:
     return load_document(spark, f"{output}/{_REPORT_FILE}", CleaningReport)
 
 
+def save_settings(spark: SparkSession, folder: str, settings: CleaningSettings) -> None:
+    """Keep the cleaning settings with a clean table or a model, so that new ads can be cleaned alike."""
+    save_document(spark, f"{folder}/{_SETTINGS_FILE}", settings)
+
+
+def stored_settings(spark: SparkSession, folder: str, default: CleaningSettings = CLEANING) -> CleaningSettings:
+    """The cleaning settings kept in a folder, if it has any."""
+    path = f"{folder}/{_SETTINGS_FILE}"
+    return load_document(spark, path, CleaningSettings) if files.exists(spark, path) else default
+
+
+def read_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean ads of CSV files, found by header and typed as cleaning types them. Only empty fields are null."""
+    schema = clean(small_table(spark, [], EXPORT), stored_settings(spark, folder)).schema
+    return read_csv(spark, folder, schema, missing=[""])
+
+
+def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored clean table, be it Parquet or CSV."""
+    is_csv = any(name.endswith(".csv") for name in files.names_in(spark, path))
+    return read_clean_csv(spark, path) if is_csv else spark.read.parquet(path).drop(FINGERPRINT, _MERGE)
+
+
 def read_export(lines: DataFrame, quarantine: str, schema: StructType = EXPORT) -> DataFrame:
     """The typed ads of an export. Lines that don't fit the schema replace the contents of `quarantine`."""
-    only_rejected_text = F.expr("IF(reason IS NULL, NULL, line)")
-    parsed = staged(parse_lines(lines, schema).withColumn("line", only_rejected_text))
+    parsed = _parsed_export(lines, schema)
     write_table(rejected_lines(parsed), quarantine)
-    logger.info("Export lines: %s", line_counts(parsed).first().asDict())
     return accepted_rows(parsed)
 
 
+def read_csv_folder(spark: SparkSession, folder: str, schema: StructType, quarantine: str) -> DataFrame:
+    """`read_export` for ordinary CSV files, each of which is read by its own header."""
+    return read_export(lines_by_header(CsvFiles(spark, folder), schema.names), quarantine, schema)
+
+
 def merge_ads(
     raw: DataFrame, id_column: str, source: str, table: str, settings: CleaningSettings = CLEANING
 ) -> DataFrame:
     """Clean the ads that `table` doesn't hold yet, append them, and return the whole table.
 
     Each stored row carries the fingerprint of its raw values, so the table itself records what was merged:
-    after a stop at any point, running the merge again adds exactly the rows that are missing.
+    after a stop at any point, running the merge again adds exactly the rows that are missing. A merge is refused if
+    its settings are not the table's, or if a new ad has the source and id of a stored one.
     """
     spark = raw.sparkSession
     ads = drop_repeats(raw, id_column).withColumnRenamed(id_column, "source_id")
     ads = ads.withColumn(FINGERPRINT, fingerprint(ads, EXPORT.names))
     if files.has_data_files(spark, table):
-        stored = spark.read.parquet(table)
-        if FINGERPRINT not in stored.columns:
-            raise ValueError(f"{table} was not built by merging, so it can't tell which raw ads it holds")
-        ads = staged(ads)
-        # The stored table is searched for the new ads, so that a small export doesn't make it shuffle.
-        known = Lookup(ads.select(FINGERPRINT), [FINGERPRINT]).join(stored.select(FINGERPRINT), "left_semi")
-        ads = Lookup(known, [FINGERPRINT]).join(ads, "left_anti")
+        if stored_settings(spark, table, settings) != settings:
+            raise ValueError(f"{table} was cleaned with other settings")
+        ads = _not_yet_merged(staged(ads), spark.read.parquet(table), source)
+    else:
+        save_settings(spark, table, settings)
     rows = clean(ads, settings).select(F.lit(source).alias("source"), "*")
     # Appending to a shared folder would also commit the files that a killed job left pending there.
     rows.write.parquet(f"{table}/{_MERGE}={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
@@ -122,8 +168,34 @@ def merge_ads(
 def merge_export(
     lines: DataFrame, table: str, quarantine: str, source: str = "export", settings: CleaningSettings = CLEANING
 ) -> DataFrame:
-    """`merge_ads` for the lines of a CSV export, whose line ids become the source ids."""
-    return merge_ads(read_export(lines, quarantine), "line_id", source, table, settings)
+    """`merge_ads` for the lines of a CSV export, whose line ids become the source ids.
+
+    Its rejected lines go to a partition of `quarantine` that is named by their digest. So those of earlier exports
+    stay, and merging the same export again doesn't double them.
+    """
+    parsed = _parsed_export(lines, EXPORT)
+    rejected = rejected_lines(parsed)
+    digest = rejected.selectExpr("hex(ifnull(bit_xor(xxhash64(*)), 0))").first()[0]
+    write_table(rejected, f"{quarantine}/export=x{digest}")
+    return merge_ads(accepted_rows(parsed), "line_id", source, table, settings)
+
+
+def _parsed_export(lines: DataFrame, schema: StructType) -> DataFrame:
+    parsed = parse_once(lines, schema)
+    logger.info("Export lines: %s", line_counts(parsed).first().asDict())
+    return parsed
+
+
+def _not_yet_merged(ads: DataFrame, stored: DataFrame, source: str) -> DataFrame:
+    """The stored table is searched for the new ads, so that a small export doesn't make it shuffle."""
+    if FINGERPRINT not in stored.columns:
+        raise ValueError("The table was not built by merging, so it can't tell which raw ads it holds")
+    known = Lookup(ads.select(FINGERPRINT), [FINGERPRINT]).join(stored.select(FINGERPRINT), "left_semi")
+    new = Lookup(known, [FINGERPRINT]).join(ads, "left_anti")
+    of_source = stored.where(F.col("source") == source)
+    if taken := Lookup(new.select("source_id"), ["source_id"]).join(of_source, "left_semi").count():
+        raise ValueError(f"{taken} new ads have ids that source {source!r} already uses: name another source")
+    return new
 
 
 def _clean_and_report(
@@ -140,5 +212,6 @@ def _clean_and_report(
     nulled = [RuleCount(rule.name, rule.column, seen[f"hits_{index}"]) for index, (rule, _) in enumerate(audit.hits)]
     report = CleaningReport(seen["n_written"], seen["n_repeats"], tuple(nulled))
     save_document(distinct.sparkSession, f"{output}/{_REPORT_FILE}", report)
+    save_settings(distinct.sparkSession, output, settings)
     logger.info("Cleaned into %s: %s", output, report)
     return stored

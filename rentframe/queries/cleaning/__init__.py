@@ -8,7 +8,9 @@ from rentframe.operators.validity import Audit
 from rentframe.plans.cleaning import write_clean_table
 from rentframe.plans.rental import (
     AGE,
+    BUILT_SURFACE,
     CLEANING,
+    COUNTS,
     ELAPSED_MONTHS,
     FIRST_PASS_CLEANING,
     FUNCTION_ROOM,
@@ -16,11 +18,15 @@ from rentframe.plans.rental import (
     MONTH,
     RAW_FLAGS,
     ROW_ID,
+    SURFACE,
 )
 from rentframe.queries.inputs import distinct_ads
 from rentframe.sources.tables import read_table, write_table
 from rentframe.sources.workspace import new_folder
 
+# The columns that the validity rules look at.
+_RULED = (SURFACE, BUILT_SURFACE, *COUNTS)
+
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean table: repeats removed, flags unified, age and month read, impossible values nulled."""
@@ -45,12 +51,12 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each validity rule nulls."""
-    return Audit(distinct_ads(spark, data_dir), CLEANING.validity_rules()).counts()
+    return Audit(distinct_ads(spark, data_dir, *_RULED), CLEANING.validity_rules()).counts()
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every value that a validity rule nulls, so that it can be traced and fixed at its source."""
-    trail = Audit(distinct_ads(spark, data_dir), CLEANING.validity_rules()).violations(ROW_ID)
+    trail = Audit(distinct_ads(spark, data_dir, ROW_ID, *_RULED), CLEANING.validity_rules()).violations(ROW_ID)
     return write_table(trail, new_folder(spark, "rule_violations"))
 
 

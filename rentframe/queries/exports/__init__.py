@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentframe.plans.cleaning import merge_ads, merge_export, write_clean_csv
+from rentframe.plans.cleaning import write_clean_csv
 from rentframe.plans.rental import ROW_ID
-from rentframe.queries.inputs import clean_table
+from rentframe.queries.inputs import clean_table, merged_table
 from rentframe.sources.csv_files import write_csv
 from rentframe.sources.csv_lines import accepted_rows, infer_types, parse_lines, rejected_lines
 from rentframe.sources.schemas import EXPORT
@@ -46,6 +46,4 @@ def clean_export_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_new_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean development set, then add those ads of the export that it doesn't hold."""
-    folder = new_folder(spark, "merged_ads")
-    merge_ads(read_table(spark, data_dir, "listings"), ROW_ID, "listings", f"{folder}/table")
-    return merge_export(read_table(spark, data_dir, "export_lines"), f"{folder}/table", f"{folder}/quarantine")
+    return merged_table(spark, data_dir)

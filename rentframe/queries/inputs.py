@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentframe.operators.preprocessing import Preprocessor
-from rentframe.operators.repeats import drop_repeats
+from rentframe.operators.repeats import drop_repeats, once_per_distinct_row
 from rentframe.operators.selection import without_nan
-from rentframe.plans.cleaning import clean_ads
+from rentframe.plans.cleaning import clean_ads, merge_ads, merge_export
 from rentframe.plans.rental import NUMERIC_FEATURES, PREPROCESSING, PRICE, ROW_ID
 from rentframe.sources.tables import read_table
 from rentframe.sources.workspace import new_folder, staged
@@ -21,19 +21,27 @@ def holdout_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_nan(read_table(spark, data_dir, "holdout_listings"))
 
 
-def distinct_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The development set without repeats, not yet cleaned."""
-    return drop_repeats(read_table(spark, data_dir, "listings"), ROW_ID)
+def distinct_ads(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The development set or the named columns of it, without repeats and not yet cleaned."""
+    raw = read_table(spark, data_dir, "listings")
+    return once_per_distinct_row(raw, ROW_ID, lambda ads: ads, names) if names else drop_repeats(raw, ROW_ID)
 
 
-def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean development set, for a query that reads it once."""
-    return clean_ads(read_table(spark, data_dir, "listings"))
+def clean_table(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The clean development set or the named columns of it, for a query that reads it once."""
+    return clean_ads(read_table(spark, data_dir, "listings"), names=list(dict.fromkeys(names)))
 
 
 def stored_clean_table(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """The clean development set or the named columns of it, stored for a query that reads it again and again."""
-    return staged(clean_table(spark, data_dir).select(*dict.fromkeys(names or ["*"])))
+    """`clean_table`, stored for a query that reads it again and again."""
+    return staged(clean_table(spark, data_dir, *names))
+
+
+def merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean development set, add those ads of the export that it doesn't hold, and return the table."""
+    folder = new_folder(spark, "merged_ads")
+    merge_ads(read_table(spark, data_dir, "listings"), ROW_ID, "listings", f"{folder}/table")
+    return merge_export(read_table(spark, data_dir, "export_lines"), f"{folder}/table", f"{folder}/quarantine")
 
 
 def store_preprocessing(spark: SparkSession, data_dir: str) -> str:

@@ -6,16 +6,11 @@ import random
 
 import pytest
 
+from rentframe.operators.cleaning import CleaningSettings
 from rentframe.plans.cleaning import merge_ads, merge_export, read_report, write_clean_csv
 from rentframe.sources.csv_files import read_csv, write_csv
-from rentframe.sources.csv_lines import (
-    accepted_rows,
-    infer_types,
-    line_counts,
-    parse_lines,
-    parse_unknown_layout,
-    read_lines,
-)
+from rentframe.sources.csv_lines import accepted_rows, infer_types, line_counts, parse_lines
+from rentframe.sources.csv_records import CsvFiles
 from rentframe.sources.schemas import EXPORT
 from rentframe.sources.tables import read_table, small_table
 from tests.support import NAN, assert_as_stated, plan_of, rows_of, values
@@ -92,7 +87,7 @@ def test_types_are_inferred_from_every_line(spark):
 
 def test_a_file_of_unknown_layout_is_typed_despite_missing_value_tokens_and_line_breaks(spark, tmp_path):
     (tmp_path / "ads.csv").write_text('"Rooms, all",m2,note\n2,NA,None\n,35.5," a,\n""b"" "\n')
-    rows = accepted_rows(parse_unknown_layout(read_lines(spark, str(tmp_path), multi_line=True))).drop("line_id")
+    rows = read_csv(spark, str(tmp_path))
     assert rows.dtypes == [("Rooms, all", "bigint"), ("m2", "double"), ("note", "string")]
     assert rows_of(rows) == [(2, None, None), (None, 35.5, ' a,\n"b" ')]
 
@@ -108,8 +103,8 @@ def test_folders_keep_awkward_text_and_every_digit(spark, tmp_path):
 def test_missing_values_become_empty_fields(spark, tmp_path):
     df = small_table(spark, [(1, "", NAN), (2, None, None)], "id int, text string, x double").coalesce(1)
     assert rows_of(write_csv(df, str(tmp_path))) == [(1, None, None), (2, None, None)]
-    assert values(read_lines(spark, str(tmp_path)), "line") == ["id,text,x", "1,,", "2,,"]
-    assert read_csv(spark, str(tmp_path)).dtypes[0] == ("id", "int")
+    assert values(CsvFiles(spark, str(tmp_path)).records(), "line") == ["id,text,x", "1,,", "2,,"]
+    assert read_csv(spark, str(tmp_path)).dtypes[0] == ("id", "bigint")
 
 
 def test_every_export_line_is_accounted_for(spark, awkward_data, tmp_path):
@@ -149,3 +144,12 @@ def test_a_table_without_fingerprints_is_not_merged_into(spark, small_data, tmp_
     spark.range(1).write.parquet(f"{tmp_path}/table")
     with pytest.raises(ValueError, match="not built by merging"):
         merge_ads(read_table(spark, small_data, "listings"), "row_id", "listings", f"{tmp_path}/table")
+
+
+def test_a_merge_that_would_reuse_ids_or_mix_settings_is_refused(spark, awkward_data, tmp_path):
+    raw = read_table(spark, awkward_data, "listings")
+    merge_ads(raw, "row_id", "listings", str(tmp_path))
+    with pytest.raises(ValueError, match="name another source"):
+        merge_ads(raw.withColumn("year", raw.year + 9), "row_id", "listings", str(tmp_path))
+    with pytest.raises(ValueError, match="other settings"):
+        merge_ads(raw, "row_id", "more", str(tmp_path), CleaningSettings())
