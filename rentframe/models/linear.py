@@ -1,4 +1,4 @@
-"""Linear models with named terms, small enough to store as JSON and to apply as one expression."""
+"""Linear models with named terms: a coefficient per number and flag, and a table of the categories' effects."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -7,78 +7,102 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentframe.functions.names import column, name_at, require
 from rentframe.functions.numbers import indicator, number
-from rentframe.models.least_squares import dot, fit_huber, fit_ridge, row_vector
-from rentframe.operators.encoding import OneHotEncoder
-from rentframe.sources.tables import small_table
+from rentframe.models.least_squares import dot, row_vector
+from rentframe.models.sparse_ridge import EFFECT_KEYS, fit_huber, fit_ridge, with_effects
+from rentframe.operators.joins import Lookup
+from rentframe.sources.documents import load_document, save_document
+from rentframe.sources.tables import small_table, write_table
 
 INTERCEPT = "intercept"
 
-# The work of a fit grows with the square of the number of terms.
-_MOST_INDICATORS = 1_000
-
 
 @dataclass(frozen=True)
 class Design:
     """How a row becomes numbers, none of them null.
 
-    A missing number is replaced by its mean, a flag is 1 only where true, and a category sets one indicator.
+    A missing number is replaced by its mean, and a flag is 1 only where true. Each of the columns `categories`
+    sets one indicator, however many different values it has.
     """
 
     means: Mapping[str, float]
     flags: tuple[str, ...]
-    one_hot: OneHotEncoder
+    categories: tuple[str, ...]
 
     @classmethod
     def fit(cls, df: DataFrame, numbers: Sequence[str], flags: Sequence[str], categories: Sequence[str]) -> Self:
-        """Learn the means, 0 for a column without values, and the categories."""
+        """Learn the means, 0 for a column without values."""
+        require(df, categories)
         means = df.select(F.array(*[F.avg(number(name)) for name in numbers])).first()[0] if numbers else []
-        return cls(
-            {name: mean or 0.0 for name, mean in zip(numbers, means, strict=True)},
-            tuple(flags),
-            OneHotEncoder.fit(df, categories, _MOST_INDICATORS),
-        )
+        filled = {name: mean or 0.0 for name, mean in zip(numbers, means, strict=True)}
+        return cls(filled, tuple(flags), tuple(categories))
 
-    def terms_by_column(self) -> dict[str, dict[str, Column]]:
-        """The named terms that each input column gives."""
-        return {
-            **{name: {name: F.coalesce(number(name), F.lit(mean))} for name, mean in self.means.items()},
-            **{name: {name: indicator(name)} for name in self.flags},
-            **{name: self.one_hot.indicators(name) for name in self.one_hot.categories},
-        }
+    def dense_terms(self) -> dict[str, Column]:
+        """The numbers and flags by name."""
+        numbers = {name: F.coalesce(number(name), F.lit(mean)) for name, mean in self.means.items()}
+        return numbers | {name: indicator(name) for name in self.flags}
 
-    def terms(self) -> dict[str, Column]:
-        """All terms by name."""
-        return {name: term for terms in self.terms_by_column().values() for name, term in terms.items()}
+    def category_values(self) -> list[Column]:
+        """The row's category in each column, as text."""
+        return [column(name).cast("string") for name in self.categories]
+
+
+@dataclass(frozen=True)
+class _Dense:
+    design: Design
+    n_rows: int
+    coefficients: Mapping[str, float]
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A design with a coefficient per term and an intercept. A model fitted on no rows has none."""
+    """A design with the intercept, coefficients and effects learned from `n_rows`. Without rows there are none."""
 
     design: Design
+    n_rows: int
     coefficients: Mapping[str, float]
+    effects: Lookup
 
     @classmethod
     def fit(
         cls, df: DataFrame, design: Design, target: str, penalty: float, huber_threshold: float | None = None
     ) -> Self:
         """Minimise the mean squared error, or the mean Huber loss, plus `penalty` times the squared terms."""
-        terms = design.terms()
-        vectors = df.where(number(target).isNotNull()).select(row_vector(list(terms.values()), number(target)))
+        terms = design.dense_terms()
+        rows = df.where(number(target).isNotNull()).select(
+            row_vector(list(terms.values()), number(target)),
+            F.array(*design.category_values()).cast("array<string>").alias("categories"),
+        )
         if huber_threshold is None:
-            solution = fit_ridge(vectors, len(terms), penalty)
+            fit = fit_ridge(rows, len(terms), penalty)
         else:
-            solution = fit_huber(vectors, len(terms), penalty, huber_threshold)
-        return cls(design, dict(zip([INTERCEPT, *terms], solution, strict=True)) if solution else {})
+            fit = fit_huber(rows, len(terms), len(design.categories), penalty, huber_threshold)
+        return cls(design, fit.n_rows, dict(zip([INTERCEPT, *terms], fit.coefficients, strict=False)), fit.effects)
 
-    def prediction(self) -> Column:
-        """The predicted target; null for a model without coefficients."""
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Load what `save` stored."""
+        dense = load_document(spark, f"{folder}/coefficients.json", _Dense)
+        effects = Lookup(spark.read.parquet(f"{folder}/effects"), EFFECT_KEYS)
+        return cls(dense.design, dense.n_rows, dense.coefficients, effects)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder."""
+        write_table(self.effects.table, f"{folder}/effects")
+        save_document(spark, f"{folder}/coefficients.json", _Dense(self.design, self.n_rows, self.coefficients))
+
+    def predict(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the predicted target as column `name`; null for a model without coefficients."""
         if not self.coefficients:
-            return F.lit(None).cast("double")
-        terms = {INTERCEPT: F.lit(1.0), **self.design.terms()}
-        return dot(F.array(*terms.values()), [self.coefficients[name] for name in terms])
+            return df.withColumn(name, F.lit(None).cast("double"))
+        terms = {INTERCEPT: F.lit(1.0), **self.design.dense_terms()}
+        dense = dot(F.array(*terms.values()), [self.coefficients[term] for term in terms])
+        rows = with_effects(df, self.effects, self.design.category_values())
+        return rows.withColumn(name, dense + F.col("_effects")).drop("_effects")
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        """(term, coefficient), the intercept included."""
-        return small_table(spark, self.coefficients.items(), "term string, coefficient double")
+        """(term, coefficient), the intercept included. An indicator is named `column=category`."""
+        term = F.concat_ws("=", name_at(self.design.categories, "_column"), "_category")
+        dense = small_table(spark, self.coefficients.items(), "term string, coefficient double")
+        return dense.union(self.effects.table.select(term, "_effect"))

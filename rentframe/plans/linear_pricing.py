@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.numbers import indicator, positive
@@ -17,14 +17,16 @@ from rentframe.models.least_squares import (
 )
 from rentframe.models.linear import Design, LinearModel
 from rentframe.models.normal_equations import CrossProducts
+from rentframe.operators.cleaning import CleaningSettings, clean
 from rentframe.operators.joins import Lookup
 from rentframe.operators.preprocessing import Preprocessor
 from rentframe.plans import rental
-from rentframe.plans.cleaning import priced
-from rentframe.plans.features import model_input, prepare_new_ads
+from rentframe.plans.cleaning import priced, save_settings, stored_settings
+from rentframe.plans.features import model_input
 from rentframe.plans.rental import CITY, MODEL_FLAGS, NEIGHBORHOOD, PLACE_LABELS, PRICE, SURFACE, YEAR, ZONE
-from rentframe.sources.documents import load_document, save_document
+from rentframe.session import map_concurrently
 from rentframe.sources.tables import small_table
+from rentframe.sources.versions import live_version, make_live, new_version
 from rentframe.sources.workspace import checkpointed
 
 PENALTY = 0.001
@@ -37,36 +39,99 @@ HUBER_THRESHOLD = 0.3
 
 TRAINING_YEAR, TEST_YEAR = 2021, 2022
 
+# A smaller gain in the error may be floating-point noise, and is no reason to change the live model.
+_LEAST_IMPROVEMENT = 1e-9
+
 _NUMERIC_TERMS = (SURFACE, *rental.COUNTS, *rental.COORDINATES, rental.ELAPSED_MONTHS)
 
 
 @dataclass(frozen=True)
 class LinearPriceModel:
-    """A linear model of log rent together with the preprocessing of its input."""
+    """A linear model of log rent together with the cleaning and the preprocessing of its input."""
 
+    cleaning: CleaningSettings
     preprocessor: Preprocessor
     model: LinearModel
 
     @classmethod
-    def fit(cls, clean_ads: DataFrame, huber_threshold: float | None = None, penalty: float = PENALTY) -> Self:
+    def fit(
+        cls,
+        clean_ads: DataFrame,
+        huber_threshold: float | None = None,
+        penalty: float = PENALTY,
+        cleaning: CleaningSettings = rental.CLEANING,
+    ) -> Self:
         """Fit by least squares or, given a threshold, so that sale and placeholder prices have little pull."""
         rows, preprocessor = model_input(clean_ads)
         design = Design.fit(rows, _NUMERIC_TERMS, MODEL_FLAGS, (ZONE, rental.CONDITION))
-        return cls(preprocessor, LinearModel.fit(rows, design, PRICE, penalty, huber_threshold))
+        return cls(cleaning, preprocessor, LinearModel.fit(rows, design, PRICE, penalty, huber_threshold))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Load what `save` stored."""
-        return load_document(spark, f"{folder}/linear_model.json", cls)
+        """Load the live version."""
+        return cls.load_version(spark, live_version(spark, folder))
+
+    @classmethod
+    def load_version(cls, spark: SparkSession, version: str) -> Self:
+        """Load what `save_version` stored."""
+        return cls(stored_settings(spark, version), Preprocessor.load(spark, version), LinearModel.load(spark, version))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the coefficients, the preprocessing and the means that stand in for nulls."""
-        save_document(spark, f"{folder}/linear_model.json", self)
+        """Store a new version and make it live. If that fails, the earlier version stays in service."""
+        make_live(spark, self.save_version(spark, folder))
+
+    def save_version(self, spark: SparkSession, folder: str) -> str:
+        """Store a new version without making it live, and return its path."""
+        version = new_version(folder)
+        save_settings(spark, version, self.cleaning)
+        self.preprocessor.save(spark, version)
+        self.model.save(spark, version)
+        return version
 
     def predict(self, raw: DataFrame, id_column: str = rental.HOLDOUT_ID) -> DataFrame:
-        """(id, predicted_price) for raw ads, batch or streaming."""
-        price = F.expm1(self.model.prediction()).alias("predicted_price")
-        return prepare_new_ads(raw, self.preprocessor).select(id_column, price)
+        """(id, predicted_price) for raw ads."""
+        scored = self._with_log_price(clean(raw, self.cleaning))
+        return scored.select(id_column, F.expm1("log_price").alias("predicted_price"))
+
+    def errors(self, clean_ads: DataFrame) -> Row:
+        """(n_test, rmse_log, rmse_pesos) over the ads with a price above zero."""
+        scored = self._with_log_price(priced(clean_ads).withColumn("actual", F.col(PRICE)))
+        return scored.selectExpr(
+            "count(*) AS n_test",
+            "sqrt(avg(pow(log_price - log1p(actual), 2))) AS rmse_log",
+            "sqrt(avg(pow(expm1(log_price) - actual, 2))) AS rmse_pesos",
+        ).first()
+
+    def _with_log_price(self, clean_ads: DataFrame) -> DataFrame:
+        return self.model.predict(self.preprocessor.transform(clean_ads), "log_price")
+
+
+def is_withheld() -> Column:
+    """Marks the fifth of a merged table from which models that are to be compared learn nothing."""
+    return F.col("source_id") % 5 == 0
+
+
+def refresh_model(merged_ads: DataFrame, folder: str) -> DataFrame:
+    """Fit a candidate on a merged table, and make it live if it prices the withheld ads better than the live model.
+
+    Returns (model, n_train, n_test, rmse_log, rmse_pesos, is_live) for `current` and `candidate`. Both are judged as
+    they load from storage. A live model that learned from the withheld ads has an unfair advantage.
+    """
+    spark, current = merged_ads.sparkSession, live_version(merged_ads.sparkSession, folder)
+    fitted = LinearPriceModel.fit(merged_ads.where(~is_withheld()), cleaning=stored_settings(spark, current))
+    versions = {"current": current, "candidate": fitted.save_version(spark, folder)}
+
+    def judge(version: str) -> Row:
+        stored = LinearPriceModel.load_version(spark, version)
+        return Row(n_train=stored.model.n_rows, **stored.errors(merged_ads.where(is_withheld())).asDict())
+
+    results = dict(zip(versions, map_concurrently(spark, judge, versions.values()), strict=True))
+    before, after = (math.inf if result.rmse_log is None else result.rmse_log for result in results.values())
+    winner = "candidate" if after < before - _LEAST_IMPROVEMENT else "current"
+    if winner == "candidate":
+        make_live(spark, versions[winner])
+    schema = "model string, n_train bigint, n_test bigint, rmse_log double, rmse_pesos double, is_live boolean"
+    return small_table(spark, [(name, *result, name == winner) for name, result in results.items()], schema)
 
 
 def amenity_elasticity(clean_ads: DataFrame, penalty: float = PENALTY) -> DataFrame:

@@ -58,8 +58,7 @@ def holdout_fit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skewed columns of the clean table as ln(1 + x)."""
-    logged = preprocessing.log_transform(clean_table(spark, data_dir), PREPROCESSING.log)
-    return logged.select(ROW_ID, *PREPROCESSING.log)
+    return preprocessing.log_transform(clean_table(spark, data_dir, ROW_ID, *PREPROCESSING.log), PREPROCESSING.log)
 
 
 def cap_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def cap_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The room and garage counts of the holdout set, capped at the bounds of the development set."""
-    fitted = Preprocessor.fit(clean_table(spark, data_dir), _CAPPING_ONLY)
+    fitted = Preprocessor.fit(clean_table(spark, data_dir, *COUNTS), _CAPPING_ONLY)
     return fitted.transform(_clean_holdout(spark, data_dir).select(HOLDOUT_ID, *COUNTS))
 
 
@@ -82,7 +81,7 @@ def scale_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous features of the holdout set as z-scores of the development set."""
-    fitted = Preprocessor.fit(clean_table(spark, data_dir), _SCALING_ONLY)
+    fitted = Preprocessor.fit(clean_table(spark, data_dir, *MEASURES), _SCALING_ONLY)
     return fitted.transform(_clean_holdout(spark, data_dir).select(HOLDOUT_ID, *MEASURES))
 
 
@@ -91,17 +90,18 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     development, holdout = (read_table(spark, data_dir, name) for name in ("listings", "holdout_listings"))
     encoder = OneHotEncoder.fit(development, [ZONE, CONDITION])
     encoder.save(spark, new_folder(spark, "categories"))
-    vectors = [encoder.vector(ZONE).alias("zone_onehot"), encoder.vector(CONDITION).alias("condition_onehot")]
 
-    def encoded(ads: DataFrame, dataset: str, id_column: str) -> DataFrame:
-        return ads.select(F.lit(dataset).alias("dataset"), F.col(id_column).alias("id"), *vectors)
+    def named(ads: DataFrame, dataset: str, id_column: str) -> DataFrame:
+        return ads.select(F.lit(dataset).alias("dataset"), F.col(id_column).alias("id"), ZONE, CONDITION)
 
-    return encoded(development, "dev", ROW_ID).unionByName(encoded(holdout, "holdout", HOLDOUT_ID))
+    both = named(development, "dev", ROW_ID).unionByName(named(holdout, "holdout", HOLDOUT_ID))
+    return encoder.transform(both, {ZONE: "zone_onehot", CONDITION: "condition_onehot"}).drop(ZONE, CONDITION)
 
 
 def place_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout set's cities and neighborhoods as their smoothed mean log rent in the development set."""
-    encoder = TargetEncoder.fit(priced(clean_table(spark, data_dir)), PLACE_HIERARCHY, F.log1p(PRICE))
+    ads = clean_table(spark, data_dir, PRICE, *(level.column for level in PLACE_HIERARCHY))
+    encoder = TargetEncoder.fit(priced(ads), PLACE_HIERARCHY, F.log1p(PRICE))
     encoder.save(spark, new_folder(spark, "place_codes"))
     encoded = encoder.transform(read_table(spark, data_dir, "holdout_listings"))
     return encoded.selectExpr(HOLDOUT_ID, "city_code", "neighborhood_code", "neighborhood_support AS n_support")

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentframe.plans import linear_pricing, location, pricing
 from rentframe.plans.linear_pricing import HUBER_THRESHOLD, LinearPriceModel
-from rentframe.queries.inputs import clean_table, stored_clean_table
+from rentframe.plans.rental import CITY, CLEAN_FLAGS, COORDINATES, NEIGHBORHOOD, PRICE, SURFACE, YEAR
+from rentframe.queries.inputs import clean_table, merged_table, stored_clean_table
 from rentframe.sources.tables import read_table
 from rentframe.sources.workspace import new_folder
 
+# The columns of the small models that are trained on one year and compared on the next.
+_COMPARED = (PRICE, SURFACE, *CLEAN_FLAGS, YEAR, CITY, NEIGHBORHOOD)
+
 
 def predict_holdout_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the rent model, and deliver a predicted price for every holdout ad as CSV."""
@@ -22,6 +26,12 @@ def price_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
     return pricing.cross_validate(stored_clean_table(spark, data_dir), new_folder(spark, "cross_validation"))
 
 
+def price_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rent model's out-of-fold error and bias, overall and by zone, city, condition, room count and year."""
+    ads = stored_clean_table(spark, data_dir)
+    return pricing.error_report(ads, pricing.cross_validate(ads, new_folder(spark, "cross_validation")))
+
+
 def price_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try model families, features and settings, store the best as the final model, and list every trial."""
     _, trials = pricing.search(stored_clean_table(spark, data_dir), new_folder(spark, "final_model"))
@@ -45,6 +55,13 @@ def robust_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficients(spark, LinearPriceModel.fit(stored_clean_table(spark, data_dir), HUBER_THRESHOLD))
 
 
+def refresh_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the linear model once the export is merged, and make it live only if it prices withheld ads better."""
+    merged, folder = merged_table(spark, data_dir), new_folder(spark, "linear_model")
+    LinearPriceModel.fit(merged.where("source = 'listings'").where(~linear_pricing.is_withheld())).save(spark, folder)
+    return linear_pricing.refresh_model(merged, folder)
+
+
 def amenity_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, what each amenity adds to the rent when size and the other amenities are held equal."""
     return linear_pricing.amenity_elasticity(stored_clean_table(spark, data_dir))
@@ -52,7 +69,7 @@ def amenity_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_models_vs_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per neighborhood, the error in 2022 of its own model of 2021 beside that of one model for all."""
-    return linear_pricing.local_models_vs_global(clean_table(spark, data_dir))
+    return linear_pricing.local_models_vs_global(clean_table(spark, data_dir, *_COMPARED))
 
 
 def external_data_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +77,7 @@ def external_data_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     ads = read_table(spark, data_dir, "listings")
     stations = location.nearest_stations(ads, read_table(spark, data_dir, "places"))
     incomes = location.neighborhood_incomes(ads, read_table(spark, data_dir, "neighborhood_incomes"))
-    return linear_pricing.external_data_lift(clean_table(spark, data_dir), stations, incomes)
+    return linear_pricing.external_data_lift(clean_table(spark, data_dir, *_COMPARED, *COORDINATES), stations, incomes)
 
 
 def _coefficients(spark: SparkSession, fitted: LinearPriceModel) -> DataFrame:

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentframe.models.clustering import with_clusters
-from rentframe.models.regression import Candidate, RegressionModel
+from rentframe.models.regression import Candidate
 from rentframe.plans import pricing
 from rentframe.plans.market import write_clusters
-from rentframe.plans.rental import CLEAN_FLAGS, CONDITION, COUNTS, MODEL_FLAGS, PRICE, SURFACE, ZONE
+from rentframe.plans.rental import CLEAN_FLAGS, CONDITION, COUNTS, MODEL_FLAGS, NEIGHBORHOOD, PRICE, SURFACE, ZONE
 from rentframe.queries import market, streams
 from rentframe.queries import pricing as queries
 from rentframe.queries.inputs import stored_clean_table
@@ -74,6 +74,25 @@ def test_linear_coefficients_and_streamed_prices(spark, tables):
     assert_same_rows(rows_of(streams.stream_score_prices(spark, tables)), list(zip(new.id, prices, strict=True)))
 
 
+def test_a_refresh_reports_the_errors_of_both_models(spark, awkward_data):
+    ads = frame(awkward_data, "merge_new_export")
+    logged = {name: np.log1p(ads[name].where(ads[name] > -1)) for name in (SURFACE, PRICE)}
+    luxury = ads[["businesscenter", "jacuzzi", "canchatennis"]].eq(True).any(axis=1)
+    ads, withheld, expected = ads.assign(**logged, luxuryamenities=luxury), ads.source_id % 5 == 0, []
+    for model, learning in {"current": ~withheld & (ads.source == "listings"), "candidate": ~withheld}.items():
+        rows, capped, scaled = ads.copy(), [SURFACE, *COUNTS], [SURFACE, "longitude", "latitude"]
+        rows[capped] = rows[capped].clip(*(rows[capped][learning].quantile(level) for level in (0.01, 0.99)), axis=1)
+        rows[scaled] = (rows[scaled] - rows[scaled][learning].mean()) / rows[scaled][learning].std()
+        training, test = rows[learning].dropna(subset=PRICE), rows[withheld & (rows[PRICE] > 0)]
+        coefficients = ridge(linear_terms(training, training), training[PRICE], 0.001)
+        miss = residuals(coefficients, linear_terms(test, training), test[PRICE])
+        in_pesos = np.expm1(test[PRICE]) - np.expm1(test[PRICE] - miss)
+        expected.append((model, len(training), len(test), rms(miss), rms(in_pesos)))
+    best = min(expected, key=lambda row: row[3])
+    report = rows_of(queries.refresh_price_model(spark, awkward_data))
+    assert_same_rows(report, [(*row, row is best) for row in expected], 1e-8)
+
+
 def test_the_robust_fit_reaches_the_least_huber_loss(spark, tables):
     training = frame(tables, "model_input_table")
     terms, y = linear_terms(training, training), training[PRICE]
@@ -135,6 +154,7 @@ def test_without_ads_there_are_no_models(spark, empty_data):
         queries.amenity_elasticity,
         queries.local_models_vs_global,
         queries.price_model_cross_validation,
+        queries.price_error_report,
         market.neighborhood_clusters,
     ):
         assert rows_of(query(spark, empty_data)) == []
@@ -176,7 +196,7 @@ def test_every_holdout_ad_gets_a_price_and_equal_ads_the_same(spark, tables):
 def test_a_stored_model_predicts_the_same(spark, small_data, clean_ads, tmp_path, candidate):
     model = pricing.train(clean_ads, str(tmp_path), candidate)
     holdout = read_table(spark, small_data, "holdout_listings")
-    loaded = RegressionModel.load(spark, str(tmp_path))
+    loaded = pricing.RentModel.load(spark, str(tmp_path))
     assert rows_of(pricing.predict(loaded, holdout)) == rows_of(pricing.predict(model, holdout))
     assert spark.read.parquet(f"{tmp_path}/validation").first().rmse_pesos > 0
 
@@ -186,15 +206,34 @@ def test_the_search_keeps_its_best_trial_and_size_drives_it(spark, clean_ads, tm
     trials = record.orderBy("position").collect()
     assert len(trials) == len(pricing.SEARCH_SPACE)
     assert [trial.rmse_log for trial in trials] == sorted(trial.rmse_log for trial in trials)
-    final = RegressionModel.load(spark, str(tmp_path))
-    assert trials[0].is_final and final.candidate == pricing.SEARCH_SPACE[trials[0].trial - 1]
+    final = pricing.RentModel.load(spark, str(tmp_path))
+    assert trials[0].is_final and final.regression.candidate == pricing.SEARCH_SPACE[trials[0].trial - 1]
 
     importance = pricing.explain(final, clean_ads).toPandas()
     overall, zones = importance[importance.is_overall], importance[~importance.is_overall]
     assert overall.sort_values("position").feature.iloc[0] == SURFACE
-    assert set(overall.feature) == set(final.candidate.features)
+    assert set(overall.feature) == set(final.regression.candidate.features)
     assert zones.groupby("zone_name", dropna=False).share_pct.sum().to_numpy() == pytest.approx(100)
-    assert zones.n.sum() == overall.n.sum()
+    assert zones.n.sum() == overall.n.sum() and set(overall.n) == {trials[0].n_validation}
+
+
+def test_a_feature_that_was_only_memorised_is_not_important(spark, clean_ads, tmp_path):
+    ads = clean_ads.withColumn(NEIGHBORHOOD, F.col("row_id").cast("string"))
+    importance = pricing.explain(pricing.train(ads, str(tmp_path)), ads).where("is_overall")
+    assert importance.where(F.col("feature") == NEIGHBORHOOD).first().rmse_increase == pytest.approx(0, abs=1e-9)
+
+
+def test_errors_by_segment(spark, awkward_data):
+    ads = queries.price_model_cross_validation(spark, awkward_data).toPandas()
+    ads = ads.merge(frame(awkward_data, "clean_listings")).astype({"ambientes": "Int64", "year": "Int64"})
+    expected = []
+    for dimension in ("all", *pricing.ERROR_DIMENSIONS):
+        for segment, rows in ads.assign(all="all").groupby(dimension, dropna=False):
+            miss, log_miss = rows.predicted_price - rows.price, np.log1p(rows.predicted_price) - np.log1p(rows.price)
+            measures = log_miss.mean(), rms(log_miss), rms(miss), (100 * miss.abs() / rows.price).median()
+            name = None if pd.isna(segment) else str(segment)
+            expected.append((dimension, name, len(rows), rows.price.median(), *measures))
+    assert_same_rows(rows_of(queries.price_error_report(spark, awkward_data)), expected, 1e-7)
 
 
 def least_spread(vectors, clusters):
@@ -232,3 +271,9 @@ def test_clusters_are_tight_stable_and_numbered_by_price(spark, tables, tmp_path
 def test_fewer_vectors_than_clusters_each_get_their_own(spark):
     df = small_table(spark, [(1, 5.0), (2, 1.0), (3, 5.0)], "id int, x double")
     assert values(with_clusters(df, ["x"], clusters=4).orderBy("id"), "cluster") == [2, 1, 2]
+
+
+def test_clusters_from_a_small_seeding_sample_are_refined_on_all_rows(spark):
+    df = spark.range(900).selectExpr("id", "id % 3 * 10 + id / 900 AS x")
+    found = with_clusters(df, ["x"], clusters=3, seeding_rows=12)
+    assert all(row.cluster == row.id % 3 + 1 for row in found.collect())
