@@ -5,7 +5,7 @@ Events can be delivered twice or late. What counts is always an ad's latest even
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,20 +15,24 @@ from pyspark.sql.types import StructType
 from rentframe.functions.numbers import positive
 from rentframe.operators.grid import CELL, snap_to_cells
 from rentframe.operators.joins import Lookup, join_as_of
+from rentframe.operators.peers import with_nearest_peers
+from rentframe.operators.proximity import POINT
 from rentframe.operators.repeats import latest_per_key
 from rentframe.operators.selection import without_nan
 from rentframe.plans.rental import CITY, NEIGHBORHOOD, PRICE, ROOMS, SURFACE, ZONE
 from rentframe.sources.batch_table import BatchTable
 from rentframe.sources.schemas import AD_EVENTS
-from rentframe.sources.tables import write_table
+from rentframe.sources.tables import small_table, write_table
+from rentframe.sources.workspace import staged
 
 OFFER_EVENTS = ("publish", "edit")
 WITHDRAWAL = "withdraw"
 ASKING_PRICE = "precio_pesos"
+EVENT_ORDER = ("event_ts", "event_id")
 
 _EXACT_POINT = ("exact_longitude", "exact_latitude")
-_EVENT_ORDER = ("event_ts", "event_id")
 _AD_COLUMNS = ("ad_id", "event_id", "event_ts", ZONE, CITY, NEIGHBORHOOD, SURFACE, ROOMS, ASKING_PRICE)
+_DAYS = "day date, digest decimal(38, 0)"
 
 
 def is_offer() -> Column:
@@ -49,14 +53,9 @@ def monthly_listings(events: DataFrame, cells: DataFrame, price_index: DataFrame
     offers = without_nan(events).where(is_offer() & F.isnotnull("event_ts"))
     offers = offers.withColumn("listing_month", _listing_month())
     keys, details = ["ad_id", "listing_month"], [ZONE, SURFACE, ROOMS]
-    kept = offers.select(*keys, *_EVENT_ORDER, *details, *_EXACT_POINT, ASKING_PRICE)
-    snapped = snap_to_cells(latest_per_key(kept, keys, _EVENT_ORDER), cells, _EXACT_POINT)
-    levels = price_index.where(positive("index_value"))
-    final_level = levels.select(F.max_by("index_value", "index_month")).scalar()
-    months = join_as_of(offers.select("listing_month").distinct(), levels, [], "listing_month", ["index_month"])
-    constant_price = F.expr(f"{ASKING_PRICE} * final_level / index_value").alias(PRICE)
-    deflators = Lookup(months.withColumn("final_level", final_level), ["listing_month"])
-    return deflators.join(snapped).select(*keys, "event_id", CELL, *details, constant_price)
+    kept = offers.select(*keys, *EVENT_ORDER, *details, *_EXACT_POINT, ASKING_PRICE)
+    snapped = snap_to_cells(latest_per_key(kept, keys, EVENT_ORDER), cells, _EXACT_POINT)
+    return _with_constant_price(snapped, offers, price_index).select(*keys, "event_id", CELL, *details, PRICE)
 
 
 def write_monthly_listings(
@@ -82,44 +81,101 @@ def write_monthly_listings(
     return events.sparkSession.read.schema(listings.schema).parquet(table).select(listings.columns)
 
 
+def usable_events(events: DataFrame) -> DataFrame:
+    """The publishes, edits and withdrawals that say when they happened."""
+    return events.where(F.col("event_type").isin(*OFFER_EVENTS, WITHDRAWAL) & F.isnotnull("event_ts"))
+
+
+def deciding_events(events: DataFrame) -> DataFrame:
+    """The latest of each ad's `usable_events`."""
+    return latest_per_key(without_nan(usable_events(events)), ["ad_id"], EVENT_ORDER)
+
+
+def comparable_prices(events: DataFrame, price_index: DataFrame, comparables: int = 10) -> DataFrame:
+    """Estimate the rent of each ad on offer from the nearest ads with as many rooms, by exact address.
+
+    The estimate is the ad's surface times their median rent per square metre, in constant pesos. Only ads with a
+    surface, rooms, a price and a usable address take part. `radius_m` is the distance to the last comparable.
+    """
+    details = events.select("ad_id", "event_type", *EVENT_ORDER, SURFACE, ROOMS, *_EXACT_POINT, ASKING_PRICE)
+    offers = staged(deciding_events(details).where(is_offer()).withColumn("listing_month", _listing_month()))
+    ads = (
+        _with_constant_price(offers, offers, price_index)
+        .where(positive(PRICE) & positive(SURFACE) & positive(ROOMS))
+        .select("ad_id", F.col(PRICE).alias("price"), SURFACE, ROOMS, *_EXACT_POINT)
+        .withColumnsRenamed(dict(zip(_EXACT_POINT, POINT, strict=True)))
+        .withColumn("per_m2", F.col("price") / F.col(SURFACE))
+    )
+    middle = "(get(rents, int((size(rents) - 1) DIV 2)) + get(rents, int(size(rents) DIV 2))) / 2"
+    return (
+        with_nearest_peers(ads, "ad_id", ROOMS, comparables, carry=["per_m2"])
+        .withColumn("rents", F.sort_array("peers.per_m2"))
+        .select(
+            "ad_id",
+            "price",
+            F.col("peers.ad_id").alias("comparable_ids"),
+            F.array_max("peers.distance_m").alias("radius_m"),
+            F.expr(f"{SURFACE} * ({middle}) AS estimated_price"),
+        )
+        .withColumn("price_ratio", F.try_divide("price", "estimated_price"))
+    )
+
+
 class CurrentAds:
     """The stored table of the ads now on offer, into which batches of events are merged.
 
     It remembers each ad's deciding event, a withdrawal too, so that an older event that arrives late neither
-    overwrites a newer one nor revives a withdrawn ad.
+    overwrites a newer one nor revives a withdrawn ad. Merging an event again therefore changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = _AD_COLUMNS):
-        self._columns = list(dict.fromkeys([*columns, "ad_id", *_EVENT_ORDER, "event_type"]))
+        self._columns = list(dict.fromkeys([*columns, "ad_id", *EVENT_ORDER, "event_type"]))
         schema = StructType([AD_EVENTS[name] for name in self._columns])
-        self.table = BatchTable(spark, folder, schema, self.deciding_events)
+        self._table = BatchTable(spark, folder, schema, deciding_events, keys=["ad_id"])
+        self._merged = BatchTable(spark, f"{folder}/merged_days", StructType.fromDDL(_DAYS), lambda days: days)
 
-    def deciding_events(self, events: DataFrame) -> DataFrame:
-        """The latest dated publish, edit or withdrawal of each ad."""
-        usable = events.where(F.col("event_type").isin(*OFFER_EVENTS, WITHDRAWAL) & F.isnotnull("event_ts"))
-        return latest_per_key(without_nan(usable.select(self._columns)), ["ad_id"], _EVENT_ORDER)
-
-    def merge(self, batch: int, events: DataFrame) -> None:
-        """Insert, update and remove ads. Batch numbers must rise; one that was merged before is passed over."""
-        self.table.write(batch, events.select(self._columns))
+    def merge(self, events: DataFrame) -> None:
+        """Insert, update and remove ads, without reading those stored."""
+        self._table.write(self._table.next_batch, events.select(self._columns))
 
     def catch_up(self, events: DataFrame, batches: int = 4) -> None:
-        """Merge the events received since the last call, in equal spans of `received_ts`.
+        """Merge whatever part of `events` is new, in up to `batches` runs of days in the order of receipt.
 
-        A batch is numbered by the microsecond at which it ends, so the table itself tells where to resume.
+        Each day that is merged is recorded with a digest of its event ids. A day that has gained an event since,
+        however late or early that is, has another digest and is merged again. `events` may be the whole feed or
+        just its latest files.
         """
-        tick, received = timedelta(microseconds=1), F.col("received_ts")
-        if self.table.last_batch is not None:
-            events = events.where(received >= _moment(datetime.min + self.table.last_batch * tick))
-        first, last = events.select(F.min(received), F.max(received)).first()
-        if first is None:
-            return
-        for start, end in pairwise(first + (last - first) * step // batches for step in range(batches + 1)):
-            self.merge((end - datetime.min) // tick, events.where(received.between(_moment(start), _moment(end))))
+        day = F.col("received_ts").cast("date")
+        digest = F.sum(F.xxhash64("event_id").cast("decimal(28, 0)")).alias("digest")
+        on_hand = events.groupBy(day.alias("day")).agg(digest).collect()
+        due = sorted(set(on_hand) - set(self._merged.read().collect()), key=lambda row: row.day or date.min)
+        for start, stop in pairwise(sorted({len(due) * step // batches for step in range(batches + 1)})):
+            self.merge(events.where(_is_received_on([row.day for row in due[start:stop]])))
+            self._merged.write(self._merged.next_batch, small_table(events.sparkSession, due[start:stop], _DAYS))
 
     def read(self) -> DataFrame:
         """The ads on offer."""
-        return self.table.read().where(is_offer()).drop("event_type")
+        return self._table.read().where(is_offer()).drop("event_type")
+
+
+def _with_constant_price(ads: DataFrame, months_of: DataFrame, price_index: DataFrame) -> DataFrame:
+    """Add the asking price in the pesos of the index's last month. `months_of` has every month that `ads` has."""
+    levels = price_index.where(positive("index_value"))
+    final_level = levels.select(F.max_by("index_value", "index_month")).scalar()
+    months = join_as_of(months_of.select("listing_month").distinct(), levels, [], "listing_month", ["index_month"])
+    deflators = Lookup(months.withColumn("final_level", final_level), ["listing_month"])
+    return deflators.join(ads).withColumn(PRICE, F.expr(f"{ASKING_PRICE} * final_level / index_value"))
+
+
+def _is_received_on(days: Sequence[date | None]) -> Column:
+    received, dated = F.col("received_ts"), [day for day in days if day]
+    undated = received.isNull() & F.lit(None in days)
+    if not dated:
+        return undated
+    # The plain range reaches the scan, which the test on the day can't.
+    in_range = received.between(_moment(min(dated)), _moment(datetime.combine(max(dated), time.max)))
+    listed = ", ".join(f"DATE '{day}'" for day in dated)
+    return in_range & F.expr(f"date(received_ts) IN ({listed})") | undated
 
 
 def _listing_month() -> Column:

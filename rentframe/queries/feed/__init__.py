@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentframe.plans.feed import CurrentAds, anonymised_locations, write_monthly_listings
+from rentframe.plans.feed import CurrentAds, anonymised_locations, comparable_prices, write_monthly_listings
 from rentframe.sources.tables import read_table
 from rentframe.sources.workspace import new_folder
 
@@ -23,3 +23,8 @@ def upsert_current_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     ads = CurrentAds(spark, new_folder(spark, "current_ads"))
     ads.catch_up(read_table(spark, data_dir, "ad_events"))
     return ads.read()
+
+
+def comparable_ad_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad on offer with the rent that its ten nearest ads with as many rooms suggest."""
+    return comparable_prices(read_table(spark, data_dir, "ad_events"), read_table(spark, data_dir, "price_index"))

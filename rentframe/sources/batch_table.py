@@ -1,6 +1,7 @@
 """A stored table that is updated batch by batch, on plain Parquet."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -8,25 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rentframe.operators.joins import Lookup
 from rentframe.sources import files
 from rentframe.sources.tables import small_table
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# One batch, a run of batches, or all batches up to the last.
+_PART_NAME = re.compile(r"(?P<kind>changes|snapshot)_((?P<first>\d+)_to_)?(?P<last>\d+)")
+
+# A part is left alone while it is more than this many times as large as all later parts together.
+_SIZE_RATIO = 2
 
 
 class _Part(NamedTuple):
-    batch: int
-    kind: str
+    last: int
+    first: int
+    path: str
+    size: int
 
 
 class BatchTable:
     """The result of `combine`, such as a sum or the latest row per key, over everything written so far.
 
-    A batch goes to a folder of its own, which counts only once Spark has committed it. So a stop loses
-    nothing, a replayed batch changes nothing, and a batch costs its own size rather than the table's. When
-    `max_parts` folders have gathered, the next write combines them into a snapshot. Folders older than the
-    last snapshot are no longer read and may be expired.
+    A batch goes to a folder of its own, which counts only once Spark has committed it. So a stop loses nothing and a
+    replayed batch changes nothing. When `max_parts` folders of like size have gathered, the next write combines them.
+    A large part is thus rewritten only after about as much again has been added, and a batch costs its own size times
+    the logarithm of the table's. Combined parts are no longer read: a writer deletes its own at its next compaction,
+    which gives readers time to finish, and those of earlier runs may be expired.
 
+    If `combine` works key by key, naming the `keys` spares the large part a shuffle when the table is read.
     There is one writer at a time. Open the table anew to see what another process has written.
     """
 
@@ -36,54 +46,75 @@ class BatchTable:
         folder: str,
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = 16,
+        max_parts: int = 8,
+        keys: Sequence[str] = (),
     ):
         self._spark = spark
         self._folder = folder
         self._schema = schema.toNullable()
         self._combine = combine
         self._max_parts = max_parts
+        self._keys = list(keys)
+        self._written_here: set[str] = set()
 
     @property
-    def last_batch(self) -> int | None:
-        """The number of the last committed batch. Numbers rise but need not be consecutive."""
-        return self._parts[-1].batch if self._parts else None
+    def next_batch(self) -> int:
+        """The lowest number that a new batch may have. Numbers rise but need not be consecutive."""
+        return self._parts[-1].last + 1 if self._parts else 0
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Add a batch, unless it was committed before."""
-        if self._parts and batch <= self._parts[-1].batch:
+        if batch < self.next_batch:
             return
-        part = _Part(batch, _CHANGES)
-        if len(self._live_parts()) >= self._max_parts:
-            part, rows = _Part(batch, _SNAPSHOT), self.uncombined().unionByName(rows)
-        self._combine(rows).to(self._schema).write.parquet(self._path(part), mode="overwrite")
-        if not files.exists(self._spark, f"{self._path(part)}/_SUCCESS"):
+        kept, name = self._settled_parts(), f"changes_{batch}"
+        if len(self._parts) - kept < self._max_parts:
+            kept = len(self._parts)
+        else:
+            self._delete_own_combined_parts()
+            name = f"changes_{self._parts[kept].first}_to_{batch}" if kept else f"snapshot_{batch}"
+            rows = self._rows(self._parts[kept:]).unionByName(rows)
+        path = f"{self._folder}/{name}"
+        self._combine(rows).to(self._schema).write.parquet(path, mode="overwrite")
+        if not files.exists(self._spark, f"{path}/_SUCCESS"):
             raise RuntimeError("Batches are committed by _SUCCESS markers, which this session does not write.")
-        self._parts.append(part)
+        self._written_here.add(path)
+        self._parts[kept:] = [_Part(*_batches_in(name), path, files.size(self._spark, path))]
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        if len(self._live_parts()) <= 1:
-            return self.uncombined()
-        return self._combine(self.uncombined()).to(self._schema)
-
-    def uncombined(self) -> DataFrame:
-        """The stored rows before `combine`, for callers that need only a few keys."""
-        if paths := [self._path(part) for part in self._live_parts()]:
-            return self._spark.read.schema(self._schema).parquet(*paths)
-        return small_table(self._spark, [], self._schema)
+        if len(self._parts) <= 1:
+            return self._rows(self._parts)
+        if not (self._keys and self._settled_parts()):
+            return self._combine(self._rows(self._parts)).to(self._schema)
+        large, later = self._rows(self._parts[:1]), self._rows(self._parts[1:])
+        touched = Lookup(later.select(self._keys).distinct(), self._keys, match_nulls=True)
+        changed = self._combine(touched.join(large, "left_semi").unionByName(later)).to(self._schema)
+        return touched.join(large, "left_anti").unionByName(changed)
 
     @cached_property
     def _parts(self) -> list[_Part]:
-        names = (name.partition("_") for name in files.committed_folders(self._spark, self._folder))
-        return sorted(_Part(int(batch), kind) for kind, _, batch in names if kind in (_CHANGES, _SNAPSHOT))
-
-    def _live_parts(self) -> list[_Part]:
-        snapshots = [index for index, part in enumerate(self._parts) if part.kind == _SNAPSHOT]
-        return self._parts[max(snapshots, default=0) :]
-
-    def _path(self, part: _Part) -> str:
-        return f"{self._folder}/{part.kind}_{part.batch}"
+        """The committed parts that no later one includes, oldest first."""
+        names, parts = filter(_PART_NAME.fullmatch, files.committed_folders(self._spark, self._folder)), []
+        for name in sorted(names, key=_batches_in, reverse=True):
+            (last, first), path = _batches_in(name), f"{self._folder}/{name}"
+            if not parts or last < parts[0].first:
+                parts.insert(0, _Part(last, first, path, files.size(self._spark, path)))
+        return parts
+
+    def _settled_parts(self) -> int:
+        """How many of the oldest parts are too large to be combined with those after them."""
+        sizes = [part.size for part in self._parts]
+        return next((at for at, size in enumerate(sizes) if size <= _SIZE_RATIO * sum(sizes[at + 1 :])), len(sizes))
+
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*[part.path for part in parts])
+
+    def _delete_own_combined_parts(self) -> None:
+        for path in self._written_here - {part.path for part in self._parts}:
+            files.delete(self._spark, path)
+            self._written_here.remove(path)
 
 
 def running_totals(
@@ -96,3 +127,9 @@ def running_totals(
 
     schema = ", ".join(f"{name} {kind}" for name, kind in {**keys, **measures}.items())
     return BatchTable(spark, folder, StructType.fromDDL(schema), add_up)
+
+
+def _batches_in(name: str) -> tuple[int, int]:
+    """The last and the first batch of a part."""
+    match = _PART_NAME.fullmatch(name)
+    return int(match["last"]), 0 if match["kind"] == "snapshot" else int(match["first"] or match["last"])

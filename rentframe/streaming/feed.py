@@ -1,21 +1,29 @@
 """Live figures per zone from the feed of ad events."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rentframe.functions.numbers import positive
-from rentframe.operators.joins import Lookup
-from rentframe.plans.feed import ASKING_PRICE, CurrentAds, is_offer
+from rentframe.plans.feed import ASKING_PRICE, EVENT_ORDER, is_offer, usable_events
 from rentframe.plans.rental import ZONE
 from rentframe.sources.batch_table import running_totals
 from rentframe.sources.workspace import cached
-from rentframe.streaming.job import StreamJob, append_batch, first_arrivals
+from rentframe.streaming.job import StreamJob, append_batch, first_arrivals, thinned_by_key
 
 # Log prices are summed as decimals. Such sums are exact, so they don't depend on how events fall into
 # batches, and taking a price out again leaves nothing behind.
 _EXACT = "decimal(36, 14)"
 
+_ZONE_MEASURES = {"n_active": "bigint", "n_priced": "bigint", "logs": _EXACT}
+
+# An ad's state holds its zone and price as JSON, or this once it is withdrawn.
+_NO_OFFER = ""
+
 
 class WeeklyPrices(StreamJob):
     """Keeps the number of priced offers and their mean log rent per zone and week, from Monday.
@@ -52,32 +60,53 @@ class WeeklyPrices(StreamJob):
 class ActiveAds(StreamJob):
     """Keeps the number of ads on offer per zone, null included, and the mean log rent of the priced ones.
 
-    Each batch takes the earlier state of the ads it touches out of the totals and puts their new state in.
-    The ads it doesn't touch are neither shuffled nor rewritten.
+    Each ad's deciding event is kept in keyed state. A batch takes what the ads that it changes had contributed out
+    of the totals, and puts their new contribution in. The ads it doesn't touch are not even read.
     """
 
     def __init__(self, arrivals: DataFrame, folder: str):
         super().__init__(arrivals, folder)
-        self._ads = CurrentAds(self.spark, f"{folder}/ads", [ZONE, ASKING_PRICE])
-        measures = {"n_active": "bigint", "n_priced": "bigint", "logs": _EXACT}
-        self._zones = running_totals(self.spark, f"{folder}/zones", {"zone_name": "string"}, measures)
+        self._zones = running_totals(self.spark, f"{folder}/zones", {"zone_name": "string"}, _ZONE_MEASURES)
 
     def writer(self) -> DataStreamWriter:
-        return self.arrivals.writeStream.foreachBatch(self._update)
+        def decide(_: tuple, batches: Iterator[pd.DataFrame], ad: GroupState) -> Iterator[pd.DataFrame]:
+            latest = max(tuple(event[1:]) for batch in batches for event in batch.to_numpy(object))
+            if not ad.exists or latest > tuple(ad.get):
+                before = ad.get[-1] if ad.exists else _NO_OFFER
+                ad.update(latest)
+                if before != latest[-1]:
+                    yield pd.DataFrame({"before": [before], "after": [latest[-1]]})
+
+        offer = F.to_json(F.struct(F.col(ZONE).alias("zone_name"), ASKING_PRICE))
+        events = usable_events(self.arrivals).select(
+            "ad_id",
+            F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', event_ts) AS event_ts"),
+            "event_id",
+            F.when(is_offer(), offer).otherwise(_NO_OFFER).alias("offer"),
+        )
+        changes = thinned_by_key(events, "ad_id", EVENT_ORDER).groupBy("ad_id").applyInPandasWithState(
+            decide, "before string, after string", events.drop("ad_id").schema, "append", GroupStateTimeout.NoTimeout
+        )
+        return changes.writeStream.foreachBatch(self._update)
 
     def result(self) -> DataFrame:
         zones = self._zones.read().where("n_active > 0")
         return zones.withColumn("mean_log_price", _mean_log_price("n_priced")).drop("logs")
 
-    def _update(self, events: DataFrame, batch: int) -> None:
-        decide = self._ads.deciding_events
-        with cached(decide(events)) as arrived:
-            touched = Lookup(arrived.select("ad_id"), ["ad_id"]).join(self._ads.table.uncombined(), "left_semi")
-            with cached(decide(touched)) as before:
-                after = decide(before.unionByName(arrived))
-                # The totals commit first: until the ads do too, a replay still sees the same earlier state.
-                self._zones.write(batch, _contribution(after, 1).unionByName(_contribution(before, -1)))
-            self._ads.merge(batch, arrived)
+    def _update(self, changes: DataFrame, batch: int) -> None:
+        if batch < self._zones.next_batch:
+            # The totals have this batch already, but the state is only committed by running it to its end.
+            changes.write.format("noop").mode("overwrite").save()
+            return
+        signed = changes.selectExpr("stack(2, -1, before, 1, after) AS (sign, offer)")
+        offer = F.from_json("offer", f"zone_name string, {ASKING_PRICE} double")
+        contributions = signed.where(F.col("offer") != _NO_OFFER).select("sign", F.inline(F.array(offer))).select(
+            "zone_name",
+            F.col("sign").alias("n_active"),
+            F.when(positive(ASKING_PRICE), F.col("sign")).otherwise(0).alias("n_priced"),
+            (_log_price() * F.col("sign")).alias("logs"),
+        )
+        self._zones.write(batch, contributions)
 
 
 def _log_price() -> Column:
@@ -86,12 +115,3 @@ def _log_price() -> Column:
 
 def _mean_log_price(count: str) -> Column:
     return F.try_divide(F.col("logs").cast("double"), count)
-
-
-def _contribution(states: DataFrame, sign: int) -> DataFrame:
-    return states.where(is_offer()).select(
-        F.col(ZONE).alias("zone_name"),
-        F.lit(sign).alias("n_active"),
-        F.when(positive(ASKING_PRICE), sign).otherwise(0).alias("n_priced"),
-        (_log_price() * sign).alias("logs"),
-    )

@@ -1,7 +1,7 @@
 """What the streaming jobs share: their folder, how they run, and sinks that tolerate a replayed batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -65,6 +65,24 @@ class AppendJob(StreamJob):
         return read_if_present(self.spark, f"{self.folder}/table", self.arrivals.schema)
 
 
+class BatchwiseJob(StreamJob):
+    """Appends what `transform` makes of each micro-batch to a Parquet table.
+
+    Unlike a stream, a micro-batch can be searched for hot keys, so `transform` may join tables of any size.
+    """
+
+    def __init__(self, arrivals: DataFrame, folder: str, transform: Callable[[DataFrame], DataFrame]):
+        super().__init__(arrivals, folder)
+        self._transform = transform
+
+    def writer(self) -> DataStreamWriter:
+        table = f"{self.folder}/table"
+        return self.arrivals.writeStream.foreachBatch(lambda rows, at: append_batch(self._transform(rows), table, at))
+
+    def result(self) -> DataFrame:
+        return read_if_present(self.spark, f"{self.folder}/table", self._transform(self.arrivals).schema)
+
+
 def append_batch(rows: DataFrame, table: str, batch: int) -> None:
     """Add a micro-batch's rows to a table as a partition of their own, which a replay overwrites."""
     rows.write.parquet(f"{table}/batch={batch}", mode="overwrite")
@@ -73,17 +91,26 @@ def append_batch(rows: DataFrame, table: str, batch: int) -> None:
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Let the first row with each key through, however late its copies come.
 
-    There is no watermark, because a copy may come at any time; the state holds the keys alone. Spark's own
-    step would send all copies of a key to one task, so those that arrive together are dropped beforehand.
+    There is no watermark, because a copy may come at any time; the state holds the keys alone.
+    """
+    return thinned_by_key(stream, key).dropDuplicates([key])
+
+
+def thinned_by_key(stream: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+    """Of the rows with the same key that a task reads together, keep the one that is greatest in `order`.
+
+    A stateful step sends all rows of a key to one task, and a stream can't be aggregated ahead of it. This is the
+    partial aggregation that keeps a hot key from filling that task.
     """
 
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            positions = pa.table({"key": batch[key], "position": pa.array(range(len(batch)), pa.int32())})
+            ranked = batch.sort_by([(name, "descending") for name in order]) if order else batch
+            positions = pa.table({"key": ranked[key], "position": pa.array(range(len(batch)), pa.int32())})
             firsts = positions.group_by("key", use_threads=False).aggregate([("position", "min")])
-            yield batch.take(firsts["position_min"].combine_chunks())
+            yield ranked.take(firsts["position_min"].combine_chunks())
 
-    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(thin, stream.schema)
 
 
 @contextmanager

@@ -10,24 +10,26 @@ from rentframe.operators.distributions import fences
 from rentframe.operators.joins import Lookup
 from rentframe.operators.preprocessing import Preprocessor
 from rentframe.operators.quantiles import GroupedValues
-from rentframe.plans.cleaning import priced
+from rentframe.plans.cleaning import priced, stored_settings
 from rentframe.plans.features import prepare_new_ads
 from rentframe.plans.linear_pricing import LinearPriceModel
 from rentframe.plans.rental import PLACE_LABELS, PRICE, ROOMS, ROW_ID, YEAR, ZONE
 from rentframe.sources.tables import write_table
-from rentframe.streaming.job import AppendJob
+from rentframe.streaming.job import AppendJob, BatchwiseJob
 
 _PEER_GROUP = ["zone_name", ROOMS]
 
 
 def prepare_arriving_ads(arrivals: DataFrame, folder: str, parameters: str) -> AppendJob:
-    """A job that appends model-ready features, made with the `Preprocessor` stored under `parameters`."""
-    return AppendJob(prepare_new_ads(arrivals, Preprocessor.load(arrivals.sparkSession, parameters)), folder)
+    """A job that appends model-ready features, cleaned and prepared as stored under `parameters`."""
+    spark = arrivals.sparkSession
+    features = prepare_new_ads(arrivals, Preprocessor.load(spark, parameters), stored_settings(spark, parameters))
+    return AppendJob(features, folder)
 
 
-def price_arriving_ads(arrivals: DataFrame, folder: str, model: str) -> AppendJob:
-    """A job that appends (id, predicted_price), by the `LinearPriceModel` stored under `model`."""
-    return AppendJob(LinearPriceModel.load(arrivals.sparkSession, model).predict(arrivals), folder)
+def price_arriving_ads(arrivals: DataFrame, folder: str, model: str) -> BatchwiseJob:
+    """A job that appends (id, predicted_price), by the `LinearPriceModel` that is live under `model`."""
+    return BatchwiseJob(arrivals, folder, LinearPriceModel.load(arrivals.sparkSession, model).predict)
 
 
 def write_price_fences(raw: DataFrame, year: int, table: str, min_ads: int = 20) -> DataFrame:
@@ -36,19 +38,22 @@ def write_price_fences(raw: DataFrame, year: int, table: str, min_ads: int = 20)
     return write_table(fences(log_rents, at_least=min_ads), table)
 
 
-def alert_on_arriving_ads(arrivals: DataFrame, folder: str, fence_table: str, year: int) -> AppendJob:
+def alert_on_arriving_ads(arrivals: DataFrame, folder: str, fence_table: str, year: int) -> BatchwiseJob:
     """A job that appends an alert for each ad of `year` whose rent lies beyond its group's stored fences."""
-    limits = arrivals.sparkSession.read.parquet(fence_table).select(*_PEER_GROUP, "fence_low", "fence_high")
+    stored = arrivals.sparkSession.read.parquet(fence_table)
+    limits = Lookup(stored.select(*_PEER_GROUP, "fence_low", "fence_high"), _PEER_GROUP)
     is_low, is_high = F.log1p(PRICE) < F.col("fence_low"), F.log1p(PRICE) > F.col("fence_high")
-    outliers = Lookup(limits, _PEER_GROUP).join(_comparable(arrivals, year), "inner", is_low | is_high)
-    alerts = outliers.select(
-        ROW_ID,
-        *_PEER_GROUP,
-        F.col(PRICE).alias("price"),
-        F.when(is_low, "low").otherwise("high").alias("side"),
-        F.expm1(F.when(is_low, F.col("fence_low")).otherwise(F.col("fence_high"))).alias("fence_price"),
-    )
-    return AppendJob(alerts, folder)
+
+    def alerts(ads: DataFrame) -> DataFrame:
+        return limits.join(ads, "inner", is_low | is_high).select(
+            ROW_ID,
+            *_PEER_GROUP,
+            F.col(PRICE).alias("price"),
+            F.when(is_low, "low").otherwise("high").alias("side"),
+            F.expm1(F.when(is_low, F.col("fence_low")).otherwise(F.col("fence_high"))).alias("fence_price"),
+        )
+
+    return BatchwiseJob(_comparable(arrivals, year).select(ROW_ID, *_PEER_GROUP, PRICE), folder, alerts)
 
 
 def _comparable(raw: DataFrame, year: int) -> DataFrame:

@@ -151,6 +151,7 @@ class AwkwardTables:
                     "received_ts": happened + delay,
                     ZONE: self._mostly(["Norte", "Sur"], [None]),
                     "stotalm2": self._mostly([40.0], [None, NAN]),
+                    "ambientes": [2, 2, 2, 3, 2, 2, None, 2, 2, 3, 0][event_id % 11],
                     "exact_longitude": longitude,
                     "exact_latitude": latitude,
                     "precio_pesos": self._mostly([self._random.uniform(1e4, 1e5)], [None, NAN, 0.0, -5.0]),

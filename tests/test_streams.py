@@ -1,6 +1,6 @@
 """Streaming and batch-wise jobs: any batches, any order, and a stop at any point."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,14 +9,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rentframe.plans.feed import CurrentAds, write_monthly_listings
-from rentframe.queries.inputs import store_preprocessing
+from rentframe.plans.linear_pricing import LinearPriceModel
+from rentframe.queries.inputs import store_preprocessing, stored_clean_table
 from rentframe.sources.batch_table import BatchTable, running_totals
-from rentframe.sources.schemas import STREAMED_TABLES
+from rentframe.sources.schemas import AD_EVENTS, STREAMED_TABLES
 from rentframe.sources.tables import read_table, small_table, stream_table, table_path
 from rentframe.streaming import scoring
 from rentframe.streaming.feed import ActiveAds, WeeklyPrices
 from rentframe.streaming.intake import ExportIntake, QualityMonitor, clean_arriving_ads
-from tests.support import assert_as_stated, database, rows_of, values
+from tests.support import assert_as_stated, database, plan_of, records, rows_of, rows_read_by_task, values
 
 DELIVERIES = 3
 
@@ -98,21 +99,84 @@ def test_no_alert_is_lost_or_repeated(spark, awkward_data, tmp_path):
     assert alerts.count() > 0
 
 
-def test_a_failure_between_the_totals_and_the_ads_is_made_good(spark, awkward_data, tmp_path, monkeypatch):
-    landing, merge = Landing(spark, awkward_data, "ad_events", tmp_path), CurrentAds.merge
+def test_no_price_is_lost_or_doubled(spark, awkward_data, tmp_path):
+    model = LinearPriceModel.fit(stored_clean_table(spark, awkward_data))
+    model.save(spark, f"{tmp_path}/model")
+    prices = run_with_a_stop(
+        Landing(spark, awkward_data, "holdout_listings", tmp_path),
+        lambda arrivals, folder: scoring.price_arriving_ads(arrivals, folder, f"{tmp_path}/model"),
+        tmp_path / "job",
+    )
+    assert rows_of(prices) == rows_of(model.predict(read_table(spark, awkward_data, "holdout_listings")))
+
+
+@pytest.mark.parametrize("totals_are_written", [False, True])
+def test_a_failure_between_the_totals_and_the_ads_is_made_good(
+    spark, awkward_data, tmp_path, monkeypatch, totals_are_written
+):
+    landing, write = Landing(spark, awkward_data, "ad_events", tmp_path), BatchTable.write
 
-    def fail_in_second_batch(self, batch, events):
+    def fail_in_second_batch(self, batch, rows):
+        write(self, batch, rows) if batch != 1 or totals_are_written else rows.collect()
         if batch == 1:
             raise OSError("made-up storage failure")
-        merge(self, batch, events)
 
     landing.deliver(0, 1, 2)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="storage failure"):
-        patched.setattr(CurrentAds, "merge", fail_in_second_batch)
+        patched.setattr(BatchTable, "write", fail_in_second_batch)
         ActiveAds(landing.stream, f"{tmp_path}/job").drain()
     assert_as_stated(ActiveAds(landing.stream, f"{tmp_path}/job").drain(), awkward_data, "stream_active_ads_by_zone")
 
 
+def events_of(spark, *events):
+    """Made-up events from (event_id, ad_id, event_type, day of January)."""
+    rows = [(*event, datetime(2021, 1, day), datetime(2021, 1, day)) for *event, day in events]
+    return records(spark, AD_EVENTS, [dict(zip(AD_EVENTS.names, row, strict=False)) for row in rows])
+
+
+def many_publishes(spark, count):
+    return events_of(spark, *((number, number, "publish", 1) for number in range(count)))
+
+
+def test_a_small_batch_touches_only_its_own_ads(spark, tmp_path):
+    def run(events):
+        events.write.parquet(f"{tmp_path}/landing", mode="append")
+        job = ActiveAds(stream_table(spark, f"{tmp_path}/landing", AD_EVENTS), f"{tmp_path}/job")
+        query = job.start()
+        query.awaitTermination()
+        (state,) = query.recentProgress[0].stateOperators
+        return state.numRowsTotal, state.numRowsUpdated, job.result().first().n_active
+
+    assert run(many_publishes(spark, 2_000)) == (2_000, 2_000, 2_000)
+    assert run(events_of(spark, (5_000, 7, "withdraw", 2))) == (2_000, 1, 1_999)
+
+
+def test_a_resume_takes_in_a_late_file_and_a_tie_at_the_border(spark, tmp_path):
+    first = events_of(spark, (1, 1, "publish", 1), (2, 2, "publish", 10))
+    late, tied = events_of(spark, (3, 1, "withdraw", 9)), events_of(spark, (4, 3, "publish", 10))
+    for events, on_offer in ((first, [1, 2]), (first.union(late), [2]), (first.union(late).union(tied), [2, 3])):
+        CurrentAds(spark, str(tmp_path)).catch_up(events)
+        assert sorted(values(CurrentAds(spark, str(tmp_path)).read(), "ad_id")) == on_offer
+    stored = set(tmp_path.rglob("*"))
+    CurrentAds(spark, str(tmp_path)).catch_up(events)
+    assert set(tmp_path.rglob("*")) == stored
+
+
+def test_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, tmp_path):
+    ads = CurrentAds(spark, str(tmp_path))
+    ads.merge(many_publishes(spark, 50_000))
+
+    def withdraw_one_by_one():
+        for number in range(20):
+            ads.merge(events_of(spark, (10**6 + number, number, "withdraw", 2)))
+
+    assert sum(rows_read_by_task(spark, withdraw_one_by_one)) < 1_000
+    assert (tmp_path / "changes_0").exists() and not (tmp_path / "changes_1").exists()
+    stored = CurrentAds(spark, str(tmp_path)).read()
+    assert sorted(values(stored, "ad_id")) == list(range(20, 50_000))
+    assert "LeftAnti" in plan_of(stored) and len({Path(name).parent for name in stored.inputFiles()}) < 9
+
+
 def test_current_ads_resume_where_the_stored_table_ends(spark, awkward_data, tmp_path):
     events = read_table(spark, awkward_data, "ad_events")
     for so_far in (events.where("received_ts < TIMESTAMP_NTZ '2021-05-01'"), events, events):
