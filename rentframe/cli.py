@@ -8,19 +8,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentframe.models.regression import RegressionModel
 from rentframe.operators.cleaning import CleaningSettings
 from rentframe.operators.preprocessing import PreprocessingSettings, Preprocessor
-from rentframe.plans import cleaning, features, feed, pricing, rental
+from rentframe.plans import cleaning, features, feed, linear_pricing, place_names, pricing, rental
 from rentframe.plans.analysis import Analysis
 from rentframe.plans.linear_pricing import LinearPriceModel
 from rentframe.plans.profile import write_profile_report
 from rentframe.queries.catalog import all_queries
 from rentframe.session import build_session
-from rentframe.sources.csv_lines import read_lines
+from rentframe.sources.csv_files import lines_by_header
+from rentframe.sources.csv_records import CsvFiles
 from rentframe.sources.documents import load_document
-from rentframe.sources.schemas import AD_EVENTS, EXPORT_LINES, HOLDOUT_LISTINGS, LISTINGS
+from rentframe.sources.schemas import AD_EVENTS, EXPORT, EXPORT_LINES, HOLDOUT_LISTINGS, LISTINGS
 from rentframe.sources.tables import stream_table, write_table
+from rentframe.sources.workspace import staging_scope
 from rentframe.streaming import scoring
 from rentframe.streaming.feed import ActiveAds, WeeklyPrices
 from rentframe.streaming.intake import ExportIntake, QualityMonitor, clean_arriving_ads
@@ -37,17 +38,16 @@ def _command(function: Callable) -> Callable:
 
 
 @_command
-def import_export(spark: SparkSession, export: str, output: str, quarantine: str, multi_line: bool = False) -> None:
-    """Store a CSV export as a table of raw ads, quarantining the lines that don't fit."""
-    ads = cleaning.read_export(read_lines(spark, export, multi_line), quarantine)
+def import_export(spark: SparkSession, export: str, output: str, quarantine: str) -> None:
+    """Store a CSV export as a table of raw ads, quarantining the records that don't fit."""
+    ads = cleaning.read_csv_folder(spark, export, EXPORT, quarantine)
     write_table(ads.withColumnRenamed("line_id", rental.ROW_ID), output)
 
 
 @_command
-def import_holdout(spark: SparkSession, export: str, output: str, quarantine: str, multi_line: bool = False) -> None:
-    """Store a CSV export of ads to be priced, whose lines start with an id and hold no price."""
-    ads = cleaning.read_export(read_lines(spark, export, multi_line), quarantine, HOLDOUT_LISTINGS)
-    write_table(ads.drop("line_id"), output)
+def import_holdout(spark: SparkSession, export: str, output: str, quarantine: str) -> None:
+    """Store a CSV export of ads to be priced, which have an id and no price."""
+    write_table(cleaning.read_csv_folder(spark, export, HOLDOUT_LISTINGS, quarantine).drop("line_id"), output)
 
 
 @_command
@@ -85,62 +85,98 @@ def merge_export(
 
 @_command
 def analyse(spark: SparkSession, clean_table: str, output: str) -> DataFrame:
-    """Store the numbers behind every chart of the exploratory analysis."""
-    return Analysis(spark.read.parquet(clean_table)).write_report(output)
+    """Store the numbers behind every chart of the exploratory analysis of a clean table, Parquet or CSV."""
+    return Analysis(cleaning.read_clean_table(spark, clean_table)).write_report(output)
 
 
 @_command
 def build_features(spark: SparkSession, clean_table: str, output: str, settings: str = "") -> DataFrame:
     """Fit the preprocessing, and store it together with the features."""
     chosen = load_document(spark, settings, PreprocessingSettings) if settings else rental.PREPROCESSING
-    _, preprocessor = features.write_features(spark.read.parquet(clean_table), output, chosen)
+    _, preprocessor = features.write_features(cleaning.read_clean_table(spark, clean_table), output, chosen)
+    cleaning.save_settings(spark, output, cleaning.stored_settings(spark, clean_table))
     return preprocessor.parameters(spark)
 
 
 @_command
 def prepare(spark: SparkSession, raw: str, parameters: str, output: str) -> None:
     """Clean and transform new ads with the parameters that build-features stored."""
-    write_table(features.prepare_new_ads(spark.read.parquet(raw), Preprocessor.load(spark, parameters)), output)
+    preprocessor, settings = Preprocessor.load(spark, parameters), cleaning.stored_settings(spark, parameters)
+    write_table(features.prepare_new_ads(spark.read.parquet(raw), preprocessor, settings), output)
 
 
 @_command
-def train(spark: SparkSession, clean_table: str, model: str) -> None:
+def price_map(spark: SparkSession, clean_table: str, output: str, sample_size: int = 0) -> None:
+    """Store the points of the price map, or a repeatable sample of that many."""
+    write_table(Analysis(cleaning.read_clean_table(spark, clean_table)).price_map(sample_size), output)
+
+
+@_command
+def density_curves(spark: SparkSession, clean_table: str, output: str) -> None:
+    """Store the density curves that go over the feature histograms."""
+    write_table(Analysis(cleaning.read_clean_table(spark, clean_table)).feature_density_curves(), output)
+
+
+@_command
+def resolve_places(spark: SparkSession, clean_table: str, output: str) -> None:
+    """Store the clean ads with their real city and neighborhood."""
+    write_table(place_names.resolve_places(cleaning.read_clean_table(spark, clean_table)), output)
+
+
+@_command
+def train(spark: SparkSession, clean_table: str, model: str, id_columns: str = "") -> None:
     """Train the default rent model and store it with its validation error."""
-    pricing.train(spark.read.parquet(clean_table), model)
+    settings = cleaning.stored_settings(spark, clean_table)
+    pricing.train(_identified_ads(spark, clean_table, id_columns), model, cleaning=settings)
 
 
 @_command
-def train_linear(spark: SparkSession, clean_table: str, model: str) -> DataFrame:
-    """Train and store the linear rent model that stream-prices uses."""
-    fitted = LinearPriceModel.fit(spark.read.parquet(clean_table))
+def train_linear(spark: SparkSession, clean_table: str, model: str, withhold: bool = False) -> DataFrame:
+    """Train and store the linear rent model; with --withhold, not on the ads that refresh-model compares on."""
+    ads, settings = cleaning.read_clean_table(spark, clean_table), cleaning.stored_settings(spark, clean_table)
+    fitted = LinearPriceModel.fit(ads.where(~linear_pricing.is_withheld()) if withhold else ads, cleaning=settings)
     fitted.save(spark, model)
     return fitted.model.coefficient_table(spark)
 
 
 @_command
-def search(spark: SparkSession, clean_table: str, model: str) -> DataFrame:
+def refresh_model(spark: SparkSession, table: str, model: str) -> DataFrame:
+    """Retrain the linear rent model on a merged table, and make it live if it beats the live one."""
+    return linear_pricing.refresh_model(cleaning.read_clean_table(spark, table), model)
+
+
+@_command
+def search(spark: SparkSession, clean_table: str, model: str, id_columns: str = "") -> DataFrame:
     """Try several rent models, and store the best with the record of all trials."""
-    _, trials = pricing.search(spark.read.parquet(clean_table), model)
+    settings = cleaning.stored_settings(spark, clean_table)
+    _, trials = pricing.search(_identified_ads(spark, clean_table, id_columns), model, cleaning=settings)
     return trials.drop("features").orderBy("position")
 
 
 @_command
-def cross_validate(spark: SparkSession, clean_table: str, output: str) -> None:
-    """Store an out-of-fold prediction for every priced ad, and the errors per fold."""
-    pricing.cross_validate(spark.read.parquet(clean_table), output)
+def cross_validate(spark: SparkSession, clean_table: str, output: str, id_columns: str = "") -> None:
+    """Store an out-of-fold prediction for every priced ad, and the errors per fold and per kind of ad."""
+    ads = _identified_ads(spark, clean_table, id_columns)
+    write_table(pricing.error_report(ads, pricing.cross_validate(ads, output)), f"{output}/errors_by_segment")
 
 
 @_command
-def explain(spark: SparkSession, model: str, clean_table: str, output: str) -> DataFrame:
+def explain(spark: SparkSession, model: str, clean_table: str, output: str, id_columns: str = "") -> DataFrame:
     """Store which features drive the model that train or search stored."""
-    importance = pricing.explain(RegressionModel.load(spark, model), spark.read.parquet(clean_table))
+    importance = pricing.explain(pricing.RentModel.load(spark, model), _identified_ads(spark, clean_table, id_columns))
     return write_table(importance, output).where("is_overall").orderBy("position")
 
 
 @_command
-def predict(spark: SparkSession, model: str, raw: str, output: str) -> None:
+def predict(spark: SparkSession, model: str, raw: str, output: str, id_column: str = rental.HOLDOUT_ID) -> None:
     """Price raw ads with the model that train or search stored, as CSV."""
-    pricing.write_predictions(RegressionModel.load(spark, model), spark.read.parquet(raw), output)
+    pricing.write_predictions(pricing.RentModel.load(spark, model), spark.read.parquet(raw), output, id_column)
+
+
+@_command
+def comparables(spark: SparkSession, events: str, price_index: str, output: str) -> None:
+    """Store each ad on offer with the rent that the nearest ads with as many rooms suggest."""
+    write_table(feed.comparable_prices(*map(spark.read.parquet, (events, price_index))), output)
 
 
 @_command
@@ -154,14 +190,16 @@ def monthly_listings(
 
 @_command
 def current_ads(spark: SparkSession, events: str, folder: str) -> None:
-    """Merge the feed events received since the last run into the table of current ads."""
+    """Merge the feed events that are new since the last run into the table of current ads."""
     feed.CurrentAds(spark, folder).catch_up(spark.read.parquet(events))
 
 
 @_command
 def stream_clean(spark: SparkSession, landing: str, folder: str, settings: str = "") -> StreamJob:
     """Append each different arriving ad to a clean table once."""
-    return clean_arriving_ads(stream_table(spark, landing, LISTINGS), folder, _cleaning_settings(spark, settings))
+    chosen = _cleaning_settings(spark, settings)
+    cleaning.save_settings(spark, f"{folder}/table", chosen)
+    return clean_arriving_ads(stream_table(spark, landing, LISTINGS), folder, chosen)
 
 
 @_command
@@ -235,16 +273,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command, and delete the tables that it staged."""
     options = vars(build_parser().parse_args(arguments))
     command, every = options.pop("command"), options.pop("every", None)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rentframe").setLevel(logging.INFO)
-    result = command(build_session(), **options)
-    if isinstance(result, StreamJob):
-        result.start(every).awaitTermination()
-    elif result is not None:
-        result.show(_PREVIEW_ROWS, truncate=40)
+    spark = build_session()
+    with staging_scope(spark):
+        result = command(spark, **options)
+        if isinstance(result, StreamJob):
+            result.start(every).awaitTermination()
+        elif result is not None:
+            result.show(_PREVIEW_ROWS, truncate=40)
 
 
 def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -262,6 +302,13 @@ def _cleaning_settings(spark: SparkSession, path: str) -> CleaningSettings:
     return load_document(spark, path, CleaningSettings) if path else rental.CLEANING
 
 
+def _identified_ads(spark: SparkSession, clean_table: str, id_columns: str) -> DataFrame:
+    names = [name for name in id_columns.split(",") if name]
+    return cleaning.with_row_id(cleaning.read_clean_table(spark, clean_table), names)
+
+
 def _export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of CSV files, or a Parquet table that already holds them."""
-    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_lines(spark, path)
+    """The records of CSV files, to be read by header, or a Parquet table of lines, to be read by position."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return lines_by_header(CsvFiles(spark, path), EXPORT.names)

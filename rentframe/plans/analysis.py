@@ -4,7 +4,8 @@ import threading
 from collections.abc import Callable
 from typing import Generic, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentframe.operators import association, categories, distributions, impact, maps
 from rentframe.operators.cleaning import add_any_flag
@@ -13,6 +14,7 @@ from rentframe.operators.preprocessing import log_transform
 from rentframe.operators.profiling import Profile
 from rentframe.operators.quantiles import GroupedValues
 from rentframe.plans import rental
+from rentframe.plans.cleaning import read_clean_csv
 from rentframe.plans.features import build_features
 from rentframe.plans.rental import PRICE
 from rentframe.session import map_concurrently
@@ -24,6 +26,9 @@ PRICE_VIEWS = {"plain": View(), "clipped": View(clip=(0.05, 0.95)), "log": View(
 FEATURE_VIEWS = {"plain": View(), "clipped": View(clip=(0.01, 0.99))}
 MAP_VIEW = View(clip=(0.05, 0.99), log=True)
 
+# As many points as a chart can draw without hiding most of them.
+MAP_SAMPLE_SIZE = 5_000
+
 IMPACT_CATEGORIES = (*rental.COUNTS, rental.YEAR, rental.MONTH, rental.ZONE, rental.CONDITION)
 CHART_CATEGORIES = (*IMPACT_CATEGORIES, rental.ELAPSED_MONTHS, *rental.AMENITIES)
 
@@ -52,11 +57,10 @@ class Analysis:
 
     def __init__(self, clean_ads: DataFrame):
         self._ads = clean_ads
-        ids = [name for name in clean_ads.columns if name == rental.ROW_ID]
         self._measures = _Once(lambda: build_features(clean_ads, _FOR_MEASURES)[0])
         self._categories = _Once(lambda: build_features(clean_ads, _FOR_CATEGORIES)[0])
         self._prices = _Once(lambda: in_views(GroupedValues.of_columns(clean_ads, [PRICE]), PRICE_VIEWS))
-        self._points = _Once(lambda: maps.map_points(clean_ads, rental.COORDINATES, PRICE, MAP_VIEW, ids))
+        self._points = _Once(self.price_map)
 
     def describe_clean(self) -> DataFrame:
         """Summary statistics of every column but the id."""
@@ -76,14 +80,11 @@ class Analysis:
 
     def feature_histograms(self) -> DataFrame:
         """Histograms of the numeric features as they are, clipped and, for the standardised ones, prepared."""
-        variants = [
-            lambda: in_views(GroupedValues.of_columns(self._ads, rental.NUMERIC_FEATURES), FEATURE_VIEWS),
-            lambda: in_views(GroupedValues.of_columns(self._measures(), rental.MEASURES), {"prepared": View()}),
-        ]
-        as_given, prepared = map_concurrently(
-            self._ads.sparkSession, lambda values: distributions.histogram(values()), variants
-        )
-        return as_given.unionByName(prepared)
+        return self._of_feature_variants(distributions.histogram)
+
+    def feature_density_curves(self) -> DataFrame:
+        """The density curves that go over the feature histograms, also on those histograms' scale."""
+        return self._of_feature_variants(distributions.density_over_histogram)
 
     def feature_correlation(self) -> DataFrame:
         """Correlations after logging, capping and scaling, which show the useful and the redundant features."""
@@ -106,6 +107,11 @@ class Analysis:
         """Each ad's position with its clipped and logged rent."""
         return self._points()
 
+    def price_map(self, sample_size: int | None = None) -> DataFrame:
+        """`geo_points`, or a repeatable sample of them that keeps the colours of the whole map."""
+        ids = [name for name in self._ads.columns if name == rental.ROW_ID]
+        return maps.map_points(self._ads, rental.COORDINATES, PRICE, MAP_VIEW, ids, sample_size)
+
     def geo_cells(self) -> DataFrame:
         """The ads and their mean clipped log rent at each position."""
         return maps.map_cells(self._points())
@@ -131,3 +137,36 @@ class Analysis:
 
         spark = self._ads.sparkSession
         return small_table(spark, map_concurrently(spark, store, charts), "report string, n_rows bigint")
+
+    def _of_feature_variants(self, chart: Callable[[GroupedValues], DataFrame]) -> DataFrame:
+        variants = [
+            lambda: in_views(GroupedValues.of_columns(self._ads, rental.NUMERIC_FEATURES), FEATURE_VIEWS),
+            lambda: in_views(GroupedValues.of_columns(self._measures(), rental.MEASURES), {"prepared": View()}),
+        ]
+        as_given, prepared = map_concurrently(self._ads.sparkSession, lambda values: chart(values()), variants)
+        return as_given.unionByName(prepared)
+
+
+def analyse_csv(spark: SparkSession, clean_csv: str, report: str) -> DataFrame:
+    """Store the report of a folder of clean CSV files, and return its `findings`."""
+    Analysis(read_clean_csv(spark, clean_csv)).write_report(report)
+    return findings(spark, report)
+
+
+def findings(spark: SparkSession, report: str) -> DataFrame:
+    """A row per clean column from a stored report: its summary, and how it goes with the rent where that applies."""
+
+    def stored(chart: str) -> DataFrame:
+        return spark.read.parquet(f"{report}/{chart}")
+
+    def with_rent(chart: str, name: str) -> DataFrame:
+        return stored(chart).where(F.col("column_y") == PRICE).selectExpr("column_x AS column_name", f"corr AS {name}")
+
+    return (
+        stored("describe_clean")
+        .select("column_name", "n", "mean", "median", "n_unique", "top_value")
+        .join(with_rent("correlation_matrix", "corr_plain"), "column_name", "left")
+        .join(with_rent("feature_correlation", "corr_prepared"), "column_name", "left")
+        .join(stored("flag_median_impact").select("column_name", "impact_pct"), "column_name", "left")
+        .withColumn("n_map_points", F.lit(stored("geo_points").count()).cast("bigint"))
+    )

@@ -7,8 +7,8 @@ from rentframe.operators import association, categories, distributions
 from rentframe.operators.preprocessing import log_transform
 from rentframe.operators.quantiles import GroupedValues
 from rentframe.plans import rental
-from rentframe.plans.analysis import CHART_CATEGORIES, IMPACT_CATEGORIES, Analysis
-from rentframe.plans.cleaning import clean_ads
+from rentframe.plans.analysis import CHART_CATEGORIES, IMPACT_CATEGORIES, MAP_SAMPLE_SIZE, Analysis, analyse_csv
+from rentframe.plans.cleaning import clean_ads, write_clean_csv
 from rentframe.plans.rental import NUMERIC_FEATURES, PRICE, RAW_FLAGS
 from rentframe.queries.inputs import clean_table, stored_clean_table
 from rentframe.sources.tables import read_table
@@ -24,6 +24,13 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Analysis(stored_clean_table(spark, data_dir)).write_report(new_folder(spark, "analysis_report"))
 
 
+def analyse_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the export into CSV files, analyse those files alone, and return the findings per column."""
+    folder = new_folder(spark, "csv_analysis")
+    write_clean_csv(read_table(spark, data_dir, "export_lines"), f"{folder}/clean", f"{folder}/quarantine")
+    return analyse_csv(spark, f"{folder}/clean", f"{folder}/report")
+
+
 def describe_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every column of the clean table, with flags as categories."""
     return Analysis(clean_table(spark, data_dir)).describe_clean()
@@ -31,7 +38,7 @@ def describe_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of the numeric features and the rent, before any transform."""
-    return Analysis(clean_table(spark, data_dir)).correlation_matrix()
+    return Analysis(clean_table(spark, data_dir, *NUMERIC_FEATURES, PRICE)).correlation_matrix()
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +56,11 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analysis_of(spark, data_dir, *NUMERIC_FEATURES).feature_histograms()
 
 
+def feature_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The density curves that go over the feature histograms."""
+    return _analysis_of(spark, data_dir, *NUMERIC_FEATURES).feature_density_curves()
+
+
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the logged surfaces and age in 30 bins each, which show what is left for capping to do."""
     names = [rental.SURFACE, rental.BUILT_SURFACE, rental.AGE]
@@ -73,13 +85,13 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of log rent for the ads with, without and silent about each of the 20 amenities."""
-    ads = staged(log_transform(_first_pass(spark, data_dir), [PRICE]).select(PRICE, *RAW_FLAGS))
+    ads = staged(log_transform(_first_pass(spark, data_dir, PRICE, *RAW_FLAGS), [PRICE]))
     return distributions.box_stats(distributions.by_flag_state(ads, RAW_FLAGS, F.col(PRICE)))
 
 
 def flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each pair of the 20 amenity flags says the same, to find flags worth merging."""
-    return association.flag_agreement(_first_pass(spark, data_dir), RAW_FLAGS)
+    return association.flag_agreement(_first_pass(spark, data_dir, *RAW_FLAGS), RAW_FLAGS)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +120,11 @@ def geo_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analysis_of(spark, data_dir, rental.ROW_ID, *rental.COORDINATES).geo_points()
 
 
+def sampled_price_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of the price map's points, small enough to draw."""
+    return _analysis_of(spark, data_dir, rental.ROW_ID, *rental.COORDINATES).price_map(MAP_SAMPLE_SIZE)
+
+
 def geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price map as a bounded table: the ads and their mean clipped log rent per cell centre."""
     return _analysis_of(spark, data_dir, *rental.COORDINATES).geo_cells()
@@ -122,5 +139,5 @@ def _box_values(spark: SparkSession, data_dir: str) -> GroupedValues:
     return GroupedValues.of_columns(stored_clean_table(spark, data_dir, *_BOX_COLUMNS), _BOX_COLUMNS)
 
 
-def _first_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_ads(read_table(spark, data_dir, "listings"), rental.FIRST_PASS_CLEANING)
+def _first_pass(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    return clean_ads(read_table(spark, data_dir, "listings"), rental.FIRST_PASS_CLEANING, names=names)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentframe.plans import location
-from rentframe.plans.rental import COORDINATES, PRICE, ROW_ID, SURFACE, ZONE
+from rentframe.plans.place_names import resolve_places
+from rentframe.plans.rental import CITY, COORDINATES, NEIGHBORHOOD, PRICE, ROW_ID, SURFACE, YEAR, ZONE
 from rentframe.queries.inputs import clean_table, stored_clean_table
 from rentframe.sources.tables import read_table
 
@@ -29,6 +30,12 @@ def income_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomes.join(ads).select(ROW_ID, "record_id", "survey_year", "mean_income")
 
 
+def resolve_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean ad's real city and neighborhood: its own in the usual spelling, or else those of its cell."""
+    ads = stored_clean_table(spark, data_dir, ROW_ID, "id_grid", CITY, NEIGHBORHOOD)
+    return resolve_places(ads).select(ROW_ID, "city", "neighborhood", "method")
+
+
 def price_by_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, how the rent per square metre changes with the distance to a station."""
     ads = stored_clean_table(spark, data_dir, PRICE, SURFACE, ZONE, *COORDINATES)
@@ -38,13 +45,14 @@ def price_by_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_cell_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth price surface: for every cell, the mean log rent of the surrounding square kilometre."""
-    return location.smoothed_cell_prices(clean_table(spark, data_dir), read_table(spark, data_dir, "grid_cells"))
+    ads = clean_table(spark, data_dir, PRICE, "id_grid")
+    return location.smoothed_cell_prices(ads, read_table(spark, data_dir, "grid_cells"))
 
 
 def spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether rents form a pattern on the map: Moran's I over touching cells, per year."""
     cells = read_table(spark, data_dir, "grid_cells")
-    return location.spatial_autocorrelation(clean_table(spark, data_dir), cells)
+    return location.spatial_autocorrelation(clean_table(spark, data_dir, PRICE, YEAR, "id_grid"), cells)
 
 
 def expensive_areas(spark: SparkSession, data_dir: str) -> DataFrame:

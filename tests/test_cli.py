@@ -1,13 +1,23 @@
 """The command line, from files on disk to files on disk."""
 
+from dataclasses import replace
+from functools import partial
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rentframe.cli import build_parser, main
+from rentframe.plans.analysis import findings
 from rentframe.plans.feed import CurrentAds
+from rentframe.plans.linear_pricing import LinearPriceModel
+from rentframe.plans.pricing import RentModel, predict
+from rentframe.plans.rental import CLEANING
 from rentframe.sources.csv_files import read_csv
-from rentframe.sources.tables import table_path
-from tests.support import assert_as_stated, stated, values
+from rentframe.sources.documents import to_json
+from rentframe.sources.tables import read_table, table_path
+from tests.support import assert_as_stated, rows_of, stated, values
 
 
 def run(command, **options):
@@ -53,6 +63,41 @@ def test_an_export_is_imported_profiled_and_merged_once(spark, small_data, expor
     assert values(spark.read.parquet(str(table)), "source") == ["first"] * distinct
 
 
+def test_two_exports_merge_under_one_source_and_keep_both_quarantines(spark, export_file, tmp_path):
+    header, *lines = export_file.read_bytes().split(b"\r\n")
+    for name, part in (("a", lines[:100]), ("b", lines[100:]), ("b", lines[100:])):
+        # The last line is corrupted on purpose.
+        export_file.write_bytes(b"\n".join([header, *part, f"cut short in {name}".encode()]))
+        run("merge-export", export=export_file, source="site", table=tmp_path / "table", quarantine=tmp_path / "bad")
+    ids = values(spark.read.parquet(f"{tmp_path}/table"), "source_id")
+    assert len(set(ids)) == len(ids) > 250
+    cut = [line for line in values(spark.read.parquet(f"{tmp_path}/bad"), "line") if line.startswith("cut")]
+    assert sorted(cut) == ["cut short in a", "cut short in b"]
+    run("train", clean_table=tmp_path / "table", model=tmp_path / "model")
+    assert 0 < spark.read.parquet(f"{tmp_path}/model/validation").first().n < len(ids) / 3
+
+
+def test_the_clean_csv_is_analysed_and_no_staged_table_is_left(spark, small_data, export_file, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    staged_before = set(shared.glob("*/staged-*"))
+    run("clean-export", export=export_file, output=tmp_path / "clean", quarantine=tmp_path / "bad")
+    run("analyse", clean_table=tmp_path / "clean", output=tmp_path / "report")
+    assert_as_stated(findings(spark, f"{tmp_path}/report"), small_data, "analyse_clean_csv")
+    assert set(shared.glob("*/staged-*")) == staged_before
+
+
+def test_new_ads_are_cleaned_by_the_settings_of_the_training_table(spark, small_data, tmp_path):
+    settings, holdout = tmp_path / "settings.json", read_table(spark, small_data, "holdout_listings")
+    settings.write_text(to_json(replace(CLEANING, yes_words=(*CLEANING.yes_words, "claro"))))
+    run("clean", raw=table_path(small_data, "listings"), output=tmp_path / "clean", settings=settings)
+    run("train", clean_table=tmp_path / "clean", model=tmp_path / "model")
+    run("train-linear", clean_table=tmp_path / "clean", model=tmp_path / "linear")
+    model, linear = RentModel.load(spark, f"{tmp_path}/model"), LinearPriceModel.load(spark, f"{tmp_path}/linear")
+    for price in (partial(predict, model), linear.predict):
+        custom, yes, no = (rows_of(price(holdout.withColumn("pileta", F.lit(word)))) for word in ("claro", "si", "no"))
+        assert custom == yes != no
+
+
 def test_the_feed_commands_build_their_tables(spark, small_data, tmp_path):
     events, cells, index = (table_path(small_data, name) for name in ("ad_events", "grid_cells", "price_index"))
     run("monthly-listings", events=events, cells=cells, price_index=index, table=tmp_path / "m", months="2021-03")

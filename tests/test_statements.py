@@ -16,6 +16,10 @@ STATED = [name for name in QUERIES if has_statement(name)]
 # Between them, these reach every operator that checks a size.
 SIZE_CHECKED = [
     "sample_n",
+    "sampled_price_map",
+    "one_hot_encode",
+    "resolve_place_names",
+    "comparable_ad_prices",
     "describe_clean",
     "price_histograms",
     "flag_box_stats",
