@@ -2,12 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rentframe.session import default_settings
 from rentframe.sources.tables import read_if_present
 
 # State that grows without a watermark belongs on disk, and a batch should upload only what it changed.
@@ -42,7 +42,8 @@ class StreamJob(ABC):
         """Run a micro-batch at an interval such as "1 minute", or else just until all input so far is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _state_defaults(self.spark):
+        # A query copies the settings when it starts.
+        with default_settings(self.spark, _STATE_DEFAULTS):
             return writer.start()
 
     def drain(self) -> DataFrame:
@@ -111,16 +112,3 @@ def thinned_by_key(stream: DataFrame, key: str, order: Sequence[str] = ()) -> Da
             yield ranked.take(firsts["position_min"].combine_chunks())
 
     return stream.mapInArrow(thin, stream.schema)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
