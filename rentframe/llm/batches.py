@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rentframe.session import default_settings
+from rentframe.sources.workspace import staged
+
 Value = TypeVar("Value")
 
 BATCH_BYTES = 2 << 20
 
+# A batch on its way to a worker is held several times over, all outside the JVM's heap. Spark's default is 64 MB.
+SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(7 << 20)}
+
 
 class Shipped(Generic[Value]):
     """A model of fixed size, broadcast once. A Python worker unpacks it once and keeps it from task to task."""
@@ -77,5 +83,13 @@ def map_texts(
         for batch in batches:
             for part in slices(batch, "text", size):
                 yield pa.record_batch([*part.drop_columns("text").columns, *compute(part["text"])], schema=target)
+        # The worker lives on, and would keep its peak memory while other stages need it.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
+
+
+def staged_from_texts(mapped: DataFrame) -> DataFrame:
+    """`staged` for the result of Python code over whole texts, which get to the workers in small batches."""
+    with default_settings(mapped.sparkSession, SMALL_TRANSFERS):
+        return staged(mapped)

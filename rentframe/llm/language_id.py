@@ -9,11 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentframe.llm.batches import Shipped, doc_id, map_texts, whole_text
+from rentframe.llm.batches import Shipped, doc_id, map_texts, staged_from_texts, whole_text
 from rentframe.llm.training import SampleBound, calibrated_thresholds, draw_sample
 from rentframe.llm.words import Words, bounds_of, buckets_of, flat_bytes, list_sums, ranges, short_hashes, split_words
 from rentframe.operators.joins import Lookup
-from rentframe.sources.workspace import staged
 
 UNDETERMINED = "und"
 DEFAULT_SAMPLE = SampleBound(rows=20_000, text_bytes=16 << 20)
@@ -124,7 +123,8 @@ def identify_languages(
     labelled = texts.dropna(subset=["label"])
     drawn = draw_sample(labelled.select("doc_id", "text"), labelled.select("doc_id", "label"), sample, seed)
     classifier = Shipped(docs.sparkSession, SubwordClassifier.fit(drawn.rows, settings or SubwordSettings(), seed))
-    guesses = staged(map_texts(texts, lambda batch: classifier.value.predict(batch), "lang_pred string, score double"))
+    predicted = map_texts(texts, lambda batch: classifier.value.predict(batch), "lang_pred string, score double")
+    guesses = staged_from_texts(predicted)
     outcomes = guesses.where(F.col("label").isNotNull() & drawn.left_out())
     outcomes = outcomes.withColumn("positive", F.col("label") == F.col("lang_pred"))
     thresholds = Lookup(calibrated_thresholds(outcomes, "lang_pred", precision), ["lang_pred"])

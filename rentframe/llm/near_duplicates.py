@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.functions.planning import computed_once
-from rentframe.llm.batches import doc_id, map_texts, text_hash, whole_text
+from rentframe.llm.batches import doc_id, map_texts, staged_from_texts, text_hash, whole_text
 from rentframe.llm.components import connected_components
 from rentframe.llm.groups import precedence, with_least
 from rentframe.llm.minhash import Banding, jaccard_similarities
@@ -52,7 +52,7 @@ def find_near_duplicates(
     texts = docs.select(doc_id(), text_hash(), whole_text()).withColumn("digest", _digest())
     sized = texts.withColumn("size", F.octet_length("text"))
     signed = map_texts(sized, lambda batch: [banding.hashes(batch, n, seed)], "bands array<long>")
-    rows = staged(signed.withColumn("row", F.monotonically_increasing_id()))
+    rows = staged_from_texts(signed.withColumn("row", F.monotonically_increasing_id()))
     nodes = staged(
         rows.groupBy("digest").agg(
             F.min("row").alias("node"),

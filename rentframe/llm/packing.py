@@ -6,7 +6,7 @@ in its queue, so tasks cut their documents independently, and a large source is
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
 import numpy as np
@@ -16,13 +16,21 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from rentframe.llm.batches import Shipped, arrow_schema, doc_id, map_texts, slices, text_hash, whole_text
+from rentframe.llm.batches import (
+    Shipped,
+    arrow_schema,
+    doc_id,
+    map_texts,
+    slices,
+    staged_from_texts,
+    text_hash,
+    whole_text,
+)
 from rentframe.llm.chunk_cache import ID_LISTS, ChunkCache
 from rentframe.llm.groups import with_total_before
 from rentframe.llm.round_robin import Schedule
 from rentframe.llm.words import bounds_of, byte_strings, flat_bytes, padded
 from rentframe.sources import files
-from rentframe.sources.workspace import staged
 
 _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -45,29 +53,26 @@ class DocumentTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each text's number of ids, and the ids as bytes of `id_type`."""
-        lists = self._cache.encode(texts) if self._cache else pa.array(self._encode_each(texts.to_pylist()), ID_LISTS)
+        lists = self._encoder(texts)
         ids, bounds = padded(lists.values.to_numpy().astype(self.id_type), lists.offsets.to_numpy(), self._end_id, 1)
         return np.diff(bounds), byte_strings(ids, bounds * ids.itemsize)
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _encoder(self) -> Callable[[pa.Array], pa.ListArray]:
+        """Goes through a cache if the tokenizer splits its input in the way that the cache relies on."""
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
 
-    @cached_property
-    def _cache(self) -> ChunkCache | None:
-        """None unless the tokenizer splits its input in the way that the cache relies on."""
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        is_plain = self._tokenizer.normalizer is None and all(token.special for token in added)
+        def encode_each(texts: list[str]) -> list[list[int]]:
+            return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        is_plain = tokenizer.normalizer is None and all(token.special for token in added)
         if is_plain and isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space:
-            return ChunkCache(self._encode_each)
-        return None
+            return ChunkCache(encode_each).encode
+        return lambda texts: pa.array(encode_each(texts.to_pylist()), ID_LISTS)
 
 
 def load_tokenizer(spark: SparkSession, path: str, end_id: int) -> DocumentTokenizer:
@@ -95,7 +100,8 @@ def pack(
         raise ValueError("A window holds at least one token, and a share is above 0 and at most 1")
     shipped, id_type = Shipped(docs.sparkSession, tokenizer), tokenizer.id_type
     texts = docs.select(doc_id(), F.col("source").cast("string").alias("source"), text_hash(), whole_text())
-    encoded = staged(map_texts(texts, lambda batch: shipped.value.encode(batch), "doc_tokens long, ids binary"))
+    tokenised = map_texts(texts, lambda batch: shipped.value.encode(batch), "doc_tokens long, ids binary")
+    encoded = staged_from_texts(tokenised)
     sources = sorted(shares) if shares else _large_sources(encoded)
     queued = encoded.withColumn("queue", _queue(sources))
     tokens = dict(queued.groupBy("queue").sum("doc_tokens").collect())

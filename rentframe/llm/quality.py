@@ -16,11 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from rentframe.llm.batches import Shipped, doc_id, map_texts, slices, text_hash, whole_text
+from rentframe.llm.batches import (
+    SMALL_TRANSFERS,
+    Shipped,
+    doc_id,
+    map_texts,
+    slices,
+    staged_from_texts,
+    text_hash,
+    whole_text,
+)
 from rentframe.llm.words import buckets_of, chained, list_sums, split_words
 from rentframe.operators.joins import Lookup
 from rentframe.operators.quantiles import GroupedValues
-from rentframe.sources.workspace import staged
+from rentframe.session import default_settings
 
 # Hashes that no word has, as words hold no space: what precedes a text, and a word that repeats the one before.
 _START, _DITTO = (np.uint64(xxh3_64_intdigest(name)) for name in (b" start", b" ditto"))
@@ -48,7 +57,7 @@ def resample_by_quality(
         return [np.diff(bounds), list_sums(ratios.value.take(buckets).sum(axis=0), bounds)]
 
     weighed = map_texts(docs.select(doc_id(), text_hash(), whole_text()), weigh, "n_tokens long, log_weight double")
-    keyed = staged(weighed.withColumn("key", F.col("log_weight") + _gumbel_noise(seed)))
+    keyed = staged_from_texts(weighed.withColumn("key", F.col("log_weight") + _gumbel_noise(seed)))
     return keyed.withColumn("kept", _is_among_top(keyed, _good_rows(marks.join(keyed)) if keep is None else keep))
 
 
@@ -86,7 +95,8 @@ def _count_features(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa
 def _log_ratios(labelled: DataFrame, bits: int) -> np.ndarray:
     """ln(target probability / raw probability) of each bucket."""
     parts = labelled.mapInArrow(partial(_count_features, bits=bits), "bucket long, raw long, target long")
-    sums = parts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
+    with default_settings(labelled.sparkSession, SMALL_TRANSFERS):
+        sums = parts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
     buckets, raw, target = (values.to_numpy() for values in sums.sort_by("bucket").columns)
     ratios = np.zeros(1 << bits)
     if target.sum():

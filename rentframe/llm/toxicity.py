@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentframe.llm.batches import Shipped, doc_id, map_texts, text_hash, whole_text
+from rentframe.llm.batches import Shipped, doc_id, map_texts, staged_from_texts, text_hash, whole_text
 from rentframe.llm.text_cnn import NetworkSettings, TextCNN
 from rentframe.llm.training import SampleBound, calibrated_thresholds, draw_sample
 from rentframe.operators.joins import Lookup
-from rentframe.sources.workspace import staged
 
 DEFAULT_SAMPLE = SampleBound(rows=20_000, text_bytes=32 << 20)
 
@@ -31,7 +30,7 @@ def score_toxicity(
     drawn = draw_sample(docs.select(doc_id(), whole_text()), known, sample, seed)
     network = Shipped(docs.sparkSession, TextCNN.fit(drawn.rows, settings or NetworkSettings(), seed))
     texts = docs.select(doc_id(), F.col("lang").cast("string").alias("lang"), text_hash(), whole_text())
-    scores = staged(map_texts(texts, lambda batch: [network.value.predict(batch)], "score double"))
+    scores = staged_from_texts(map_texts(texts, lambda batch: [network.value.predict(batch)], "score double"))
     outcomes = scores.join(known.where(drawn.left_out()), "doc_id").withColumn("positive", F.col("label") == 1)
     thresholds = Lookup(calibrated_thresholds(outcomes, "lang", precision), ["lang"], match_nulls=True)
     threshold = F.coalesce("threshold", F.lit(precision))
