@@ -7,16 +7,20 @@
    and returns only each node's number of links and one edge that keeps it connected.
 5. The classes are the connected components of those edges.
 
-Every candidate pair is verified, and only once: at the venue of the first band that the two share. No bucket is
-capped, so k different texts that all resemble one another do cost k * k / 2 comparisons, spread over the cluster.
+A candidate pair is verified only once: at the venue of the first band that the two share. No bucket is capped, so
+counting the links among k different texts that all resemble one another takes k * k / 2 comparisons, spread over
+the cluster. The classes alone take linear time even then, since texts known to be connected need not be compared.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentframe.functions.numbers import total
 from rentframe.functions.planning import computed_once
 from rentframe.llm.batches import doc_id, map_texts, staged_from_texts, text_hash, whole_text
 from rentframe.llm.components import connected_components
@@ -28,6 +32,9 @@ from rentframe.sources.workspace import staged
 # A tile compares two sides, each of about `side_rows` texts and this many bytes at most.
 _SIDE_BYTES = 2 << 20
 
+_TILE = ["venue", "low_side", "high_side"]
+_LINKS = "venue long, node long, root long, links long"
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -35,10 +42,11 @@ def find_near_duplicates(
     n: int = 5,
     recall: float = 0.9999,
     hashes: int = 192,
+    count_links: bool = True,
     side_rows: int = 256,
     seed: int = 0,
 ) -> DataFrame:
-    """(doc_id, class_id, n_links, class_size, kept, text_hash) for each row.
+    """(doc_id, class_id, n_links, class_size, kept, text_hash) for each row; `n_links` only with `count_links`.
 
     Two rows are linked if their sets of `n` consecutive lower-case words have a similarity of `threshold` or more.
     No link is false; one right at the threshold is found with the probability `recall`, and a closer one more
@@ -62,9 +70,66 @@ def find_near_duplicates(
             F.first("bands").alias("bands"),
         )
     )
-    tiles = _in_tiles(staged(_guests(nodes)), texts, side_rows).groupBy("venue", "low_side", "high_side")
-    links = staged(tiles.applyInArrow(lambda tile: _verify(tile, n, threshold), "node long, root long, links long"))
-    return _classes(rows, nodes, links)
+    verified = partial(_verified, texts=texts, n=n, threshold=threshold)
+    venues = _Venues(staged(_guests(nodes)).withColumn("settled", F.lit(False)), side_rows)
+    if count_links or not venues.any_is_crowded():
+        links = verified(venues.all_tiles())
+    else:
+        around_pivots = verified(venues.pivot_tiles())
+        links = around_pivots.unionByName(verified(_Venues(venues.settled_by(around_pivots), side_rows).all_tiles()))
+    classes = _classes(rows, nodes, links)
+    return classes if count_links else classes.drop("n_links")
+
+
+class _Venues:
+    """The guests of each venue, dealt into sides: first the open ones, then those `settled` in one class already.
+
+    A tile is two sides, or one side against itself. Two settled sides need no tile.
+    """
+
+    def __init__(self, guests: DataFrame, side_rows: int):
+        def sides_for(members: Column) -> Column:
+            size = total(F.least("size", F.lit(_SIDE_BYTES)), members)
+            return F.ceil(F.greatest(F.count_if(members) / side_rows, size / _SIDE_BYTES))
+
+        layouts = guests.groupBy("venue").agg(
+            sides_for(~F.col("settled")).alias("open_sides"),
+            sides_for(F.col("settled")).alias("settled_sides"),
+            F.max_by("node", F.struct(F.size("hosted"), "digest")).alias("pivot"),
+        )
+        self._guests = guests
+        self._crowded = Lookup(layouts.where("open_sides > 1 OR settled_sides > 0"), ["venue"])
+
+    def any_is_crowded(self) -> bool:
+        return self._crowded.measure(F.count("*"))[0] > 0
+
+    def all_tiles(self) -> DataFrame:
+        """Each guest once for every side that its own side has to meet."""
+        return (
+            self._dealt()
+            .withColumn("meets", F.expr("open_sides + IF(settled, 0, settled_sides)"))
+            .where("meets > 0")
+            .withColumn("other", F.expr("explode(sequence(0, meets - 1))"))
+            .withColumns({"low_side": F.least("side", "other"), "high_side": F.greatest("side", "other")})
+        )
+
+    def pivot_tiles(self) -> DataFrame:
+        """Each side of a crowded venue on its own, joined by the venue's pivot: the guest in the most buckets."""
+        sides = F.expr("explode(IF(node = pivot, sequence(0, open_sides - 1), array(side)))")
+        crowds = self._dealt().where("open_sides > 1").withColumn("side", sides)
+        return crowds.withColumns({"low_side": F.col("side"), "high_side": F.col("side")})
+
+    def settled_by(self, links: DataFrame) -> DataFrame:
+        """The guests, of whom those are settled that the links of the `pivot_tiles` connect with their pivot."""
+        of_pivots = self._crowded.join(links, "left_semi", F.expr("node = pivot")).select("venue", "root").distinct()
+        reached = Lookup(of_pivots, ["venue", "root"]).join(links, "left_semi")
+        settled = reached.select("venue", "node", F.lit(True).alias("settled")).distinct()
+        return staged(self._guests.drop("settled").join(settled, ["venue", "node"], "left").fillna({"settled": False}))
+
+    def _dealt(self) -> DataFrame:
+        side = "IF(settled, open_sides, 0) + pmod(xxhash64(digest), IF(settled, settled_sides, open_sides))"
+        laid_out = self._crowded.join(self._guests).fillna({"open_sides": 1, "settled_sides": 0})
+        return laid_out.withColumn("side", F.expr(side))
 
 
 def _digest() -> Column:
@@ -91,24 +156,15 @@ def _guests(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _in_tiles(guests: DataFrame, texts: DataFrame, side_rows: int) -> DataFrame:
-    """Each guest with its text, once for every side of its venue that its own side has to meet."""
-    needed = F.ceil(F.greatest(F.count("*") / side_rows, F.sum(F.least("size", F.lit(_SIDE_BYTES))) / _SIDE_BYTES))
-    crowded = Lookup(guests.groupBy("venue").agg(needed.alias("sides")).where("sides > 1"), ["venue"])
-    wanted = Lookup(guests.select("digest").distinct(), ["digest"]).join(texts.select("digest", "text"), "left_semi")
-    sides = F.coalesce("sides", F.lit(1))
-    return (
-        crowded.join(guests)
-        .join(wanted.distinct(), "digest")
-        .withColumn("side", F.pmod(F.xxhash64("digest"), sides))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), sides - 1)))
-        .withColumns({"low_side": F.least("side", "other"), "high_side": F.greatest("side", "other")})
-        .select("venue", "low_side", "high_side", "side", "node", "copies", "bands", "hosted", "text")
-    )
+def _verified(tiles: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Fetch the texts of the tiles' guests, and store what `_verify` makes of each tile."""
+    wanted = Lookup(tiles.select("digest").distinct(), ["digest"]).join(texts.select("digest", "text"), "left_semi")
+    filled = tiles.join(wanted.distinct(), "digest").select(*_TILE, "side", "node", "copies", "bands", "hosted", "text")
+    return staged(filled.groupBy(_TILE).applyInArrow(lambda tile: _verify(tile, n, threshold), _LINKS))
 
 
 def _verify(tile: pa.Table, n: int, threshold: float) -> pa.Table:
-    """(node, root, links): the linked nodes of a tile, the smallest node each reaches, and its linked rows."""
+    """The linked nodes of a tile, each with the smallest node that it reaches and its number of linked rows."""
     left, right = _candidates(tile)
     if len(left):
         similar = jaccard_similarities(tile["text"].combine_chunks(), left, right, n) >= threshold
@@ -119,7 +175,7 @@ def _verify(tile: pa.Table, n: int, threshold: float) -> pa.Table:
     roots = nodes.copy()
     while (roots[left] != roots[right]).any():
         np.minimum.at(roots, ends, roots[partners])
-    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+    return pa.table({"venue": tile["venue"], "node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
 def _candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:

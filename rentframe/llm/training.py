@@ -47,10 +47,12 @@ def draw_sample(texts: DataFrame, labels: DataFrame, bound: SampleBound, seed: i
     """
     is_for_fitting = F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS)) != 0
     usable = labels.where(is_for_fitting).distinct().join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-    frequencies = Lookup(labels.groupBy("label").agg(F.count("*").alias("frequency")), ["label"])
-    priority = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1) * F.sqrt("frequency")
-    order = ["priority", "doc_id", "label"]
-    drawn = frequencies.join(usable).select("doc_id", "label", priority.alias("priority")).orderBy(order)
+    frequencies = Lookup(usable.groupBy("label").agg(F.sqrt(F.count("*")).alias("scale")), ["label"])
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1) / float(1 << 63)
+    ranked = frequencies.join(usable).select("doc_id", "label", (uniform * F.col("scale")).alias("priority"))
+    # About twice the sample lies below this cut. Without it, every task would offer a whole sample of its own.
+    cut, order = 2 * bound.rows / (frequencies.measure(F.sum("scale"))[0] or 1), ["priority", "doc_id", "label"]
+    drawn = ranked.where(F.col("priority") <= cut).orderBy(order)
     candidates = staged(Lookup(drawn.limit(bound.rows), ["doc_id"]).join(texts, "inner"))
     sizes = candidates.groupBy(order).agg(F.sum(F.octet_length("text")), F.count("*"))
     chosen, bytes_left, rows_left = [], bound.text_bytes, bound.rows

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,7 @@ from rentframe.llm.near_duplicates import find_near_duplicates
 from rentframe.llm.queries import near_duplicate_classes
 from rentframe.sources.tables import read_table, small_table
 from tests.llm.corpus import ODD_ROWS, Author, documents, sorted_rows
-from tests.support import rows_of
+from tests.support import rows_of, rows_read_by_task, values
 
 
 def brute_force(rows):
@@ -63,6 +64,23 @@ def test_links_and_classes_are_exact_across_tiles(spark, either_size):
     assert sorted_rows(found.collect()) == brute_force(rows)
 
 
+def test_classes_are_the_same_without_counting_links(spark):
+    rows = awkward_corpus()
+    found = find_near_duplicates(documents(spark, rows), count_links=False, side_rows=8).drop("text_hash")
+    assert sorted_rows(found.collect()) == sorted_rows([(*row[:2], *row[3:]) for row in brute_force(rows)])
+
+
+def test_the_class_of_a_crowd_takes_work_in_proportion_to_its_size(spark):
+    text, found = Author().text(60), []
+
+    def rows_read(size):
+        crowd = documents(spark, [(number, f"{text} {number}") for number in range(size)])
+        classes = partial(find_near_duplicates, crowd, count_links=False, side_rows=2)
+        return sum(rows_read_by_task(spark, lambda: found.append(set(values(classes(), "class_size")))))
+
+    assert rows_read(1600) < 4.5 * rows_read(400) and found == [{1600}, {400}]
+
+
 def test_tables_without_any_candidates(spark):
     assert rows_of(find_near_duplicates(documents(spark, [(1, "ta")])).drop("text_hash")) == [(1, 1, 0, 1, True)]
     assert rows_of(find_near_duplicates(documents(spark, []))) == []
