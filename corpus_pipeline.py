@@ -42,7 +42,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of documents linked by a 5-gram similarity of 0.8 or more, keep the one with the smallest id."""
-    return keep_representatives(docs, find_near_duplicates(docs))
+    return keep_representatives(docs, find_near_duplicates(docs, count_links=False))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
