@@ -3,6 +3,7 @@
 Spark's `percentile` and `median` gather all the values of a group in the memory of one task. Here the first
 scan only counts the values in narrow buckets, which shows in which bucket each wanted rank lies. The second
 scan keeps the values of just those buckets, commonly under 1% of all, and only these are sorted.
+Where such a bucket is overfull, as with coordinates, a scan in between splits it again.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -23,7 +24,10 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # many rows a group has, it fills some thousand buckets in practice and two million at the very most.
 _BUCKET_BITS = 10
 
-_WORKING_COLUMNS = frozenset({"value", "weight", "bucket", "size", "lowest", "before", "through", "total", "n"})
+# An overfull bucket is split into 2 ** 16 parts.
+_PART_BITS = _BUCKET_BITS + 16
+
+_WORKING_COLUMNS = {"value", "weight", "bucket", "_part", "size", "lowest", "before", "through", "total", "n"}
 
 
 class GroupedValues:
@@ -96,7 +100,7 @@ class GroupedValues:
         if not all(0 <= level <= 1 for level in levels.values()):
             raise ValueError(f"Quantile levels must lie between 0 and 1: {dict(levels)}")
         picks = [_interpolated(level).alias(name) for name, level in levels.items()]
-        ranked = self._ranked_within(self._wanted_buckets(levels.values(), at_least), len(levels))
+        ranked = self._ranked_within(self._wanted_buckets(levels.values(), at_least), list(levels.values()))
         return ranked.groupBy(columns(self.keys)).agg(F.expr("max(total) AS n"), *picks)
 
     def per_group(self, table: DataFrame) -> Lookup:
@@ -110,55 +114,76 @@ class GroupedValues:
     def _wanted_buckets(self, levels: Iterable[float], at_least: int) -> Lookup:
         """The first scan: the buckets that hold a level's rank, each with the group's weight `before` it."""
         keys = columns(self.keys)
-        counts = self.rows.groupBy(*keys, _bucket().alias("bucket")).agg(
-            F.expr("sum(weight) AS size"),
-            F.expr("min(value) AS lowest"),
-            F.expr("IF(min(value) = max(value), 0, count(*)) AS rows_to_sort"),
-        )
+        counts = _counted(self.rows, [*keys, _rounded(_BUCKET_BITS).alias("bucket")])
         group = Window.partitionBy(keys).orderBy("bucket")
         through, total = (
             F.sum("size").over(group.rowsBetween(Window.unboundedPreceding, last))
             for last in (Window.currentRow, Window.unboundedFollowing)
         )
-        ranks = [_rank(level, "total") for level in levels]
-        holds_a_rank = " OR ".join(f"(before <= ceil({rank}) AND before + size > floor({rank}))" for rank in ranks)
         placed = counts.withColumns({"before": through - F.col("size"), "total": total})
-        wanted = placed.where(f"total >= {at_least} AND ({holds_a_rank})")
+        wanted = placed.where(f"total >= {at_least} AND ({_holds_a_rank(levels)})")
         return Lookup(wanted, [*self.keys, "bucket"], match_nulls=True)
 
-    def _ranked_within(self, buckets: Lookup, n_levels: int) -> DataFrame:
+    def _wanted_parts(self, buckets: Lookup, mixed: Lookup, levels: Iterable[float]) -> Lookup:
+        """The scan in between: the `mixed` buckets replaced by those of their parts that hold a level's rank."""
+        bucket = columns(buckets.keys)
+        counts = _counted(mixed.join(self._in_buckets(), "inner"), [*bucket, "before", "total", "_part"])
+        earlier_parts = F.sum("size").over(Window.partitionBy(bucket).orderBy("_part")) - F.col("size")
+        parts = counts.withColumn("before", F.col("before") + earlier_parts).where(_holds_a_rank(levels))
+        uniform = buckets.table.where("rows_to_sort = 0").withColumn("_part", F.col("lowest"))
+        return Lookup(parts.unionByName(uniform), [*buckets.keys, "_part"], match_nulls=True)
+
+    def _ranked_within(self, buckets: Lookup, levels: Sequence[float]) -> DataFrame:
         """The second scan: the distinct values in these buckets, with the group's weight `through` each.
 
         A bucket of equal values is known already, so counts and the like often need no second scan at all.
         """
-        keys, mixed = columns(self.keys), buckets.where("rows_to_sort > 0")
-        in_bucket = [*keys, "bucket", "before", "total"]
+        mixed, rows_per_task = buckets.where("rows_to_sort > 0"), group_rows_per_task(self.rows.sparkSession)
+        in_bucket = [*columns(buckets.keys), "before", "total"]
         uniform = buckets.table.where("rows_to_sort = 0").select(
             *in_bucket, F.expr("lowest AS value"), F.expr("size AS weight")
         )
         (fullest,) = mixed.measure(F.max("rows_to_sort"))
         if not fullest:
             return uniform.withColumn("through", F.expr("before + weight"))
+        if fullest > rows_per_task and "_part" not in buckets.keys:
+            return self._ranked_within(self._wanted_parts(buckets, mixed, levels), levels)
         distinct = (
-            mixed.join(self.rows.withColumn("bucket", _bucket()), "inner")
+            mixed.join(self._in_buckets(), "inner")
             .groupBy(*in_bucket, "value")
             .agg(F.expr("sum(weight) AS weight"))
             .unionByName(uniform)
         )
         # A group has at most two buckets per level. If these fit one task, one shuffle serves all that follows.
-        fits = 2 * n_levels * fullest <= group_rows_per_task(distinct.sparkSession)
-        distinct = distinct.repartition(*keys) if fits else distinct
+        fits = 2 * len(levels) * fullest <= rows_per_task
+        distinct = distinct.repartition(*columns(self.keys)) if fits else distinct
         ranked = with_running_total(distinct, buckets.keys, [F.col("value")], F.col("weight"), known_small=fits)
         return ranked.withColumn("through", F.expr("before + running_total"))
 
+    def _in_buckets(self) -> DataFrame:
+        return self.rows.withColumns({"bucket": _rounded(_BUCKET_BITS), "_part": _rounded(_PART_BITS)})
+
 
-def _bucket() -> Column:
+def _rounded(bits: int) -> Column:
     """Veltkamp's splitting, which keeps the leading bits in three operations and never reverses two values."""
     value = "least(greatest(value, -1e290D), 1e290D)"
-    scaled = f"({value} * {2 ** (53 - _BUCKET_BITS) + 1}D)"
+    scaled = f"({value} * {2 ** (53 - bits) + 1}D)"
     return F.expr(f"{scaled} - ({scaled} - {value})")
 
 
+def _counted(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.expr("sum(weight) AS size"),
+        F.expr("min(value) AS lowest"),
+        F.expr("IF(min(value) = max(value), 0, count(*)) AS rows_to_sort"),
+    )
+
+
+def _holds_a_rank(levels: Iterable[float]) -> str:
+    ranks = [_rank(level, "total") for level in levels]
+    return " OR ".join(f"(before <= ceil({rank}) AND before + size > floor({rank}))" for rank in ranks)
+
+
 def _rank(level: float, count: str) -> str:
     return f"({float(level)!r}D * ({count} - 1))"
 
