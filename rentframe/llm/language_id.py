@@ -125,7 +125,7 @@ def identify_languages(
     classifier = Shipped(docs.sparkSession, SubwordClassifier.fit(drawn.rows, settings or SubwordSettings(), seed))
     predicted = map_texts(texts, lambda batch: classifier.value.predict(batch), "lang_pred string, score double")
     guesses = staged_from_texts(predicted)
-    outcomes = guesses.where(F.col("label").isNotNull() & drawn.left_out())
+    outcomes = drawn.left_out(guesses.dropna(subset=["label"]))
     outcomes = outcomes.withColumn("positive", F.col("label") == F.col("lang_pred"))
     thresholds = Lookup(calibrated_thresholds(outcomes, "lang_pred", precision), ["lang_pred"])
     threshold = F.coalesce("threshold", F.lit(precision))

@@ -18,6 +18,9 @@ from rentframe.llm.words import bounds_of, buckets_of, flat_bytes, padded, range
 
 _STEM_BYTES = (4, 5, 6, 7)
 
+# Encoding takes some 30 times a text's size in passing, so training texts are encoded, and kept, in small parts.
+_PART_BYTES = 1 << 20
+
 # The standard errors by which a word's share of positive texts must stand out to count as evidence at the start.
 _EVIDENCE_MARGIN = 3.0
 
@@ -50,14 +53,8 @@ class _Encoded:
         words, tokens = np.unique(self.tokens[ranges(self.bounds[texts], lengths)], return_inverse=True)
         return type(self)(self.buckets[words], tokens, bounds_of(lengths))
 
-    @classmethod
-    def joined(cls, parts: list[Self]) -> Self:
-        firsts = bounds_of([len(part.buckets) for part in parts]).tolist()
-        return cls(
-            np.concatenate([part.buckets for part in parts]),
-            np.concatenate([part.tokens + first for part, first in zip(parts, firsts, strict=False)]),
-            bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
-        )
+
+_Part = tuple[_Encoded, np.ndarray]
 
 
 class TextCNN:
@@ -74,19 +71,21 @@ class TextCNN:
 
     @classmethod
     def fit(cls, rows: pa.RecordBatch, settings: NetworkSettings, seed: int) -> Self:
-        """Train on rows of (text, label), with labels 0 and 1. Without a 1 among them, every score is near 0."""
+        """Train on shuffled rows of (text, label), with labels 0 and 1. Without a 1, every score is near 0."""
         random = np.random.default_rng(seed)
-        network, labels = cls(settings, random), rows["label"].to_numpy(zero_copy_only=False).astype(np.float32)
-        network.output_bias += np.log((labels.sum() + 0.01) / ((1 - labels).sum() + 1))
-        if len(np.unique(labels)) < 2:
+        network, positives = cls(settings, random), np.count_nonzero(rows["label"])
+        network.output_bias += np.log((positives + 0.01) / (len(rows) - positives + 1))
+        if not 0 < positives < len(rows):
             return network
-        texts = _Encoded.joined([network._encode(part["text"]) for part in slices(rows, "text")])
-        network._start_from_word_evidence(texts, labels)
+        pieces = slices(rows, "text", _PART_BYTES)
+        parts = [(network._encode(piece["text"]), piece["label"].to_numpy()) for piece in pieces]
+        network._start_from_word_evidence(parts, positives / len(rows))
         optimisers = [Adam(weights) for weights in network._dense_weights()]
-        steps = max(settings.epochs * len(labels) // settings.batch_size, settings.min_steps)
-        epochs = [random.permutation(len(labels)) for _ in range(steps * settings.batch_size // len(labels) + 1)]
-        for step, batch in enumerate(np.resize(np.concatenate(epochs), (steps, settings.batch_size))):
-            remaining = 1 - step / steps
+        batches = []
+        while len(batches) < max(settings.epochs * len(rows) / settings.batch_size, settings.min_steps):
+            batches += _epoch(parts, settings.batch_size, random)
+        for step, ((texts, labels), batch) in enumerate(batches):
+            remaining = 1 - step / len(batches)
             dense, buckets, embedding = network._gradients(texts.select(batch), labels[batch])
             for optimiser, gradient in zip(optimisers, dense, strict=True):
                 optimiser.step(gradient, settings.learning_rate * remaining)
@@ -152,22 +151,33 @@ class TextCNN:
         dense = [*by_kernel, by_filter.sum(axis=0), error @ hidden, error.sum(keepdims=True)]
         return dense, texts.buckets[words[words >= 0]], np.concatenate(by_position)[words >= 0]
 
-    def _start_from_word_evidence(self, texts: _Encoded, labels: np.ndarray) -> None:
+    def _start_from_word_evidence(self, parts: list[_Part], positive_share: float) -> None:
         """Set the first dimension of each embedding to how surely its word marks positive texts.
 
         Max pooling passes a gradient to one window per filter. From a random start that is rarely the one that
         matters in a long text, and the network memorises texts instead.
         """
-        seen = np.zeros((2, len(self.embeddings)))
-        for label, start, stop in zip(labels.astype(int), texts.bounds, texts.bounds[1:], strict=False):
-            seen[label, texts.buckets[texts.tokens[start:stop]]] += 1
+        seen = np.zeros((2, len(self.embeddings)), np.float32)
+        for texts, labels in parts:
+            for label, start, stop in zip(labels, texts.bounds, texts.bounds[1:], strict=False):
+                seen[label, texts.buckets[texts.tokens[start:stop]]] += 1
         total, margin = np.maximum(seen.sum(axis=0), 1), _EVIDENCE_MARGIN
         spread = margin * np.sqrt(seen[0] * seen[1] / total + margin**2 / 4)
         wilson_lower_bound = (seen[1] + margin**2 / 2 - spread) / (total + margin**2)
-        self.embeddings[1:, 0] = np.maximum(wilson_lower_bound - labels.mean(), 0)[1:]
+        self.embeddings[1:, 0] = np.maximum(wilson_lower_bound - positive_share, 0)[1:]
         self.embeddings[:, 0] /= max(self.embeddings[:, 0].max(), 0.1)
 
 
+def _epoch(parts: list[_Part], batch_size: int, random: np.random.Generator) -> list[tuple[_Part, np.ndarray]]:
+    """Every text once, in a random order of batches that each lie within one part."""
+    batches = [
+        (part, batch)
+        for part in parts
+        for batch in np.array_split(random.permutation(len(part[1])), -(-len(part[1]) // batch_size))
+    ]
+    return [batches[position] for position in random.permutation(len(batches))]
+
+
 def _convolve(vectors: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     """Each filter's response to the window that starts at each position."""
     windows = len(vectors) - len(kernel) + 1

@@ -31,7 +31,7 @@ def score_toxicity(
     network = Shipped(docs.sparkSession, TextCNN.fit(drawn.rows, settings or NetworkSettings(), seed))
     texts = docs.select(doc_id(), F.col("lang").cast("string").alias("lang"), text_hash(), whole_text())
     scores = staged_from_texts(map_texts(texts, lambda batch: [network.value.predict(batch)], "score double"))
-    outcomes = scores.join(known.where(drawn.left_out()), "doc_id").withColumn("positive", F.col("label") == 1)
+    outcomes = scores.join(drawn.left_out(known), "doc_id").withColumn("positive", F.col("label") == 1)
     thresholds = Lookup(calibrated_thresholds(outcomes, "lang", precision), ["lang"], match_nulls=True)
     threshold = F.coalesce("threshold", F.lit(precision))
     return thresholds.join(scores).withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})

@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentframe.operators.joins import Lookup
+from rentframe.sources.tables import small_table
 from rentframe.sources.workspace import staged
 
 # One labelled document in this many is never fitted on, so that even a small table has some to calibrate with.
@@ -29,14 +30,14 @@ class SampleBound:
 
 @dataclass(frozen=True)
 class Sample:
-    """Distinct `rows` of (text, label), and the ids of the documents that they came from."""
+    """Distinct `rows` of (text, label) in a shuffled order, and the ids of the documents that they came from."""
 
     rows: pa.RecordBatch
-    doc_ids: list[int]
+    doc_ids: Lookup
 
-    def left_out(self) -> Column:
-        """Whether a row's `doc_id` had no part in the fit."""
-        return ~_is_among(self.doc_ids)
+    def left_out(self, docs: DataFrame) -> DataFrame:
+        """The rows whose `doc_id` had no part in the fit."""
+        return self.doc_ids.join(docs, "left_anti")
 
 
 def draw_sample(texts: DataFrame, labels: DataFrame, bound: SampleBound, seed: int) -> Sample:
@@ -58,11 +59,13 @@ def draw_sample(texts: DataFrame, labels: DataFrame, bound: SampleBound, seed: i
     chosen, bytes_left, rows_left = [], bound.text_bytes, bound.rows
     for _, candidate, _, size, rows in sorted(sizes.collect()):
         if size <= bytes_left and rows <= rows_left:
-            chosen.append(candidate)
+            chosen.append([candidate])
             bytes_left, rows_left = bytes_left - size, rows_left - rows
-    table = candidates.where(_is_among(chosen)).select("text", "label").distinct().toArrow()
-    table = table.sort_by([(name, "ascending") for name in table.column_names])
-    return Sample(pa.record_batch([values.combine_chunks() for values in table.columns], table.column_names), chosen)
+    doc_ids = Lookup(small_table(texts.sparkSession, chosen, "doc_id long"), ["doc_id"], known_small=True)
+    examples = _shuffled(doc_ids.join(candidates, "left_semi").select("text", "label").distinct())
+    # Shuffling made two copies of the sample, which Arrow would hold on to all through the training.
+    pa.default_memory_pool().release_unused()
+    return Sample(examples, doc_ids)
 
 
 def calibrated_thresholds(outcomes: DataFrame, group: str, precision: float) -> DataFrame:
@@ -103,6 +106,7 @@ class Adam:
         self._weights -= rate * self._mean / (1 - 0.9**self._steps) / scale
 
 
-def _is_among(doc_ids: list[int]) -> Column:
-    """One SQL text, since `isin` would call the JVM once for each id."""
-    return F.expr(f"doc_id IN ({', '.join(f'{value}L' for value in doc_ids)})" if doc_ids else "false")
+def _shuffled(examples: DataFrame) -> pa.RecordBatch:
+    """In the order of their hashes, which doesn't depend on the partitions."""
+    table = examples.withColumn("draw", F.xxhash64(*examples.columns)).toArrow().sort_by("draw")
+    return pa.record_batch({name: table[name].combine_chunks() for name in examples.columns})

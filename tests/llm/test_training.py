@@ -14,7 +14,7 @@ def test_a_sample_keeps_its_bounds_takes_whole_texts_and_favours_rare_labels(spa
         return draw_sample(rows.drop("label"), rows.drop("text"), bound, seed=0)
 
     by_rows, by_bytes = drawn(1, SampleBound(200, 10**6)), drawn(5, SampleBound(1000, 20_050))
-    assert len(by_rows.rows) == 200 and by_rows == by_bytes
+    assert len(by_rows.rows) == 200 and by_rows.rows == by_bytes.rows
     assert {len(text) for text in by_rows.rows["text"].to_pylist()} == {100}
     assert Counter(by_rows.rows["label"].to_pylist())["rare"] >= 8
 
