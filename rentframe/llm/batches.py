@@ -67,7 +67,7 @@ def slices(batch: pa.RecordBatch, column: str, size: int = BATCH_BYTES) -> Itera
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
-    """The Arrow form of a Spark schema. To be called on the driver."""
+    """The Arrow form of a Spark schema. It needs the session, so tasks can't call it."""
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 

@@ -86,10 +86,10 @@ class SubwordClassifier:
         """The buckets of each word's subwords, and their bounds. A space marks either end of the word."""
         space, nothing = (pa.scalar(mark, vocabulary.type) for mark in (b" ", b""))
         data, bounds = flat_bytes(pc.binary_join_element_wise(space, vocabulary, space, nothing))
-        starts, lengths = np.arange(len(data))[:, None], np.arange(1, self.settings.longest_subword + 1)
-        fits = starts + lengths <= np.repeat(bounds[1:], np.diff(bounds))[:, None]
-        buckets = buckets_of(short_hashes(data, starts, lengths), self.settings.bucket_bits)
-        return buckets[fits], bounds_of(list_sums(fits.ravel(), bounds * len(lengths)))
+        starts, lengths = np.arange(len(data)), np.arange(1, self.settings.longest_subword + 1)
+        fits = lengths <= (np.repeat(bounds[1:], np.diff(bounds)) - starts)[:, None]
+        buckets = [buckets_of(short_hashes(data, starts, length), self.settings.bucket_bits) for length in lengths]
+        return np.stack(buckets, axis=1)[fits], bounds_of(list_sums(fits.ravel(), bounds * len(lengths)))
 
     def _descend(self, subwords: np.ndarray, sizes: np.ndarray, labels: np.ndarray, rate: float) -> None:
         """One step against the log loss of passages that have `sizes` of the `subwords` each."""

@@ -5,7 +5,8 @@ the shards that hold a bucket it probes. There the candidates of all tables are
 cosine, and the shards' best are merged in turn. An overfull bucket is split over shards that are all asked.
 
 Tables have the columns `vec_id` and `embedding`. A row takes no part if its id or vector is null, or the vector is
-zero, holds a null or non-finite number, or has another length than most candidates have. A repeated row counts once.
+zero, holds a null or non-finite number, or has another length than most candidates have. An id names one vector:
+of several rows with the same id, at most one is returned.
 """
 
 import logging

@@ -102,11 +102,11 @@ def chained(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     return mixed(hashes * _GOLDEN + following)
 
 
-def short_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    """A hash of each stretch of 1 to 8 bytes."""
+def short_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the 1 to 8 bytes from each start."""
     roomy = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes = np.ndarray(len(data) + 1, "<u8", roomy, strides=1)
-    return mixed(eight_bytes[starts] << np.asarray(64 - 8 * lengths, np.uint64))
+    return mixed(eight_bytes[starts] << np.uint64(64 - 8 * length))
 
 
 def buckets_of(hashes: np.ndarray, bits: int) -> np.ndarray:
