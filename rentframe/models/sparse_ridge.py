@@ -144,7 +144,7 @@ def _conjugate_gradients(
 
 
 def _solve_on_tables(sums: DataFrame, size: int, penalty: float) -> Fit:
-    """`_solve_in_memory` with a table row for each category. Only vectors of the dense terms reach the driver."""
+    """`_solve_in_memory` with a table row for each category. Only vectors of the dense terms are collected."""
 
     def summed(factor: str = "1") -> Column:
         return F.expr(f"array({', '.join(f'ifnull(sum({factor} * row[{at}]), 0)' for at in range(size))}) AS row")
