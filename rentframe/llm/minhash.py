@@ -37,11 +37,7 @@ class Banding:
 
     def hashes(self, texts: pa.Array, n: int, seed: int) -> pa.ListArray:
         """A 64-bit hash of each band of each text."""
-        words = split_words(pc.utf8_lower(texts))
-        tokens, starts, bounds = _windows(words.vocabulary_hashes()[words.indices], words.bounds, n)
-        ngrams = tokens[starts]
-        for shift in range(1, n):
-            ngrams = chained(ngrams, tokens[shift:][starts])
+        ngrams, bounds = _ngram_hashes(texts, n)
         ngrams, permuted = (ngrams >> np.uint64(32)).astype(np.uint32), np.empty(len(ngrams), np.uint32)
         multipliers = np.random.default_rng(seed).integers(1 << 32, size=(self.bands, self.rows), dtype=np.uint32) | 1
         hashes = np.tile(np.arange(1, self.bands + 1, dtype=np.uint64), (len(texts), 1))
@@ -51,6 +47,12 @@ class Banding:
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * self.bands, hashes.view(np.int64).ravel())
 
 
+def ngram_lists(texts: pa.Array, n: int) -> pa.ListArray:
+    """A 64-bit hash of each n-gram of each text."""
+    ngrams, bounds = _ngram_hashes(texts, n)
+    return pa.ListArray.from_arrays(bounds, ngrams.view(np.int64))
+
+
 def jaccard_similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
     """The exact similarity of the n-gram sets of the texts at each pair of different positions.
 
@@ -75,6 +77,15 @@ def jaccard_similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, n
     return shared / (sizes[left] + sizes[right] - shared)
 
 
+def _ngram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(pc.utf8_lower(texts))
+    tokens, starts, bounds = _windows(words.vocabulary_hashes()[words.indices], words.bounds, n)
+    ngrams = tokens[starts]
+    for shift in range(1, n):
+        ngrams = chained(ngrams, tokens[shift:][starts])
+    return ngrams, bounds
+
+
 def _windows(tokens: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens padded with 0, where each n-gram starts, and the texts' bounds. A shorter text is one n-gram."""
     counts = np.maximum(np.diff(bounds) - n + 1, 1)

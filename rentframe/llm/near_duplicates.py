@@ -3,8 +3,9 @@
 1. Identical texts become one node, which stands for all its copies.
 2. The nodes' band hashes are shuffled into buckets. Nodes that share no bucket are done, and their text never moves.
 3. Near copies share many buckets, so overlapping buckets are gathered at one venue, to which a text is sent once.
-4. A crowded venue is cut into tiles of bounded size. A tile verifies its candidate pairs on their full n-gram sets,
-   and returns only each node's number of links and one edge that keeps it connected.
+4. A crowded venue is rid of the texts that can have no link there, and cut into tiles of bounded size. A tile
+   verifies its candidate pairs on their full n-gram sets, and returns only each node's number of links and one edge
+   that keeps it connected.
 5. The classes are the connected components of those edges.
 
 A candidate pair is verified only once: at the venue of the first band that the two share. No bucket is capped, so
@@ -12,7 +13,7 @@ counting the links among k different texts that all resemble one another takes k
 the cluster. The classes alone take linear time even then, since texts known to be connected need not be compared.
 """
 
-from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from rentframe.functions.planning import computed_once
 from rentframe.llm.batches import doc_id, map_texts, staged_from_texts, text_hash, whole_text
 from rentframe.llm.components import connected_components
 from rentframe.llm.groups import precedence, with_least
-from rentframe.llm.minhash import Banding, jaccard_similarities
+from rentframe.llm.minhash import Banding, jaccard_similarities, ngram_lists
 from rentframe.operators.joins import Lookup
 from rentframe.sources.workspace import staged
 
@@ -70,13 +71,8 @@ def find_near_duplicates(
             F.first("bands").alias("bands"),
         )
     )
-    verified = partial(_verified, texts=texts, n=n, threshold=threshold)
-    venues = _Venues(staged(_guests(nodes)).withColumn("settled", F.lit(False)), side_rows)
-    if count_links or not venues.any_is_crowded():
-        links = verified(venues.all_tiles())
-    else:
-        around_pivots = verified(venues.pivot_tiles())
-        links = around_pivots.unionByName(verified(_Venues(venues.settled_by(around_pivots), side_rows).all_tiles()))
+    with_texts = _with_texts(staged(_guests(nodes)), texts)
+    links = _links(_Venues(with_texts.withColumn("settled", F.lit(False)), side_rows), n, threshold, count_links)
     classes = _classes(rows, nodes, links)
     return classes if count_links else classes.drop("n_links")
 
@@ -97,7 +93,7 @@ class _Venues:
             sides_for(F.col("settled")).alias("settled_sides"),
             F.max_by("node", F.struct(F.size("hosted"), "digest")).alias("pivot"),
         )
-        self._guests = guests
+        self._guests, self._side_rows = guests, side_rows
         self._crowded = Lookup(layouts.where("open_sides > 1 OR settled_sides > 0"), ["venue"])
 
     def any_is_crowded(self) -> bool:
@@ -119,12 +115,35 @@ class _Venues:
         crowds = self._dealt().where("open_sides > 1").withColumn("side", sides)
         return crowds.withColumns({"low_side": F.col("side"), "high_side": F.col("side")})
 
-    def settled_by(self, links: DataFrame) -> DataFrame:
-        """The guests, of whom those are settled that the links of the `pivot_tiles` connect with their pivot."""
+    def settled_by(self, links: DataFrame) -> Self:
+        """The venues, with those guests settled whom the links of the `pivot_tiles` connect with their pivot."""
         of_pivots = self._crowded.join(links, "left_semi", F.expr("node = pivot")).select("venue", "root").distinct()
         reached = Lookup(of_pivots, ["venue", "root"]).join(links, "left_semi")
         settled = reached.select("venue", "node", F.lit(True).alias("settled")).distinct()
-        return staged(self._guests.drop("settled").join(settled, ["venue", "node"], "left").fillna({"settled": False}))
+        guests = Lookup(settled, ["venue", "node"]).join(self._guests.drop("settled"))
+        return type(self)(guests.fillna({"settled": False}), self._side_rows)
+
+    def without_strangers(self, n: int, threshold: float) -> Self:
+        """The venues, less those guests of crowded ones who are sure to have no link there.
+
+        A guest's similarity to any other is at most the share of its n-grams that some other guest has too. This
+        disperses the crowds that gather around a common passage.
+        """
+        crowds = self._crowded.join(self._guests, "left_semi").select("venue", "node", "text")
+        strangers = (
+            map_texts(crowds, lambda batch: [ngram_lists(batch, n)], "ngrams array<long>")
+            .withColumn("ngrams", computed_once(F.array_distinct("ngrams")))
+            .withColumn("own", F.size("ngrams"))
+            .select("venue", "node", "own", F.explode("ngrams").alias("ngram"))
+            .groupBy("venue", "ngram")
+            .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("own").alias("own"))
+            .where("holders = 1")
+            .groupBy("venue", "node", "own")
+            .count()
+            .where(F.expr("(own - count) / own") < threshold)
+        )
+        staying = Lookup(strangers.select("venue", "node"), ["venue", "node"]).join(self._guests, "left_anti")
+        return type(self)(staying, self._side_rows)
 
     def _dealt(self) -> DataFrame:
         side = "IF(settled, open_sides, 0) + pmod(xxhash64(digest), IF(settled, settled_sides, open_sides))"
@@ -156,11 +175,24 @@ def _guests(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _verified(tiles: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
-    """Fetch the texts of the tiles' guests, and store what `_verify` makes of each tile."""
-    wanted = Lookup(tiles.select("digest").distinct(), ["digest"]).join(texts.select("digest", "text"), "left_semi")
-    filled = tiles.join(wanted.distinct(), "digest").select(*_TILE, "side", "node", "copies", "bands", "hosted", "text")
-    return staged(filled.groupBy(_TILE).applyInArrow(lambda tile: _verify(tile, n, threshold), _LINKS))
+def _with_texts(guests: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = Lookup(guests.select("digest").distinct(), ["digest"]).join(texts.select("digest", "text"), "left_semi")
+    return staged(guests.join(wanted.distinct(), "digest"))
+
+
+def _links(venues: _Venues, n: int, threshold: float, count_links: bool) -> DataFrame:
+    """What `_verify` makes of every tile that is needed."""
+
+    def verified(tiles: DataFrame) -> DataFrame:
+        by_tile = tiles.select(*_TILE, "side", "node", "copies", "bands", "hosted", "text").groupBy(_TILE)
+        return staged(by_tile.applyInArrow(lambda tile: _verify(tile, n, threshold), _LINKS))
+
+    if venues.any_is_crowded():
+        venues = venues.without_strangers(n, threshold)
+    if count_links or not venues.any_is_crowded():
+        return verified(venues.all_tiles())
+    around_pivots = verified(venues.pivot_tiles())
+    return around_pivots.unionByName(verified(venues.settled_by(around_pivots).all_tiles()))
 
 
 def _verify(tile: pa.Table, n: int, threshold: float) -> pa.Table:

@@ -70,15 +70,18 @@ def test_classes_are_the_same_without_counting_links(spark):
     assert sorted_rows(found.collect()) == sorted_rows([(*row[:2], *row[3:]) for row in brute_force(rows)])
 
 
-def test_the_class_of_a_crowd_takes_work_in_proportion_to_its_size(spark):
-    text, found = Author().text(60), []
+@pytest.mark.parametrize("are_near_copies", [True, False])
+def test_the_work_grows_in_proportion_to_a_crowd_with_a_common_passage(spark, are_near_copies):
+    passage, own_words, class_sizes = Author().text(60), 1 if are_near_copies else 8, []
 
     def rows_read(size):
-        crowd = documents(spark, [(number, f"{text} {number}") for number in range(size)])
-        classes = partial(find_near_duplicates, crowd, count_links=False, side_rows=2)
-        return sum(rows_read_by_task(spark, lambda: found.append(set(values(classes(), "class_size")))))
+        texts = [" ".join([passage, *(f"{number}.{at}" for at in range(own_words))]) for number in range(size)]
+        crowd = documents(spark, list(enumerate(texts)))
+        classes = partial(find_near_duplicates, crowd, count_links=not are_near_copies, side_rows=2)
+        return sum(rows_read_by_task(spark, lambda: class_sizes.extend(set(values(classes(), "class_size")))))
 
-    assert rows_read(1600) < 4.5 * rows_read(400) and found == [{1600}, {400}]
+    assert rows_read(1600) < 4.5 * rows_read(400)
+    assert class_sizes == ([1600, 400] if are_near_copies else [1, 1])
 
 
 def test_tables_without_any_candidates(spark):
