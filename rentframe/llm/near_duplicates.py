@@ -3,7 +3,7 @@
 1. Identical texts become one node, which stands for all its copies.
 2. The nodes' band hashes are shuffled into buckets. Nodes that share no bucket are done, and their text never moves.
 3. Near copies share many buckets, so overlapping buckets are gathered at one venue, to which a text is sent once.
-4. A crowded venue is rid of the texts that can have no link there, and cut into tiles of bounded size. A tile
+4. A crowded venue is rid of the pairs that are sure to be no link, and cut into tiles of bounded size. A tile
    verifies its candidate pairs on their full n-gram sets, and returns only each node's number of links and one edge
    that keeps it connected.
 5. The classes are the connected components of those edges.
@@ -33,6 +33,11 @@ from rentframe.sources.workspace import staged
 # A tile compares two sides, each of about `side_rows` texts and this many bytes at most.
 _SIDE_BYTES = 2 << 20
 
+# The camps of a venue's guests. Two aloof guests can't be linked and two settled ones are in one class already, so
+# only open guests are compared within their camp.
+_OPEN, _ALOOF, _SETTLED, _GONE = range(4)
+_SIDES = {_OPEN: "open_sides", _ALOOF: "aloof_sides", _SETTLED: "settled_sides"}
+
 _TILE = ["venue", "low_side", "high_side"]
 _LINKS = "venue long, node long, root long, links long"
 
@@ -72,16 +77,13 @@ def find_near_duplicates(
         )
     )
     with_texts = _with_texts(staged(_guests(nodes)), texts)
-    links = _links(_Venues(with_texts.withColumn("settled", F.lit(False)), side_rows), n, threshold, count_links)
+    links = _links(_Venues(with_texts.withColumn("camp", F.lit(_OPEN)), side_rows), n, threshold, count_links)
     classes = _classes(rows, nodes, links)
     return classes if count_links else classes.drop("n_links")
 
 
 class _Venues:
-    """The guests of each venue, dealt into sides: first the open ones, then those `settled` in one class already.
-
-    A tile is two sides, or one side against itself. Two settled sides need no tile.
-    """
+    """The guests of each venue, dealt into sides camp by camp. A tile is two sides, or an open side on its own."""
 
     def __init__(self, guests: DataFrame, side_rows: int):
         def sides_for(members: Column) -> Column:
@@ -89,48 +91,48 @@ class _Venues:
             return F.ceil(F.greatest(F.count_if(members) / side_rows, size / _SIDE_BYTES))
 
         layouts = guests.groupBy("venue").agg(
-            sides_for(~F.col("settled")).alias("open_sides"),
-            sides_for(F.col("settled")).alias("settled_sides"),
-            F.max_by("node", F.struct(F.size("hosted"), "digest")).alias("pivot"),
+            *[sides_for(F.col("camp") == camp).alias(name) for camp, name in _SIDES.items()],
+            F.max_by("node", F.struct(-F.col("camp"), F.size("hosted"), "digest")).alias("pivot"),
         )
         self._guests, self._side_rows = guests, side_rows
-        self._crowded = Lookup(layouts.where("open_sides > 1 OR settled_sides > 0"), ["venue"])
+        self._crowded = Lookup(layouts.where("open_sides > 1 OR aloof_sides + settled_sides > 0"), ["venue"])
 
     def any_is_crowded(self) -> bool:
-        return self._crowded.measure(F.count("*"))[0] > 0
+        return self._crowded.measure(F.expr("count_if(open_sides > 1)"))[0] > 0
 
     def all_tiles(self) -> DataFrame:
-        """Each guest once for every side that its own side has to meet."""
+        """Each guest once for every side that it has to meet: all of them, or those outside its camp."""
         return (
             self._dealt()
-            .withColumn("meets", F.expr("open_sides + IF(settled, 0, settled_sides)"))
+            .withColumn("spared", F.expr(f"IF(camp = {_OPEN}, 0, own_sides)"))
+            .withColumn("meets", F.expr("open_sides + aloof_sides + settled_sides - spared"))
             .where("meets > 0")
             .withColumn("other", F.expr("explode(sequence(0, meets - 1))"))
+            .withColumn("other", F.expr("IF(other < first_side, other, other + spared)"))
             .withColumns({"low_side": F.least("side", "other"), "high_side": F.greatest("side", "other")})
         )
 
     def pivot_tiles(self) -> DataFrame:
-        """Each side of a crowded venue on its own, joined by the venue's pivot: the guest in the most buckets."""
+        """Each open side of a crowded venue on its own, joined by the pivot: the open guest in the most buckets."""
         sides = F.expr("explode(IF(node = pivot, sequence(0, open_sides - 1), array(side)))")
-        crowds = self._dealt().where("open_sides > 1").withColumn("side", sides)
+        crowds = self._dealt().where(f"open_sides > 1 AND camp = {_OPEN}").withColumn("side", sides)
         return crowds.withColumns({"low_side": F.col("side"), "high_side": F.col("side")})
 
     def settled_by(self, links: DataFrame) -> Self:
         """The venues, with those guests settled whom the links of the `pivot_tiles` connect with their pivot."""
         of_pivots = self._crowded.join(links, "left_semi", F.expr("node = pivot")).select("venue", "root").distinct()
         reached = Lookup(of_pivots, ["venue", "root"]).join(links, "left_semi")
-        settled = reached.select("venue", "node", F.lit(True).alias("settled")).distinct()
-        guests = Lookup(settled, ["venue", "node"]).join(self._guests.drop("settled"))
-        return type(self)(guests.fillna({"settled": False}), self._side_rows)
+        return self._with_moves(reached.select("venue", "node", F.lit(_SETTLED).alias("moves_to")).distinct())
 
-    def without_strangers(self, n: int, threshold: float) -> Self:
-        """The venues, less those guests of crowded ones who are sure to have no link there.
+    def sifted(self, n: int, threshold: float) -> Self:
+        """The venues, with the crowds dispersed that gather around a common passage.
 
-        A guest's similarity to any other is at most the share of its n-grams that some other guest has too. This
-        disperses the crowds that gather around a common passage.
+        Let s be the share of a guest's n-grams that some other guest has too. Its similarity to any other is at
+        most s, so below the threshold it leaves. Two guests' similarity is at most the larger s / (2 - s), so
+        those for whom that is below the threshold are aloof.
         """
         crowds = self._crowded.join(self._guests, "left_semi").select("venue", "node", "text")
-        strangers = (
+        return self._with_moves(
             map_texts(crowds, lambda batch: [ngram_lists(batch, n)], "ngrams array<long>")
             .withColumn("ngrams", computed_once(F.array_distinct("ngrams")))
             .withColumn("own", F.size("ngrams"))
@@ -139,16 +141,24 @@ class _Venues:
             .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("own").alias("own"))
             .where("holders = 1")
             .groupBy("venue", "node", "own")
-            .count()
-            .where(F.expr("(own - count) / own") < threshold)
+            .agg(F.count("*").alias("private"))
+            .where(F.expr("(own - private) / (own + private)") < threshold)
+            .withColumn("moves_to", F.when(F.expr("(own - private) / own") < threshold, _GONE).otherwise(_ALOOF))
         )
-        staying = Lookup(strangers.select("venue", "node"), ["venue", "node"]).join(self._guests, "left_anti")
-        return type(self)(staying, self._side_rows)
+
+    def _with_moves(self, moves: DataFrame) -> Self:
+        moved = Lookup(moves.select("venue", "node", "moves_to"), ["venue", "node"]).join(self._guests)
+        guests = moved.withColumn("camp", F.coalesce("moves_to", "camp")).drop("moves_to")
+        return type(self)(guests.where(F.col("camp") != _GONE), self._side_rows)
 
     def _dealt(self) -> DataFrame:
-        side = "IF(settled, open_sides, 0) + pmod(xxhash64(digest), IF(settled, settled_sides, open_sides))"
-        laid_out = self._crowded.join(self._guests).fillna({"open_sides": 1, "settled_sides": 0})
-        return laid_out.withColumn("side", F.expr(side))
+        return (
+            self._crowded.join(self._guests)
+            .fillna({"open_sides": 1, "aloof_sides": 0, "settled_sides": 0})
+            .withColumn("own_sides", F.get(F.array(*_SIDES.values()), "camp"))
+            .withColumn("first_side", F.expr("get(array(0, open_sides, open_sides + aloof_sides), camp)"))
+            .withColumn("side", F.expr("first_side + pmod(xxhash64(digest), own_sides)"))
+        )
 
 
 def _digest() -> Column:
@@ -188,7 +198,7 @@ def _links(venues: _Venues, n: int, threshold: float, count_links: bool) -> Data
         return staged(by_tile.applyInArrow(lambda tile: _verify(tile, n, threshold), _LINKS))
 
     if venues.any_is_crowded():
-        venues = venues.without_strangers(n, threshold)
+        venues = venues.sifted(n, threshold)
     if count_links or not venues.any_is_crowded():
         return verified(venues.all_tiles())
     around_pivots = verified(venues.pivot_tiles())
