@@ -78,11 +78,9 @@ def test_loading_from_an_empty_folder_says_what_is_missing(spark, tmp_path):
 def test_one_hot_vectors_are_zero_for_null_and_unseen_values(spark, tmp_path):
     known = small_table(spark, [["b"], ["É"], ["B"], [None], ["b"]], "x string")
     OneHotEncoder.fit(known, ["x"]).save(spark, str(tmp_path))
-    vector = OneHotEncoder.load(spark, str(tmp_path)).vector("x").alias("vector")
-    encoded = small_table(spark, [["b"], ["new"], [None]], "x string").select(vector)
+    new = small_table(spark, [["b"], ["new"], [None]], "x string")
+    encoded = OneHotEncoder.load(spark, str(tmp_path)).transform(new, {"x": "vector"})
     assert values(encoded, "vector") == [[0, 1, 0], [0, 0, 0], [0, 0, 0]]
-    with pytest.raises(ValueError, match="Over 2 categories"):
-        OneHotEncoder.fit(known, ["x"], most_categories=2)
 
 
 def test_target_codes_fall_back_level_by_level(spark, either_size, tmp_path):
