@@ -3,7 +3,7 @@
 The model is never pruned, collected or broadcast. Texts are turned into blocks of about a million tokens. Each block
 sends its distinct n-grams, with its own counts, to the tasks that own them by hash, and is answered with their
 counts in the whole corpus. From these it builds the part of the backoff automaton that its texts can reach.
-However frequent an n-gram is, its owner hears of it once per block.
+However frequent an n-gram and however large the corpus, a task holds about one block's worth; see `count_exchange`.
 
 N-grams are known by 64-bit hashes. Of a trillion distinct ones, about one in 20 million shares its count with another.
 """
@@ -11,30 +11,30 @@ N-grams are known by 64-bit hashes. Of a trillion distinct ones, about one in 20
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rentframe.llm.backoff_automaton import END, BackoffAutomaton, NGramTrie, Smoothing
 from rentframe.llm.batches import doc_id, slices, whole_text
-from rentframe.llm.words import bounds_of, list_sums, padded, split_words
+from rentframe.llm.count_exchange import QUESTIONS, ask, counts_told, exchange, packed, steps, unpacked
+from rentframe.llm.words import list_sums, padded, split_words
 from rentframe.operators.joins import shuffle_partitions
 from rentframe.sources.workspace import staged
 
 _BLOCKS = "doc_ids array<long>, held_out array<boolean>, tokens binary, word_hashes binary"
-_QUESTIONS = "owner long, block long, hashes binary, counts binary"
-_ANSWERS = "owner long, block long, counts binary, owned_tokens long, owned_words long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
 
+# Words are counted apart from longer n-grams, since the model needs their number.
+_WORDS, _LONGER = range(2)
+
 _OWNERS_PER_TASK = 4
 
 
@@ -44,6 +44,7 @@ def score_texts(
     order: int = 2,
     smoothing: Smoothing | None = None,
     block_bytes: int = 8 << 20,
+    fan_in: int = 4096,
 ) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for each row.
 
@@ -51,21 +52,23 @@ def score_texts(
     are the words between ASCII white space, with A-Z lowered, and then an end token, which is all that a null or
     empty text has. `score` is the text's log10 probability under the model of this `order`, and `base_score` that
     under its word frequencies alone. With nothing to learn from, all tokens are unknown and both scores are 0.
+
+    No score depends on `block_bytes`, or on `fan_in`, the number of blocks whose counts meet in one task.
     """
-    if order < 1:
-        raise ValueError("A model's order is at least 1")
+    if order < 1 or fan_in < 2:
+        raise ValueError("A model's order is at least 1, and the fan-in at least 2")
     is_held_out = F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out")
     blocks = staged(
         docs.select(doc_id(), is_held_out, whole_text())
         .mapInArrow(partial(_into_blocks, size=block_bytes), _BLOCKS)
         .withColumn("block", F.monotonically_increasing_id())
     )
-    owners = max(blocks.count() * max(order - 1, 1), _OWNERS_PER_TASK * shuffle_partitions(docs.sparkSession))
-    questions = blocks.mapInArrow(partial(_ask, order=order, owners=owners), _QUESTIONS)
-    answers = staged(questions.groupBy("owner").applyInArrow(lambda asked: _answer(asked, owners), _ANSWERS))
-    tokens, words = answers.selectExpr("ifnull(sum(owned_tokens), 0)", "ifnull(sum(owned_words), 0)").first()
-    model = _Model(order, owners, tokens, words, smoothing or Smoothing())
-    replies = answers.select("block", "owner", "counts").groupBy("block")
+    senders, lengths = blocks.count(), max(order - 1, 1)
+    owners = min(max(senders * lengths, _OWNERS_PER_TASK * shuffle_partitions(docs.sparkSession)), fan_in * lengths)
+    totals = exchange(blocks.mapInArrow(partial(_ask, order=order, owners=owners), QUESTIONS), senders, owners, fan_in)
+    tokens, words = totals.census.where(F.col("kind") == _WORDS).drop("kind").first() or (0, 0)
+    model = _Model(order, tokens, words, smoothing or Smoothing())
+    replies = totals.answers.groupBy("sender")
     return blocks.groupBy("block").cogroup(replies).applyInArrow(lambda block, told: model.score(block, told), _SCORES)
 
 
@@ -80,10 +83,10 @@ class _Block:
 
     @classmethod
     def read(cls, rows: pa.RecordBatch | pa.Table, at: int) -> Self:
-        tokens = _unpacked(rows["tokens"][at]).astype(np.int32)
+        tokens = unpacked(rows["tokens"][at]).astype(np.int32)
         bounds = np.append(0, np.flatnonzero(tokens == END) + 1)
         held_out = rows["held_out"][at].values.to_numpy(zero_copy_only=False)
-        return cls(tokens, np.cumsum(_unpacked(rows["word_hashes"][at])), bounds, held_out)
+        return cls(tokens, np.cumsum(unpacked(rows["word_hashes"][at])), bounds, held_out)
 
     def ngrams(self, order: int) -> NGramTrie:
         return NGramTrie(self.tokens, np.repeat(~self.held_out, np.diff(self.bounds)), self.word_hashes, order)
@@ -94,7 +97,6 @@ class _Model:
     """All that the blocks need to know of the model besides the counts of their own n-grams."""
 
     order: int
-    owners: int
     tokens: int
     words: int
     smoothing: Smoothing
@@ -103,8 +105,7 @@ class _Model:
         block = _Block.read(stored, 0)
         trie = block.ngrams(self.order)
         counts = np.zeros(len(trie.hashes), np.int64)
-        for (_, nodes), answer in zip(_by_owner(trie, self.owners), answers.sort_by("owner")["counts"], strict=True):
-            counts[nodes] = _unpacked(answer)
+        counts[np.concatenate(list(_by_hash(trie).values()))] = counts_told(answers)
         weights = BackoffAutomaton(trie, counts, self.tokens, self.words, self.smoothing).traverse(block.tokens)
         word_counts = counts[trie.levels[0]]
         word_weights = np.log10(self.smoothing.word_probabilities(word_counts, self.tokens, self.words))
@@ -133,77 +134,22 @@ def _into_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(part)], part["doc_id"]),
                     "held_out": pa.ListArray.from_arrays([0, len(part)], part["held_out"]),
-                    "tokens": [_packed(tokens)],
-                    "word_hashes": [_packed(_steps(np.insert(hashes[ranking], END, xxh3_64_intdigest(b""))))],
+                    "tokens": [packed(tokens)],
+                    "word_hashes": [packed(steps(np.insert(hashes[ranking], END, xxh3_64_intdigest(b""))))],
                 }
             )
 
 
-def _by_owner(trie: NGramTrie, owners: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each owner's nodes, in the order of their hashes. The first `owners` own words, and as many more the rest."""
-    words = trie.levels[0]
-    for first_owner, part in ((0, words), (owners, slice(words.stop, None))):
-        nodes = part.start + np.argsort(trie.hashes[part])
-        owner = (trie.hashes[nodes] >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)
-        changes = np.flatnonzero(np.diff(owner.astype(np.int64), prepend=-1, append=-1))
-        for start, stop in pairwise(changes):
-            yield first_owner + int(owner[start]), nodes[start:stop]
+def _by_hash(trie: NGramTrie) -> dict[int, np.ndarray]:
+    """The nodes of each kind, in the order of their hashes."""
+    kinds = {_WORDS: trie.levels[0], _LONGER: slice(trie.levels[0].stop, None)}
+    return {kind: nodes.start + np.argsort(trie.hashes[nodes]) for kind, nodes in kinds.items()}
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, owners: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, block in enumerate(batch["block"].to_pylist()):
             trie = _Block.read(batch, at).ngrams(order)
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {
-                        "owner": owner,
-                        "block": block,
-                        "hashes": _packed(_steps(trie.hashes[nodes])),
-                        "counts": _packed(trie.counts[nodes]),
-                    }
-                    for owner, nodes in _by_owner(trie, owners)
-                ]
-            )
-
-
-def _answer(questions: pa.Table, word_owners: int) -> pa.Table:
-    """Sum one owner's counts and tell each block those that it asked for. The first row carries its word totals."""
-    hashes = [np.cumsum(_unpacked(steps)) for steps in questions["hashes"]]
-    _, ngram = np.unique(np.concatenate(hashes), return_inverse=True)
-    totals = np.bincount(ngram, np.concatenate([_unpacked(counts) for counts in questions["counts"]])).astype(np.int64)
-    owned = np.zeros((2, len(questions)), np.int64)
-    if questions["owner"][0].as_py() < word_owners:
-        owned[:, 0] = totals.sum(), np.count_nonzero(totals)
-    asked = pairwise(bounds_of([len(part) for part in hashes]))
-    return pa.table(
-        {
-            "owner": questions["owner"],
-            "block": questions["block"],
-            "counts": [_packed(totals[ngram[start:stop]]) for start, stop in asked],
-            "owned_tokens": owned[0],
-            "owned_words": owned[1],
-        }
-    )
-
-
-def _steps(hashes: np.ndarray) -> np.ndarray:
-    """Differences modulo 2 ** 64, which a cumulative sum undoes."""
-    return np.diff(hashes, prepend=np.uint64(0))
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    """Unsigned numbers, compressed byte place by byte place, since the high bytes of small ones are nearly all 0."""
-    width = max(-(-int(numbers.max()).bit_length() // 8), 1)
-    places = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=places.size)
-    parts = [stream.compress(place.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for place in places]
-    return b"".join([bytes([width]), *parts, stream.flush()])
-
-
-def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
-    content = packed.as_py()
-    places = np.frombuffer(zstandard.decompress(content[1:]), np.uint8).reshape(content[0], -1)
-    numbers = np.zeros((places.shape[1], 8), np.uint8)
-    numbers[:, : len(places)] = places.T
-    return numbers.view("<u8").ravel()
+            for kind, nodes in _by_hash(trie).items():
+                if len(nodes):
+                    yield pa.RecordBatch.from_pylist(ask(block, kind, trie.hashes[nodes], trie.counts[nodes], owners))

@@ -48,6 +48,14 @@ def test_scores_follow_the_definition_however_the_blocks_fall(spark, order):
     assert_same_rows(rows_of(scores), brute_force(rows, lambda doc_id: doc_id is not None and doc_id % 4 == 0, order))
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_counts_that_pass_through_relays_give_the_same_scores(spark, order):
+    author = Author()
+    rows = [(number, author.text(number % 90)) for number in range(200)] + ODD_ROWS
+    scores = score_texts(documents(spark, rows), F.col("doc_id") % 4 == 0, order, block_bytes=4000, fan_in=3)
+    assert_same_rows(rows_of(scores), brute_force(rows, lambda doc_id: doc_id is not None and doc_id % 4 == 0, order))
+
+
 def test_the_probabilities_out_of_every_state_sum_to_one():
     training = np.append(np.random.default_rng(0).integers(0, 4, 60), END)
     unknown = 4
