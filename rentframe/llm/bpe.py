@@ -16,9 +16,10 @@ from typing import Self
 import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from rentframe.llm.batches import Shipped, doc_id, map_texts, whole_text
 from rentframe.llm.chunk_cache import SPLIT_PATTERN, ChunkCache
@@ -94,11 +95,17 @@ class BytePairCodec:
         return parts == pair
 
     def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        split, encode = regex.compile(SPLIT_PATTERN).findall, self.encode_piece
+        encode = self.encode_piece
         return [
-            [token for piece in split(chunk) for token in encode(piece.encode().decode("latin-1"))] for chunk in chunks
+            [token for piece, _ in pieces for token in encode(piece.encode().decode("latin-1"))]
+            for pieces in map(self._splitter.pre_tokenize_str, chunks)
         ]
 
+    @cached_property
+    def _splitter(self) -> Split:
+        """Pattern engines differ in their version of Unicode. This one has the same letters and digits as tiktoken."""
+        return Split(Regex(SPLIT_PATTERN), "isolated")
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()

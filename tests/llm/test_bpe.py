@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import sys
 from functools import cache
 from pathlib import Path
 
@@ -42,6 +43,17 @@ def test_any_mixture_of_characters_gives_the_same_ids_and_comes_back(vocabulary,
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_letters_and_digits_are_told_apart_alike_all_over_unicode():
+    # In this vocabulary a character merges with the a or the 1 before it only if the two fall in one piece.
+    spellings = [before + bytes([byte]) for before in (b"", b"a", b"1") for byte in range(256)]
+    ranks = {spelling: rank for rank, spelling in enumerate(spellings)}
+    oracle = tiktoken.Encoding("pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 61)]
+    texts = [f"a{character} 1{character}" for character in map(chr, codes)]
+    encoded = zip(texts, BytePairCodec(ranks).encode(pa.array(texts)).to_pylist(), strict=True)
+    assert [text for text, ids in encoded if ids != oracle.encode_ordinary(text)] == []
+
+
 @pytest.mark.parametrize("alphabet", ["a", "ab", "-", "=-", "01", "etaoinsh"])
 def test_one_very_long_piece(alphabet):
     codec, oracle = codec_and_oracle()
