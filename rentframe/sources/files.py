@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# How the names of a table's data files, of its markers and notes, and of the checksums of both begin.
+_TABLE_FILES = ("part-", "_", ".part-", "._")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -34,6 +37,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless `path` is free or holds just an earlier table. Spark would replace whatever is there."""
+    foreign = [name for name in names_in(spark, path) if not name.startswith(_TABLE_FILES)]
+    if foreign:
+        raise FileExistsError(f"{path} is not replaced, because {min(foreign)} is no part of a table that Spark wrote")
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The bytes of all files under a folder."""
     file_system, location = _resolve(spark, folder)

@@ -33,7 +33,8 @@ def stream_table(
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as Parquet, replacing earlier output, and return the stored table."""
+    """Write `df` as Parquet, replacing earlier output but nothing else, and return the stored table."""
+    files.check_replaceable(df.sparkSession, path)
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -8,7 +8,8 @@ from rentframe.plans.analysis import Analysis
 from rentframe.plans.features import write_features
 from rentframe.plans.profile import write_profile_report
 from rentframe.queries.inputs import stored_clean_table
-from rentframe.sources.tables import read_table
+from rentframe.sources.csv_files import write_csv
+from rentframe.sources.tables import read_table, write_table
 from rentframe.sources.workspace import new_folder, shared_folder, staged
 from tests.support import assert_as_stated, rows_of
 
@@ -38,6 +39,18 @@ def test_features_are_stored_with_the_counts_of_their_flag(spark, awkward_data,
     assert rows_of(counts) == rows_of(features.groupBy("luxuryamenities").count())
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_an_output_replaces_an_earlier_table_but_no_other_file(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    leave_stale_table(spark, tmp_path / "table")
+    for mistyped in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(1), str(mistyped))
+    assert notes.read_text() == "keep"
+    assert rows_of(write(spark.range(1), f"{tmp_path}/table")) == [(0,)]
+
+
 def test_everything_goes_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     assert new_folder(spark, "x").startswith(named) and new_folder(spark, "x") != new_folder(spark, "x")
