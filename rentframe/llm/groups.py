@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rentframe.operators.joins import shuffle_partitions
+from rentframe.operators.joins import Lookup, shuffle_partitions
+from rentframe.operators.ordering import group_rows_per_task
+from rentframe.sources.workspace import checkpointed
 
 _SLICES_PER_TASK = 4
 
@@ -18,27 +20,35 @@ def precedence(row: str) -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id"), F.col(row).alias("row"))
 
 
-def with_total_before(rows: DataFrame, group: str, weight: Column, order: Sequence[str], seed: int = 0) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, group: str, weight: Column, order: Sequence[str], spread_by: str, seed: int = 0
+) -> DataFrame:
     """Add `before`: the sum of `weight` over the earlier rows of the row's group, which may not be null.
 
     Rows follow one another by a seeded hash of the `order` columns, so each group is shuffled repeatably. The
     hash's leading bits cut a group into even slices; a task sums within a slice, and only the slices' totals
-    meet. `rows` is read twice.
+    meet. Rows that tie in `order` can overfill a slice. Such a slice is dealt into parts by the column `spread_by`,
+    which differs between all rows, and that changes the order within it alone. Pass stored rows: they are read again.
     """
     bits = (_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
-    draw = F.xxhash64(F.lit(seed), *order)
-    sliced = rows.withColumn("_slice", F.shiftright(draw, 64 - bits))
-    earlier_slices = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(group, "_slice").orderBy(draw, *order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(group, "_slice")
-        .agg(F.sum(weight).alias("_total"))
-        .select(group, "_slice", F.zeroifnull(F.sum("_total").over(earlier_slices)).alias("_offset"))
-    )
+    draw, part = F.xxhash64(F.lit(seed), *order), [group, "_slice", "_part"]
+    sliced = rows.withColumns({"_slice": F.shiftright(draw, 64 - bits), "_part": F.lit(0)})
+    totals = checkpointed(sliced.groupBy(part).agg(F.sum(weight).alias("_total"), F.count("*").alias("_rows")))
+    if not (overfull := _overfull_slices(totals, group, slices=1 << bits)).isEmpty():
+        dealt = F.zeroifnull(F.pmod(F.xxhash64(spread_by), F.col("_parts")))
+        sliced = Lookup(overfull, [group, "_slice"]).join(sliced).withColumn("_part", dealt).drop("_parts")
+        totals = sliced.groupBy(part).agg(F.sum(weight).alias("_total"))
+
+    def earlier(values: Column, window: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    in_earlier_parts = earlier(F.col("_total"), Window.partitionBy(group).orderBy("_slice", "_part"))
+    # Without the hint, Spark may take the rows to their offsets, which lie in one task per group.
+    offsets = totals.select(*part, in_earlier_parts.alias("_offset")).hint("shuffle_hash")
     return (
-        sliced.join(offsets, [group, "_slice"])
-        .withColumn("before", F.col("_offset") + F.zeroifnull(F.sum(weight).over(earlier_rows)))
-        .drop("_slice", "_offset")
+        sliced.join(offsets, part)
+        .withColumn("before", F.col("_offset") + earlier(weight, Window.partitionBy(part).orderBy(draw, *order)))
+        .drop("_slice", "_part", "_offset")
     )
 
 
@@ -57,3 +67,10 @@ def with_least(rows: DataFrame, key: str, value: str, spread_by: str, min_rows:
         .where(F.col("_rows") >= min_rows)
     )
     return salted.join(answers, [key, "_salt"]).drop("_salt", "_rows")
+
+
+def _overfull_slices(totals: DataFrame, group: str, slices: int) -> DataFrame:
+    """The slices with more rows than suit a task and over twice their share, and how many `_parts` each needs."""
+    share = F.sum("_rows").over(Window.partitionBy(group)) / slices
+    capacity = F.greatest(2 * share, F.lit(max(group_rows_per_task(totals.sparkSession), 1)))
+    return totals.select(group, "_slice", F.ceil(F.col("_rows") / capacity).alias("_parts")).where("_parts > 1")

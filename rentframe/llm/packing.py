@@ -101,7 +101,7 @@ def pack(
     shipped, id_type = Shipped(docs.sparkSession, tokenizer), tokenizer.id_type
     texts = docs.select(doc_id(), F.col("source").cast("string").alias("source"), text_hash(), whole_text())
     tokenised = map_texts(texts, lambda batch: shipped.value.encode(batch), "doc_tokens long, ids binary")
-    encoded = staged_from_texts(tokenised)
+    encoded = staged_from_texts(tokenised.withColumn("serial", F.monotonically_increasing_id()))
     sources = sorted(shares) if shares else _large_sources(encoded)
     queued = encoded.withColumn("queue", _queue(sources))
     tokens = dict(queued.groupBy("queue").sum("doc_tokens").collect())
@@ -114,8 +114,9 @@ def pack(
             for part in slices(batch, "ids"):
                 yield pa.record_batch(_pieces(part, schedule, id_type), schema=schema)
 
-    placed = with_total_before(queued, "queue", F.col("doc_tokens"), ["doc_id", "text_hash", "source"], seed)
-    return placed.mapInArrow(cut, _PIECES)
+    order = ["doc_id", "text_hash", "source"]
+    placed = with_total_before(queued, "queue", F.col("doc_tokens"), order, spread_by="serial", seed=seed)
+    return placed.drop("serial").mapInArrow(cut, _PIECES)
 
 
 def assemble_windows(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:

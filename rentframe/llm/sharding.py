@@ -43,11 +43,11 @@ def shard_of(key: Column, shards: int) -> Column:
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", carry: Sequence[Column] = ()) -> DataFrame:
     """(key, *carry, shard, slot) for each row. Slots count the rows of a shard from 0, in a shuffled order.
 
-    Rows with the same key, or with none, share a shard and take neighbouring slots.
+    Rows with the same key, or with none, share a shard. However many they are, no task has to number them all.
     """
     keyed = rows.select(column(key).alias("key"), F.struct(column(key), *carry).alias("row"))
-    located = keyed.withColumn("shard", shard_of(F.col("key"), shards))
-    numbered = with_total_before(checkpointed(located), "shard", F.lit(1), order=["key"])
+    located = keyed.withColumns({"shard": shard_of(F.col("key"), shards), "serial": F.monotonically_increasing_id()})
+    numbered = with_total_before(checkpointed(located), "shard", F.lit(1), order=["key"], spread_by="serial")
     return numbered.select("row.*", "shard", F.col("before").alias("slot"))
 
 

@@ -65,7 +65,7 @@ def test_written_shards_hold_whole_rows(spark, tmp_path):
 def test_a_group_with_all_rows_is_spread_over_the_tasks(spark, as_if_large):
     rows = spark.range(40_000).withColumn("key", F.expr("id DIV 40000"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
-        numbered, least = with_total_before(rows, "key", F.lit(1), ["id"]), with_least(rows, "key", "id", "id")
+        numbered, least = with_total_before(rows, "key", F.lit(1), ["id"], "id"), with_least(rows, "key", "id", "id")
         assert sorted(values(numbered, "before")) == list(range(40_000)) and set(values(least, "least")) == {0}
         for result in (numbered.where("before >= 0"), least.where("least = 0")):
             assert max(values(result.groupBy(F.spark_partition_id()).count(), "count")) < 8_000
