@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from rentframe.functions.names import existing, name_at, quoted
+from rentframe.functions.names import existing, name_at, names_of_type, quoted
 from rentframe.functions.numbers import percent, total
 from rentframe.operators.quantiles import QUARTILES, GroupedValues
 from rentframe.operators.selection import without_nan
@@ -56,6 +56,13 @@ def flag_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return Profile.of(df.selectExpr(*short)).flags()
 
 
+def describe(df: DataFrame) -> DataFrame:
+    """`Profile.describe` on its own, for a stored table. Its numbers are bucketed, and never counted one by one."""
+    numeric = names_of_type(df, NumericType)
+    categories = value_counts(df, [name for name in df.columns if name not in numeric])
+    return Profile(categories, df.schema.fields).describe(GroupedValues.of_columns(df, numeric))
+
+
 class Profile:
     """The stored value counts of a table, from which all of its summaries are read without another scan."""
 
@@ -104,11 +111,12 @@ class Profile:
             "max(n_raw) AS n_rows", "max(n_rows) AS n_distinct", "max(n_raw - n_rows) AS n_duplicates"
         )
 
-    def describe(self) -> DataFrame:
+    def describe(self, numbers: GroupedValues | None = None) -> DataFrame:
         """A row per column, with null for the measures that don't apply to it.
 
         Numeric columns get the mean, deviation, extremes and exact quartiles. The others, booleans among them,
-        get the number of distinct values and the most frequent one, the smallest in a tie.
+        get the number of distinct values and the most frequent one, the smallest in a tie. `numbers` are the
+        values of the numeric columns, if the profile has no counts of them.
         """
         is_category = "value IS NOT NULL AND number IS NULL"
         counted = self._per_column(
@@ -117,10 +125,14 @@ class Profile:
             top_value=F.expr(f"min_by(value, struct(-n, value)) FILTER (WHERE {is_category})"),
             top_count=F.expr(f"max(n) FILTER (WHERE {is_category})"),
         ).withColumn("n_unique", F.expr("IF(is_numeric, NULL, n_unique)"))
-        numbers = GroupedValues(self._counts.selectExpr("column_name", "number value", "n weight"), ["column_name"])
-        measures = numbers.moments().drop("n").join(numbers.quantiles(QUARTILES).drop("n"), "column_name")
+        if numbers is None:
+            weighted = self._counts.selectExpr("column_name", "number value", "n weight")
+            numbers = GroupedValues(weighted, ["column_name"])
+        moments = numbers.labelled(numbers.moments()).withColumnRenamed("n", "n_numbers")
+        measures = moments.join(numbers.quantiles(QUARTILES).drop("n"), "column_name")
+        count = F.coalesce("n_numbers", "n").alias("n")
         return counted.join(measures, "column_name", "left").select(
-            "column_name", "n", *_NUMERIC_MEASURES, "n_unique", "top_value", "top_count"
+            "column_name", count, *_NUMERIC_MEASURES, "n_unique", "top_value", "top_count"
         )
 
     def flags(self) -> DataFrame:

@@ -11,7 +11,7 @@ from rentframe.operators import association, categories, distributions, impact,
 from rentframe.operators.cleaning import add_any_flag
 from rentframe.operators.distributions import View, in_views
 from rentframe.operators.preprocessing import log_transform
-from rentframe.operators.profiling import Profile
+from rentframe.operators.profiling import describe
 from rentframe.operators.quantiles import GroupedValues
 from rentframe.plans import rental
 from rentframe.plans.cleaning import read_clean_csv
@@ -64,7 +64,7 @@ class Analysis:
 
     def describe_clean(self) -> DataFrame:
         """Summary statistics of every column but the id."""
-        return Profile.of(self._ads.drop(rental.ROW_ID)).describe()
+        return describe(self._ads.drop(rental.ROW_ID))
 
     def correlation_matrix(self) -> DataFrame:
         """Correlations of the numeric features and the rent as they are, which outliers all but erase."""

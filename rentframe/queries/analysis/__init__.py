@@ -33,7 +33,7 @@ def analyse_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every column of the clean table, with flags as categories."""
-    return Analysis(clean_table(spark, data_dir)).describe_clean()
+    return Analysis(stored_clean_table(spark, data_dir)).describe_clean()
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from rentframe.plans.profile import write_profile_report
 from rentframe.plans.rental import HOLDOUT_ID, RAW_CATEGORICALS, ROW_ID
 from rentframe.queries.inputs import distinct_ads
 from rentframe.sources.tables import read_table
-from rentframe.sources.workspace import new_folder
+from rentframe.sources.workspace import new_folder, staged
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every raw column, after removing repeats."""
-    return Profile.of(distinct_ads(spark, data_dir).drop(ROW_ID)).describe()
+    return profiling.describe(staged(distinct_ads(spark, data_dir).drop(ROW_ID)))
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rentframe.operators import association, categories, distributions, impact, maps
 from rentframe.operators.distributions import View
-from rentframe.operators.profiling import Profile, flag_profile
+from rentframe.operators.profiling import Profile, describe, flag_profile
 from rentframe.operators.quantiles import GroupedValues
 from rentframe.operators.value_counts import value_counts
 from rentframe.sources.tables import read_table, small_table
@@ -37,6 +37,19 @@ def test_large_integers_are_counted_apart(spark):
     assert values(Profile.of(df).summary(), "n_unique") == [2]
 
 
+@pytest.mark.parametrize("names", [["x"], ["word"], ["x", "blank", "word"]])
+def test_a_description_is_the_same_with_and_without_counting_the_numbers(spark, names):
+    rows = [(1.0, None, "b"), (1.0, None, "a"), (4.0, None, "b"), (float("nan"), None, None)]
+    df = small_table(spark, rows, "x double, blank int, word string").select(names)
+    expected = {
+        "x": (3, 2.0, 3**0.5, 1.0, 1.0, 1.0, 2.5, 4.0, None, None, None),
+        "blank": (0, *[None] * 10),
+        "word": (3, *[None] * 7, 2, "b", 2),
+    }
+    for description in (describe(df), Profile.of(df).describe()):
+        assert_same_rows(rows_of(description), [(name, *expected[name]) for name in names])
+
+
 def test_any_number_of_columns_is_counted_in_one_scan(spark, small_data):
     ads = read_table(spark, small_data, "listings")
     assert plan_of(value_counts(ads, ads.columns)).count("FileScan") == 1
