@@ -52,22 +52,32 @@ def size(spark: SparkSession, folder: str) -> int:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing an earlier one."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    return read_bytes(spark, path).decode()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing an earlier one."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
