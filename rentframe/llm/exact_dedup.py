@@ -8,9 +8,11 @@ A text's key is the start of its SHA-256. The index is two Parquet tables:
 
 A hash never decides that two texts are equal: where rows share a key, their bytes are compared. A text that is
 alone with its key needs no comparison, so its entry holds only its id, and most text is never copied.
+
+`find_copies` builds the index of a corpus, and `find_in_index` looks later batches up in it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,9 +66,10 @@ class Directory:
         )
         return cls(slots, depth, key_bits)
 
-    def slot(self) -> Column:
-        """The slot of the column `key`."""
-        return F.shiftright("key", self.key_bits - self.depth)
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add the `bucket` of the column `key`."""
+        slotted = rows.withColumn("slot", F.shiftright("key", self.key_bits - self.depth))
+        return Lookup(self.slots.select("slot", "bucket"), ["slot"]).join(slotted, "inner").drop("slot")
 
 
 def normalised_text() -> Column:
@@ -93,12 +96,41 @@ def find_copies(
         return docs.sparkSession.read.schema(table.schema).parquet(f"{index_folder}/{name}")
 
     hashed = _hashed(docs, key_bits)
-    keys = checkpointed(hashed.groupBy("key").agg(F.count("*").alias("key_rows")))
+    keys = checkpointed(_distinct_keys(hashed))
     directory = Directory.grow(keys, key_bits, bucket_capacity)
-    buckets = Lookup(stored(directory.slots, "directory").select("slot", "bucket"), ["slot"])
-    entries = staged(_with_contested_bytes(hashed, keys))
-    entries = buckets.join(entries.withColumn("slot", directory.slot()), "inner")
-    return _probe(entries, stored(_pages(entries), "pages"))
+    directory = replace(directory, slots=stored(directory.slots.withColumn("key_bits", F.lit(key_bits)), "directory"))
+    entries = directory.locate(staged(_with_contested_bytes(hashed, keys.where("key_rows > 1"))))
+    return _probe(entries, stored(_pages(entries), "pages"), "inner").select(
+        "doc_id",
+        F.col("keeper.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("row") == F.col("keeper.row")).alias("kept"),
+        "text_sha256",
+        "text_hash",
+    )
+
+
+def find_in_index(arrivals: DataFrame, indexed: DataFrame, index_folder: str) -> DataFrame:
+    """(doc_id, known, keep_id, group_size, text_sha256, text_hash) for each row of `arrivals`.
+
+    `index_folder` holds the index that `find_copies` made of the documents `indexed`. A row is `known` if these have
+    its text. `keep_id` and `group_size` then describe that group, and are otherwise null and 0. Arrivals are not
+    compared with one another. Of the indexed texts, only those whose key an arrival has are hashed again or moved.
+    """
+    slots, pages = (arrivals.sparkSession.read.parquet(f"{index_folder}/{name}") for name in ("directory", "pages"))
+    last_slot, key_bits = slots.agg(F.max("slot"), F.max("key_bits")).first()
+    directory, hashed = Directory(slots, last_slot.bit_length(), key_bits), _hashed(arrivals, key_bits)
+    wanted = Lookup(directory.locate(_distinct_keys(hashed)), ["bucket", "key"])
+    chains = staged(wanted.join(pages.drop("salts"), "inner"))
+    entries = directory.locate(staged(_with_contested_bytes(hashed, chains.where("link = 1"))))
+    return _probe(entries, _with_all_bytes(chains, indexed, key_bits), "left").select(
+        "doc_id",
+        F.isnotnull("keeper").alias("known"),
+        F.col("keeper.doc_id").alias("keep_id"),
+        F.zeroifnull("group_size").alias("group_size"),
+        "text_sha256",
+        "text_hash",
+    )
 
 
 def _hashed(docs: DataFrame, key_bits: int) -> DataFrame:
@@ -110,10 +142,15 @@ def _hashed(docs: DataFrame, key_bits: int) -> DataFrame:
     )
 
 
-def _with_contested_bytes(hashed: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep `body` only where a key has several rows, and say over how many `salts` those rows are spread."""
+def _distinct_keys(hashed: DataFrame) -> DataFrame:
+    """Each key with its number of rows, and over how many `salts` those are spread."""
     salts = F.least(F.ceil(F.col("key_rows") / _ROWS_PER_SALT), F.lit(shuffle_partitions(hashed.sparkSession)))
-    contested = Lookup(keys.where("key_rows > 1").select("key", salts.alias("salts")), ["key"])
+    return hashed.groupBy("key").agg(F.count("*").alias("key_rows")).withColumn("salts", salts)
+
+
+def _with_contested_bytes(hashed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep `body` only for the `keys` at which there is another text to compare it with."""
+    contested = Lookup(keys.select("key", "salts"), ["key"])
     return contested.join(hashed).withColumns(
         {
             "body": F.when(F.col("salts").isNotNull(), F.col("body")).otherwise("").cast("binary"),
@@ -134,15 +171,18 @@ def _pages(entries: DataFrame) -> DataFrame:
     )
 
 
-def _probe(entries: DataFrame, pages: DataFrame) -> DataFrame:
+def _with_all_bytes(chains: DataFrame, indexed: DataFrame, key_bits: int) -> DataFrame:
+    """Whole chains, in which an entry that holds only its id has been given the bytes of its document."""
+    chains = chains.withColumn("alone", F.sum("group_size").over(Window.partitionBy("key")) == 1)
+    lone = Lookup(chains.where("alone").drop("body"), ["key"])
+    owners = Lookup(lone.table.select("keeper.doc_id").distinct(), ["doc_id"], match_nulls=True)
+    bodies = _hashed(owners.join(indexed.select(doc_id(), "text"), "left_semi"), key_bits)
+    fetched = lone.join(bodies.select("key", F.col("body").cast("binary").alias("body")), "inner")
+    return fetched.unionByName(chains.where("NOT alone"))
+
+
+def _probe(entries: DataFrame, pages: DataFrame, how: str) -> DataFrame:
     """Find each row's link in the chain of its key by comparing bytes. A much-copied link is met in many tasks."""
     probes = entries.withColumn("salt", F.pmod(F.xxhash64("row"), F.col("salts")))
     links = pages.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    return probes.join(links, ["bucket", "key", "salt", "body"]).select(
-        "doc_id",
-        F.col("keeper.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("row") == F.col("keeper.row")).alias("kept"),
-        "text_sha256",
-        "text_hash",
-    )
+    return probes.join(links, ["bucket", "key", "salt", "body"], how)

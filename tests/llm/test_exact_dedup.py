@@ -6,10 +6,10 @@ from collections import defaultdict
 
 import pytest
 
-from rentframe.llm.exact_dedup import find_copies
+from rentframe.llm.exact_dedup import find_copies, find_in_index
 from rentframe.llm.queries import EXACT_COPIES_SQL, exact_copies
 from tests.llm.corpus import ODD_ROWS, documents, sorted_rows
-from tests.support import database, plan_of, rows_of
+from tests.support import database, plan_of, rows_of, values
 
 ROWS = [
     *((number, "a third of all" if number % 3 == 0 else f"text {number % 700}") for number in range(1500)),
@@ -64,8 +64,24 @@ def test_the_stored_index_is_an_extendible_hash_with_chains(spark, tmp_path):
     assert chains.max().max() > 1 and (chains.max() == chains.size()).all()
 
 
-def test_an_empty_table(spark):
-    assert rows_of(find_copies(documents(spark, []))) == []
+@pytest.mark.parametrize(("key_bits", "either_size"), [(60, "small"), (9, "large")], indirect=["either_size"])
+def test_a_later_batch_is_looked_up_in_the_stored_index(spark, tmp_path, key_bits, either_size):
+    old = [*ROWS, (None, "without an id"), (7, "a second text with this id")]
+    new = [*((at, f"text\t{at}") for at in range(600, 900)), *[(1, "a third  of all")] * 400, *old[1500:]]
+    find_copies(documents(spark, old), str(tmp_path), bucket_capacity=8, key_bits=key_bits)
+    groups = {digest: (True, keep_id, size) for _, keep_id, size, _, digest in brute_force(old)}
+    expected = [(doc_id, *groups.get(digest, (False, None, 0)), digest) for doc_id, *_, digest in brute_force(new)]
+    found = find_in_index(documents(spark, new), documents(spark, old), str(tmp_path))
+    assert sorted_rows(found.drop("text_hash").collect()) == sorted_rows(expected)
+    assert not re.search("Python|Arrow|Pandas", plan_of(found))
+
+
+def test_an_empty_table(spark, tmp_path):
+    nothing = documents(spark, [])
+    assert rows_of(find_copies(nothing, str(tmp_path))) == []
+    assert rows_of(find_in_index(nothing, nothing, str(tmp_path))) == []
+    found = find_in_index(documents(spark, ODD_ROWS), nothing, str(tmp_path))
+    assert values(found, "known") == [False] * len(ODD_ROWS)
 
 
 def test_the_sample_data_matches_its_sql(spark, data):
