@@ -1,5 +1,6 @@
 """Language identification by averaged, hashed subword embeddings and a linear softmax (after Joulin et al., 2017)."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.llm.batches import Shipped, doc_id, map_texts, staged_from_texts, whole_text
+from rentframe.llm.model_store import StoredModel, store_model
 from rentframe.llm.training import SampleBound, calibrated_thresholds, draw_sample
 from rentframe.llm.words import Words, bounds_of, buckets_of, flat_bytes, list_sums, ranges, short_hashes, split_words
 from rentframe.operators.joins import Lookup
@@ -31,6 +33,13 @@ class SubwordSettings:
     learning_rate: float = 0.5
 
 
+@dataclass(frozen=True)
+class _ModelSettings:
+    languages: tuple[str, ...]
+    subwords: SubwordSettings
+    precision: float
+
+
 class SubwordClassifier:
     """The embeddings, held dimension by dimension, and a row of softmax weights for each language."""
 
@@ -65,6 +74,17 @@ class SubwordClassifier:
             classifier._descend(subwords, sizes, labels[texts], settings.learning_rate * (1 - step / settings.steps))
         return classifier
 
+    @classmethod
+    def restore(cls, languages: list[str], settings: SubwordSettings, weights: Mapping[str, np.ndarray]) -> Self:
+        """The classifier that had these `weights`."""
+        classifier = cls(languages, settings, np.random.default_rng(0))
+        classifier.embeddings, classifier.output = weights["embeddings"], weights["output"]
+        return classifier
+
+    def weights(self) -> dict[str, np.ndarray]:
+        """All that was learned, by name."""
+        return {"embeddings": self.embeddings, "output": self.output}
+
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's likeliest language and its probability; `UNDETERMINED` and 0 if there is nothing to go by."""
         if not self.languages:
@@ -109,6 +129,7 @@ def identify_languages(
     settings: SubwordSettings | None = None,
     precision: float = 0.9,
     seed: int = 0,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """(doc_id, held_out, lang_pred, score, threshold, accepted) for each row, predicted from the text alone.
 
@@ -116,21 +137,46 @@ def identify_languages(
     other such rows calibrate the rejection: a prediction is `accepted` from the score on at which predictions of
     that language are right with the given `precision`. A text without a letter, null and empty ones among them, is
     `UNDETERMINED` with the score 0 and not accepted; so is every text if there is nothing to learn from.
+
+    Given a `model_folder`, the classifier and its thresholds are stored there for `apply_language_classifier`.
     """
     is_held_out = F.coalesce(F.lit(held_out), F.lit(False))
     label = F.when(~is_held_out, F.col("lang").cast("string"))
     texts = docs.select(doc_id(), is_held_out.alias("held_out"), label.alias("label"), whole_text())
     labelled = texts.dropna(subset=["label"])
     drawn = draw_sample(labelled.select("doc_id", "text"), labelled.select("doc_id", "label"), sample, seed)
-    classifier = Shipped(docs.sparkSession, SubwordClassifier.fit(drawn.rows, settings or SubwordSettings(), seed))
-    predicted = map_texts(texts, lambda batch: classifier.value.predict(batch), "lang_pred string, score double")
-    guesses = staged_from_texts(predicted)
+    classifier = SubwordClassifier.fit(drawn.rows, settings or SubwordSettings(), seed)
+    guesses = _guesses(texts, classifier)
     outcomes = drawn.left_out(guesses.dropna(subset=["label"]))
     outcomes = outcomes.withColumn("positive", F.col("label") == F.col("lang_pred"))
     thresholds = Lookup(calibrated_thresholds(outcomes, "lang_pred", precision), ["lang_pred"])
+    if model_folder:
+        model = _ModelSettings(tuple(classifier.languages), classifier.settings, precision)
+        store_model(docs.sparkSession, model_folder, model, classifier.weights(), thresholds.table)
+    return _accepted(guesses.drop("label"), thresholds, precision)
+
+
+def apply_language_classifier(docs: DataFrame, model_folder: str) -> DataFrame:
+    """(doc_id, lang_pred, score, threshold, accepted) from the model that `identify_languages` stored.
+
+    Nothing is learned, so the documents need no `lang`.
+    """
+    stored = StoredModel.live_in(docs.sparkSession, model_folder)
+    model = stored.settings(_ModelSettings)
+    classifier = SubwordClassifier.restore(list(model.languages), model.subwords, stored.weights())
+    guesses = _guesses(docs.select(doc_id(), whole_text()), classifier)
+    return _accepted(guesses, Lookup(stored.thresholds(), ["lang_pred"]), model.precision)
+
+
+def _guesses(texts: DataFrame, classifier: SubwordClassifier) -> DataFrame:
+    shipped = Shipped(texts.sparkSession, classifier)
+    predicted = map_texts(texts, lambda batch: shipped.value.predict(batch), "lang_pred string, score double")
+    return staged_from_texts(predicted)
+
+
+def _accepted(guesses: DataFrame, thresholds: Lookup, precision: float) -> DataFrame:
     threshold = F.coalesce("threshold", F.lit(precision))
-    verdicts = {"threshold": threshold, "accepted": F.col("score") >= threshold}
-    return thresholds.join(guesses.drop("label")).withColumns(verdicts)
+    return thresholds.join(guesses).withColumns({"threshold": threshold, "accepted": F.col("score") >= threshold})
 
 
 def _words(texts: pa.Array) -> Words:

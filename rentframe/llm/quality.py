@@ -8,6 +8,7 @@ in proportion to their weights.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -26,6 +27,7 @@ from rentframe.llm.batches import (
     text_hash,
     whole_text,
 )
+from rentframe.llm.model_store import StoredModel, store_model
 from rentframe.llm.words import buckets_of, chained, list_sums, split_words
 from rentframe.operators.joins import Lookup
 from rentframe.operators.quantiles import GroupedValues
@@ -38,8 +40,19 @@ _START, _DITTO = (np.uint64(xxh3_64_intdigest(name)) for name in (b" start", b"
 _SMOOTHING = 200.0
 
 
+@dataclass(frozen=True)
+class _ModelSettings:
+    bucket_bits: int
+    seed: int
+
+
 def resample_by_quality(
-    docs: DataFrame, labels: DataFrame, keep: int | None = None, bucket_bits: int = 16, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    keep: int | None = None,
+    bucket_bits: int = 16,
+    seed: int = 0,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """(doc_id, text_hash, n_tokens, log_weight, key, kept) for each row. `key` is the log weight plus its noise.
 
@@ -47,18 +60,40 @@ def resample_by_quality(
     `keep` rows with the highest keys are kept, and with them any that tie with the last, as repeated rows do. By
     default `keep` is the number of good documents, as estimated from the labels 0 and 1, so the sample stops where
     the junk starts; without a target, every row is kept. A null or empty text has the log weight 0.
+
+    Given a `model_folder`, the ratios and the key at which the sample ends are stored there for `apply_quality_model`.
     """
     marked = labels.where("int(quality) IN (0, 1)").groupBy(doc_id()).agg(F.expr("max(int(quality)) = 1 AS is_target"))
     marks = Lookup(marked, ["doc_id"])
-    ratios = Shipped(docs.sparkSession, _log_ratios(marks.join(docs.select(doc_id(), whole_text())), bucket_bits))
+    model = _ModelSettings(bucket_bits, seed)
+    ratios = _log_ratios(marks.join(docs.select(doc_id(), whole_text())), bucket_bits)
+    keyed = _keyed(docs, ratios, model)
+    cutoff = _cutoff(keyed, _good_rows(marks.join(keyed)) if keep is None else keep)
+    if model_folder:
+        store_model(docs.sparkSession, model_folder, model, {"log_ratios": ratios, "cutoff": np.array(cutoff)})
+    return keyed.withColumn("kept", F.col("key") >= cutoff)
+
+
+def apply_quality_model(docs: DataFrame, model_folder: str) -> DataFrame:
+    """The columns of `resample_by_quality` for any documents, from the model that it stored.
+
+    A row is kept if its key would have put it into that sample, however good or poor the rest of its batch is.
+    """
+    stored = StoredModel.live_in(docs.sparkSession, model_folder)
+    weights = stored.weights()
+    keyed = _keyed(docs, weights["log_ratios"], stored.settings(_ModelSettings))
+    return keyed.withColumn("kept", F.col("key") >= float(weights["cutoff"]))
+
+
+def _keyed(docs: DataFrame, ratios: np.ndarray, model: _ModelSettings) -> DataFrame:
+    shipped, bits = Shipped(docs.sparkSession, ratios), model.bucket_bits
 
     def weigh(texts: pa.Array) -> list[np.ndarray]:
-        buckets, bounds = _features(texts, bucket_bits)
-        return [np.diff(bounds), list_sums(ratios.value.take(buckets).sum(axis=0), bounds)]
+        buckets, bounds = _features(texts, bits)
+        return [np.diff(bounds), list_sums(shipped.value.take(buckets).sum(axis=0), bounds)]
 
     weighed = map_texts(docs.select(doc_id(), text_hash(), whole_text()), weigh, "n_tokens long, log_weight double")
-    keyed = staged_from_texts(weighed.withColumn("key", F.col("log_weight") + _gumbel_noise(seed)))
-    return keyed.withColumn("kept", _is_among_top(keyed, _good_rows(marks.join(keyed)) if keep is None else keep))
+    return staged_from_texts(weighed.withColumn("key", F.col("log_weight") + _gumbel_noise(model.seed)))
 
 
 def _features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,9 +162,11 @@ def _gumbel_noise(seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def _is_among_top(keyed: DataFrame, keep: int) -> Column:
-    """Compare with the exact quantile between the last key kept and the next, so that no sort of all is needed."""
-    if not 0 < keep < (rows := keyed.count()):
-        return F.lit(keep > 0)
+def _cutoff(keyed: DataFrame, keep: int) -> float:
+    """The exact quantile between the last key kept and the next, which takes no sort of all keys."""
+    if keep >= (rows := keyed.count()):
+        return -math.inf
+    if keep <= 0:
+        return math.inf
     cutoff = GroupedValues.of_columns(keyed, ["key"]).quantiles({"cutoff": (rows - keep - 0.5) / (rows - 1)})
-    return F.col("key") >= cutoff.first().cutoff
+    return cutoff.first().cutoff

@@ -5,6 +5,7 @@ what is learned. Filters of several widths slide over the vectors, each keeps it
 text, and a logistic unit weighs those responses.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -93,6 +94,24 @@ class TextCNN:
             network.embeddings[0] = 0
         return network
 
+    @classmethod
+    def restore(cls, settings: NetworkSettings, weights: Mapping[str, np.ndarray]) -> Self:
+        """The network that had these `weights`."""
+        network = cls(settings, np.random.default_rng(0))
+        for name, array in network.weights().items():
+            array[...] = weights[name]
+        return network
+
+    def weights(self) -> dict[str, np.ndarray]:
+        """All that was learned, by name."""
+        return {
+            "embeddings": self.embeddings,
+            **{f"kernel{number}": kernel for number, kernel in enumerate(self.kernels)},
+            "filter_bias": self.filter_bias,
+            "output": self.output,
+            "output_bias": self.output_bias,
+        }
+
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
         vectors, _, spans = self._vectors(self._encode(texts))

@@ -1,9 +1,12 @@
 """Toxicity scores from a convolutional classifier, with a threshold calibrated for each language."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.llm.batches import Shipped, doc_id, map_texts, staged_from_texts, text_hash, whole_text
+from rentframe.llm.model_store import StoredModel, store_model
 from rentframe.llm.text_cnn import NetworkSettings, TextCNN
 from rentframe.llm.training import SampleBound, calibrated_thresholds, draw_sample
 from rentframe.operators.joins import Lookup
@@ -11,6 +14,12 @@ from rentframe.operators.joins import Lookup
 DEFAULT_SAMPLE = SampleBound(rows=20_000, text_bytes=32 << 20)
 
 
+@dataclass(frozen=True)
+class _ModelSettings:
+    network: NetworkSettings
+    precision: float
+
+
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -18,6 +27,7 @@ def score_toxicity(
     settings: NetworkSettings | None = None,
     precision: float = 0.5,
     seed: int = 0,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """(doc_id, lang, text_hash, score, threshold, flagged) for each row. The score depends on the text alone.
 
@@ -25,13 +35,35 @@ def score_toxicity(
     are ignored. All remaining labelled documents calibrate the thresholds: a row is `flagged` from the score on at
     which documents of its `lang` are toxic with the given `precision`. Null is a language like any other, and one
     without labels has `precision` as its threshold. Empty texts get a score too. If no label is 1, none is flagged.
+
+    Given a `model_folder`, the network and its thresholds are stored there for `apply_toxicity_model`.
     """
     known = labels.select(doc_id(), F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
     drawn = draw_sample(docs.select(doc_id(), whole_text()), known, sample, seed)
-    network = Shipped(docs.sparkSession, TextCNN.fit(drawn.rows, settings or NetworkSettings(), seed))
-    texts = docs.select(doc_id(), F.col("lang").cast("string").alias("lang"), text_hash(), whole_text())
-    scores = staged_from_texts(map_texts(texts, lambda batch: [network.value.predict(batch)], "score double"))
+    network = TextCNN.fit(drawn.rows, settings or NetworkSettings(), seed)
+    scores = _scores(docs, network)
     outcomes = scores.join(drawn.left_out(known), "doc_id").withColumn("positive", F.col("label") == 1)
     thresholds = Lookup(calibrated_thresholds(outcomes, "lang", precision), ["lang"], match_nulls=True)
+    if model_folder:
+        model = _ModelSettings(network.settings, precision)
+        store_model(docs.sparkSession, model_folder, model, network.weights(), thresholds.table)
+    return _flagged(scores, thresholds, precision)
+
+
+def apply_toxicity_model(docs: DataFrame, model_folder: str) -> DataFrame:
+    """The columns of `score_toxicity` for any documents, from the model that it stored. Nothing is learned."""
+    stored = StoredModel.live_in(docs.sparkSession, model_folder)
+    model = stored.settings(_ModelSettings)
+    scores = _scores(docs, TextCNN.restore(model.network, stored.weights()))
+    return _flagged(scores, Lookup(stored.thresholds(), ["lang"], match_nulls=True), model.precision)
+
+
+def _scores(docs: DataFrame, network: TextCNN) -> DataFrame:
+    shipped = Shipped(docs.sparkSession, network)
+    texts = docs.select(doc_id(), F.col("lang").cast("string").alias("lang"), text_hash(), whole_text())
+    return staged_from_texts(map_texts(texts, lambda batch: [shipped.value.predict(batch)], "score double"))
+
+
+def _flagged(scores: DataFrame, thresholds: Lookup, precision: float) -> DataFrame:
     threshold = F.coalesce("threshold", F.lit(precision))
     return thresholds.join(scores).withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})
