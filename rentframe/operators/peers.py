@@ -1,27 +1,41 @@
 """Each row's nearest other rows on the globe, exact at any distance and any density.
 
-Points are summarised in a tree of ever smaller cubes, each with its count and its bounding box. Every distinct point
-descends that tree level by level, by equi-joins. The counts tell how far away its nearest can at most be, and any
-cube beyond that is let go. So a point holds only a few cubes at a time, whether it lies in a crowd or far from all.
+Space is cut into ever smaller cubes until each holds a few thousand points at most; such a cube is a tile. A point
+first finds its nearest in its own tile, which tells how far away its true nearest can at most be. It then visits the
+other tiles within that reach, and most points have none. Which tiles lie near each other is found by equi-joins down
+the tree of cubes, once for each tile and not for each point.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rentframe.functions.geo import EARTH_RADIUS_M, distance_m, is_usable_point, position_m
+from rentframe.functions.geo import EARTH_RADIUS_M, is_usable_point, position_m
 from rentframe.functions.names import column, columns
 from rentframe.operators.joins import Lookup, shuffle_partitions
+from rentframe.operators.ordering import group_rows_per_task
 from rentframe.operators.proximity import POINT
 from rentframe.sources.workspace import checkpointed, staged
 
 _AXES = "xyz"
 _SPOT = ["group", *POINT]
 _NODE = ["group", "cube"]
+_TILE = [*_NODE, "part"]
+_HOME = ["group", "home"]
 
 # The edge of a cube is 2 to the power of its level, in metres. The largest holds the Earth.
 _LEVELS = list(range(24, -1, -2))
+_PARENT_LEVEL = f"level + {_LEVELS[0] - _LEVELS[1]}"
+
+_SITES_PER_TILE = 4096
+_COUNTED_PER_TILE = 64
+_DISTANCES_AT_ONCE = 1 << 17
 
 # Rounded distances can tie when they are up to a metre apart. The rest allows for floating-point error.
 _SLACK_M = 1.5
@@ -37,20 +51,7 @@ def with_nearest_peers(df: DataFrame, id_column: str, by: str, k: int, carry: Se
     placed = rows.select(column(by).alias("group"), *POINT, F.struct(*columns([id_column, *carry])).alias("site"))
     # Of the rows on one spot only the lowest ids can be anyone's peers. Spark drops the others before it shuffles.
     ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy(_SPOT).orderBy("site")))
-    sites = checkpointed(ranked.where(F.col("rank") <= k + 1).withColumns(position_m(*columns(POINT))))
-    in_cubes = sites.withColumn("level", F.explode(F.lit(_LEVELS))).withColumn("cube", _cube("level"))
-    leaves = _leaves_in_reach(sites.where("rank = 1").select(*_SPOT, *_AXES), _tree(in_cubes), k + 1)
-    reached = Lookup(leaves.select(_NODE).distinct(), _NODE).join(in_cubes, "left_semi")
-    distance = F.round(distance_m(*columns(POINT), F.col("at.longitude"), F.col("at.latitude"))).cast("bigint")
-    nearest = (
-        Lookup(reached.select(*_NODE, F.struct(*POINT).alias("at"), "site"), _NODE)
-        .join(leaves, "inner")
-        .select(*_SPOT, F.struct(distance.alias("distance_m"), "site.*").alias("peer"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(_SPOT).orderBy("peer")))
-        .where(F.col("rank") <= k + 1)
-        .groupBy(_SPOT)
-        .agg(F.sort_array(F.collect_list("peer")).alias("peers"))
-    )
+    nearest = _nearest_sites(_in_tiles(staged(ranked.where(F.col("rank") <= k + 1)), k + 1), k + 1)
     others = F.slice(F.filter("peers", lambda peer: peer[id_column] != column(id_column)), 1, k)
     return Lookup(nearest.withColumnRenamed("group", by), [by, *POINT]).join(rows).withColumn("peers", others)
 
@@ -60,44 +61,136 @@ def _cube(level: str) -> Column:
     return F.struct(F.expr(level).alias("level"), *numbers)
 
 
-def _tree(in_cubes: DataFrame) -> DataFrame:
-    """(group, parent, cube, n, box) for each cube that holds a site."""
-    ends = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
-    cubes = in_cubes.groupBy("group", _cube(f"level + {_LEVELS[0] - _LEVELS[1]}").alias("parent"), "cube")
-    return checkpointed(cubes.agg(F.count("*").alias("n"), F.struct(*ends).alias("box")))
+def _in_cubes(points: DataFrame) -> DataFrame:
+    levels = points.withColumn("level", F.explode(F.lit(_LEVELS)))
+    return levels.withColumns({"cube": _cube("level"), "parent": _cube(_PARENT_LEVEL)})
 
 
-def _leaves_in_reach(spots: DataFrame, tree: DataFrame, wanted: int) -> DataFrame:
-    """For each spot, cubes of a few sites each, among which its `wanted` nearest sites are sure to be."""
-    is_crowded = F.col("n") > 4 * wanted
+def _in_tiles(sites: DataFrame, wanted: int) -> DataFrame:
+    """Give each site the largest `cube` around it that is not crowded, or else a `part` of the smallest.
+
+    Crowds are told from a share of the sites. That decides how the work is divided, and no result depends on it.
+    """
+    size = max(min(_SITES_PER_TILE, group_rows_per_task(sites.sparkSession)), 4 * wanted)
+    one_in, draw = max(size // _COUNTED_PER_TILE, 1), F.xxhash64(*POINT, "rank")
+    in_cubes = _in_cubes(sites.withColumns(position_m(*columns(POINT))))
+    counts = in_cubes.where(draw % one_in == 0).groupBy(_NODE).agg(F.ceil(F.count("*") * one_in / size).alias("parts"))
+    crowds = Lookup(counts.where("parts > 1"), _NODE)
+    opened = Lookup(crowds.table.selectExpr("group", "cube AS parent", "true AS is_opened"), ["group", "parent"])
+    reached = opened.join(in_cubes).where(f"is_opened OR level = {_LEVELS[0]}")
+    tiled = crowds.join(reached).where(f"parts IS NULL OR level = {_LEVELS[-1]}")
+    part = F.pmod(F.xxhash64(*POINT), F.expr("ifnull(parts, 1)")).alias("part")
+    return staged(tiled.select(*_NODE, part, *POINT, "site", "rank"))
+
+
+def _nearest_sites(sites: DataFrame, wanted: int) -> DataFrame:
+    """(group, *point, peers) with the `wanted` nearest sites of each spot, those on the spot included."""
+    peers = F.array(F.struct(F.expr("0L AS distance_m"), "site.*")).alias("peers")
+    schema, tasks = sites.select(*_TILE, *POINT, peers).schema.toNullable(), shuffle_partitions(sites.sparkSession)
+    search = _tile_search(schema, wanted)
+
+    def search_own_tile(tile: pa.Table) -> pa.Table:
+        spots = tile.filter(pc.equal(tile["rank"], 1))
+        return search(spots.append_column("reach", pa.repeat(np.inf, len(spots))), tile)
+
+    tiles = sites.repartition(tasks, *_TILE).groupBy(_TILE)
+    at_home = staged(tiles.applyInArrow(search_own_tile, schema))
+    reach = f"ifnull(double(get(peers.distance_m, {wanted - 1})), double('inf')) AS reach"
+    spots = at_home.selectExpr(*_SPOT, "cube AS home", "part AS home_part", reach)
+    spots = spots.withColumns(position_m(*columns(POINT)))
+    least = _along_the_sphere("greatest(box.min_{0} - {0}, {0} - box.max_{0}, 0)")
+    is_worth_it = F.expr("cube != home OR part != home_part") & (least <= F.col("reach") + _SLACK_M)
+    visits = _tiles_in_reach(spots, wanted).join(spots, "inner", is_worth_it).select(*_TILE, *POINT, "reach")
+    away = visits.repartition(tasks, *_TILE).groupBy(_TILE).cogroup(tiles).applyInArrow(search, schema)
+    found = at_home.unionByName(away.where("size(peers) > 0")).select(*_SPOT, "peers").repartition(*_SPOT)
+    return found.groupBy(_SPOT).agg(F.slice(F.sort_array(F.flatten(F.collect_list("peers"))), 1, wanted).alias("peers"))
+
+
+def _tile_search(schema: StructType, wanted: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that gives spots the `wanted` nearest of one tile's sites, leaving out any beyond their `reach`."""
+    result = to_arrow_schema(schema)
+
+    def located(points: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        east, north = (np.radians(points[name].to_numpy().astype(float)) for name in POINT)
+        unit = [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
+        return east, north, EARTH_RADIUS_M * np.array(unit)
+
+    def search(spots: pa.Table, sites: pa.Table) -> pa.Table:
+        if not (len(spots) and len(sites)):
+            return result.empty_table()
+        details = sites.select(["site"]).flatten()
+        order = [(at, "ascending") for at, field in enumerate(details.schema) if not pa.types.is_nested(field.type)]
+        by_id = pc.sort_indices(details, order, null_placement="at_start")
+        (east, north, own), (site_east, site_north, other) = located(spots), located(sites.take(by_id))
+        reach, last = spots["reach"].to_numpy(), min(wanted, len(sites)) - 1
+        step, found = max(_DISTANCES_AT_ONCE // len(sites), 1), []
+        for start in range(0, len(spots), step):
+            # Straight lines rank the sites as the sphere does, so only the closest are measured along it.
+            squares = sum(np.square(a[start : start + step, None] - b) for a, b in zip(own, other, strict=True))
+            bound = np.minimum(np.sqrt(np.partition(squares, last)[:, last]), reach[start : start + step])
+            spot, site = np.nonzero(squares <= np.square(bound + _SLACK_M)[:, None])
+            spot = spot + start
+            up, across = np.sin((site_north[site] - north[spot]) / 2), np.sin((site_east[site] - east[spot]) / 2)
+            haversine = up * up + np.cos(north[spot]) * np.cos(site_north[site]) * across * across
+            metres = (np.arcsin(np.sqrt(haversine.clip(max=1))) * (2 * EARTH_RADIUS_M) + 0.5).astype(np.int64)
+            kept = np.lexsort((metres, spot))[np.arange(len(spot)) - np.searchsorted(spot, spot) < wanted]
+            found.append(np.array([spot[kept], site[kept], metres[kept]]))
+        spot, site, metres = np.hstack(found)
+        fields = [pa.array(metres), *(field.combine_chunks() for field in details.take(by_id).take(site).columns)]
+        peers = pa.StructArray.from_arrays(fields, [field.name for field in result.field("peers").type.value_type])
+        lists = pa.ListArray.from_arrays(np.searchsorted(spot, np.arange(len(spots) + 1)).astype(np.int32), peers)
+        return spots.select(result.names[:-1]).append_column("peers", lists).cast(result)
+
+    return search
+
+
+def _box(corner: str) -> Column:
+    """Aggregate: the bounding box of points or boxes, whose `corner` is SQL with a place for the end and the axis."""
+    ends = [(end, axis) for axis in _AXES for end in ("min", "max")]
+    return F.struct(*[F.expr(f"{end}({corner.format(end, axis)}) AS {end}_{axis}") for end, axis in ends])
+
+
+def _tree(homes: DataFrame) -> DataFrame:
+    """(group, parent, cube, n, last_part, box) for the cubes of the tiles and, without a last part, those above."""
+    in_cubes = _in_cubes(homes.withColumns({axis: F.col(f"own.min_{axis}") for axis in _AXES}))
+    cubes = in_cubes.where("level >= home.level").groupBy("group", "parent", "cube")
+    last_part = F.expr("max(IF(level = home.level, last_part, NULL)) AS last_part")
+    return checkpointed(cubes.agg(F.sum("n").alias("n"), last_part, _box("own.{0}_{1}").alias("box")))
+
+
+def _tiles_in_reach(spots: DataFrame, wanted: int) -> Lookup:
+    """For each `home` cube, the tiles and their boxes among which its spots' `wanted` nearest are sure to be."""
+    summary = [F.expr(total) for total in ("count(*) AS n", "max(home_part) AS last_part", "max(reach) AS reach")]
+    homes = checkpointed(spots.groupBy(_HOME).agg(*summary, _box("{1}").alias("own")))
+    tree, is_crowded, node = _tree(homes), F.isnull("last_part"), F.struct("cube", "n", "last_part", "box")
     crowded_levels = {level for (level,) in tree.where(is_crowded).select("cube.level").distinct().collect()}
-    nodes = tree.select("group", "parent", F.struct("cube", "n", "box").alias("child"))
-    children = Lookup(nodes, ["group", "parent"])
+    children = Lookup(tree.select("group", "parent", node.alias("child")), ["group", "parent"])
     roots = Lookup(tree.where(F.col("cube.level") == _LEVELS[0]).drop("parent"), ["group"])
-    held = roots.join(spots.repartition(shuffle_partitions(spots.sparkSession), *_SPOT), "inner")
-    for level in sorted(crowded_levels - {_LEVELS[-1]}, reverse=True):
+    asker = [*_HOME, "own", "reach"]
+    held = roots.join(homes.select(asker), "inner")
+    for level in sorted(crowded_levels, reverse=True):
         asking = held.withColumn("parent", F.when(is_crowded, F.col("cube")))
-        opened = children.where(F.col("parent.level") == level).join(asking)
-        node = F.coalesce("child", F.struct("cube", "n", "box")).alias("node")
-        held = checkpointed(_in_reach(opened.select(*spots.columns, node).select(*spots.columns, "node.*"), wanted))
-    return held
+        opened = (children if children.is_small else children.where(F.col("parent.level") == level)).join(asking)
+        nodes = opened.select(*asker, F.coalesce("child", node).alias("node")).select(*asker, "node.*")
+        held = checkpointed(_in_reach(nodes, wanted))
+    return Lookup(held.selectExpr(*_HOME, "cube", "box", "explode(sequence(0L, last_part)) AS part"), _HOME)
 
 
 def _in_reach(held: DataFrame, wanted: int) -> DataFrame:
-    """Let go of the cubes that lie wholly beyond a distance within which `wanted` sites are known to be."""
-
-    def along_the_sphere(span: str) -> Column:
-        squares = " + ".join(f"pow({span.format(axis)}, 2)" for axis in _AXES)
-        return F.expr(f"asin(least(sqrt({squares}) / {2 * EARTH_RADIUS_M}D, 1)) * {2 * EARTH_RADIUS_M}D")
-
-    least = along_the_sphere("greatest(box.min_{0} - {0}, {0} - box.max_{0}, 0)")
-    most = along_the_sphere("greatest({0} - box.min_{0}, box.max_{0} - {0})")
-    outwards = Window.partitionBy(_SPOT).orderBy("most")
-    whole_spot = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Let go of the cubes that lie wholly beyond a distance within which each spot is known to have `wanted` sites."""
+    least = _along_the_sphere("greatest(box.min_{0} - own.max_{0}, own.min_{0} - box.max_{0}, 0)")
+    most = _along_the_sphere("greatest(own.max_{0} - box.min_{0}, box.max_{0} - own.min_{0})")
+    outwards = Window.partitionBy(_HOME).orderBy("most")
+    whole_home = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         held.withColumn("most", most)
         .withColumn("known", F.sum("n").over(outwards))
-        .withColumn("bound", F.min(F.when(F.col("known") >= wanted, F.col("most"))).over(whole_spot))
-        .where(F.col("bound").isNull() | (least <= F.col("bound") + _SLACK_M))
+        .withColumn("bound", F.min(F.when(F.col("known") >= wanted, F.col("most"))).over(whole_home))
+        .where(least <= F.least("bound", "reach") + _SLACK_M)
         .drop("most", "known", "bound")
     )
+
+
+def _along_the_sphere(span: str) -> Column:
+    squares = " + ".join(f"pow({span.format(axis)}, 2)" for axis in _AXES)
+    return F.expr(f"asin(least(sqrt({squares}) / {2 * EARTH_RADIUS_M}D, 1)) * {2 * EARTH_RADIUS_M}D")

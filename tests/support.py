@@ -46,6 +46,22 @@ def plan_of(df: DataFrame) -> str:
 
 def rows_read_by_task(spark: SparkSession, work: Callable[[], object]) -> list[int]:
     """Do some work, and return how many rows each of its tasks read from files and shuffles."""
+    metrics = task_metrics(spark, work)
+    return [task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead() for task in metrics]
+
+
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work, and return how many bytes it wrote to shuffles."""
+    return sum(task.shuffleWriteMetrics().bytesWritten() for task in task_metrics(spark, work))
+
+
+def run_through(df: DataFrame) -> None:
+    """Compute every row and column, and keep none."""
+    df.write.format("noop").mode("overwrite").save()
+
+
+def task_metrics(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Do some work, and return Spark's metrics of each of its tasks."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -56,8 +72,7 @@ def rows_read_by_task(spark: SparkSession, work: Callable[[], object]) -> list[i
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     lists = [store.taskList(stage, 0, 10_000) for stage in stages]
-    metrics = [tasks.apply(at).taskMetrics().get() for tasks in lists for at in range(tasks.size())]
-    return [task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead() for task in metrics]
+    return [tasks.apply(at).taskMetrics().get() for tasks in lists for at in range(tasks.size())]
 
 
 @contextmanager

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from rentframe.functions.geo import EARTH_RADIUS_M
 from rentframe.operators.grid import connected_areas, morans_i
+from rentframe.operators.ordering import GROUP_ROWS_SETTING
 from rentframe.operators.peers import with_nearest_peers
 from rentframe.operators.proximity import count_sites_within, nearest_site
 from rentframe.sources.tables import small_table
-from tests.support import NAN, assert_same_rows, rows_of
+from tests.support import NAN, assert_same_rows, rows_of, run_through, session_settings, task_metrics
 
 POINTS = "longitude double, latitude double"
 CELLS = "id_grid bigint, grid_row int, grid_col int"
@@ -112,3 +113,14 @@ def test_peers_are_exact_in_crowds_on_one_spot_and_far_from_all(spark):
         for own, group in enumerate(groups)
     }
     assert dict(with_nearest_peers(df, "id", "rooms", k=4).select("id", "peers").collect()) == expected
+
+
+def test_peers_are_exact_across_the_borders_of_many_small_tiles(spark):
+    with session_settings(spark, {GROUP_ROWS_SETTING: "0"}):
+        test_peers_are_exact_in_crowds_on_one_spot_and_far_from_all(spark)
+
+
+def test_finding_peers_shuffles_a_few_rows_per_point(spark):
+    points = spark.range(30_000).selectExpr("id", "1 rooms", "rand(1) / 9 - 58 longitude", "rand(2) / 9 - 34 latitude")
+    tasks = task_metrics(spark, lambda: run_through(with_nearest_peers(points, "id", "rooms", k=10)))
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 6 * 30_000
