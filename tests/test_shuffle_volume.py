@@ -64,3 +64,11 @@ def test_a_long_tail_of_names_does_not_shuffle_the_rows_of_common_ones(spark):
 
 def test_cross_validation_leaves_most_ads_where_they_are(spark, wide_data):
     assert shuffled_per_ad(spark, wide_data, "price_model_cross_validation") < NOTE_BYTES / 3
+
+
+def test_predictions_that_carry_their_segments_are_not_joined_with_the_ads(spark):
+    segments = [f"nullif(id % {at + 2}, 0) AS {name}" for at, name in enumerate(pricing.ERROR_DIMENSIONS)]
+    carried = spark.range(40).selectExpr("id AS row_id", "id + 1D AS price", "id + 3D AS predicted_price", *segments)
+    joined = pricing.error_report(carried, carried.drop(*pricing.ERROR_DIMENSIONS))
+    unreadable = carried.where("raise_error('the ads were read') IS NULL")
+    assert_same_rows(rows_of(pricing.error_report(unreadable, carried)), rows_of(joined))
