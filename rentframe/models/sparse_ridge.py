@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.models.least_squares import dot, matrix_rows
+from rentframe.models.row_blocks import huber_matrix_rows, in_blocks
 from rentframe.operators.joins import Lookup
 from rentframe.sources.tables import small_table
-from rentframe.sources.workspace import checkpointed
+from rentframe.sources.workspace import checkpointed, staged
 
 EFFECT_KEYS = ["_column", "_category"]
 _EFFECTS = "_column int, _category string, _effect double"
@@ -53,12 +54,9 @@ def fit_ridge(rows: DataFrame, n_terms: int, penalty: float, weight: Column | No
 
     Without rows there are no coefficients.
     """
-    if penalty <= 0:
-        raise ValueError("Without a penalty, the effects of categories can't be told from the intercept")
     # The first row of the matrix holds the plain sums, and only that row is needed for each cell.
     cell = F.expr("IF(i = 0, categories, NULL) AS categories")
-    sums = Lookup(matrix_rows(rows, n_terms, [cell], weight), ["i"])
-    return (_solve_in_memory if sums.is_small else _solve_on_tables)(sums.table, n_terms + 2, penalty)
+    return _solve(matrix_rows(rows, n_terms, [cell], weight), n_terms, penalty)
 
 
 def fit_huber(rows: DataFrame, n_terms: int, n_columns: int, penalty: float, threshold: float) -> Fit:
@@ -67,13 +65,12 @@ def fit_huber(rows: DataFrame, n_terms: int, n_columns: int, penalty: float, thr
     Each pass refits with a row's weight at threshold / |residual|, at most 1. That never raises the loss, so the
     passes converge, and they go on until they have.
     """
-    rows = checkpointed(rows)
+    blocks = staged(in_blocks(rows, n_terms, n_columns))
     categories = [F.get("categories", index) for index in range(n_columns)]
-    fit = fit_ridge(rows, n_terms, penalty)
+    fit = _solve(huber_matrix_rows(blocks, n_terms, [], threshold), n_terms, penalty)
     while fit.coefficients:
-        miss = F.abs(dot(F.col("vector"), [*fit.coefficients, -1.0]) + F.col("_effects"))
-        weight = threshold / F.greatest(miss, F.lit(threshold))
-        before, fit = fit, fit_ridge(with_effects(rows, fit.effects, categories), n_terms, penalty, weight)
+        sums = huber_matrix_rows(with_effects(blocks, fit.effects, categories), n_terms, fit.coefficients, threshold)
+        before, fit = fit, _solve(sums, n_terms, penalty)
         if abs(before.objective - fit.objective) <= _HUBER_TOLERANCE * max(before.objective, threshold**2):
             break
     return fit
@@ -104,6 +101,13 @@ class _DensePart:
         return Fit(self._n, coefficients[:-1].tolist(), effects, least / self._n)
 
 
+def _solve(matrix: DataFrame, n_terms: int, penalty: float) -> Fit:
+    if penalty <= 0:
+        raise ValueError("Without a penalty, the effects of categories can't be told from the intercept")
+    sums = Lookup(matrix, ["i"])
+    return (_solve_in_memory if sums.is_small else _solve_on_tables)(sums.table, n_terms + 2, penalty)
+
+
 def _solve_in_memory(sums: DataFrame, size: int, penalty: float) -> Fit:
     def as_lookup(effects: list[tuple]) -> Lookup:
         return Lookup(small_table(sums.sparkSession, effects, _EFFECTS), EFFECT_KEYS, known_small=True)

@@ -30,3 +30,12 @@ def test_ridge_trials_share_one_pass_and_match_their_own_fits(spark, rows, monke
     trials = run_trials(rows, "id", SETTINGS, candidates)[1].orderBy("trial")
     assert len(passes) == 2
     assert values(trials, "rmse_log")[0] == pytest.approx(alone) and values(trials, "position")[2] == 1
+
+
+@pytest.mark.parametrize("categories", [[], ["string(nullif(id % 3, 0))", "string(id % 2)"]])
+def test_the_passes_of_a_robust_fit_read_blocks_instead_of_rows(spark, rows, categories):
+    vector = "array(1D, a, 2 * a + IF(id % 101 = 0, 50, 0)) AS vector"
+    table, fits = rows.selectExpr(vector, f"CAST(array({', '.join(categories)}) AS ARRAY<STRING>) AS categories"), []
+    rows_read = rows_read_by_task(spark, lambda: fits.append(fit_huber(table, 1, len(categories), 0.001, 0.3)))
+    assert sum(rows_read) < 2 * ROWS
+    assert fits[0].n_rows == ROWS and fits[0].coefficients == pytest.approx([0, 2], abs=0.01)
