@@ -39,3 +39,16 @@ def test_the_passes_of_a_robust_fit_read_blocks_instead_of_rows(spark, rows, cat
     rows_read = rows_read_by_task(spark, lambda: fits.append(fit_huber(table, 1, len(categories), 0.001, 0.3)))
     assert sum(rows_read) < 2 * ROWS
     assert fits[0].n_rows == ROWS and fits[0].coefficients == pytest.approx([0, 2], abs=0.01)
+
+
+def test_trees_learn_from_every_row_in_tasks_of_bounded_size(spark, rows, monkeypatch):
+    sizes, fit = [], GBTRegressor.fit
+
+    def measured_fit(learner, training):
+        sizes.extend(values(training.groupBy(F.spark_partition_id()).count(), "count"))
+        return fit(learner, training)
+
+    monkeypatch.setattr(GBTRegressor, "fit", measured_fit)
+    with session_settings(spark, {GROUP_ROWS_SETTING: "3000"}):
+        RegressionModel.fit(rows, SETTINGS, Candidate("boosted_trees", ("a", "b"), {"maxIter": 1}), [F.lit(True)])
+    assert sum(sizes) == ROWS and max(sizes) <= 3_000
