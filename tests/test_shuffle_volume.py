@@ -72,3 +72,7 @@ def test_predictions_that_carry_their_segments_are_not_joined_with_the_ads(spark
     joined = pricing.error_report(carried, carried.drop(*pricing.ERROR_DIMENSIONS))
     unreadable = carried.where("raise_error('the ads were read') IS NULL")
     assert_same_rows(rows_of(pricing.error_report(unreadable, carried)), rows_of(joined))
+
+
+def test_pricing_the_holdout_leaves_most_ads_where_they_are(spark, wide_data):
+    assert shuffled_per_ad(spark, wide_data, "predict_holdout_prices") < NOTE_BYTES / 3
