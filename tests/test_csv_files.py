@@ -2,14 +2,19 @@
 
 import csv
 import random
+import re
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentframe.plans.cleaning import read_csv_folder
 from rentframe.sources.csv_files import read_csv
+from rentframe.sources.csv_lines import OPEN_LINE, SOUND_LINE, leaves_a_quote_open, split_fields
 from rentframe.sources.csv_records import CsvFiles
-from tests.support import rows_of, rows_read_by_task, session_settings, values
+from rentframe.sources.tables import small_table
+from tests.support import rows_of, rows_read_by_task, session_settings, task_metrics, values
 
 
 def folder_of(tmp_path, **contents):
@@ -96,3 +101,21 @@ def test_a_file_without_a_header_or_a_quarantine_for_its_faults_is_refused(spark
         read(spark, tmp_path, ads="1,a,1.5\n2,b\n")
     with pytest.raises(ValueError, match="ads.csv has a record that can't be read"):
         read_csv(spark, f"{tmp_path}/in")
+
+
+def test_fully_quoted_lines_are_shuffled_once_at_most_to_find_a_line_break(spark, tmp_path):
+    plain = [f'"{number}","a"' for number in range(3_000)]
+    lines, found = ['"n","note"', *plain, '"1","two\nlines"', *plain], []
+    files = CsvFiles(spark, folder_of(tmp_path, ads="\n".join(lines)))
+    tasks = task_metrics(spark, lambda: found.extend(rows_of(files.records().select("line_id", "line"))))
+    assert [line for _, line in found] == lines
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 1.1 * len(lines)
+
+
+def test_every_short_line_of_quotes_and_commas_is_split_by_the_rules(spark):
+    lines = [["".join(signs)] for length in range(1, 9) for signs in product('",\N{EURO SIGN}', repeat=length)]
+    table, line = small_table(spark, lines, "line string"), F.col("line")
+    sound, left_open = (re.compile(pattern.replace(r"\z", r"\Z")) for pattern in (SOUND_LINE, OPEN_LINE))
+    for text, fields, is_open in table.select(line, split_fields(line), leaves_a_quote_open(line)).collect():
+        assert fields == (next(csv.reader([text])) if sound.match(text) else None)
+        assert is_open == bool(left_open.match(text))
