@@ -24,6 +24,13 @@ _ZONE_MEASURES = {"n_active": "bigint", "n_priced": "bigint", "logs": _EXACT}
 # An ad's state holds its zone and price as JSON, or this once it is withdrawn.
 _NO_OFFER = ""
 
+# Every key of the state that a batch touches costs a call to Python, so ads share keys. A prime spreads ids of any
+# stride evenly. A job can only be resumed with the number that it began with.
+_STATE_BUCKETS = 32_749
+
+# Stands for a null id, which would make pandas round the ids beside it.
+_LOWEST_ID = -(2**63)
+
 
 class WeeklyPrices(StreamJob):
     """Keeps the number of priced offers and their mean log rent per zone and week, from Monday.
@@ -60,8 +67,8 @@ class WeeklyPrices(StreamJob):
 class ActiveAds(StreamJob):
     """Keeps the number of ads on offer per zone, null included, and the mean log rent of the priced ones.
 
-    Each ad's deciding event is kept in keyed state. A batch takes what the ads that it changes had contributed out
-    of the totals, and puts their new contribution in. The ads it doesn't touch are not even read.
+    Each ad's deciding event is kept in keyed state, in buckets by id. A batch takes what the ads that it changes had
+    contributed out of the totals, and puts their new contribution in. The buckets it doesn't touch are not even read.
     """
 
     def __init__(self, arrivals: DataFrame, folder: str):
@@ -69,23 +76,32 @@ class ActiveAds(StreamJob):
         self._zones = running_totals(self.spark, f"{folder}/zones", {"zone_name": "string"}, _ZONE_MEASURES)
 
     def writer(self) -> DataStreamWriter:
-        def decide(_: tuple, batches: Iterator[pd.DataFrame], ad: GroupState) -> Iterator[pd.DataFrame]:
-            latest = max(tuple(event[1:]) for batch in batches for event in batch.to_numpy(object))
-            if not ad.exists or latest > tuple(ad.get):
-                before = ad.get[-1] if ad.exists else _NO_OFFER
-                ad.update(latest)
-                if before != latest[-1]:
-                    yield pd.DataFrame({"before": [before], "after": [latest[-1]]})
+        def decide(_: tuple, batches: Iterator[pd.DataFrame], bucket: GroupState) -> Iterator[pd.DataFrame]:
+            ads = {event[0]: event for event in zip(*bucket.get, strict=True)} if bucket.exists else {}
+            before = {}
+            for batch in batches:
+                for event in zip(*(batch[name].tolist() for name in names), strict=True):
+                    if (known := ads.get(event[0])) is None or event > known:
+                        before.setdefault(event[0], known[-1] if known else _NO_OFFER)
+                        ads[event[0]] = event
+            if before:
+                bucket.update(tuple(map(list, zip(*ads.values(), strict=True))))
+            if changed := [(offer, ads[ad][-1]) for ad, offer in before.items() if offer != ads[ad][-1]]:
+                yield pd.DataFrame(changed, columns=["before", "after"])
 
         offer = F.to_json(F.struct(F.col(ZONE).alias("zone_name"), ASKING_PRICE))
         events = usable_events(self.arrivals).select(
             "ad_id",
             F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', event_ts) AS event_ts"),
-            "event_id",
+            F.coalesce("event_id", F.lit(_LOWEST_ID)).alias("event_id"),
             F.when(is_offer(), offer).otherwise(_NO_OFFER).alias("offer"),
         )
-        changes = thinned_by_key(events, "ad_id", EVENT_ORDER).groupBy("ad_id").applyInPandasWithState(
-            decide, "before string, after string", events.drop("ad_id").schema, "append", GroupStateTimeout.NoTimeout
+        names, state = events.columns, ", ".join(f"{name} array<{kind}>" for name, kind in events.dtypes)
+        # A null id has a bucket to itself, so any number can stand for it there.
+        keys = {"bucket": F.pmod("ad_id", F.lit(_STATE_BUCKETS)), "ad_id": F.coalesce("ad_id", F.lit(_LOWEST_ID))}
+        buckets = thinned_by_key(events, "ad_id", EVENT_ORDER).withColumns(keys).groupBy("bucket")
+        changes = buckets.applyInPandasWithState(
+            decide, "before string, after string", state, "append", GroupStateTimeout.NoTimeout
         )
         return changes.writeStream.foreachBatch(self._update)
 

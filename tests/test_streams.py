@@ -214,3 +214,17 @@ def test_rebuilding_a_month_leaves_the_others_alone(spark, awkward_data, tmp_pat
     assert values(second.where(march), "ambientes") == [9] * in_march
     emptied = write_monthly_listings(events.where("month(event_ts) != 3"), cells, index, table, [date(2021, 3, 1)])
     assert rows_of(emptied) == others
+
+
+def test_ads_that_share_a_key_of_the_state_are_decided_each_by_itself(spark, tmp_path):
+    def run(*events):
+        spread = [(event_id, 2**60 + 32_749 * ad, *rest) for event_id, ad, *rest in events]
+        events_of(spark, *spread).write.parquet(f"{tmp_path}/landing", mode="append")
+        job = ActiveAds(stream_table(spark, f"{tmp_path}/landing", AD_EVENTS), f"{tmp_path}/job")
+        query = job.start()
+        query.awaitTermination()
+        return query.recentProgress[0].stateOperators[0].numRowsTotal, job.result().first().n_active
+
+    assert run(*((ad, ad, "publish", 5) for ad in range(50)), (50, 3, "withdraw", 9)) == (1, 49)
+    late = [(51, 3, "edit", 8), (52, 4, "withdraw", 4), (None, 5, "withdraw", 5)]
+    assert run(*late, (53, 6, "withdraw", 5), (54, 7, "withdraw", 6), (55, 99, "publish", 1)) == (1, 48)
