@@ -76,3 +76,11 @@ def test_predictions_that_carry_their_segments_are_not_joined_with_the_ads(spark
 
 def test_pricing_the_holdout_leaves_most_ads_where_they_are(spark, wide_data):
     assert shuffled_per_ad(spark, wide_data, "predict_holdout_prices") < NOTE_BYTES / 3
+
+
+def test_an_export_too_large_to_broadcast_does_not_shuffle_the_stored_table(spark, wide_data, tmp_path):
+    ads, table = read_table(spark, wide_data, "listings"), f"{tmp_path}/table"
+    merge_ads(ads.where("row_id >= 180"), "row_id", "old", table)
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "10000", GROUP_ROWS_SETTING: "0"}):
+        assert bytes_shuffled(spark, lambda: merge_ads(ads.where("row_id < 200"), "row_id", "new", table)) < 16 * ADS
+    assert rows_of(spark.read.parquet(table).groupBy("source").count()) == [("new", 171), ("old", 9_329)]
