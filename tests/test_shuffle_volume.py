@@ -84,3 +84,7 @@ def test_an_export_too_large_to_broadcast_does_not_shuffle_the_stored_table(spar
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "10000", GROUP_ROWS_SETTING: "0"}):
         assert bytes_shuffled(spark, lambda: merge_ads(ads.where("row_id < 200"), "row_id", "new", table)) < 16 * ADS
     assert rows_of(spark.read.parquet(table).groupBy("source").count()) == [("new", 171), ("old", 9_329)]
+
+
+def test_a_refresh_leaves_most_ads_where_they_are(spark, wide_data):
+    assert shuffled_per_ad(spark, wide_data, "refresh_price_model") < NOTE_BYTES / 3
