@@ -88,3 +88,7 @@ def test_an_export_too_large_to_broadcast_does_not_shuffle_the_stored_table(spar
 
 def test_a_refresh_leaves_most_ads_where_they_are(spark, wide_data):
     assert shuffled_per_ad(spark, wide_data, "refresh_price_model") < NOTE_BYTES / 3
+
+
+def test_writing_the_clean_csv_leaves_most_ads_where_they_are(spark, wide_data):
+    assert shuffled_per_ad(spark, wide_data, "csv_sink") < NOTE_BYTES / 3
