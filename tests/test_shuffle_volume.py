@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentframe.operators.encoding import Level, TargetEncoder
 from rentframe.operators.joins import BROADCAST_BYTES_SETTING
 from rentframe.operators.ordering import GROUP_ROWS_SETTING
-from rentframe.operators.repeats import count_copies
+from rentframe.operators.repeats import COPIES, count_copies, drop_repeats
 from rentframe.plans import pricing
 from rentframe.plans.cleaning import merge_ads
 from rentframe.plans.rental import PRICE, SURFACE
@@ -22,7 +22,16 @@ NOTE_BYTES = 512
 @pytest.fixture(scope="module")
 def wide_data(spark, tmp_path_factory):
     """Ads with a long text each, of which one in twenty repeats the one before."""
-    folder, ad = tmp_path_factory.mktemp("wide"), "(id - int(id % 20 = 1))"
+    return write_wide_ads(spark, tmp_path_factory.mktemp("wide"), "(id - int(id % 20 = 1))")
+
+
+@pytest.fixture(scope="module")
+def relisted_data(spark, tmp_path_factory):
+    """Ads with a long text each, all of which come again in a second file."""
+    return write_wide_ads(spark, tmp_path_factory.mktemp("relisted"), f"(id % {ADS // 2})")
+
+
+def write_wide_ads(spark, folder, ad):
     note = " || ".join(f"sha2(concat({ad}, '/{piece}'), 512)" for piece in range(NOTE_BYTES // 128))
     given = {"sitioorigen": note, SURFACE: f"30 + {ad} % 7", PRICE: f"900 * (30 + {ad} % 7)"}
     fields = [f"CAST({given.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in EXPORT]
@@ -92,3 +101,37 @@ def test_a_refresh_leaves_most_ads_where_they_are(spark, wide_data):
 
 def test_writing_the_clean_csv_leaves_most_ads_where_they_are(spark, wide_data):
     assert shuffled_per_ad(spark, wide_data, "csv_sink") < NOTE_BYTES / 3
+
+
+def test_pricing_the_holdout_moves_no_ads_even_if_all_repeat(spark, relisted_data):
+    assert shuffled_per_ad(spark, relisted_data, "predict_holdout_prices") < NOTE_BYTES / 4
+
+
+def test_copies_are_counted_without_moving_them(spark, relisted_data):
+    assert shuffled_per_ad(spark, relisted_data, "clean_listings") < NOTE_BYTES / 4
+
+
+EDGE_IDS = [2**63 - 1, 4096, 4095, 64, 63, 1, 0, -1, -64, -65, -4097, -(2**63)]
+
+
+@pytest.mark.parametrize("ids", [EDGE_IDS, [*EDGE_IDS[:-1], 4095], [*EDGE_IDS[:-1], None]])
+def test_large_tables_keep_the_same_rows_whatever_their_ids(spark, ids):
+    rows = [(None, "a", NAN), (None, "a", None), ("b", "", 0.0), ("b", "", -0.0), ("a", None, None), ("b", None, 0.0)]
+    rows += [("a|,b", "c", 1.0), ("a", "b|,c", 1.0), ("|0", None, 1.0), (None, "|0", 1.0)]
+    rows += [(None, "a", NAN), ("", "", 1.0)]
+    numbered = [(*row, own) for row, own in zip(rows, ids, strict=True)]
+    df = small_table(spark, numbered, "a string, `b.c` string, x double, id bigint")
+    expected = count_copies(df, "id")
+    with session_settings(spark, {GROUP_ROWS_SETTING: "0"}):
+        pairs = [(count_copies(df, "id"), expected), (drop_repeats(df, "id"), expected.drop(COPIES))]
+    assert expected.count() == 9
+    for found, wanted in pairs:
+        assert found.dtypes == wanted.dtypes and repr(rows_of(found)) == repr(rows_of(wanted))
+
+
+@pytest.mark.parametrize("value", ["IF(id = 0, array('a, b'), array('a', 'b'))", "string(IF(id = 0, X'E1', X'E9'))"])
+def test_values_that_only_print_alike_are_no_repeats(spark, value):
+    # The broken UTF-8 is made up for the test.
+    with session_settings(spark, {GROUP_ROWS_SETTING: "0"}):
+        kept = drop_repeats(spark.range(3).selectExpr("id", f"{value} AS value"), "id")
+    assert rows_of(kept.select("id")) == [(0,), (1,)]
