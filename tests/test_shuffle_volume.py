@@ -135,3 +135,16 @@ def test_values_that_only_print_alike_are_no_repeats(spark, value):
     with session_settings(spark, {GROUP_ROWS_SETTING: "0"}):
         kept = drop_repeats(spark.range(3).selectExpr("id", f"{value} AS value"), "id")
     assert rows_of(kept.select("id")) == [(0,), (1,)]
+
+
+def test_a_refresh_moves_no_ads_even_if_all_repeat(spark, relisted_data):
+    assert shuffled_per_ad(spark, relisted_data, "refresh_price_model") < NOTE_BYTES / 4
+
+
+def test_an_export_with_many_known_ads_is_not_shuffled_whole(spark, wide_data, tmp_path):
+    ads, table = read_table(spark, wide_data, "listings"), f"{tmp_path}/table"
+    merge_ads(ads.where(f"row_id < {ADS // 2}"), "row_id", "old", table)
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "10000", GROUP_ROWS_SETTING: "0"}):
+        assert bytes_shuffled(spark, lambda: merge_ads(ads, "row_id", "new", table)) < ADS * NOTE_BYTES / 3
+    expected = [(own, "old" if own < ADS // 2 else "new") for own in range(ADS) if own % 20 != 1]
+    assert rows_of(spark.read.parquet(table).select("source_id", "source")) == expected
