@@ -10,12 +10,14 @@ from rentframe.session import map_concurrently
 from rentframe.sources.tables import write_table
 
 
-def write_profile_report(raw: DataFrame, folder: str) -> DataFrame:
-    """Store the profile of raw ads without ids, replacing an earlier one, and return its summary per column.
+def write_profile_report(raw: DataFrame, folder: str, id_column: str | None = None) -> DataFrame:
+    """Store the profile of raw ads, replacing an earlier one, and return its summary per column.
 
-    The ads are scanned once. Every table is then derived from the same value counts, so they all agree.
+    The `id_column` is not profiled; it makes repeats cheaper to remove. Every table is derived from the same value
+    counts, so they all agree.
     """
-    profile = Profile.of(count_copies(raw), raw.columns, copies=F.col(COPIES))
+    names = [name for name in raw.columns if name != id_column]
+    profile = Profile.of(count_copies(raw, id_column), names, copies=F.col(COPIES))
     categories = profile.only(RAW_CATEGORICALS)
     tables = {
         "summary": profile.summary,

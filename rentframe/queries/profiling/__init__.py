@@ -16,7 +16,7 @@ from rentframe.sources.workspace import new_folder, staged
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export's shape, repeats, statistics and value counts, and return a summary per column."""
-    return write_profile_report(_without_ids(spark, data_dir), new_folder(spark, "profile_report"))
+    return write_profile_report(read_table(spark, data_dir, "listings"), new_folder(spark, "profile_report"), ROW_ID)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

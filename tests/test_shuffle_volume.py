@@ -148,3 +148,14 @@ def test_an_export_with_many_known_ads_is_not_shuffled_whole(spark, wide_data, t
         assert bytes_shuffled(spark, lambda: merge_ads(ads, "row_id", "new", table)) < ADS * NOTE_BYTES / 3
     expected = [(own, "old" if own < ADS // 2 else "new") for own in range(ADS) if own % 20 != 1]
     assert rows_of(spark.read.parquet(table).select("source_id", "source")) == expected
+
+
+def test_writing_the_clean_csv_moves_no_ads_even_if_all_repeat(spark, relisted_data):
+    assert shuffled_per_ad(spark, relisted_data, "csv_sink") < NOTE_BYTES / 4
+
+
+def test_cleaning_an_export_moves_no_ads_even_if_all_repeat(spark, relisted_data, tmp_path):
+    fields = ", ".join(f"ifnull(string({name}), '')" for name in EXPORT.names)
+    lines = read_table(spark, relisted_data, "listings").selectExpr("row_id", "'a.csv'", f"concat_ws(',', {fields})")
+    lines.toDF(*EXPORT_LINES.names).write.parquet(f"{tmp_path}/export_lines.parquet")
+    assert shuffled_per_ad(spark, str(tmp_path), "clean_export_to_csv") < NOTE_BYTES / 4
