analysis_report: count each column's values once for all charts

Symptom: The report read the stored clean table 35 times, mostly to find the distribution of the same columns again.
Evidence: For 2 million ads it read 74,982,191 rows in 226 stages; summaries, histograms, curves, bars, clipping and scaling each made their own scans, and the category medians one more just to list unpriced categories.
Fix: One scan counts every column's values, and the same operators read those weighted counts and share one quantile search. Unpriced ads pass through the category medians with no weight. Charts asked for alone still read the ads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1682 -> 1323 s, shuffle 0.73 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 2.76 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 8024 -> 6020 s, shuffle 4.52 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 36.27 -> 17.97 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1860 -> 1447 s, shuffle 0.75 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 2.80 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from rentframe.functions.names import existing, names_of_type
+from rentframe.functions.names import column, existing, names_of_type
 from rentframe.functions.text import parse_plain_number
 from rentframe.operators.ordering import with_position
 from rentframe.operators.value_counts import value_counts
@@ -16,14 +16,16 @@ TOP_CATEGORIES = 15
 OTHER = "Other"
 
 
-def top_categories(df: DataFrame, names: Sequence[str], top: int = TOP_CATEGORIES) -> DataFrame:
+def top_categories(
+    df: DataFrame, names: Sequence[str], top: int = TOP_CATEGORIES, weight: str | None = None
+) -> DataFrame:
     """(column_name, position, value_number, value_text, n, is_other): the bars of each column.
 
     A column with more than `top` non-null values shows the most frequent ones and then one bar for all the
     rest. Otherwise every value is shown: numbers and booleans ascending, text by falling count. Ties go to
-    the smaller value.
+    the smaller value. A row counts `weight` times, or once.
     """
-    counts = _non_null_counts(df, names, "top_categories")
+    counts = _non_null_counts(df, names, "top_categories", weight)
     row_per_column = counts.groupBy("column_name").agg(
         F.sum("n").alias("n_all"), (F.count("*") > top).alias("is_cut")
     )
@@ -71,5 +73,8 @@ def typed_value() -> list[Column]:
     return [F.expr("number AS value_number"), F.expr("IF(number IS NULL, value, NULL) AS value_text")]
 
 
-def _non_null_counts(df: DataFrame, names: Sequence[str], step: str) -> DataFrame:
-    return checkpointed(value_counts(df, existing(df, names, step))).where("value IS NOT NULL")
+def _non_null_counts(df: DataFrame, names: Sequence[str], step: str, weight: str | None = None) -> DataFrame:
+    counts = value_counts(df, existing(df, names, step), {"weight": column(weight)} if weight else None)
+    if weight:
+        counts = counts.drop("n").withColumnRenamed("weight", "n")
+    return checkpointed(counts).where("value IS NOT NULL")

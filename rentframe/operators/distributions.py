@@ -107,13 +107,16 @@ def histogram(values: GroupedValues, bins: int | None = None) -> DataFrame:
     )
 
 
-def density_curve(values: GroupedValues, points: int = DENSITY_POINTS) -> DataFrame:
+def density_curve(values: GroupedValues, points: int = DENSITY_POINTS, counted: bool = False) -> DataFrame:
     """(*keys, point, x, density): the Gaussian kernel density at even steps from minimum to maximum.
 
-    The bandwidth is Scott's. A group without two different values has no curve.
+    The bandwidth is Scott's. A group without two different values has no curve. Equal values are gathered to
+    share one kernel, unless the caller has `counted` them already.
     """
-    distinct = values.rows.groupBy(*columns(values.keys), "value").agg(F.sum("weight").alias("weight"))
-    return _sum_kernels(values, distinct, _curves(values), points)
+    centres = values.rows
+    if not counted:
+        centres = centres.groupBy(*columns(values.keys), "value").agg(F.sum("weight").alias("weight"))
+    return _sum_kernels(values, centres, _curves(values), points)
 
 
 def density_over_histogram(values: GroupedValues) -> DataFrame:
@@ -209,8 +212,9 @@ def _sum_kernels(values: GroupedValues, centres: DataFrame, curves: Lookup, poin
         f"(value {side} {_KERNEL_REACH} * bandwidth - start) * {last} / (stop - start)" for side in "-+"
     )
     reached = f"sequence(int(greatest(floor({first_point}), 0)), int(least(ceil({last_point}), {last})))"
-    # The centres are few bytes but much work, so they must not be coalesced into a few tasks.
-    spread = centres.repartition(shuffle_partitions(centres.sparkSession), "value")
+    # The centres are few bytes but much work, so they must not be coalesced into a few tasks. Many may have
+    # been clipped to one value; their input partition keeps those apart.
+    spread = centres.repartition(shuffle_partitions(centres.sparkSession), "value", F.spark_partition_id())
     near = curves.join(spread, "inner").withColumn("point", F.explode(F.expr(reached)))
     every = curves.table.withColumn("point", F.expr(f"explode(sequence(0, {last}))"))
     heights = (

@@ -50,14 +50,13 @@ def category_median_impact(df: DataFrame, names: Sequence[str], target: str) ->
     """
     require(df, [target])
     names = [*existing(df, names, "category_median_impact"), _EVERYTHING]
-    keyed = cells(df.withColumn(_EVERYTHING, F.lit(True)), names, {"value": number(target)})
-    without_target = keyed.where("value IS NULL").select(*CELL_KEYS)
+    # A row without a target weighs nothing: it moves no median, but its categories are still listed.
+    weighted = {"value": F.coalesce(number(target), F.lit(0.0)), "weight": number(target).isNotNull().cast("bigint")}
+    keyed = cells(df.withColumn(_EVERYTHING, F.lit(True)), names, weighted)
     per_cell = (
         GroupedValues(keyed, CELL_KEYS)
-        .medians()
-        .unionByName(without_target, allowMissingColumns=True)
-        .groupBy(*CELL_KEYS)
-        .agg(F.max("median").alias("median_group"))
+        .medians(at_least=0)
+        .selectExpr(*CELL_KEYS, "IF(n > 0, median, NULL) AS median_group")
     )
     per_value = named_cells(per_cell, names).where("value IS NOT NULL")
     medians = checkpointed(per_value.select("column_name", *typed_value(), "median_group"))

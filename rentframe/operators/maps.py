@@ -9,8 +9,9 @@ from rentframe.functions.names import columns, require
 from rentframe.functions.numbers import number
 from rentframe.operators.distributions import View
 from rentframe.operators.ordering import with_position
-from rentframe.operators.preprocessing import fit_bounds
+from rentframe.operators.preprocessing import bounds_of, fit_bounds
 from rentframe.operators.sampling import sample_rows
+from rentframe.operators.tally import Tally
 
 
 def map_points(
@@ -20,18 +21,21 @@ def map_points(
     view: View,
     keys: Sequence[str] = (),
     sample_size: int | None = None,
+    tally: Tally | None = None,
 ) -> DataFrame:
     """(*keys, lon, lat, color_value) for the rows that have all three.
 
     The clipping bounds come from all rows, also those without coordinates. With `sample_size`, only a
     repeatable sample of that many points is returned. It is drawn by the `keys`, which must be unique. Without any,
-    equal points are numbered, so that each is drawn on its own.
+    equal points are numbered, so that each is drawn on its own. A `tally` of `df` saves the scans for the bounds.
     """
     longitude, latitude = coordinates
     require(df, [longitude, latitude, measure, *keys])
     color = number(measure)
     if view.clip:
-        color = fit_bounds(df, [measure], view.clip)[measure].apply(color)
+        names = [measure]
+        bounds = bounds_of(tally.numbers(names), names, view.clip) if tally else fit_bounds(df, names, view.clip)
+        color = bounds[measure].apply(color)
     points = df.select(
         *columns(keys),
         number(longitude).alias("lon"),

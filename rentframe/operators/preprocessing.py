@@ -76,11 +76,14 @@ class Preprocessor:
     scalings: Mapping[str, Scaling] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, df: DataFrame, settings: PreprocessingSettings) -> Self:
-        """Learn the bounds from the logged values, and the scaling from the capped ones."""
+    def fit(cls, df: DataFrame, settings: PreprocessingSettings, weight: str | None = None) -> Self:
+        """Learn the bounds from the logged values, and the scaling from the capped ones.
+
+        `weight` names a column that tells how many rows each row stands for.
+        """
         logged = log_transform(df, settings.log)
-        bounds = fit_bounds(logged, settings.cap, settings.cap_quantiles)
-        return cls(settings, bounds, fit_scalings(cap(logged, bounds), settings.standardize))
+        bounds = fit_bounds(logged, settings.cap, settings.cap_quantiles, weight)
+        return cls(settings, bounds, fit_scalings(cap(logged, bounds), settings.standardize, weight))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -140,14 +143,22 @@ def log_transform(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.withColumns({name: F.log1p(number(name)) for name in existing(df, names, "log_transform")})
 
 
-def fit_bounds(df: DataFrame, names: Sequence[str], quantiles: tuple[float, float]) -> dict[str, Bounds]:
-    """Learn the two exact quantiles of each column."""
+def fit_bounds(
+    df: DataFrame, names: Sequence[str], quantiles: tuple[float, float], weight: str | None = None
+) -> dict[str, Bounds]:
+    """Learn the two exact quantiles of each column. A row counts `weight` times, or once."""
+    names = existing(df, names, "fit_bounds")
+    return bounds_of(GroupedValues.of_columns(df, names, weight=weight), names, quantiles)
+
+
+def bounds_of(values: GroupedValues, names: Sequence[str], quantiles: tuple[float, float]) -> dict[str, Bounds]:
+    """`fit_bounds` for values that are grouped by `column_name`."""
     lower, upper = quantiles
     if lower > upper:
         raise ValueError(f"The lower quantile exceeds the upper one: {quantiles}")
-    if not (names := existing(df, names, "fit_bounds")):
+    if not names:
         return {}
-    row_per_column = GroupedValues.of_columns(df, names).quantiles({"lower": lower, "upper": upper})
+    row_per_column = values.quantiles({"lower": lower, "upper": upper})
     learned = {row.column_name: Bounds(row.lower, row.upper) for row in row_per_column.collect()}
     return {name: learned.get(name, Bounds()) for name in names}
 
@@ -157,10 +168,14 @@ def cap(df: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
     return df.withColumns({name: bounds[name].apply(number(name)) for name in existing(df, bounds, "cap")})
 
 
-def fit_scalings(df: DataFrame, names: Sequence[str]) -> dict[str, Scaling]:
-    """Learn the mean and the sample standard deviation of each column."""
+def fit_scalings(df: DataFrame, names: Sequence[str], weight: str | None = None) -> dict[str, Scaling]:
+    """Learn the mean and the sample standard deviation of each column. A row counts `weight` times, or once."""
     if not (names := existing(df, names, "fit_scalings")):
         return {}
+    if weight:
+        row_per_column = GroupedValues.of_columns(df, names, weight=weight).moments()
+        learned = {names[row.column_name]: Scaling(row.mean, row.std) for row in row_per_column.collect()}
+        return {name: learned.get(name, Scaling()) for name in names}
     moments = df.agg(*[F.struct(mean(value), sample_std(value)) for value in map(number, names)]).first()
     return {name: Scaling(*pair) for name, pair in zip(names, moments, strict=True)}
 

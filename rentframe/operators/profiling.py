@@ -11,6 +11,7 @@ from rentframe.functions.names import existing, name_at, names_of_type, quoted
 from rentframe.functions.numbers import percent, total
 from rentframe.operators.quantiles import QUARTILES, GroupedValues
 from rentframe.operators.selection import without_nan
+from rentframe.operators.tally import Tally
 from rentframe.operators.value_counts import value_counts
 from rentframe.sources.tables import small_table
 from rentframe.sources.workspace import checkpointed
@@ -56,11 +57,16 @@ def flag_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return Profile.of(df.selectExpr(*short)).flags()
 
 
-def describe(df: DataFrame) -> DataFrame:
-    """`Profile.describe` on its own, for a stored table. Its numbers are bucketed, and never counted one by one."""
+def describe(df: DataFrame, tally: Tally | None = None) -> DataFrame:
+    """`Profile.describe` on its own, for a stored table.
+
+    With a `tally` of it, the table is not read. Without, its numbers are bucketed, and never counted one by one.
+    """
     numeric = names_of_type(df, NumericType)
-    categories = value_counts(df, [name for name in df.columns if name not in numeric])
-    return Profile(categories, df.schema.fields).describe(GroupedValues.of_columns(df, numeric))
+    others = [name for name in df.columns if name not in numeric]
+    categories = tally.value_counts(others) if tally else value_counts(df, others)
+    numbers = tally.numbers(numeric) if tally else GroupedValues.of_columns(df, numeric)
+    return Profile(categories, df.schema.fields).describe(numbers)
 
 
 class Profile:

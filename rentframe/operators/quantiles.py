@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentframe.functions.names import columns, existing, name_at, quoted
+from rentframe.functions.names import column, columns, existing, name_at, quoted
 from rentframe.functions.numbers import number
 from rentframe.functions.planning import computed_once
 from rentframe.operators.joins import Lookup
@@ -52,13 +52,20 @@ class GroupedValues:
         return cls(df.select(*columns(keys), computed_once(value).alias("value")), keys)
 
     @classmethod
-    def of_columns(cls, df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> Self:
-        """The named columns that exist, grouped by `by` and `column_name`."""
+    def of_columns(cls, df: DataFrame, names: Sequence[str], by: Sequence[str] = (), weight: str | None = None) -> Self:
+        """The named columns that exist, grouped by `by` and `column_name`. A row counts `weight` times, or once."""
         names = existing(df, names, "statistics")
         values = F.array(*[number(name) for name in names]).cast("array<double>")
-        cells = df.select(*columns(by), F.posexplode(values).alias("column_name", "value"))
+        weights = [column(weight).alias("weight")] if weight else []
+        cells = df.select(*columns(by), *weights, F.posexplode(values).alias("column_name", "value"))
         return cls(cells, [*by, "column_name"], {"column_name": names})
 
+    def beside(self, other: "GroupedValues") -> "GroupedValues":
+        """These groups together with those of `other`, which has the same labelled keys but none of the same groups."""
+        shifted = other.rows.withColumns({key: column(key) + len(own) for key, own in self.labels.items()})
+        labels = {key: [*own, *other.labels[key]] for key, own in self.labels.items()}
+        return GroupedValues(self.rows.unionByName(shifted), self.keys, labels)
+
     def quantiles(self, levels: Mapping[str, float], at_least: int = 1) -> DataFrame:
         """A row per group of `at_least` values: its keys, its count `n`, and a column for each named level.
 

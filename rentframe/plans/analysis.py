@@ -1,7 +1,7 @@
 """The exploratory analysis of the clean table, as the numbers behind each chart."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from rentframe.operators import association, categories, distributions, impact, maps
 from rentframe.operators.cleaning import add_any_flag
 from rentframe.operators.distributions import View, in_views
-from rentframe.operators.preprocessing import log_transform
+from rentframe.operators.preprocessing import Preprocessor, log_transform
 from rentframe.operators.profiling import describe
-from rentframe.operators.quantiles import GroupedValues
+from rentframe.operators.quantiles import QUARTILES, GroupedValues
+from rentframe.operators.tally import WEIGHT, Tally
 from rentframe.plans import rental
 from rentframe.plans.cleaning import read_clean_csv
 from rentframe.plans.features import build_features
@@ -32,9 +33,9 @@ MAP_SAMPLE_SIZE = 5_000
 IMPACT_CATEGORIES = (*rental.COUNTS, rental.YEAR, rental.MONTH, rental.ZONE, rental.CONDITION)
 CHART_CATEGORIES = (*IMPACT_CATEGORIES, rental.ELAPSED_MONTHS, *rental.AMENITIES)
 
-# Each column is prepared on its own, so a chart fits only the columns that it shows.
-_FOR_MEASURES = rental.PREPROCESSING.only([*rental.MEASURES, PRICE])
-_FOR_CATEGORIES = rental.PREPROCESSING.only([*rental.COUNTS, PRICE])
+# The quantiles of the clean columns that the charts ask for.
+_CLIPS = [view.clip for view in (*PRICE_VIEWS.values(), *FEATURE_VIEWS.values(), MAP_VIEW) if view.clip]
+_LEVELS = (*QUARTILES.values(), *(level for clip in _CLIPS for level in clip))
 
 
 class _Once(Generic[Value]):
@@ -53,18 +54,28 @@ class _Once(Generic[Value]):
 
 
 class Analysis:
-    """The charts of one stored clean table. Work that several of them need is done once."""
+    """The charts of one stored clean table. Work that several of them need is done once.
 
-    def __init__(self, clean_ads: DataFrame):
+    If `tallied`, the table's values are counted first, and whatever looks at one column at a time reads those counts
+    instead of the ads. That pays if most charts are wanted.
+    """
+
+    def __init__(self, clean_ads: DataFrame, tallied: bool = False):
         self._ads = clean_ads
-        self._measures = _Once(lambda: build_features(clean_ads, _FOR_MEASURES)[0])
-        self._categories = _Once(lambda: build_features(clean_ads, _FOR_CATEGORIES)[0])
-        self._prices = _Once(lambda: in_views(GroupedValues.of_columns(clean_ads, [PRICE]), PRICE_VIEWS))
+        self._tally = Tally(clean_ads, clean_ads.drop(rental.ROW_ID).columns, _LEVELS) if tallied else None
+        self._weight = WEIGHT if tallied else None
+        if tallied:
+            self._for_measures = self._for_categories = _Once(lambda: self._fit(rental.NUMERIC_FEATURES))
+        else:
+            # Each column is prepared on its own, so a chart fits only the columns that it shows.
+            self._for_measures = _Once(lambda: self._fit(rental.MEASURES))
+            self._for_categories = _Once(lambda: self._fit(rental.COUNTS))
+        self._prices = _Once(lambda: in_views(self._values([PRICE]), PRICE_VIEWS))
         self._points = _Once(self.price_map)
 
     def describe_clean(self) -> DataFrame:
         """Summary statistics of every column but the id."""
-        return describe(self._ads.drop(rental.ROW_ID))
+        return describe(self._ads.drop(rental.ROW_ID), self._tally)
 
     def correlation_matrix(self) -> DataFrame:
         """Correlations of the numeric features and the rent as they are, which outliers all but erase."""
@@ -76,7 +87,7 @@ class Analysis:
 
     def density_curve(self) -> DataFrame:
         """The density curves that go over the rent histograms."""
-        return distributions.density_curve(self._prices()).drop("column_name")
+        return distributions.density_curve(self._prices(), counted=self._tally is not None).drop("column_name")
 
     def feature_histograms(self) -> DataFrame:
         """Histograms of the numeric features as they are, clipped and, for the standardised ones, prepared."""
@@ -88,11 +99,12 @@ class Analysis:
 
     def feature_correlation(self) -> DataFrame:
         """Correlations after logging, capping and scaling, which show the useful and the redundant features."""
-        return association.correlation_matrix(self._measures(), [*rental.MEASURES, PRICE])
+        return association.correlation_matrix(self._for_measures().transform(self._ads), [*rental.MEASURES, PRICE])
 
     def top_categories(self) -> DataFrame:
         """The bars of the categorical features, the capped counts among them."""
-        return categories.top_categories(self._categories(), CHART_CATEGORIES)
+        rows = self._for_categories().transform(self._rows_of(CHART_CATEGORIES))
+        return categories.top_categories(rows, CHART_CATEGORIES, weight=self._weight)
 
     def flag_median_impact(self) -> DataFrame:
         """The amenities ranked by how far the median log rent of ads that have them lies from the overall one."""
@@ -101,7 +113,7 @@ class Analysis:
 
     def category_median_impact(self) -> DataFrame:
         """For each value of the categorical features, how far its median log rent lies from the overall one."""
-        return impact.category_median_impact(self._categories(), IMPACT_CATEGORIES, PRICE)
+        return impact.category_median_impact(self._for_categories().transform(self._ads), IMPACT_CATEGORIES, PRICE)
 
     def geo_points(self) -> DataFrame:
         """Each ad's position with its clipped and logged rent."""
@@ -110,7 +122,7 @@ class Analysis:
     def price_map(self, sample_size: int | None = None) -> DataFrame:
         """`geo_points`, or a repeatable sample of them that keeps the colours of the whole map."""
         ids = [name for name in self._ads.columns if name == rental.ROW_ID]
-        return maps.map_points(self._ads, rental.COORDINATES, PRICE, MAP_VIEW, ids, sample_size)
+        return maps.map_points(self._ads, rental.COORDINATES, PRICE, MAP_VIEW, ids, sample_size, self._tally)
 
     def geo_cells(self) -> DataFrame:
         """The ads and their mean clipped log rent at each position."""
@@ -118,18 +130,19 @@ class Analysis:
 
     def write_report(self, folder: str) -> DataFrame:
         """Store every chart as a table of its name, replacing earlier ones, and return (report, n_rows)."""
+        tallied = self if self._tally else Analysis(self._ads, tallied=True)
         charts = [
-            self.feature_histograms,
-            self.describe_clean,
-            self.density_curve,
-            self.correlation_matrix,
-            self.flag_median_impact,
-            self.geo_points,
-            self.category_median_impact,
-            self.price_histograms,
-            self.top_categories,
-            self.feature_correlation,
-            self.geo_cells,
+            tallied.feature_histograms,
+            tallied.describe_clean,
+            tallied.density_curve,
+            tallied.correlation_matrix,
+            tallied.flag_median_impact,
+            tallied.geo_points,
+            tallied.category_median_impact,
+            tallied.price_histograms,
+            tallied.top_categories,
+            tallied.feature_correlation,
+            tallied.geo_cells,
         ]
 
         def store(chart: Callable[[], DataFrame]) -> tuple[str, int]:
@@ -138,11 +151,29 @@ class Analysis:
         spark = self._ads.sparkSession
         return small_table(spark, map_concurrently(spark, store, charts), "report string, n_rows bigint")
 
+    def _rows_of(self, names: Sequence[str]) -> DataFrame:
+        """Rows that hold the values of each of these columns, though not necessarily side by side."""
+        return self._tally.rows(names) if self._tally else self._ads
+
+    def _values(self, names: Sequence[str]) -> GroupedValues:
+        return self._tally.numbers(names) if self._tally else GroupedValues.of_columns(self._ads, names)
+
+    def _prepared_measures(self) -> GroupedValues:
+        rows = self._for_measures().transform(self._rows_of(rental.MEASURES))
+        return GroupedValues.of_columns(rows, rental.MEASURES, weight=self._weight)
+
+    def _fit(self, names: Sequence[str]) -> Preprocessor:
+        """The preprocessing of these columns and of the rent, which is only logged and so needs no rows."""
+        return build_features(self._rows_of(names), rental.PREPROCESSING.only([*names, PRICE]), self._weight)[1]
+
     def _of_feature_variants(self, chart: Callable[[GroupedValues], DataFrame]) -> DataFrame:
         variants = [
-            lambda: in_views(GroupedValues.of_columns(self._ads, rental.NUMERIC_FEATURES), FEATURE_VIEWS),
-            lambda: in_views(GroupedValues.of_columns(self._measures(), rental.MEASURES), {"prepared": View()}),
+            lambda: in_views(self._values(rental.NUMERIC_FEATURES), FEATURE_VIEWS),
+            lambda: in_views(self._prepared_measures(), {"prepared": View()}),
         ]
+        if self._tally:
+            as_given, prepared = (values() for values in variants)
+            return chart(as_given.beside(prepared))
         as_given, prepared = map_concurrently(self._ads.sparkSession, lambda values: chart(values()), variants)
         return as_given.unionByName(prepared)
 

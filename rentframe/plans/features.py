@@ -17,10 +17,10 @@ logger = logging.getLogger(__name__)
 
 
 def build_features(
-    clean_ads: DataFrame, settings: PreprocessingSettings = PREPROCESSING
+    clean_ads: DataFrame, settings: PreprocessingSettings = PREPROCESSING, weight: str | None = None
 ) -> tuple[DataFrame, Preprocessor]:
     """The ads logged, capped, standardised and given the luxury flag, with the parameters that were learned."""
-    preprocessor = Preprocessor.fit(clean_ads, settings)
+    preprocessor = Preprocessor.fit(clean_ads, settings, weight)
     return preprocessor.transform(clean_ads), preprocessor
 
 

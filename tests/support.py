@@ -50,6 +50,11 @@ def rows_read_by_task(spark: SparkSession, work: Callable[[], object]) -> list[i
     return [task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead() for task in metrics]
 
 
+def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work, and return how many rows it read from tables."""
+    return sum(task.inputMetrics().recordsRead() for task in task_metrics(spark, work))
+
+
 def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     """Do some work, and return how many bytes it wrote to shuffles."""
     return sum(task.shuffleWriteMetrics().bytesWritten() for task in task_metrics(spark, work))
