@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.names import column, name_at, require
-from rentframe.functions.numbers import indicator, number
+from rentframe.functions.numbers import indicator, number, weighted_mean
 from rentframe.models.least_squares import dot, row_vector
 from rentframe.models.sparse_ridge import EFFECT_KEYS, fit_huber, fit_ridge, with_effects
 from rentframe.operators.joins import Lookup
@@ -31,10 +31,18 @@ class Design:
     categories: tuple[str, ...]
 
     @classmethod
-    def fit(cls, df: DataFrame, numbers: Sequence[str], flags: Sequence[str], categories: Sequence[str]) -> Self:
-        """Learn the means, 0 for a column without values."""
+    def fit(
+        cls,
+        df: DataFrame,
+        numbers: Sequence[str],
+        flags: Sequence[str],
+        categories: Sequence[str],
+        weight: str | None = None,
+    ) -> Self:
+        """Learn the means, 0 for a column without values. A row counts `weight` times, or once."""
         require(df, categories)
-        means = df.select(F.array(*[F.avg(number(name)) for name in numbers])).first()[0] if numbers else []
+        averages = [weighted_mean(value, column(weight)) if weight else F.avg(value) for value in map(number, numbers)]
+        means = df.select(F.array(*averages)).first()[0] if numbers else []
         filled = {name: mean or 0.0 for name, mean in zip(numbers, means, strict=True)}
         return cls(filled, tuple(flags), tuple(categories))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegralType, NumericType
 
@@ -18,14 +18,22 @@ class Tally:
     """How often each value of the named columns occurs, counted in one scan and stored.
 
     Counting shuffles the distinct values, so it pays only if several statistics share it. The quantiles of the
-    numeric columns at `levels` are found in one search, for all who ask for them later.
+    numeric columns at `levels` are found in one search, for all who ask for them later. `by` names further keys to
+    count apart, on which `rows` can be filtered. A tally is `read_whole` if each reader needs most of its columns.
     """
 
-    def __init__(self, df: DataFrame, names: Sequence[str], levels: Iterable[float] = ()):
-        self._df, self._names = df, existing(df, names, "tally")
-        counts = cells(df, self._names, {}).groupBy(*CELL_KEYS).agg(F.count("*").alias("n"))
+    def __init__(
+        self,
+        df: DataFrame,
+        names: Sequence[str],
+        levels: Iterable[float] = (),
+        by: Mapping[str, Column] | None = None,
+        read_whole: bool = False,
+    ):
+        self._df, self._names, self._by = df, existing(df, names, "tally"), by or {}
+        counts = cells(df, self._names, self._by).groupBy(*CELL_KEYS, *self._by).agg(F.count("*").alias("n"))
         # In this order, a reader of some columns skips the Parquet pages of the others.
-        self._counts = staged(counts.sortWithinPartitions("_index"))
+        self._counts = checkpointed(counts) if read_whole else staged(counts.sortWithinPartitions("_index"))
         self._numeric, self._quantiles = names_of_type(df, NumericType), None
         if wanted := {_level_name(level): level for level in levels}:
             self._quantiles = checkpointed(self.numbers(self._numeric).unlabelled_quantiles(wanted))
@@ -55,7 +63,7 @@ class Tally:
         neither numeric nor boolean come as text.
         """
         spread = [f"{self._value_of(name)} AS {quoted(name)}" for name in self._df.columns]
-        return self._counts.where(self._is_among("_index", names)).selectExpr(*spread, f"n AS {WEIGHT}")
+        return self._counts.where(self._is_among("_index", names)).selectExpr(*spread, *self._by, f"n AS {WEIGHT}")
 
     def _is_among(self, index: str, names: Sequence[str]) -> str:
         positions = [str(at) for at, name in enumerate(self._names) if name in names]

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 from rentframe.functions.names import column
 from rentframe.operators.cleaning import CleaningSettings, clean
 from rentframe.operators.preprocessing import PreprocessingSettings, Preprocessor
-from rentframe.plans.rental import CLEANING, MODEL_PREPROCESSING, PREPROCESSING, PRICE, REDUNDANT_FEATURES
+from rentframe.operators.tally import WEIGHT, Tally
+from rentframe.plans.rental import (
+    CLEANING,
+    MODEL_PREPROCESSING,
+    NUMERIC_FEATURES,
+    PREPROCESSING,
+    PRICE,
+    REDUNDANT_FEATURES,
+)
 from rentframe.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -42,10 +50,15 @@ def prepare_new_ads(raw: DataFrame, preprocessor: Preprocessor, settings: Cleani
     return preprocessor.transform(clean(raw, settings))
 
 
-def model_input(clean_ads: DataFrame) -> tuple[DataFrame, Preprocessor]:
+def model_input(clean_ads: DataFrame, tally: Tally | None = None) -> tuple[DataFrame, Preprocessor]:
     """The features that models train on: priced ads only, without the redundant columns.
 
-    The parameters are learned before the unpriced ads leave.
+    The parameters are learned before the unpriced ads leave. With a `tally` of the numeric features, they are learned
+    from that, and the ads are not read.
     """
-    features, preprocessor = build_features(clean_ads, MODEL_PREPROCESSING)
+    if tally:
+        _, preprocessor = build_features(tally.rows(NUMERIC_FEATURES), MODEL_PREPROCESSING, WEIGHT)
+        features = preprocessor.transform(clean_ads)
+    else:
+        features, preprocessor = build_features(clean_ads, MODEL_PREPROCESSING)
     return features.where(column(PRICE).isNotNull()).drop(*REDUNDANT_FEATURES), preprocessor

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rentframe.functions.numbers import indicator, positive
+from rentframe.functions.numbers import indicator, number, positive
 from rentframe.models.least_squares import (
     cross_products,
     pooled,
@@ -20,6 +20,7 @@ from rentframe.models.normal_equations import CrossProducts
 from rentframe.operators.cleaning import CleaningSettings, clean
 from rentframe.operators.joins import Lookup
 from rentframe.operators.preprocessing import Preprocessor
+from rentframe.operators.tally import WEIGHT, Tally
 from rentframe.plans import rental
 from rentframe.plans.cleaning import priced, save_settings, stored_settings
 from rentframe.plans.features import model_input
@@ -61,9 +62,15 @@ class LinearPriceModel:
         penalty: float = PENALTY,
         cleaning: CleaningSettings = rental.CLEANING,
     ) -> Self:
-        """Fit by least squares or, given a threshold, so that sale and placeholder prices have little pull."""
-        rows, preprocessor = model_input(clean_ads)
-        design = Design.fit(rows, _NUMERIC_TERMS, MODEL_FLAGS, (ZONE, rental.CONDITION))
+        """Fit by least squares or, given a threshold, so that sale and placeholder prices have little pull.
+
+        The ads are read twice: to count the values from which bounds, scaling and means follow, and for the regression.
+        """
+        has_target = {"_has_target": F.log1p(number(PRICE)).isNotNull()}
+        tally = Tally(clean_ads, [*rental.NUMERIC_FEATURES, *_NUMERIC_TERMS], by=has_target, read_whole=True)
+        rows, preprocessor = model_input(clean_ads, tally)
+        terms = preprocessor.transform(tally.rows(_NUMERIC_TERMS).where("_has_target"))
+        design = Design.fit(terms, _NUMERIC_TERMS, MODEL_FLAGS, (ZONE, rental.CONDITION), WEIGHT)
         return cls(cleaning, preprocessor, LinearModel.fit(rows, design, PRICE, penalty, huber_threshold))
 
     @classmethod

@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rentframe.models.linear import Design
 from rentframe.operators.impact import category_median_impact
 from rentframe.operators.profiling import describe
 from rentframe.operators.tally import WEIGHT, Tally
 from rentframe.plans.analysis import Analysis
+from rentframe.plans.features import model_input
+from rentframe.plans.linear_pricing import LinearPriceModel, refresh_model
 from rentframe.plans.rental import AGE, PRICE, ROW_ID, SURFACE, ZONE
 from rentframe.queries.inputs import stored_clean_table
 from rentframe.sources.tables import small_table
@@ -58,3 +61,26 @@ def test_rows_without_a_target_list_their_category_and_move_no_median(spark, eit
     df = small_table(spark, [*rows, (None, 9.0), (None, None)], "key string, y double")
     medians = category_median_impact(df, ["key"], "y").select("value_text", "median_group", "median_overall")
     assert rows_of(medians) == [("a", 2.0, 6.0), ("b", None, 6.0), ("c", 4.0, 6.0)]
+
+
+def test_a_refresh_reads_the_ads_twice_to_train_and_once_to_judge_each_model(spark, clean_ads, tmp_path):
+    ads = staged(clean_ads.withColumnRenamed(ROW_ID, "source_id"))
+    LinearPriceModel.fit(ads).save(spark, str(tmp_path))
+    assert rows_scanned(spark, lambda: refresh_model(ads, str(tmp_path))) < 5 * ads.count()
+
+
+@pytest.mark.parametrize("price", ["CASE row_id % 4 WHEN 0 THEN 9D WHEN 1 THEN -1 WHEN 2 THEN 'nan' END", "NULL"])
+def test_a_model_learns_the_same_parameters_from_counts_as_from_odd_ads(spark, clean_ads, price):
+    odd = {
+        ROW_ID: F.expr("explode(array_repeat(7, int(pmod(row_id, 3)) + 1))"),
+        PRICE: F.expr(f"double({price})"),
+        SURFACE: F.expr(f"IF(row_id % 5 = 0, double('nan'), {SURFACE})"),
+        AGE: F.lit(0.1),
+        "banos": F.expr("int(NULL)"),
+    }
+    ads = staged(clean_ads.withColumns(odd))
+    fitted, (rows, preprocessor) = LinearPriceModel.fit(ads), model_input(ads)
+    assert fitted.preprocessor.bounds == preprocessor.bounds and fitted.model.n_rows == rows.count()
+    assert_same_rows(rows_of(fitted.preprocessor.parameters(spark)), rows_of(preprocessor.parameters(spark)))
+    means = fitted.model.design.means
+    assert_same_rows(list(means.items()), list(Design.fit(rows, list(means), [], []).means.items()))
