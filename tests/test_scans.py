@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from rentframe.models.linear import Design
 from rentframe.operators.impact import category_median_impact
+from rentframe.operators.ordering import GROUP_ROWS_SETTING
 from rentframe.operators.profiling import describe
 from rentframe.operators.tally import WEIGHT, Tally
 from rentframe.plans.analysis import Analysis
+from rentframe.plans.cleaning import merge_ads, merge_export
 from rentframe.plans.features import model_input
 from rentframe.plans.linear_pricing import LinearPriceModel, refresh_model
 from rentframe.plans.rental import AGE, PRICE, ROW_ID, SURFACE, ZONE
 from rentframe.queries.inputs import stored_clean_table
-from rentframe.sources.tables import small_table
+from rentframe.sources.schemas import EXPORT, EXPORT_LINES
+from rentframe.sources.tables import read_table, small_table
 from rentframe.sources.workspace import staged
-from tests.support import NAN, assert_same_rows, rows_of, rows_scanned
+from tests.support import NAN, assert_same_rows, rows_of, rows_scanned, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +87,32 @@ def test_a_model_learns_the_same_parameters_from_counts_as_from_odd_ads(spark, c
     assert_same_rows(rows_of(fitted.preprocessor.parameters(spark)), rows_of(preprocessor.parameters(spark)))
     means = fitted.model.design.means
     assert_same_rows(list(means.items()), list(Design.fit(rows, list(means), [], []).means.items()))
+
+
+def export_of(spark, prices):
+    """Made-up lines by id that hold nothing but a price. One that is no number is there to be rejected."""
+    return small_table(spark, [(own, "a.csv", "," * (len(EXPORT) - 1) + price) for own, price in prices], EXPORT_LINES)
+
+
+def test_a_large_merge_makes_no_scan_just_to_count_or_to_check_the_ids_of_a_new_source(spark, awkward_data, tmp_path):
+    raw, table = read_table(spark, awkward_data, "listings"), f"{tmp_path}/table"
+    lines = staged(export_of(spark, [(own, str(own) if own % 50 else "dear") for own in range(1_000)]))
+    with session_settings(spark, {GROUP_ROWS_SETTING: "0"}):
+        assert rows_scanned(spark, lambda: merge_ads(raw, ROW_ID, "listings", table)) <= 3 * raw.count()
+        scanned = rows_scanned(spark, lambda: merge_export(lines, table, f"{tmp_path}/quarantine"))
+    assert scanned <= 8 * lines.count() + raw.count()
+
+
+def test_odd_exports_are_merged_and_quarantined_under_their_digest(spark, either_size, tmp_path):
+    def merged(prices):
+        return rows_of(merge_export(export_of(spark, prices), table, str(quarantine)).select("source_id", PRICE))
+
+    table, quarantine = f"{tmp_path}/table", tmp_path / "quarantine"
+    odd = [(1, "5"), (1, "6"), (2, "5"), (3, ""), (4, "NaN"), (5, "dear"), (6, '"')]
+    assert merged([]) == []
+    assert merged(odd) == [(1, 5.0), (1, 6.0), (3, None)]
+    rejected = spark.read.parquet(str(quarantine)).drop("export")
+    n, digest = rejected.selectExpr("count(*)", "hex(bit_xor(xxhash64(*)))").first()
+    assert n == 2 and {path.name for path in quarantine.iterdir()} == {"export=x0", f"export=x{digest}"}
+    with pytest.raises(ValueError, match="name another source"):
+        merged([(3, "7")])
